@@ -13,7 +13,11 @@ from pyspark.sql.types import DataType
 from cardrisk.schema import BIGINT, BOOLEAN, DOUBLE, TEXT, TIME
 
 # Quantifiers are possessive, so matching takes linear time and no stack however long a line is.
-_FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+_QUOTED = '(?:[^"]++|"")*+'
+_PLAIN = '[^",]*+'
+_FIELD = f'(?:"{_QUOTED}"|{_PLAIN})'
+_SOUND_QUOTING = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_CONTENT = f'"?+((?<="){_QUOTED}|{_PLAIN})"?+,'
 _HEADER = r'\A(?:txn_id|"txn_id")(?:,|\z)'
 _FORMATS = {
     BIGINT: r"\A-?[0-9]++\z",
@@ -29,24 +33,16 @@ def is_record(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes; null if the quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    # Matching stops at the first broken field, and then the fields no longer make up the line.
-    quoted = F.when(F.array_join(fields, ",") == line, fields)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The line's fields without their outer quotes; null if the quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_SOUND_QUOTING), fields)
 
 
-def field_text(field: Column) -> Column:
-    """A field without its quoting; null if it is empty."""
-    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
-
-
-def typed_value(text: Column, kind: DataType) -> Column:
-    """The text as a value of the given type; null if it is unfit or out of range."""
+def typed_value(field: Column, kind: DataType) -> Column:
+    """The field as a value of the given type; null if it is empty, unfit or out of range."""
     if kind == TEXT:
-        return text
-    fits = text.rlike(_FORMATS[kind])
+        return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    fits = field.rlike(_FORMATS[kind])
     if kind == DOUBLE:
-        fits &= F.substring_index(text, ".", 1).try_cast(BIGINT).isNotNull()
-    return F.when(fits, text.try_cast(kind))
+        fits &= F.substring_index(field, ".", 1).try_cast(BIGINT).isNotNull()
+    return F.when(fits, field.try_cast(kind))

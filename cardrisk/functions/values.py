@@ -36,7 +36,7 @@ def one_row_each(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def one_row_per_hit(conditions: Mapping[str, Column]) -> Column:
-    """A generator of the names whose condition is true for the input row."""
+def one_row_per_hit(rows: DataFrame, label: str, conditions: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every condition that it meets, with the condition's name in ``label``."""
     names = [F.when(condition, F.lit(name)) for name, condition in conditions.items()]
-    return F.explode(F.array_compact(F.array(*names)))
+    return rows.withColumn(label, F.explode(F.array(*names))).where(F.isnotnull(label))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
@@ -26,11 +26,16 @@ from cardrisk.sources.workspace import materialize
 
 
 def build_fraud_model(
-    source: str, output: Folder, seed: int = DEFAULT_SEED, settings: Boosting = STANDARD
+    source: str,
+    output: Folder,
+    seed: int = DEFAULT_SEED,
+    settings: Boosting = STANDARD,
+    exclude: Sequence[str] = (),
 ) -> DataFrame:
     """Profile, split, balance, train a raw and a balanced model, and score with the better one.
 
-    ``source`` is a catalog table or a Parquet path. ``output`` receives::
+    ``source`` is a catalog table or a Parquet path, and ``exclude`` names attributes that are not
+    to become features. ``output`` receives::
 
         split/          the usable rows, marked by held_out
         encoding/       the means and levels, learned from the training rows only
@@ -44,14 +49,14 @@ def build_fraud_model(
     """
     settings = replace(settings, seed=seed)
     transactions = _checked_input(read_source(output.spark, source))
-    _claim(output / "job", {"source": source, **asdict(settings)})
+    _claim(output / "job", {"source": source, "exclude": sorted(exclude), **asdict(settings)})
 
     _step(output / "reports" / "classes", lambda: class_profile(transactions))
     rows = _step(
         output / "split", lambda: hold_out(materialize(usable_rows(transactions)), seed=seed)
     )
     train = rows.where(~F.col("held_out"))
-    encoding = _encoding_step(output / "encoding", train)
+    encoding = _encoding_step(output / "encoding", train, exclude)
     balanced = _step(output / "balanced", lambda: training_vectors(encoding, train, BALANCED, seed))
     _step(output / "reports" / "balancing", lambda: origin_counts(balanced, "outcome"))
 
@@ -86,15 +91,15 @@ def _claim(folder: Folder, arguments: dict) -> None:
 
 
 def _step(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The rows stored in ``folder``, which are computed first unless an earlier run finished them."""
+    """The rows stored in ``folder``, computed first unless an earlier run finished them."""
     if not folder.is_committed():
         folder.replace_rows(compute())
         folder.commit()
     return folder.read_rows()
 
 
-def _encoding_step(folder: Folder, train: DataFrame) -> Encoding:
+def _encoding_step(folder: Folder, train: DataFrame, exclude: Sequence[str]) -> Encoding:
     if not folder.is_committed():
-        Encoding.fit(train).save(folder)
+        Encoding.fit(train, exclude).save(folder)
         folder.commit()
     return Encoding.load(folder)

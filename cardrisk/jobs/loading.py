@@ -29,6 +29,7 @@ def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
 
 
 def _replace_table(rows: DataFrame, table_name: str, location: Folder) -> DataFrame:
+    location.require_replaceable()
     rows.write.saveAsTable(table_name, format="parquet", mode="overwrite", path=location.path)
     return location.spark.table(table_name)
 

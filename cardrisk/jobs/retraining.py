@@ -55,7 +55,8 @@ def retrain_and_promote(
 
     def train(version: int) -> dict:
         if version not in versions:
-            encoding, rows = Encoding.fit(sources[version]), materialize(usable_rows(sources[version]))
+            encoding = Encoding.fit(sources[version])
+            rows = materialize(usable_rows(sources[version]))
             model = FraudModel.fit(encoding, encoding.labelled_vectors(rows), settings)
             results = {"n_train": rows.count(), "n_test": n_test, "auroc": score_auroc(model, test)}
             versions.store(version, model, {"parameters": asdict(settings), **results})

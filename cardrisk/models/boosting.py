@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -48,6 +49,8 @@ class Boosting:
 
 
 STANDARD = Boosting()
+# Fewer, larger steps. This ranks transactions about as well and trains in a third of the time.
+QUICK = Boosting(n_rounds=30, learning_rate=0.2)
 
 
 @dataclass(frozen=True)
@@ -58,14 +61,14 @@ class FraudModel:
     booster: GBTClassificationModel
 
     @classmethod
-    def fit(cls, encoding: Encoding, vectors: DataFrame, settings: Boosting = STANDARD) -> FraudModel:
+    def fit(cls, encoding: Encoding, vectors: DataFrame, settings: Boosting = STANDARD) -> Self:
         """Fit on labelled vectors made by ``encoding``. A ``weight`` column is used if present."""
         weight = F.col("weight") if "weight" in vectors.columns else F.lit(1.0)
-        rows = _evenly_laid_out(vectors.select("txn_id", "outcome", "features", weight.alias("weight")))
-        return cls(encoding, settings.classifier().fit(_with_vector(rows)))
+        rows = vectors.select("txn_id", "outcome", "features", weight.alias("weight"))
+        return cls(encoding, settings.classifier().fit(_with_vector(_evenly_laid_out(rows))))
 
     @classmethod
-    def load(cls, folder: Folder) -> FraudModel:
+    def load(cls, folder: Folder) -> Self:
         reader = GBTClassificationModel.read().session(folder.spark)
         return cls(Encoding.load(folder), reader.load((folder / "booster").path))
 
@@ -99,7 +102,11 @@ def _with_vector(encoded: DataFrame) -> DataFrame:
 
 
 def _evenly_laid_out(vectors: DataFrame) -> DataFrame:
-    """Checkpoint the rows in even tasks and in a fixed order, so that a fit is repeatable."""
+    """The rows in even tasks and in a fixed order.
+
+    That makes a fit repeatable. MLlib also pairs rows with their running predictions by position,
+    so a partition that is lost with its executor must come back in the same order.
+    """
     vectors = materialize(vectors)
     n_rows, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
     if not n_rows:

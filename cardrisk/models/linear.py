@@ -16,13 +16,16 @@ from cardrisk.sources.workspace import materialize
 
 # The weight of the summed squared coefficients next to the mean log loss.
 PENALTY = 0.005
+_TOLERANCE = 1e-15
+_MOST_STEPS = 500
 _REPORT = "term string, n_txns bigint, odds_ratio double"
 
 
 def odds_ratios(transactions: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """By what factor one standard deviation of each numeric attribute changes the odds of fraud.
 
-    The row ``intercept`` holds the odds of an average transaction. Empty unless both outcomes occur.
+    The row ``intercept`` holds the odds of an average transaction. There are no rows unless both
+    outcomes occur.
     """
     spark = transactions.sparkSession
     numeric = clean_ages(transactions.select("txn_id", "outcome", *NUMERIC_ATTRIBUTES))
@@ -44,7 +47,7 @@ def odds_ratios(transactions: DataFrame, penalty: float = PENALTY) -> DataFrame:
         array_to_vector(F.array(*standardised)).alias("features"),
     )
     # MLlib penalises half the summed squares.
-    regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-15, maxIter=500)
-    model = regression.fit(training)
-    terms = {**dict(zip(NUMERIC_ATTRIBUTES, model.coefficients.toArray())), "intercept": model.intercept}
-    return small_table(spark, ((term, n_txns, math.exp(c)) for term, c in terms.items()), _REPORT)
+    regression = LogisticRegression(regParam=2 * penalty, standardization=False)
+    model = regression.setTol(_TOLERANCE).setMaxIter(_MOST_STEPS).fit(training)
+    terms = [*zip(NUMERIC_ATTRIBUTES, model.coefficients.toArray()), ("intercept", model.intercept)]
+    return small_table(spark, ((term, n_txns, math.exp(c)) for term, c in terms), _REPORT)

@@ -21,11 +21,13 @@ def _between_cuts(rows: DataFrame, name: str, cuts: Sequence[Column]) -> list[Da
 
 
 def batches_by_time(rows: DataFrame, name: str, n_batches: int) -> list[DataFrame]:
-    """Batches of about equal size, in the order of a time column that is never null."""
+    """``n_batches`` of about equal size, in the order of a time column that is never null."""
     kind = rows.schema[name].dataType
     shares = [step / n_batches for step in range(1, n_batches + 1)]
     # Times travel as text, which no time zone setting can shift.
-    ends = rows.agg(F.percentile_approx(name, shares, 100).cast("array<string>")).first()[0] or []
+    (ends,) = rows.agg(F.percentile_approx(name, shares, 100).cast("array<string>")).first()
+    if ends is None:
+        return [rows] * n_batches
     return _between_cuts(rows, name, [F.lit(end).cast(kind) for end in ends[:-1]])
 
 

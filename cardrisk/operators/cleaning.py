@@ -44,7 +44,9 @@ def filled(rows: DataFrame, name: str, mean: float | None) -> Column:
 
 def cleaned_age(transactions: DataFrame, mean: float | None) -> Column:
     """The age with gaps filled, rounded to whole years with halves away from zero."""
-    return F.round(filled(transactions, AGE, mean))
+    age = filled(transactions, AGE, mean)
+    # Rounding goes through decimal text and is slow, so whole ages bypass it.
+    return F.when(age == F.rint(age), age).otherwise(F.round(age))
 
 
 def impute_mean(rows: DataFrame, names: Sequence[str]) -> DataFrame:

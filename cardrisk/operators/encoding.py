@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -47,14 +49,29 @@ def one_hot_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     def replacement(name: str) -> list[Column]:
         if name not in levels:
             return [F.col(name)]
-        return [F.col(name).eqNullSafe(level).alias(f"{name}_{level}") for level in levels[name]]
+        labels = _indicator_labels(name, levels[name])
+        return [F.col(name).eqNullSafe(level).alias(label) for level, label in labels.items()]
 
     encoded = rows.select(*(column for name in rows.columns for column in replacement(name)))
-    if len(set(encoded.columns)) < len(encoded.columns):
+    if len({name.lower() for name in encoded.columns}) < len(encoded.columns):
         raise ValueError("An indicator would have the name of another column.")
     return encoded
 
 
+def _indicator_labels(name: str, levels: Sequence[str]) -> dict[str, str]:
+    """Column names that Spark can select and store, by level.
+
+    Punctuation becomes underscores. Spark ignores case, so names that then differ at most in case
+    get the level's number as well.
+    """
+    plain = [re.sub(r"\W", "_", f"{name}_{level}") for level in levels]
+    uses = Counter(label.lower() for label in plain)
+    return {
+        level: label if uses[label.lower()] == 1 else f"{label}_{number}"
+        for number, (level, label) in enumerate(zip(levels, plain))
+    }
+
+
 class Feature(NamedTuple):
     """One position of the feature vector. ``level_value`` is ``None`` for a numeric attribute."""
 
@@ -87,6 +104,8 @@ class Encoding:
     @classmethod
     def fit(cls, transactions: DataFrame, exclude: Sequence[str] = ()) -> Encoding:
         """Learn means and levels. Every attribute becomes a feature unless it is excluded."""
+        if unknown := set(exclude) - set(ATTRIBUTES):
+            raise ValueError(f"Not attributes: {', '.join(sorted(unknown))}")
         attributes = [name for name in ATTRIBUTES if name not in exclude]
         require_transaction_columns(transactions, attributes)
         numeric = [name for name in attributes if name in NUMERIC_ATTRIBUTES]
@@ -111,7 +130,7 @@ class Encoding:
         return {f.column_name: f.feature_index for f in self.layout if f.level_value is None}
 
     def with_features(self, transactions: DataFrame) -> DataFrame:
-        """Add ``features``. Missing numbers take the mean; null and unseen text set no indicator."""
+        """Add ``features``. Missing numbers take the mean; null or unseen text sets nothing."""
         require_transaction_columns(transactions, self.attributes)
         pieces = [
             self._indicators(name) if name in self.levels else self._number(transactions, name)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.export_fields import field_text, is_record, split_fields, typed_value
+from cardrisk.functions.export_fields import is_record, split_fields, typed_value
 from cardrisk.functions.values import one_row_each
-from cardrisk.schema import TRANSACTIONS
+from cardrisk.schema import TEXT_ATTRIBUTES, TRANSACTIONS
 
 KEY_COLUMNS = ("txn_id", "txn_ts")
 
@@ -20,26 +20,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``missing_key`` and ``bad_value``. ``bad_column`` is the leftmost column with that fault.
     """
     line, names = F.col("line_text"), TRANSACTIONS.names
-    # Later filters can't be pushed through a generator, so each line is split exactly once.
-    split = lines.where(is_record(line)).select("*", one_row_each([{"fields": split_fields(line)}]))
-    texts = split.withColumns(
-        {f"{name}_text": field_text(F.get("fields", index)) for index, name in enumerate(names)}
-    )
-    text = {name: F.col(f"{name}_text") for name in names}
-    typed = texts.withColumns(
-        {field.name: typed_value(text[field.name], field.dataType) for field in TRANSACTIONS}
-    )
+    field = {name: F.get("fields", index) for index, name in enumerate(names)}
+    values = {name: typed_value(field[name], TRANSACTIONS[name].dataType) for name in names}
 
     well_formed = F.array_size("fields").eqNullSafe(len(names))
-    missing = F.coalesce(*(F.when(text[name].isNull(), name) for name in KEY_COLUMNS))
-    unfit = F.coalesce(*(F.when(text[name].isNotNull() & F.isnull(name), name) for name in names))
+    missing = F.coalesce(*(F.when(field[name] == "", name) for name in KEY_COLUMNS))
+    typed = [name for name in names if name not in TEXT_ATTRIBUTES]
+    unfit = [F.when(F.isnull(name) & (field[name] != ""), name) for name in typed]
+    fault = {"bad_column": F.when(well_formed, F.coalesce(missing, *unfit))}
     reason = (
         F.when(~well_formed, "malformed")
         .when(missing.isNotNull(), "missing_key")
-        .when(unfit.isNotNull(), "bad_value")
+        .when(F.isnotnull("bad_column"), "bad_value")
+    )
+    # Filters aren't pushed through generators, so each line is split and typed exactly once.
+    return (
+        lines.where(is_record(line))
+        .withColumn("fields", split_fields(line))
+        .select("*", one_row_each([values]))
+        .select("*", one_row_each([fault]))
+        .select(*lines.columns, *names, reason.alias("reason"), "bad_column")
     )
-    verdict = {"reason": reason, "bad_column": F.when(well_formed, F.coalesce(missing, unfit))}
-    return typed.select(*lines.columns, *names, one_row_each([verdict]))
 
 
 def accepted(parsed: DataFrame, *keep: str) -> DataFrame:

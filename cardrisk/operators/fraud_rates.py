@@ -9,6 +9,7 @@ from cardrisk.functions.values import sum_or_zero
 from cardrisk.operators.cleaning import clean_ages, distinct_transactions
 from cardrisk.operators.quantiles import attach_by_outcome, box_summary
 from cardrisk.schema import AGE, TEXT_ATTRIBUTES
+from cardrisk.sources.workspace import materialize
 
 TREND_DAYS = 7
 
@@ -34,7 +35,7 @@ def class_profile(transactions: DataFrame) -> DataFrame:
 def share_by_level(transactions: DataFrame) -> DataFrame:
     """Fraud share of each level of each text attribute, and its lift over the overall share."""
     labelled = transactions.where(F.isnotnull("outcome"))
-    levels = (
+    levels = materialize(
         distinct_transactions(labelled, "outcome", *TEXT_ATTRIBUTES)
         .unpivot("outcome", TEXT_ATTRIBUTES, "column_name", "level_value")
         .groupBy("column_name", "level_value")

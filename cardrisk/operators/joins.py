@@ -8,15 +8,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardrisk.functions.draws import DEFAULT_SEED, random_index
 from cardrisk.session import shuffle_partitions
 
-LANE = "_lane"
 # Up to this many rows, any single task copes with the whole table and no key counts as hot.
 SMALL_TABLE_ROWS = 200_000
 # Narrow rows, such as a list of ids, that may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
+_LANE = "_lane"
 _LANES_PER_TASK = 4
 _PROBE_ROWS_PER_LANE = 200
 
@@ -45,27 +46,23 @@ class HotKeys:
         hot = probe.groupBy("key_hash").count().where(F.col("count") > lane_rows).collect()
         return cls(keys, {key_hash: math.ceil(count / lane_rows) for key_hash, count in hot})
 
-    def spread(self, rows: DataFrame, by: str) -> DataFrame:
-        """Deal the rows of the skewed side into lanes by an integer column of many values."""
-        return rows.withColumn(LANE, random_index(by, "lane", self._n_lanes()).cast("int"))
-
-    def repeat(self, rows: DataFrame) -> DataFrame:
-        """Repeat the rows of the other side in every lane of their key."""
-        return rows.withColumn(LANE, F.explode(F.sequence(F.lit(0), self._n_lanes() - 1)))
-
     def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
-        """An inner, left, semi or anti join of the skewed ``rows`` with ``lookup`` on the keys."""
-        if not self.lanes_by_hash:
-            return rows.join(lookup, list(self.keys), how)
-        spread = self.spread(rows, spread_by)
-        return spread.join(self.repeat(lookup), [*self.keys, LANE], how).drop(LANE)
+        """An inner, left, semi or anti join of the skewed ``rows`` with ``lookup`` on the keys.
 
-    def _n_lanes(self) -> Column:
+        ``spread_by`` is an integer column of ``rows`` that has many values within a hot key.
+        """
         if not self.lanes_by_hash:
-            return F.lit(1)
+            return rows.join(lookup, list(self.keys), how)
+        n_lanes = self._n_lanes(rows.schema)
+        spread = rows.withColumn(_LANE, random_index(spread_by, "lane", n_lanes).cast("int"))
+        repeated = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+        return spread.join(repeated, [*self.keys, _LANE], how).drop(_LANE)
+
+    def _n_lanes(self, measured: StructType) -> Column:
+        # Hashes depend on the type, and both sides have to agree on them.
+        key_hash = F.xxhash64(*(F.col(key).try_cast(measured[key].dataType) for key in self.keys))
         hashes, counts = list(self.lanes_by_hash), list(self.lanes_by_hash.values())
         lanes = F.map_from_arrays(F.lit(hashes).cast("array<bigint>"), F.lit(counts))
-        key_hash = F.xxhash64(*self.keys)
         return F.when(key_hash.isin(hashes), lanes[key_hash]).otherwise(1)
 
 

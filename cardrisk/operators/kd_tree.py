@@ -110,7 +110,12 @@ def first_copies(points: np.ndarray, ids: np.ndarray, limit: int) -> np.ndarray:
 
 
 def closest(
-    points: np.ndarray, ids: np.ndarray, queries: np.ndarray, reach: np.ndarray, k: int, slack: float
+    points: np.ndarray,
+    ids: np.ndarray,
+    queries: np.ndarray,
+    reach: np.ndarray,
+    k: int,
+    slack: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query index, point id and squared distance of each query's ``k`` closest points.
 

@@ -22,37 +22,34 @@ from cardrisk.sources.workspace import materialize
 # These numbers only name something, so their size says nothing.
 IDENTIFIERS = ("account_number", "cvv", "card_information")
 COMPARED = [name for name in ATTRIBUTES if name not in IDENTIFIERS]
-# A bin with less of the history counts as unseen. So an attribute has at most 100,000 known bins.
+REASONS = [*COMPARED, "amount_for_account", "new_account"]
+# A bin with less of the history counts as unseen, so an attribute has at most 100,000 known bins.
 RAREST_SHARE = 1e-5
 _BINS_PER_DOUBLING = 2
 # An account's log amounts are taken to follow Student's t with so many degrees of freedom.
 _HABIT_DEGREES = 4
+# With n past amounts, this divided by n is added to their variance.
+_HABIT_DOUBT = 2.0
+# An account without a past is as surprising as an amount so many deviations from the habit.
+_NEW_ACCOUNT_DEVIATIONS = 3.0
 
 
 def rank_unusual(history: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Every new transaction with its ``unusual_score``, its rank from 1 and its ``main_reason``.
+    """Every new transaction with its ``unusual_score``, its ``main_reason`` and its rank from 1.
 
     The score is the Euclidean norm of the surprises, so one glaring value outweighs several mildly
     rare ones. The reason is an attribute, ``amount_for_account`` or ``new_account``.
     """
-    past = materialize(distinct_transactions(history, "account_number", *COMPARED))
-    new = HotKeys.measure(incoming, "account_number").join(
-        distinct_transactions(incoming, "account_number", *COMPARED), _habits(past), "left", "txn_id"
+    shown = ["txn_id", "account_number", "amount"]
+    new = distinct_transactions(incoming, "account_number", *COMPARED)
+    hot = HotKeys.measure(incoming, "account_number")
+    by_account = hot.join(new.select(*shown), _habits(history), "left", spread_by="txn_id")
+    surprises = _attribute_surprises(history, new, shown).unionByName(
+        by_account.select(*shown, *_account_surprise())
     )
-    surprises = _attribute_surprises(past, new) | _account_surprises()
-    scored = new.select(
-        "txn_id",
-        "account_number",
-        "amount",
-        F.array(*surprises.values()).alias("surprises"),
-    ).select(
-        "txn_id",
-        "account_number",
-        "amount",
-        F.aggregate("surprises", F.lit(0.0), F.hypot).alias("unusual_score"),
-        F.element_at(
-            F.lit(list(surprises)), F.array_position("surprises", F.array_max("surprises")).cast("int")
-        ).alias("main_reason"),
+    scored = surprises.groupBy(*shown).agg(
+        F.sqrt(F.sum(F.pow("surprise", 2))).alias("unusual_score"),
+        F.lit(REASONS)[F.max_by("reason_no", "surprise")].alias("main_reason"),
     )
     ranked = number_rows(scored, [], [F.desc("unusual_score"), "txn_id"])
     return ranked.withColumnRenamed("row_no", "unusual_rank").drop("n_rows")
@@ -63,48 +60,55 @@ def _log_size(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value.cast("double")))
 
 
-def _bin(rows: DataFrame, name: str) -> Column:
-    """An id for the value's bin: its exact level for text, its order of magnitude for a number."""
-    if name in TEXT_ATTRIBUTES:
-        return F.xxhash64(name)
-    return F.xxhash64(F.floor(_log_size(known(rows, name)) * (_BINS_PER_DOUBLING / math.log(2))))
-
-
-def _attribute_surprises(past: DataFrame, new: DataFrame) -> dict[str, Column]:
-    """Per attribute, the log of how many times rarer a row's bin is than the most common one."""
-    fewest = past.count() * RAREST_SHARE
-    bins = one_row_each({"name": F.lit(name), "bin": _bin(past, name)} for name in COMPARED)
-    histogram = past.select(bins).groupBy("name", "bin").count()
-    seen = histogram.where(F.col("count") >= fewest).collect()
-
-    def surprise(name: str) -> Column:
-        own = sorted(((n, bin_id) for owner, bin_id, n in seen if owner == name), reverse=True)
-        if not own:
-            return F.lit(0.0)
-        counts, bin_ids = (F.lit(list(side)).cast("array<bigint>") for side in zip(*own))
-        count = F.coalesce(F.map_from_arrays(bin_ids, counts)[_bin(new, name)], F.lit(0))
-        return F.ln(own[0][0] / F.greatest(count, F.lit(max(fewest, 1) / 2)))
-
-    return {name: surprise(name) for name in COMPARED}
+def _bins(rows: DataFrame, *keep: str) -> DataFrame:
+    """Each row once per attribute, with an id for its exact level or its order of magnitude."""
+    values = one_row_each(
+        {
+            "reason_no": F.lit(reason_no),
+            "text": F.col(name) if name in TEXT_ATTRIBUTES else F.lit(None),
+            "number": F.lit(None) if name in TEXT_ATTRIBUTES else known(rows, name).cast("double"),
+        }
+        for reason_no, name in enumerate(COMPARED)
+    )
+    magnitude = F.floor(_log_size(F.col("number")) * (_BINS_PER_DOUBLING / math.log(2)))
+    bin_id = F.xxhash64("text", magnitude).alias("bin_id")
+    return rows.select(*keep, values).select(*keep, "reason_no", bin_id)
+
+
+def _attribute_surprises(history: DataFrame, new: DataFrame, keep: list[str]) -> DataFrame:
+    """Per new row and attribute, the log of how many times rarer its bin is than the commonest."""
+    past = _bins(distinct_transactions(history, *COMPARED))
+    histogram = materialize(past.groupBy("reason_no", "bin_id").count())
+    totals = sorted(histogram.groupBy("reason_no").agg(F.max("count"), F.sum("count")).collect())
+    fewest = max([1.0, *(n_txns * RAREST_SHARE for _, _, n_txns in totals)])
+    commonest = F.lit([largest for _, largest, _ in totals] or [1] * len(COMPARED))
+    rarity = commonest[F.col("reason_no")] / F.coalesce("count", F.lit(fewest / 2))
+    known_bins = F.broadcast(histogram.where(F.col("count") >= fewest))
+    return (
+        _bins(new, *keep)
+        .join(known_bins, ["reason_no", "bin_id"], "left")
+        .select(*keep, "reason_no", F.ln(rarity).alias("surprise"))
+    )
 
 
-def _habits(past: DataFrame) -> DataFrame:
+def _habits(history: DataFrame) -> DataFrame:
     """Each account's usual log amount and its variance, widened where there are few amounts."""
     size = _log_size(F.col("amount"))
-    variance = F.var_pop(size) + F.try_divide(F.lit(2.0), F.count(size))
-    return past.groupBy("account_number").agg(
-        F.count("*").alias("n_past"), F.avg(size).alias("usual"), variance.alias("variance")
+    variance = F.var_pop(size) + F.try_divide(F.lit(_HABIT_DOUBT), F.count(size))
+    return (
+        distinct_transactions(history, "account_number", "amount")
+        .groupBy("account_number")
+        .agg(F.count("*").alias("n_past"), F.avg(size).alias("usual"), variance.alias("variance"))
     )
 
 
-def _account_surprises() -> dict[str, Column]:
-    squared_z = F.pow(_log_size(F.col("amount")) - F.col("usual"), 2) / F.col("variance")
-
-    def surprise(squared: Column) -> Column:
-        return (_HABIT_DEGREES + 1) / 2 * F.log1p(F.coalesce(squared, F.lit(0.0)) / _HABIT_DEGREES)
-
-    # An account without a past weighs as much as an amount three deviations from the habit.
-    return {
-        "amount_for_account": surprise(squared_z),
-        "new_account": surprise(F.when(F.isnull("n_past"), 3.0**2)),
-    }
+def _account_surprise() -> list[Column]:
+    """``reason_no`` and ``surprise`` of a row that has been joined with its account's habits."""
+    is_new = F.isnull("n_past")
+    from_habit = (_log_size(F.col("amount")) - F.col("usual")) / F.sqrt("variance")
+    deviations = F.coalesce(F.when(is_new, _NEW_ACCOUNT_DEVIATIONS), from_habit, F.lit(0.0))
+    surprise = (_HABIT_DEGREES + 1) / 2 * F.log1p(F.pow(deviations, 2) / _HABIT_DEGREES)
+    reason_no = F.when(is_new, REASONS.index("new_account")).otherwise(
+        REASONS.index("amount_for_account")
+    )
+    return [reason_no.alias("reason_no"), surprise.alias("surprise")]

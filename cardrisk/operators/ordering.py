@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.session import shuffle_partitions
 from cardrisk.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -22,7 +23,7 @@ _SLICE = "_slice"
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], measures: Sequence[str]
 ) -> DataFrame:
-    """Add ``running_<m>`` and ``total_<m>`` for every non-null numeric column ``m`` in ``measures``.
+    """Add ``running_<m>`` and ``total_<m>`` for each non-null column ``m`` in ``measures``.
 
     The first sums ``m`` over the row's group up to and including the row, the second over the
     whole group. ``order`` must not tie within a group. Null is a key like any other, and without
@@ -33,12 +34,12 @@ def running_totals(
         return running_totals(as_one_group, ["_group"], order, measures).drop("_group")
     ranged = rows.repartitionByRange(*keys, *order)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-    piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    piece = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     entire = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     # Partitioning by slice number keeps one slice per task; hashing it would pile some up.
-    local = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE).select(
+    local = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE).select(
         "*",
         *(F.sum(m).over(so_far).alias(f"running_{m}") for m in measures),
         *(F.sum(m).over(entire).alias(f"total_{m}") for m in measures),

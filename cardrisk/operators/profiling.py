@@ -17,6 +17,11 @@ HISTOGRAM_BINS = 10
 # in parallel, and their errors cancel down to about 0.6%.
 _DISTINCT_SHARDS = 16
 _DISTINCT_SHARD_ERROR = 0.025
+_PREVIEW_LOOKAHEAD = 4
+_DESCRIPTION = (
+    "column_name string, n_values bigint, mean_value double, stddev_value double, "
+    "min_value double, max_value double, min_text string, max_text string"
+)
 
 
 def overview(rows: DataFrame, key: str) -> DataFrame:
@@ -37,30 +42,49 @@ def overview(rows: DataFrame, key: str) -> DataFrame:
 
 
 def preview(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """The rows with the ``size`` smallest keys, copies once. Only the key column is read in full."""
-    smallest = rows.select(key).distinct().orderBy(key).limit(size)
-    return rows.where(F.col(key) <= F.lit(smallest.agg(F.max(key)).first()[0])).distinct()
+    """The rows with the ``size`` smallest keys, copies once.
+
+    Only the key column is read in full, and it is not shuffled. One look is enough unless a key has
+    so many copies that they crowd out the others.
+    """
+    smallest, rest = [], rows.select(key)
+    while len(smallest) < size and (found := rest.orderBy(key).take(_PREVIEW_LOOKAHEAD * size)):
+        smallest += sorted({value for (value,) in found})
+        rest = rest.where(F.col(key) > smallest[-1])
+    return rows.where(F.col(key).isin(smallest[:size])).distinct()
 
 
 def describe(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count and extremes of each column, with mean and sample deviation for numeric ones."""
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
     values = rows.select(*(known(rows, name).alias(name) for name in names))
-
-    def statistics(name: str) -> dict[str, Column]:
-        numeric = isinstance(rows.schema[name].dataType, NumericType)
-        return {
+    numeric = [name for name in names if isinstance(rows.schema[name].dataType, NumericType)]
+    of_numbers = [
+        {
             "column_name": F.lit(name),
             "n_values": F.count(name),
-            "mean_value": F.avg(name).cast("double") if numeric else no_number,
-            "stddev_value": F.stddev_samp(name) if numeric else no_number,
-            "min_value": F.min(name).cast("double") if numeric else no_number,
-            "max_value": F.max(name).cast("double") if numeric else no_number,
-            "min_text": no_text if numeric else F.min(name),
-            "max_text": no_text if numeric else F.max(name),
+            "mean_value": F.avg(name).cast("double"),
+            "stddev_value": F.stddev_samp(name),
+            "min_value": F.min(name).cast("double"),
+            "max_value": F.max(name).cast("double"),
         }
-
-    return values.select(one_row_each(statistics(name) for name in names))
+        for name in numeric
+    ]
+    of_text = [
+        {
+            "column_name": F.lit(name),
+            "n_values": F.count(name),
+            "min_text": F.min(name).cast("string"),
+            "max_text": F.max(name).cast("string"),
+        }
+        for name in names
+        if name not in numeric
+    ]
+    # The extremes of text would keep a shared aggregate from being compiled, so there are two.
+    report = small_table(rows.sparkSession, [], _DESCRIPTION)
+    for statistics in filter(None, (of_numbers, of_text)):
+        described = values.select(one_row_each(statistics))
+        report = report.unionByName(described, allowMissingColumns=True)
+    return report
 
 
 def approximate_distinct_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -94,28 +118,23 @@ def _ranges(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple]:
 def histograms(rows: DataFrame, names: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins between each column's extremes, with row and fraud counts per used bin."""
 
-    def bin_no(name: str, low, high) -> Column:
-        if low == high:
-            return F.lit(0)
-        if is_whole(rows, name):
-            # Integer edges are exact over the whole 64-bit range, where a quotient would overflow.
-            edges = [low - (step * (low - high)) // bins for step in range(1, bins)]
-            return sum(((F.col(name) >= edge).cast("int") for edge in edges), F.lit(0))
-        scaled = F.floor(bins * (known(rows, name) - low) / (high - low))
-        return F.least(scaled, F.lit(bins - 1)).cast("int")
-
-    binned = one_row_each(
-        {
+    def measured(name: str, low: float, high: float) -> dict[str, Column]:
+        value = known(rows, name)
+        # Integers are subtracted as such where that fits, which keeps the digits of long ones.
+        offset = F.coalesce(F.try_subtract(value, F.lit(low)).cast("double"), value - float(low))
+        return {
             "column_name": F.lit(name),
-            "bin_no": bin_no(name, low, high),
-            "value": known(rows, name).cast("double"),
+            "value": value.cast("double"),
+            "offset": offset,
+            "span": F.lit(float(high - low) or 1.0),
         }
-        for name, (low, high) in _ranges(rows, names).items()
-    )
+
+    values = one_row_each(measured(name, *ends) for name, ends in _ranges(rows, names).items())
+    bin_no = F.least(F.floor(bins * F.col("offset") / F.col("span")), F.lit(bins - 1))
     return (
-        rows.select("outcome", binned)
+        rows.select("outcome", values)
         .where(F.isnotnull("value"))
-        .groupBy("column_name", "bin_no")
+        .groupBy("column_name", bin_no.cast("int").alias("bin_no"))
         .agg(
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
@@ -131,7 +150,7 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     Each task reduces its rows to one set of moments per two columns, so almost nothing is shuffled.
     """
 
-    def centred(name: str, low, high) -> Column:
+    def centred(name: str, low: float, high: float) -> Column:
         # Shifting before the cast keeps the digits that differ in long numbers such as accounts.
         middle = (low + high + 1) // 2 if is_whole(rows, name) else (low + high) / 2
         return (known(rows, name) - middle).cast("double")

@@ -12,6 +12,7 @@ from cardrisk.functions.values import known
 from cardrisk.operators.ordering import running_totals
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+# How many interquartile ranges the fences lie outside the box.
 WHISKER_REACH = 1.5
 # The sketch misses a quantile's rank by at most the row count divided by this.
 SKETCH_ACCURACY = 5000
@@ -46,7 +47,7 @@ def five_number_summary(rows: DataFrame, name: str) -> DataFrame:
 
 
 def approximate_five_number_summary(rows: DataFrame, name: str) -> DataFrame:
-    """Like ``five_number_summary`` in one pass, with ``n_rows``. Quartiles are values that occur."""
+    """``n_rows`` and the five-number summary in one pass. The quartiles are values that occur."""
     estimates = F.percentile_approx(name, list(QUARTILES.values()), SKETCH_ACCURACY)
     low, high = F.min(name), F.max(name)
     # The sketch works in doubles, which can round a very large integer past the extremes.
@@ -89,7 +90,7 @@ def box_summary(rows: DataFrame, name: str) -> DataFrame:
 
 
 def box_outliers(rows: DataFrame, name: str) -> DataFrame:
-    """Rows over 1.5 interquartile ranges outside their outcome's box, with ``side`` and ``fence``."""
+    """Rows beyond the whiskers of their outcome, with the ``side`` and ``fence`` they passed."""
     low, high = _fences()
     value = known(rows, name)
     return (

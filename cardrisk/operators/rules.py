@@ -52,7 +52,7 @@ def _excesses(hits: DataFrame, limit: str) -> DataFrame:
 
 
 def check_details(transactions: DataFrame, accounts: DataFrame, hot: HotKeys) -> DataFrame:
-    """Replace the entered card details with the ``reason`` they are wrong, null if they are right."""
+    """Replace the entered card details with the ``reason`` they are wrong, if they are."""
     on_file = accounts.select("account_number", F.struct("cvv", "card_information").alias("right"))
     reason = (
         F.when(F.isnull("right"), "unknown_account")
@@ -87,8 +87,8 @@ def rule_signals(
 
 def _by_rule(signals: DataFrame) -> DataFrame:
     """One row per transaction and ``rule_code`` under which it is an attempt on an account."""
-    codes = one_row_per_hit({code: F.col(name) for code, name in ATTEMPT_SIGNALS.items()})
-    return signals.where(F.isnotnull("account_number")).withColumn("rule_code", codes)
+    conditions = {code: F.col(name) for code, name in ATTEMPT_SIGNALS.items()}
+    return one_row_per_hit(signals.where(F.isnotnull("account_number")), "rule_code", conditions)
 
 
 def opening_attempts(signals: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def _checked(transactions: DataFrame, accounts: DataFrame, *columns: Column) ->
 
 
 def attempts_by_rule(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every attempt under rule D or E: ``txn_id``, ``rule_code``, ``account_number``, ``txn_ts``."""
+    """Every attempt under rule D or E, with its ``rule_code``, account and time."""
     checked = _checked(transactions, accounts, rules.over_limit().alias("over_limit"))
     attempts = _by_rule(checked.withColumn("wrong_details", F.isnotnull("reason")))
     return attempts.select("txn_id", "rule_code", "account_number", "txn_ts")

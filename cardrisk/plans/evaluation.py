@@ -40,7 +40,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give confusion counts, accuracy, precision, recall and curve areas of each run's decisions."""
+    """Judge each run's decisions: confusion counts, accuracy, precision, recall and curve areas."""
     return decisions.evaluate(_decisions(spark, data_dir), PER_RUN)
 
 

@@ -57,7 +57,8 @@ FROM (SELECT DISTINCT {_CLEANED}, {_LEVEL_LISTS} FROM incoming_transactions WHER
 
 MINORITY_NEIGHBORS = f"""
 WITH usable AS ({USABLE_TRANSACTIONS}), minority AS (
-    SELECT * FROM usable WHERE outcome = (SELECT 2 * count(*) FILTER (outcome) < count(*) FROM usable)
+    SELECT * FROM usable
+    WHERE outcome = (SELECT 2 * count(*) FILTER (outcome) < count(*) FROM usable)
 ), nearest AS (
     SELECT a.txn_id, min({{'squared': {_SQUARED_DISTANCE}, 'txn_id': b.txn_id}}, 5) AS found
     FROM minority a JOIN minority b ON a.txn_id <> b.txn_id GROUP BY a.txn_id

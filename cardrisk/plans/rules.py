@@ -61,7 +61,8 @@ def flag_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_incoming_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the feed batch by batch, counting on from the history and correcting for late rows."""
-    job = IncomingFlags(Folder.new(spark, "incoming-flags"), *_history_and_accounts(spark, data_dir))
+    folder = Folder.new(spark, "incoming-flags")
+    job = IncomingFlags(folder, *_history_and_accounts(spark, data_dir))
     batches = batches_by_time(tables.incoming(spark, data_dir), "received_at", INCOMING_BATCHES)
     for batch_id, batch in enumerate(batches):
         job.add_batch(batch, batch_id)

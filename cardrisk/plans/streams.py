@@ -6,13 +6,13 @@ each delivery and stops, so every delivery but the first is processed by a resta
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import zip_longest
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk import schema
 from cardrisk.jobs.training import register_final_model
+from cardrisk.models.boosting import QUICK
 from cardrisk.models.registry import ModelVersions
 from cardrisk.operators.batching import batches_by_file, batches_by_time
 from cardrisk.sources import tables
@@ -29,12 +29,12 @@ DELIVERIES = 2
 Schedule = tuple[Landing | ExportFolder, Sequence[DataFrame]]
 
 
-def _replay(job: StreamJob, *schedules: Schedule) -> DataFrame:
+def _replay(define_job: Callable[[], StreamJob], *schedules: Schedule) -> DataFrame:
     landings, deliveries = zip(*schedules)
-    for arrivals in zip_longest(*deliveries):
+    for arrivals in zip(*deliveries, strict=True):
         for landing, rows in zip(landings, arrivals):
-            if rows is not None:
-                landing.add(rows)
+            landing.add(rows)
+        job = define_job()
         job.catch_up()
     return job.result()
 
@@ -49,45 +49,48 @@ def stream_load_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Folder.new(spark, "export-stream")
     exports = ExportFolder(folder / "exports", in_parts=True)
     deliveries = batches_by_file(tables.export_lines(spark, data_dir), DELIVERIES)
-    return _replay(export_loader(exports, folder), (exports, deliveries))
+    return _replay(lambda: export_loader(exports, folder), (exports, deliveries))
 
 
 def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every hit of the balance, credit and debit rules on the feed."""
     folder = Folder.new(spark, "rule-alerts")
     feed, deliveries = _feed(folder, data_dir)
-    return _replay(alerts.rule_alerts(feed.stream(), folder), (feed, deliveries))
+    return _replay(lambda: alerts.rule_alerts(feed.stream(), folder), (feed, deliveries))
 
 
 def stream_attempt_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a list of the accounts with over three wrong-detail or over-limit attempts."""
     folder = Folder.new(spark, "attempt-alerts")
     feed, deliveries = _feed(folder, data_dir)
-    job = alerts.attempt_alerts(feed.stream(), tables.accounts(spark, data_dir), folder)
-    return _replay(job, (feed, deliveries))
+    accounts = tables.accounts(spark, data_dir)
+    return _replay(
+        lambda: alerts.attempt_alerts(feed.stream(), accounts, folder), (feed, deliveries)
+    )
 
 
 def stream_over_limit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of over three over-limit attempts on one account in quick succession."""
     folder = Folder.new(spark, "bursts")
     feed, deliveries = _feed(folder, data_dir)
-    return _replay(alerts.over_limit_bursts(feed.stream(), folder), (feed, deliveries))
+    return _replay(lambda: alerts.over_limit_bursts(feed.stream(), folder), (feed, deliveries))
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feed's hourly volumes, over-limit counts and late arrivals up to date."""
     folder = Folder.new(spark, "hourly-activity")
     feed, deliveries = _feed(folder, data_dir)
-    return _replay(monitoring.hourly_activity(feed.stream(), folder), (feed, deliveries))
+    return _replay(lambda: monitoring.hourly_activity(feed.stream(), folder), (feed, deliveries))
 
 
 def stream_score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a model of the history, and score the feed's transactions with it as they arrive."""
     folder = Folder.new(spark, "stream-scores")
     versions, version = ModelVersions(folder / "models"), 1
-    register_final_model(tables.transactions(spark, data_dir), versions, version)
+    register_final_model(tables.transactions(spark, data_dir), versions, version, settings=QUICK)
     feed, deliveries = _feed(folder, data_dir)
-    return _replay(feed_scorer(feed.stream(), versions, version, folder), (feed, deliveries))
+    job = feed_scorer(feed.stream(), versions, version, folder)
+    return _replay(lambda: job, (feed, deliveries))
 
 
 def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +98,7 @@ def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Folder.new(spark, "run-metrics")
     log = Landing(folder / "score_log", schema.SCORE_LOG)
     deliveries = batches_by_time(tables.score_log(spark, data_dir), "scored_at", DELIVERIES)
-    return _replay(monitoring.daily_run_metrics(log.stream(), folder), (log, deliveries))
+    return _replay(lambda: monitoring.daily_run_metrics(log.stream(), folder), (log, deliveries))
 
 
 def stream_match_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +107,6 @@ def stream_match_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, deliveries = _feed(folder, data_dir)
     reviews = Landing(folder / "reviews", schema.REVIEWS)
     verdicts = batches_by_time(tables.reviews(spark, data_dir), "reviewed_at", DELIVERIES)
-    reviews.add(verdicts[0])
-    job = fresh_labels(feed, reviews, folder)
-    return _replay(job, (feed, deliveries), (reviews, [None, *verdicts[1:]]))
+    return _replay(
+        lambda: fresh_labels(feed, reviews, folder), (feed, deliveries), (reviews, verdicts)
+    )

@@ -61,7 +61,7 @@ class KeyedTable(BatchTable):
     """A table in which a batch is an upsert: it replaces all stored rows of the keys it holds.
 
     Writing costs the size of the batch, not of the table; readers pick each key's latest rows. With
-    ``newest_by``, the row with the greatest values in those columns wins, whichever batch came last.
+    ``newest_by``, the row with the greatest values in those columns wins, whatever its batch.
     After ``compact_every`` batches the current rows are written as a snapshot, and older folders
     are no longer read.
     """

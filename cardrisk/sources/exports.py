@@ -70,7 +70,9 @@ class ExportFolder:
     def _lines(self, reader) -> DataFrame:
         if not self.in_parts:
             files = reader.schema(struct(value=TEXT)).text(self.folder.path)
-            return files.select("_metadata.file_name", F.col("value").alias("line_text"))
+            # The name comes as part of a URI, where a plus sign stands for itself.
+            name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+            return files.select(name.alias("file_name"), F.col("value").alias("line_text"))
         parts = reader.schema(struct(value=TEXT, file_name=TEXT)).text(self.folder.path)
         # Spark reads an empty partition value back as null.
         name = F.url_decode(F.coalesce("file_name", F.lit("")))
@@ -88,7 +90,7 @@ def read_flat_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read a flat card extract as transactions. A wrong header or an unfit value is an error.
 
     The extract has neither keys nor times. Every row gets a new ``txn_id``, which depends on how
-    the files are split, so store the result before using it. ``txn_ts`` is null.
+    the files are split, so store the result before using it. ``txn_ts`` and empty fields are null.
     """
     types = {name: TRANSACTIONS[name].dataType for name in ATTRIBUTES} | {"outcome": TEXT}
     declared = struct(**{header: types[name] for header, name in EXTRACT_HEADERS.items()})

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from cardrisk.sources.workspace import new_folder
 
 _COMMIT_MARKER = "_COMMITTED"
+_TABLE_FILE_PREFIXES = ("part-", "_", ".")
 
 
 @dataclass(frozen=True)
@@ -72,8 +73,15 @@ class Folder:
         finally:
             stream.close()
 
+    def require_replaceable(self) -> None:
+        """Raise ``ValueError`` if the folder holds anything but the files of a table."""
+        foreign = [name for name in self.names() if not name.startswith(_TABLE_FILE_PREFIXES)]
+        if foreign:
+            raise ValueError(f"Not replacing {self.path}: it holds {foreign[0]}.")
+
     def replace_rows(self, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make ``rows`` the folder's whole content, and return them as read back."""
+        self.require_replaceable()
         rows.write.format(file_format).mode("overwrite").save(self.path)
         return self.read_rows(rows.schema if file_format == "parquet" else None, file_format)
 

@@ -35,8 +35,9 @@ _BURSTS = struct(
 
 def rule_alerts(feed: DataFrame, folder: Folder) -> StreamJob:
     """Append one row to ``alerts`` per transaction and hit of rule A, B or C."""
-    rule_code = one_row_per_hit(rules.single_row_rules()).alias("rule_code")
-    hits = feed.select("txn_id", rule_code, "account_number", "txn_ts", "amount")
+    hits = one_row_per_hit(feed, "rule_code", rules.single_row_rules()).select(
+        "txn_id", "rule_code", "account_number", "txn_ts", "amount"
+    )
     return appending(hits.dropDuplicates(["txn_id", "rule_code"]), folder, "alerts")
 
 

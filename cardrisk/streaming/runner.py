@@ -6,14 +6,14 @@ watermark. Their state grows with the number of transactions and is kept on disk
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cardrisk.session import changed_settings, is_local, shuffle_partitions
 from cardrisk.sources.batch_tables import KeyedTable
 from cardrisk.sources.folders import Folder
 
@@ -61,7 +61,8 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the query, for example with ``processingTime="1 minute"``."""
         writer = self.writer.option("checkpointLocation", (self.folder / "progress").path)
-        with _state_on_disk(self.folder.spark):
+        # A query copies the session's settings as it starts, so they are needed only until then.
+        with changed_settings(self.folder.spark, _state_settings(self.folder.spark)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
@@ -73,28 +74,26 @@ class StreamJob:
             query.stop()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are needed only until then."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """What to change in the session's settings for a query with state."""
+    changes = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    # Every shuffle partition gets a state store, and one machine needs no more than it has cores.
+    if is_local(spark):
+        n_stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        changes["spark.sql.shuffle.partitions"] = str(n_stores)
+    return changes
 
 
 def appending(rows: DataFrame, folder: Folder, name: str) -> StreamJob:
     """A job that appends the stream's rows to the Parquet table ``folder/name``, exactly once."""
     output = folder / name
+    output.create()
     writer = rows.writeStream.format("parquet").option("path", output.path)
     return StreamJob(folder, writer, lambda: output.read_rows(rows.schema))
 
 
 def upserting(totals: DataFrame, folder: Folder, name: str, keys: list[str]) -> StreamJob:
-    """A job that upserts the changed rows of a streaming aggregate into the table ``folder/name``."""
+    """A job that upserts the changed rows of a streaming aggregate into ``folder/name``."""
     table = KeyedTable(folder / name, totals.schema, keys)
     return StreamJob(folder, batch_by_batch(totals, table.write).outputMode("update"), table.read)
 

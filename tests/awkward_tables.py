@@ -26,8 +26,8 @@ CHOICES = {
     "card_information": [111111] * 9 + [222222, None],
     "customer_age": [0.0, 20.5, 21.5, -0.5, 40.0, 123.0, NAN, None],
     "gender": ["Female", "female", "", " ", None],
-    "marital_status": ["Séparé", "Séparé", "a, b", 'say "no"', "x" * 400],
-    "cards": ["A.B", "`tick`", "it's", "\U0001f4b3", "Ａ", "back\\slash"],
+    "marital_status": ["Séparé", "Se\u0301pare\u0301", "a, b", 'say "no"', "x" * 400],
+    "cards": ["A.B", "`tick`", "it's", "\U0001f4b3", "\uff21", "back\\slash"],
     "card_colour": [None],
     "transaction_type": ["Credit", " credit ", "DEBIT", "Debit", "\tdebit", "CREDİT", None],
     "credit_limit": [100] * 6 + [0, None],

@@ -1,9 +1,14 @@
-"""Running SQL in DuckDB and comparing its results with Spark's."""
+"""Looking at Spark's results and plans, and comparing results with those of DuckDB."""
 
+import io
 import math
+from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.awkward_tables import SCHEMAS
@@ -59,3 +64,20 @@ def assert_matches_sql(frame, data_dir, sql):
     declared = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert frame.schema.simpleString() == declared.simpleString()
     assert_rows(frame, _tuples(expected))
+
+
+def rows_per_task(frame):
+    tasks = frame.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return list(Counter(tasks.to_pylist()).values())
+
+
+def physical_plan(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def auroc(labels, scores):
+    """The share of fraud and honest pairs in which the fraud scores higher, ties counting half."""
+    labels, scores = np.asarray(labels, dtype=bool), np.asarray(scores, dtype=float)
+    return (np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pytest
 
-from cardrisk.session import build_session
+from cardrisk.session import build_session, changed_settings
 from cardrisk.sources.folders import Folder
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
@@ -27,16 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Changes session settings until the end of the test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
@@ -56,6 +49,25 @@ def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def stop_before(monkeypatch):
+    """Expects a job to fail just before it creates a marker file whose path holds some text."""
+    mark = Folder.mark
+
+    @contextmanager
+    def stopping(text):
+        def failing_mark(folder, name):
+            if text in (folder / name).path:
+                raise OSError("stopped for the test")
+            mark(folder, name)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Folder, "mark", failing_mark)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
@@ -79,3 +91,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def data_dir(request):
+    """Runs a test on the generated tables and on the awkward ones."""
+    return request.getfixturevalue(request.param)
