@@ -6,7 +6,9 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from cardrisk.functions.draws import DEFAULT_SEED
 from cardrisk.jobs.end_to_end import build_fraud_model
@@ -16,7 +18,7 @@ from cardrisk.models.boosting import STANDARD, Boosting
 from cardrisk.models.registry import ModelVersions
 from cardrisk.plans import evaluation, features, loading, modelling, profiling, rules, streams
 from cardrisk.session import build_session
-from cardrisk.sources.exports import ExportFolder
+from cardrisk.sources.exports import ExportFolder, as_transactions
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.tables import read_source
 
@@ -42,7 +44,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     output = Folder(spark, options.output)
     if options.flat_extract:
-        return load_flat_extract(options.files, options.table, output / "transactions")
+        money = DataType.fromDDL(options.money)
+        return load_flat_extract(options.files, options.table, output / "transactions", money)
     return load_exports(ExportFolder(Folder(spark, options.files)), options.table, output)
 
 
@@ -56,8 +59,11 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     version = versions.current() if options.version is None else options.version
     if version is None:
         raise LookupError(f"No model is current in {options.models}.")
-    transactions, output = read_source(spark, options.source), Folder(spark, options.output)
-    return publish_predictions(versions, version, transactions, output)
+    transactions = as_transactions(read_source(spark, options.source))
+    output = Folder(spark, options.output)
+    if output.uri == Folder(spark, options.source).uri:
+        raise ValueError("The predictions would replace the transactions.")
+    return publish_predictions(versions, version, transactions, output, options.format)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("output", help="the folder for the table and the rejected lines")
     load.add_argument("--table", default="card_transactions", help="the name in the catalog")
     load.add_argument("--flat-extract", action="store_true", help="the rows have no id and time")
+    load.add_argument("--money", default="bigint", help="the SQL type of a flat extract's amounts")
 
     train = commands.add_parser("train", help="train, compare and store models; resumes if rerun")
     train.set_defaults(action=_train)
@@ -96,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("source", help=_SOURCE_HELP)
     score.add_argument("output", help="a folder to replace with the predictions")
     score.add_argument("--version", type=int, help="the current version by default")
+    score.add_argument("--format", default="parquet", help="any format that the session can write")
     return parser
 
 
@@ -106,7 +114,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:<31} {query.__doc__}")
         return
     spark = build_session(options.master, dict(item.split("=", 1) for item in options.conf))
-    options.action(spark, options).show(options.show)
+    try:
+        options.action(spark, options).show(options.show)
+    except (AnalysisException, LookupError, ValueError) as error:
+        raise SystemExit(f"cardrisk: {error}") from error
 
 
 if __name__ == "__main__":

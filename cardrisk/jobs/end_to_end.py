@@ -20,6 +20,7 @@ from cardrisk.operators.fraud_rates import class_profile
 from cardrisk.operators.smote import origin_counts
 from cardrisk.operators.splitting import hold_out
 from cardrisk.schema import ATTRIBUTES, require_transaction_columns
+from cardrisk.sources.exports import as_transactions
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.tables import read_source
 from cardrisk.sources.workspace import materialize
@@ -48,7 +49,7 @@ def build_fraud_model(
     transaction's ``outcome``, ``held_out``, the winning ``model_version`` and its ``prediction``.
     """
     settings = replace(settings, seed=seed)
-    transactions = _checked_input(read_source(output.spark, source))
+    transactions = _checked_input(as_transactions(read_source(output.spark, source)))
     _claim(output / "job", {"source": source, "exclude": sorted(exclude), **asdict(settings)})
 
     _step(output / "reports" / "classes", lambda: class_profile(transactions))
@@ -72,9 +73,7 @@ def build_fraud_model(
 
 
 def _checked_input(table: DataFrame) -> DataFrame:
-    """The columns that the job needs. The label may be stored as 1 and 0."""
-    if dict(table.dtypes).get("outcome") in ("tinyint", "smallint", "int", "bigint"):
-        table = table.withColumn("outcome", F.col("outcome").cast("boolean"))
+    """The columns that the job needs. Raises ``ValueError`` if any is missing or mistyped."""
     needed = ["txn_id", *ATTRIBUTES, "outcome"]
     require_transaction_columns(table, needed)
     return table.select(*needed)

@@ -2,51 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from cardrisk.operators.batching import batches_by_file
-from cardrisk.operators.export_lines import accepted, parse_lines, rejected
+from cardrisk.operators.export_lines import QUARANTINE, accepted, parse_lines, rejected
 from cardrisk.operators.joins import HotKeys
 from cardrisk.schema import BIGINT, EXPORT_LINES, TEXT, TRANSACTIONS, struct
 from cardrisk.sources.batch_tables import BatchTable, KeyedTable
 from cardrisk.sources.exports import ExportFolder, read_flat_extract
 from cardrisk.sources.folders import Folder
+from cardrisk.sources.tables import register_table
+from cardrisk.sources.workspace import cached
 
-
-@contextmanager
-def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
-    """The parsed lines, cached while the good and the bad ones are written."""
-    parsed = parse_lines(lines)
-    cached = parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-    try:
-        yield cached.persist()
-    finally:
-        cached.unpersist()
-
-
-def _replace_table(rows: DataFrame, table_name: str, location: Folder) -> DataFrame:
-    location.require_replaceable()
-    rows.write.saveAsTable(table_name, format="parquet", mode="overwrite", path=location.path)
-    return location.spark.table(table_name)
+# A backlog is merged in batches of about so many lines, and in at least two.
+LINES_PER_BATCH = 5_000_000_000
 
 
 def load_exports(exports: ExportFolder, table_name: str, output: Folder) -> DataFrame:
-    """Replace a catalog table with the exports' good lines, and return it.
+    """Replace a catalog table with the exports' good lines and a quarantine with the bad ones.
 
-    The table's files go to ``output/transactions`` and the bad lines to ``output/quarantine``.
+    Both are partitions of ``output/lines``, so the files are read once. Returns the table.
     """
-    with parsed_once(exports.read()) as parsed:
-        (output / "quarantine").replace_rows(rejected(parsed))
-        return _replace_table(accepted(parsed), table_name, output / "transactions")
+    status = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
+    parsed = parse_lines(exports.read()).withColumn("status", status)
+    (output / "lines").replace_rows(parsed, partition_by=["status"])
+    location = output / "lines" / "status=accepted"
+    location.create()
+    return register_table(table_name, location, TRANSACTIONS)
+
+
+def quarantined_lines(output: Folder) -> DataFrame:
+    """The lines that ``load_exports`` set aside, with their file name and the reason."""
+    stored = (output / "lines").read_rows(struct(*QUARANTINE, status=TEXT))
+    return stored.where(F.col("status") == "rejected").drop("status")
 
 
-def load_flat_extract(path: str, table_name: str, location: Folder) -> DataFrame:
+def load_flat_extract(
+    path: str, table_name: str, location: Folder, money: DataType = BIGINT
+) -> DataFrame:
     """Replace a catalog table with the rows of a flat card extract, and return it."""
-    return _replace_table(read_flat_extract(location.spark, path), table_name, location)
+    stored = location.replace_rows(read_flat_extract(location.spark, path, money))
+    return register_table(table_name, location, stored.schema)
 
 
 class ExportMerge:
@@ -64,7 +64,7 @@ class ExportMerge:
             newest_by=["line_id"],
         )
         self.quarantine = KeyedTable(
-            folder / "quarantine", struct(*EXPORT_LINES, reason=TEXT, bad_column=TEXT), ["line_id"]
+            folder / "quarantine", struct(EXPORT_LINES["line_id"], *QUARANTINE), keys=["line_id"]
         )
         self.merged_files = BatchTable(folder / "merged_files", struct(file_name=TEXT))
 
@@ -72,13 +72,14 @@ class ExportMerge:
         """Merge the lines of some whole files as one batch."""
         outputs = (self.transactions, self.quarantine, self.merged_files)
         batch_id = max(table.next_batch_id() for table in outputs)
-        with parsed_once(lines) as parsed:
+        with cached(parse_lines(lines)) as parsed:
             self.transactions.write(accepted(parsed, "line_id", "file_name"), batch_id)
             self.quarantine.write(rejected(parsed), batch_id)
         self.merged_files.write(lines.select("file_name").distinct(), batch_id)
 
-    def catch_up(self, lines: DataFrame, n_batches: int = 2) -> None:
+    def catch_up(self, lines: DataFrame) -> None:
         """Merge every file that is not recorded as merged, saving progress after each batch."""
+        n_batches = max(2, math.ceil(lines.count() / LINES_PER_BATCH))
         if self.merged_files.batch_ids():
             large_files = HotKeys.measure(lines, "file_name")
             lines = large_files.join(lines, self.merged_files.read(), "anti", spread_by="line_id")

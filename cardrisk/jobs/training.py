@@ -1,4 +1,4 @@
-"""Writing training sets, and training, judging and storing model versions."""
+"""Writing training sets, and training, testing and storing model versions."""
 
 from __future__ import annotations
 
@@ -96,9 +96,10 @@ def register_final_model(
     run_name: str = RAW,
     settings: Boosting = STANDARD,
 ) -> None:
-    """Store a model for scoring new transactions, trained on all usable rows with none held out."""
-    model = fit_on_all(transactions, run_name, settings)
-    versions.store(version, model, _describe_run(run_name, settings))
+    """Store a model that is trained on all usable rows, unless that version is stored already."""
+    if version not in versions:
+        model = fit_on_all(transactions, run_name, settings)
+        versions.store(version, model, _describe_run(run_name, settings))
 
 
 def _describe_run(run_name: str, settings: Boosting) -> dict[str, Any]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.values import known
-from cardrisk.schema import AGE, NUMERIC_ATTRIBUTES
+from cardrisk.schema import AGE, NUMERIC_ATTRIBUTES, TEXT
 
 
 def distinct_transactions(transactions: DataFrame, *columns: str | Column) -> DataFrame:
@@ -19,7 +19,11 @@ def distinct_transactions(transactions: DataFrame, *columns: str | Column) -> Da
     Rows of one ``txn_id`` are equal, so only the wanted columns need to be compared and shuffled.
     Copies collapse in each task before the shuffle, however many there are.
     """
-    return transactions.select("txn_id", *columns).distinct()
+    rows = transactions.select("txn_id", *columns)
+    # Grouping by the key alone is cheaper and spares a later join its shuffle, but Spark would sort
+    # all rows to carry text along.
+    has_text = any(field.dataType == TEXT for field in rows.schema)
+    return rows.distinct() if has_text else rows.dropDuplicates(["txn_id"])
 
 
 def column_means(
@@ -29,7 +33,8 @@ def column_means(
 
     Raises ``ValueError`` if there are rows and a ``required`` column has no known value.
     """
-    n_rows, *values = rows.agg(F.count("*"), *(F.avg(known(rows, name)) for name in names)).first()
+    averages = [F.avg(known(rows, name)).cast("double") for name in names]
+    n_rows, *values = rows.agg(F.count("*"), *averages).first()
     means = dict(zip(names, values))
     unknown = [name for name in required if means[name] is None]
     if n_rows and unknown:

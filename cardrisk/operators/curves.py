@@ -78,6 +78,30 @@ def best_thresholds(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_rows(candidates, keys, [F.desc("f1"), F.desc("threshold")], 1).drop("row_no")
 
 
+def cheapest_thresholds(
+    scores: DataFrame, keys: Sequence[str], transactions: DataFrame, false_alarm_cost: int
+) -> DataFrame:
+    """The threshold that loses the least money; the highest one if several tie.
+
+    A missed fraud costs its amount, if that is known and positive, and a false alarm a fixed sum.
+    """
+    losses = distinct_transactions(transactions.where(F.col("amount") > 0), "amount")
+    per_score = (
+        scores.join(losses, "txn_id", "left")
+        .groupBy(*keys, "score")
+        .agg(*_outcome_counts(), sum_or_zero("amount", where=F.col("outcome")).alias("loss"))
+    )
+    missed = F.col("total_loss") - F.col("running_loss")
+    candidates = running_totals(per_score, keys, [F.desc("score")], ["honest", "loss"]).select(
+        *keys,
+        F.col("score").alias("threshold"),
+        F.col("running_honest").alias("false_alarms"),
+        missed.alias("missed_amount"),
+        (missed + false_alarm_cost * F.col("running_honest")).alias("total_cost"),
+    )
+    return first_rows(candidates, keys, ["total_cost", F.desc("threshold")], 1).drop("row_no")
+
+
 def _areas() -> list[Column]:
     """Aggregates over thresholds: the row counts and the trapezoid areas under both curves."""
     fraud, honest = F.col("fraud"), F.col("honest")

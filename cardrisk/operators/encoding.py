@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.cleaning import cleaned_age, column_means, filled
+from cardrisk.functions.values import known
+from cardrisk.operators.cleaning import cleaned_age, column_means
 from cardrisk.schema import (
     AGE,
     ATTRIBUTES,
@@ -150,8 +151,8 @@ class Encoding:
 
     def _number(self, transactions: DataFrame, name: str) -> Column:
         mean = self.means[name] or 0.0
-        value = cleaned_age(transactions, mean) if name == AGE else filled(transactions, name, mean)
-        return F.array(value.cast("double"))
+        value = cleaned_age(transactions, mean) if name == AGE else known(transactions, name)
+        return F.array(F.coalesce(value.cast("double"), F.lit(mean)))
 
     def _level_position(self, name: str) -> Column:
         """The level's place, counted from 1; 0 if it is unseen and null if the text is."""

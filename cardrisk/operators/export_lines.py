@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.export_fields import is_record, split_fields, typed_value
 from cardrisk.functions.values import one_row_each
-from cardrisk.schema import TEXT_ATTRIBUTES, TRANSACTIONS
+from cardrisk.schema import TEXT, TEXT_ATTRIBUTES, TRANSACTIONS, struct
 
 KEY_COLUMNS = ("txn_id", "txn_ts")
+QUARANTINE = struct(file_name=TEXT, line_text=TEXT, reason=TEXT, bad_column=TEXT)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -17,7 +18,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Null lines, empty lines and headers are left out. ``reason`` is null for a good line, or else
     the first that applies of ``malformed`` (broken quoting or a wrong number of fields),
-    ``missing_key`` and ``bad_value``. ``bad_column`` is the leftmost column with that fault.
+    ``missing_key`` and ``bad_value``. ``bad_column`` is the leftmost column with that fault. Only
+    bad lines keep their text.
     """
     line, names = F.col("line_text"), TRANSACTIONS.names
     field = {name: F.get("fields", index) for index, name in enumerate(names)}
@@ -40,6 +42,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .select("*", one_row_each([values]))
         .select("*", one_row_each([fault]))
         .select(*lines.columns, *names, reason.alias("reason"), "bad_column")
+        .withColumn("line_text", F.when(F.isnotnull("reason"), line))
     )
 
 

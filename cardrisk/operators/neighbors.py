@@ -18,11 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cardrisk.functions.draws import random_fraction, random_index
 from cardrisk.operators.arrow_arrays import as_lists, as_matrix
 from cardrisk.operators.kd_tree import KdTree, closest, first_copies
 from cardrisk.operators.ordering import first_rows
+from cardrisk.schema import BIGINT, BOOLEAN, DOUBLE, struct
 from cardrisk.sources.workspace import materialize
 
 NEIGHBORS = 5
@@ -35,6 +37,9 @@ _MOST_GUIDES = 2_000_000
 _FEWEST_GUIDES_PER_CELL = 10
 _GUIDES_PER_CELL = 200
 _FEWEST_CELL_ROWS = 1000
+_FOUND_AT_HOME = struct(
+    is_candidate=BOOLEAN, reach=DOUBLE, neighbor_txn_id=ArrayType(BIGINT), squared=ArrayType(DOUBLE)
+)
 
 
 def nearest_neighbors(
@@ -87,7 +92,8 @@ class _Search:
         """The tree, and how many shards each of its cells is expected to need."""
         rows_per_core = n_rows / vectors.sparkSession.sparkContext.defaultParallelism
         cell_rows = min(max(rows_per_core * 0.75, _FEWEST_CELL_ROWS), self.task_rows)
-        share = min(1.0, _GUIDES_PER_CELL / cell_rows, _MOST_GUIDES / max(n_rows, 1))
+        most_guides = min(_MOST_GUIDES, TASK_VALUES / len(self.axes))
+        share = min(1.0, _GUIDES_PER_CELL / cell_rows, most_guides / max(n_rows, 1))
         drawn = vectors.where(random_fraction("txn_id", "guide") < share)
         guides = as_matrix(drawn.select(F.array(*self.coordinates())).toArrow()[0], len(self.axes))
         tree = KdTree.grow(guides, cell_rows * share, max(self.wanted, _FEWEST_GUIDES_PER_CELL))
@@ -122,17 +128,11 @@ class _Search:
             }
             return pa.table(dict(zip(rows.column_names, rows.columns)) | added)
 
-        return (
-            vectors.withColumn("home", home(F.array(*self.coordinates())))
-            .select("txn_id", "features", "home.*")
-            .groupBy("cell", random_index("txn_id", "shard", F.col("n_shards")))
-            .applyInArrow(
-                search_shard,
-                "txn_id bigint, features array<double>, cell bigint, n_shards bigint, "
-                "is_candidate boolean, reach double, neighbor_txn_id array<bigint>, "
-                "squared array<double>",
-            )
+        housed = vectors.withColumn("home", home(F.array(*self.coordinates()))).select(
+            "txn_id", "features", "home.*"
         )
+        shards = housed.groupBy("cell", random_index("txn_id", "shard", F.col("n_shards")))
+        return shards.applyInArrow(search_shard, struct(*housed.schema, *_FOUND_AT_HOME))
 
     def away(self, settled: DataFrame, tree: KdTree) -> DataFrame:
         """What each row finds within its reach outside its own shard."""

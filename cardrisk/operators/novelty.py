@@ -16,11 +16,9 @@ from cardrisk.functions.values import known, one_row_each
 from cardrisk.operators.cleaning import distinct_transactions
 from cardrisk.operators.joins import HotKeys
 from cardrisk.operators.ordering import number_rows
-from cardrisk.schema import ATTRIBUTES, TEXT_ATTRIBUTES
+from cardrisk.schema import ATTRIBUTES, IDENTIFIERS, TEXT_ATTRIBUTES
 from cardrisk.sources.workspace import materialize
 
-# These numbers only name something, so their size says nothing.
-IDENTIFIERS = ("account_number", "cvv", "card_information")
 COMPARED = [name for name in ATTRIBUTES if name not in IDENTIFIERS]
 REASONS = [*COMPARED, "amount_for_account", "new_account"]
 # A bin with less of the history counts as unseen, so an attribute has at most 100,000 known bins.

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions import metrics
 from cardrisk.functions.rules import FLAG_COLUMNS
 from cardrisk.functions.values import one_row_each, sum_or_zero
-from cardrisk.operators.rules import flag_transactions
+from cardrisk.operators.joins import HotKeys
+from cardrisk.operators.rules import (
+    ATTEMPT_SIGNALS,
+    flag_transactions,
+    opening_attempts,
+    rule_signals,
+)
+from cardrisk.sources.workspace import materialize
+
+HIGHEST_ATTEMPT_LIMIT = 10
 
 
 def rule_quality(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -25,6 +34,46 @@ def rule_quality(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def quality_by_attempt_limit(
+    transactions: DataFrame, accounts: DataFrame, highest_limit: int = HIGHEST_ATTEMPT_LIMIT
+) -> DataFrame:
+    """How rules D and E would fare if they allowed 0, 1, 2 and so on attempts before flagging.
+
+    Limits are low, so an attempt's place among its account's first few is all that has to be known.
+    """
+    hot = HotKeys.measure(transactions, "account_number")
+    signals = materialize(rule_signals(transactions, accounts, hot, keep=["outcome"]))
+    times = [
+        F.collect_list(F.when(F.col("rule_code") == code, F.col("txn_ts"))).alias(code)
+        for code in ATTEMPT_SIGNALS
+    ]
+    openings = opening_attempts(signals, highest_limit).groupBy("account_number").agg(*times)
+
+    def attempts(code: str) -> Column:
+        so_far = F.array_size(F.filter(code, lambda time: time <= F.col("txn_ts")))
+        return F.coalesce(F.when(F.col(ATTEMPT_SIGNALS[code]), so_far), F.lit(0))
+
+    per_rule = one_row_each(
+        {"rule_code": F.lit(code), "attempts": attempts(code)} for code in ATTEMPT_SIGNALS
+    )
+    is_hit, is_fraud = F.col("attempts") > F.col("allowed_attempts"), F.col("outcome")
+    return (
+        hot.join(signals, openings, "left", spread_by="txn_id")
+        .select("outcome", per_rule)
+        .groupBy("rule_code", "attempts", "outcome")
+        .count()
+        .withColumn("allowed_attempts", F.explode(F.lit(list(range(highest_limit + 1)))))
+        .groupBy("rule_code", "allowed_attempts")
+        .agg(
+            sum_or_zero("count", where=is_hit & is_fraud).alias("tp"),
+            sum_or_zero("count", where=is_hit & ~is_fraud).alias("fp"),
+            sum_or_zero("count", where=~is_hit & ~is_fraud).alias("tn"),
+            sum_or_zero("count", where=~is_hit & is_fraud).alias("fn"),
+        )
+        .withColumns({"fraud_precision": metrics.precision(), "fraud_recall": metrics.recall()})
+    )
+
+
 def rule_overlap(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transactions and fraud per combination of rules that hit, such as ``ACE`` or ``none``."""
     letters = F.concat_ws("", *(F.when(F.col(flag), code) for code, flag in FLAG_COLUMNS.items()))

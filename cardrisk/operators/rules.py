@@ -85,18 +85,16 @@ def rule_signals(
     )
 
 
-def _by_rule(signals: DataFrame) -> DataFrame:
+def split_by_rule(signals: DataFrame) -> DataFrame:
     """One row per transaction and ``rule_code`` under which it is an attempt on an account."""
     conditions = {code: F.col(name) for code, name in ATTEMPT_SIGNALS.items()}
     return one_row_per_hit(signals.where(F.isnotnull("account_number")), "rule_code", conditions)
 
 
-def opening_attempts(signals: DataFrame) -> DataFrame:
+def opening_attempts(signals: DataFrame, allowed: int = ALLOWED_ATTEMPTS) -> DataFrame:
     """Each account's attempts under each rule, up to the first one too many, numbered by time."""
-    order = ["txn_ts", "txn_id"]
-    return first_rows(
-        _by_rule(signals), ["account_number", "rule_code"], order, ALLOWED_ATTEMPTS + 1
-    )
+    keys = ["account_number", "rule_code"]
+    return first_rows(split_by_rule(signals), keys, ["txn_ts", "txn_id"], allowed + 1)
 
 
 def flag_signals(signals: DataFrame, hot: HotKeys) -> DataFrame:
@@ -149,7 +147,7 @@ def _checked(transactions: DataFrame, accounts: DataFrame, *columns: Column) ->
 def attempts_by_rule(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every attempt under rule D or E, with its ``rule_code``, account and time."""
     checked = _checked(transactions, accounts, rules.over_limit().alias("over_limit"))
-    attempts = _by_rule(checked.withColumn("wrong_details", F.isnotnull("reason")))
+    attempts = split_by_rule(checked.withColumn("wrong_details", F.isnotnull("reason")))
     return attempts.select("txn_id", "rule_code", "account_number", "txn_ts")
 
 

@@ -18,7 +18,8 @@ from cardrisk.operators.ordering import number_rows
 from cardrisk.sources.tables import small_table
 from cardrisk.sources.workspace import materialize
 
-_BROADCAST_PARENTS = 50_000
+# A minority with at most so many feature values, 24 MB, is broadcast.
+_BROADCAST_VALUES = 3_000_000
 _SAMPLE_COLUMNS = (
     "sample_no bigint, outcome int, base_txn_id bigint, neighbor_txn_id bigint, gap double, "
     "features array<double>"
@@ -66,7 +67,8 @@ def synthetic_samples(
         "row_no", "neighbor_rank", F.col("txn_id").alias("base_txn_id"), "neighbor_txn_id"
     )
     # Draws fall evenly on the parents, so keys are hot only if there are few enough to broadcast.
-    lookup = F.broadcast if minority.size <= _BROADCAST_PARENTS else lambda rows: rows
+    n_values = minority.size * len(minority.rows.first().features)
+    lookup = F.broadcast if n_values <= _BROADCAST_VALUES else lambda rows: rows
     samples = (
         draws.join(lookup(pairs), ["row_no", "neighbor_rank"])
         .join(lookup(minority.rows.toDF("base_txn_id", "base")), "base_txn_id")

@@ -11,6 +11,8 @@ from cardrisk.sources import tables
 from cardrisk.sources.folders import Folder
 
 PER_RUN = ["run_id"]
+# What it is assumed to cost, in minor units, to block and investigate an honest transaction.
+FALSE_ALARM_COST = 50_000
 
 
 def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each run's decisions: confusion counts, accuracy, precision, recall and curve areas."""
+    """Rate each run's decisions: confusion counts, accuracy, precision, recall and curve areas."""
     return decisions.evaluate(_decisions(spark, data_dir), PER_RUN)
 
 
@@ -86,6 +88,12 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.best_thresholds(_scores(spark, data_dir), PER_RUN)
 
 
+def cheapest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose each run's threshold at which missed fraud and false alarms cost the least."""
+    scores, transactions = _scores(spark, data_dir), tables.transactions(spark, data_dir)
+    return curves.cheapest_thresholds(scores, PER_RUN, transactions, FALSE_ALARM_COST)
+
+
 def score_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much fraud, in cases and money, each tenth of a run's ranking catches."""
     transactions = tables.transactions(spark, data_dir)

@@ -1,5 +1,6 @@
 """DuckDB SQL for the evaluation queries."""
 
+from cardrisk.plans.evaluation import FALSE_ALARM_COST
 from cardrisk.plans.profiling_sql import union_all
 from cardrisk.schema import TEXT_ATTRIBUTES
 
@@ -112,6 +113,20 @@ SELECT *, 2 * tp / (2 * tp + fp + fn) AS f1 FROM ({_THRESHOLDS})
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold DESC) = 1
 """
 
+CHEAPEST_THRESHOLDS = f"""
+WITH candidates AS (
+    SELECT run_id, score AS threshold, count(*) FILTER (NOT outcome) OVER above AS false_alarms,
+           coalesce(sum(amount) FILTER (outcome AND amount > 0) OVER below, 0)::BIGINT
+               AS missed_amount
+    FROM ({LABELLED_SCORES})
+    LEFT JOIN (SELECT DISTINCT txn_id, amount FROM card_transactions) USING (txn_id)
+    WINDOW above AS (PARTITION BY run_id ORDER BY score DESC),
+           below AS (PARTITION BY run_id ORDER BY score RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
+)
+SELECT *, missed_amount + {FALSE_ALARM_COST} * false_alarms AS total_cost FROM candidates
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY total_cost, threshold DESC) = 1
+"""
+
 DECILE_GAINS = f"""
 WITH ranked AS (
     SELECT *, (10 * (row_number() OVER (PARTITION BY run_id ORDER BY score DESC, txn_id) - 1)

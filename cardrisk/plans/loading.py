@@ -17,7 +17,7 @@ def load_card_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Folder.new(spark, "export-load")
     exports = ExportFolder(folder / "exports", in_parts=True)
     exports.add(tables.export_lines(spark, data_dir))
-    return load_exports(exports, tables.catalog_name("exported_transactions", folder.path), folder)
+    return load_exports(exports, tables.catalog_name("exported_transactions", folder), folder)
 
 
 def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

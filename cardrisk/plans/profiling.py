@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardrisk.operators import cleaning, drift, fraud_rates, novelty, profiling, quantiles
 from cardrisk.schema import AGE, ATTRIBUTES, NUMERIC_ATTRIBUTES
 from cardrisk.sources import tables
+from cardrisk.sources.folders import Folder
 
 PREVIEW_ROWS = 5
 _log = logging.getLogger(__name__)
@@ -17,10 +18,8 @@ _log = logging.getLogger(__name__)
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enter the history in the catalog and read all of it by that name."""
-    path = tables.table_path(data_dir, "card_transactions")
-    name = tables.catalog_name("card_transactions", path)
-    tables.register_table(spark, name, path)
-    return spark.table(name)
+    location = Folder(spark, tables.table_path(data_dir, "card_transactions"))
+    return tables.register_table(tables.catalog_name("card_transactions", location), location)
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:

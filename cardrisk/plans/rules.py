@@ -74,6 +74,11 @@ def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_reports.rule_quality(*_history_and_accounts(spark, data_dir))
 
 
+def rule_attempt_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how well rules D and E would do with every limit from 0 to 10 attempts instead of 3."""
+    return rule_reports.quality_by_attempt_limit(*_history_and_accounts(spark, data_dir))
+
+
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count transactions and fraud by the combination of rules that hit."""
     return rule_reports.rule_overlap(*_history_and_accounts(spark, data_dir))

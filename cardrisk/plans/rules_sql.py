@@ -1,6 +1,6 @@
 """DuckDB SQL for the rule queries."""
 
-from cardrisk.plans.evaluation_sql import LABELLED_DECISIONS
+from cardrisk.plans.evaluation_sql import CONFUSION_COUNTS, LABELLED_DECISIONS
 
 
 def checked_rows(source: str) -> str:
@@ -98,6 +98,22 @@ RULE_QUALITY = f"WITH flags AS ({_FLAGGED})" + " UNION ALL ".join(
     for code, hit in zip(["A", "B", "C", "D", "E", "any"], _FLAGS.split(", "))
 )
 
+QUALITY_BY_ATTEMPT_LIMIT = f"""
+WITH counted AS (
+    SELECT txn_id, rule_code,
+           count(*) OVER (PARTITION BY account_number, rule_code ORDER BY txn_ts) AS attempts
+    FROM ({attempts_by_rule("card_transactions")})
+), trials AS (
+    SELECT *, unnest(range(11))::INT AS allowed_attempts
+    FROM (SELECT DISTINCT txn_id, outcome, unnest(['D', 'E']) AS rule_code FROM card_transactions)
+    LEFT JOIN counted USING (txn_id, rule_code)
+)
+SELECT rule_code, allowed_attempts, {CONFUSION_COUNTS},
+       tp / nullif(tp + fp, 0) AS fraud_precision, tp / nullif(tp + fn, 0) AS fraud_recall
+FROM (SELECT *, coalesce(attempts, 0) > allowed_attempts AS prediction FROM trials)
+GROUP BY rule_code, allowed_attempts
+"""
+
 RULE_OVERLAP = f"""
 SELECT if(flagged, concat(if(rule_a, 'A', ''), if(rule_b, 'B', ''), if(rule_c, 'C', ''),
                           if(rule_d, 'D', ''), if(rule_e, 'E', '')), 'none') AS rule_codes,

@@ -66,6 +66,9 @@ ATTRIBUTES = [name for name in TRANSACTIONS.names if name not in ("txn_id", "txn
 TEXT_ATTRIBUTES = [name for name in ATTRIBUTES if TRANSACTIONS[name].dataType == TEXT]
 NUMERIC_ATTRIBUTES = [name for name in ATTRIBUTES if name not in TEXT_ATTRIBUTES]
 AGE = "customer_age"
+# These numbers only name something, so their size says nothing.
+IDENTIFIERS = ["account_number", "cvv", "card_information"]
+MONEY_ATTRIBUTES = [name for name in NUMERIC_ATTRIBUTES if name not in (*IDENTIFIERS, AGE)]
 
 
 def require_transaction_columns(rows: DataFrame, names: Iterable[str]) -> None:

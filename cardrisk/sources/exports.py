@@ -6,8 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from cardrisk.schema import ATTRIBUTES, TEXT, TIME, TRANSACTIONS, struct
+from pyspark.sql.types import DataType
+
+from cardrisk.schema import (
+    AGE,
+    ATTRIBUTES,
+    BIGINT,
+    MONEY_ATTRIBUTES,
+    TEXT,
+    TIME,
+    TRANSACTIONS,
+    struct,
+)
 from cardrisk.sources.folders import Folder
 
 # Characters that a line of a text file can't carry (line breaks, a byte order mark) and what stands
@@ -86,20 +96,37 @@ def _unescaped(line: Column) -> Column:
     return F.when(line.contains("\x1b"), text).otherwise(line)
 
 
-def read_flat_extract(spark: SparkSession, path: str) -> DataFrame:
+def as_transactions(rows: DataFrame) -> DataFrame:
+    """Give a table that is laid out like the flat extract this library's names, key and label type.
+
+    Rows without a ``txn_id`` get a new one. It depends on how the files are split, so store the
+    result before relying on it. A table that has the library's layout is returned as it is.
+    """
+    spellings = {
+        spelling: name
+        for header, name in EXTRACT_HEADERS.items()
+        for spelling in (header, header.replace(" ", "_"))
+    }
+    rows = rows.withColumnsRenamed(spellings)
+    if "outcome" in rows.columns:
+        rows = rows.withColumn("outcome", F.col("outcome").cast("boolean"))
+    if "txn_id" not in rows.columns:
+        rows = rows.withColumn("txn_id", F.monotonically_increasing_id())
+    return rows
+
+
+def read_flat_extract(spark: SparkSession, path: str, money: DataType = BIGINT) -> DataFrame:
     """Read a flat card extract as transactions. A wrong header or an unfit value is an error.
 
-    The extract has neither keys nor times. Every row gets a new ``txn_id``, which depends on how
-    the files are split, so store the result before using it. ``txn_ts`` and empty fields are null.
+    Empty fields are null, and so is ``txn_ts``: the extract has neither times nor keys. ``money``
+    is the type of amounts, limits and balances.
     """
-    types = {name: TRANSACTIONS[name].dataType for name in ATTRIBUTES} | {"outcome": TEXT}
+    types = {name: TRANSACTIONS[name].dataType for name in ATTRIBUTES}
+    # A cast knows more spellings than the CSV reader does, such as 1 for true and nan for NaN.
+    types |= dict.fromkeys(MONEY_ATTRIBUTES, money) | {AGE: TEXT, "outcome": TEXT}
     declared = struct(**{header: types[name] for header, name in EXTRACT_HEADERS.items()})
     rows = spark.read.csv(
         path, declared, header=True, enforceSchema=False, escape='"', mode="FAILFAST"
     )
-    return rows.withColumnsRenamed(EXTRACT_HEADERS).select(
-        F.monotonically_increasing_id().alias("txn_id"),
-        F.lit(None).cast(TIME).alias("txn_ts"),
-        *ATTRIBUTES,
-        F.col("outcome").cast("boolean"),
-    )
+    completed = {AGE: F.col(AGE).cast("double"), "txn_ts": F.lit(None).cast(TIME)}
+    return as_transactions(rows).withColumns(completed).select(*TRANSACTIONS.names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -30,6 +31,12 @@ class Folder:
     def __truediv__(self, name: object) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address. The catalog would take a relative path to lie in its warehouse."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -73,16 +80,18 @@ class Folder:
         finally:
             stream.close()
 
-    def require_replaceable(self) -> None:
-        """Raise ``ValueError`` if the folder holds anything but the files of a table."""
-        foreign = [name for name in self.names() if not name.startswith(_TABLE_FILE_PREFIXES)]
-        if foreign:
-            raise ValueError(f"Not replacing {self.path}: it holds {foreign[0]}.")
-
-    def replace_rows(self, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make ``rows`` the folder's whole content, and return them as read back."""
-        self.require_replaceable()
-        rows.write.format(file_format).mode("overwrite").save(self.path)
+    def replace_rows(
+        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make ``rows`` the folder's whole content, and return them as read back.
+
+        Raises ``ValueError``, touching nothing, if the folder holds anything but a table's files.
+        """
+        of_a_table = (*_TABLE_FILE_PREFIXES, *(f"{name}=" for name in partition_by))
+        for name in self.names():
+            if not name.startswith(of_a_table):
+                raise ValueError(f"Not replacing {self.path}: it holds {name}.")
+        rows.write.save(self.path, file_format, "overwrite", list(partition_by))
         return self.read_rows(rows.schema if file_format == "parquet" else None, file_format)
 
     def read_rows(

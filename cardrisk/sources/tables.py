@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardrisk import schema
+from cardrisk.sources.folders import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -61,17 +62,25 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(source) if "/" in source else spark.table(source)
 
 
-def catalog_name(prefix: str, path: str) -> str:
+def catalog_name(prefix: str, location: Folder) -> str:
     """A table name tied to a location, so that tables in different folders never collide."""
-    return f"{prefix}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
-
-
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Enter Parquet files in the catalog as an external table, unless the name is there."""
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet")
+    return f"{prefix}_{hashlib.sha256(location.uri.encode()).hexdigest()[:12]}"
+
+
+def register_table(name: str, location: Folder, declared: StructType | None = None) -> DataFrame:
+    """Enter Parquet files in the catalog as an external table, and read it by that name.
+
+    Raises ``ValueError`` if the name is taken by a table that lies elsewhere.
+    """
+    spark = location.spark
+    if not spark.catalog.tableExists(name):
+        return spark.catalog.createTable(name, location.uri, "parquet", declared)
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    places = [row.data_type for row in details if row.col_name == "Location"]
+    if not places or Folder(spark, places[-1]).uri != location.uri:
+        raise ValueError(f"The catalog has another table named {name}.")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def small_table(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +35,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, into a reliable checkpoint."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch on the executors for a ``with`` block. What they lose is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

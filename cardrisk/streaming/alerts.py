@@ -21,6 +21,7 @@ from cardrisk.operators.rules import attempts_by_rule
 from cardrisk.schema import BIGINT, TEXT, TIME, struct
 from cardrisk.sources.batch_tables import KeyedTable
 from cardrisk.sources.folders import Folder
+from cardrisk.sources.workspace import cached
 from cardrisk.streaming.runner import StreamJob, appending, batch_by_batch
 
 BURST_GAP = timedelta(minutes=10)
@@ -49,8 +50,8 @@ def attempt_alerts(feed: DataFrame, accounts: DataFrame, folder: Folder) -> Stre
     counters = KeyedTable(folder / "attempts", _COUNTERS, _COUNTER_KEYS)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        attempts = attempts_by_rule(batch, accounts)
-        counters.write(_add_attempts(counters.read(before=batch_id), attempts), batch_id)
+        with cached(attempts_by_rule(batch, accounts)) as attempts:
+            counters.write(_add_attempts(counters.read(before=batch_id), attempts), batch_id)
 
     def alerts() -> DataFrame:
         alert_ts = F.get("earliest", ALLOWED_ATTEMPTS).alias("alert_ts")

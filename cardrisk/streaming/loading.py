@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.values import sum_or_zero
-from cardrisk.jobs.loading import parsed_once
-from cardrisk.operators.export_lines import accepted, rejected
+from cardrisk.operators.export_lines import QUARANTINE, accepted, parse_lines, rejected
 from cardrisk.schema import TEXT, TRANSACTIONS, struct
 from cardrisk.sources.batch_tables import BatchTable
 from cardrisk.sources.exports import ExportFolder
 from cardrisk.sources.folders import Folder
+from cardrisk.sources.workspace import cached
 from cardrisk.streaming.runner import BATCH_LIMIT, StreamJob
 
-QUARANTINE = struct(file_name=TEXT, line_text=TEXT, reason=TEXT, bad_column=TEXT)
-
 
 def export_loader(exports: ExportFolder, folder: Folder) -> StreamJob:
     """Append each new file's good lines to ``transactions`` and its bad ones to ``quarantine``.
@@ -26,7 +24,7 @@ def export_loader(exports: ExportFolder, folder: Folder) -> StreamJob:
     quarantine = BatchTable(folder / "quarantine", QUARANTINE)
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        with parsed_once(lines) as parsed:
+        with cached(parse_lines(lines)) as parsed:
             transactions.write(accepted(parsed, "file_name"), batch_id)
             quarantine.write(rejected(parsed), batch_id)
 

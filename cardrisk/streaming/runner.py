@@ -6,6 +6,7 @@ watermark. Their state grows with the number of transactions and is kept on disk
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from cardrisk.session import changed_settings, is_local, shuffle_partitions
 from cardrisk.sources.batch_tables import KeyedTable
 from cardrisk.sources.folders import Folder
+from cardrisk.sources.workspace import cached
 
 # A backlog is worked off in micro-batches of at most this many bytes of input.
 BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
@@ -27,6 +29,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ class StreamJob:
         """Start or resume the query, for example with ``processingTime="1 minute"``."""
         writer = self.writer.option("checkpointLocation", (self.folder / "progress").path)
         # A query copies the session's settings as it starts, so they are needed only until then.
-        with changed_settings(self.folder.spark, _state_settings(self.folder.spark)):
+        with _STARTING, changed_settings(self.folder.spark, _state_settings(self.folder.spark)):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
@@ -106,10 +109,8 @@ def batch_by_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) ->
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        try:
-            batch.persist().count()
+        with cached(batch):
+            batch.count()
             handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     return rows.writeStream.foreachBatch(run)

@@ -1,3 +1,5 @@
+import pytest
+
 from cardrisk.__main__ import main, named_queries
 from cardrisk.sources.exports import EXTRACT_HEADERS
 from tests.builders import transaction
@@ -17,6 +19,11 @@ def test_a_query_is_shown_and_stored(folder, small_dir, capsys):
     assert folder.read_rows().count() == 3
 
 
+def test_a_mistake_ends_with_a_message(folder):
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        main(["run", "class_shares", folder.path])
+
+
 def test_from_a_flat_extract_to_predictions(spark, folder, tmp_path):
     rows = [transaction(n, amount=n + 500 * (n > 59), outcome=int(n > 59)) for n in range(200)]
     lines = [",".join(str(row[name]) for name in EXTRACT_HEADERS.values()) for row in rows]
@@ -28,6 +35,8 @@ def test_from_a_flat_extract_to_predictions(spark, folder, tmp_path):
     main(["load", extract, loaded, "--table", "extracted", "--flat-extract"])
     main(["train", "extracted", built, "--trees", "2", "--exclude", "account_number", "cvv"])
     main(["score", f"{built}/models", f"{loaded}/transactions", scored])
+    with pytest.raises(SystemExit, match="would replace the transactions"):
+        main(["score", f"{built}/models", scored, scored])
 
     counts = spark.read.parquet(scored).groupBy("outcome", "prediction").count()
     assert_rows(counts, [(False, 0.0, 60), (True, 1.0, 140)])

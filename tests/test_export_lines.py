@@ -6,7 +6,7 @@ import pytest
 
 from cardrisk.functions.export_fields import split_fields
 from cardrisk.operators.export_lines import accepted, parse_lines
-from cardrisk.schema import TRANSACTIONS
+from cardrisk.schema import DOUBLE, TRANSACTIONS
 from cardrisk.sources.exports import EXTRACT_HEADERS, ExportFolder, read_flat_extract
 from cardrisk.sources.tables import small_table
 from tests.builders import ORDINARY, export_line, transaction
@@ -122,6 +122,12 @@ def test_a_flat_extract_gets_keys_and_types(spark, tmp_path):
     assert_rows(rows.select("txn_id", "customer_age", "outcome"), [(0, None, True), (1, 40, False)])
 
 
+def test_a_flat_extract_may_hold_fractional_money_and_nan(spark, tmp_path):
+    path = write_extract(tmp_path, EXTRACT_HEADERS, {"amount": "10.25", "customer_age": "nan"})
+    rows = read_flat_extract(spark, path, money=DOUBLE)
+    assert_rows(rows.select("amount", "customer_age"), [(10.25, float("nan"))])
+
+
 @pytest.mark.parametrize(
     ("headers", "change"), [(EXTRACT_HEADERS, {"amount": "ten"}), (sorted(EXTRACT_HEADERS), {})]
 )

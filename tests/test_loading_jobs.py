@@ -1,8 +1,7 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cardrisk.jobs.labels import LabelledTransactions
-from cardrisk.jobs.loading import ExportMerge, load_exports
+from cardrisk.jobs.loading import ExportMerge, load_exports, quarantined_lines
 from cardrisk.operators.batching import batches_by_file, batches_by_time
 from cardrisk.plans import loading_sql
 from cardrisk.sources import tables
@@ -18,8 +17,7 @@ def test_a_second_load_replaces_the_table_and_the_quarantine(spark, folder, tmp_
         file.write_text(f"txn_id,txn_ts\n{export_line(txn_id)}\ncut short {txn_id}\n")
         load_exports(exports, "reloaded_transactions", folder / "out")
     assert_rows(spark.table("reloaded_transactions").select("txn_id"), [(2,)])
-    quarantine = (folder / "out" / "quarantine").read_rows()
-    assert_rows(quarantine, [("day.csv", "cut short 2", "malformed", None)])
+    assert_rows(quarantined_lines(folder / "out"), [("day.csv", "cut short 2", "malformed", None)])
 
 
 def assert_fully_merged(merge, data_dir):
@@ -42,7 +40,7 @@ def test_a_stopped_merge_resumes(spark, folder, awkward_dir, stop_before, unfini
     with stop_before(f"{unfinished}/_commits/batch=1"):
         ExportMerge(folder).catch_up(lines)
     resumed = ExportMerge(folder)
-    resumed.catch_up(lines, n_batches=1)
+    resumed.catch_up(lines)
     assert_fully_merged(resumed, awkward_dir)
     assert_rows(resumed.merged_files.read(), rows_of(lines.select("file_name").distinct()))
 

@@ -9,6 +9,7 @@ from cardrisk.models.boosting import Boosting
 from cardrisk.models.registry import ModelVersions
 from cardrisk.schema import INCOMING, REVIEWS
 from cardrisk.sources import tables
+from cardrisk.sources.exports import EXTRACT_HEADERS
 from tests.builders import frame, review, transaction
 from tests.comparing import assert_rows, rows_of
 
@@ -41,6 +42,16 @@ def test_a_stopped_build_resumes_with_its_split_and_its_versions(folder, small_d
         build_fraud_model(source, folder, seed=7, settings=TINY)
 
 
+def test_a_table_with_the_extracts_names_and_no_key_can_be_built_from(spark, folder):
+    rows = frame(spark, [transaction(n, amount=n % 3, outcome=n % 3 > 0) for n in range(150)])
+    flat = rows.withColumn("outcome", F.col("outcome").cast("int")).drop("txn_id", "txn_ts")
+    headers = [header.replace(" ", "_") for header in EXTRACT_HEADERS]
+    flat.toDF(*headers).createOrReplaceTempView("flat_cards")
+    result = build_fraud_model("flat_cards", folder, settings=TINY)
+    is_right = F.col("prediction") == F.col("outcome")
+    assert_rows(result.groupBy(is_right).count(), [(True, 30), (None, 120)])
+
+
 def test_a_build_checks_its_input_first(spark, folder):
     frame(spark, [transaction(1)]).drop("cvv").createOrReplaceTempView("without_cvv")
     with pytest.raises(ValueError, match="cvv is missing"):

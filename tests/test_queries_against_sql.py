@@ -55,6 +55,7 @@ SQL = {
     rules.flag_transactions: rules_sql.TRANSACTION_FLAGS,
     rules.flag_incoming_batches: rules_sql.INCOMING_FLAGS,
     rules.rule_quality: rules_sql.RULE_QUALITY,
+    rules.rule_attempt_limits: rules_sql.QUALITY_BY_ATTEMPT_LIMIT,
     rules.rule_overlap: rules_sql.RULE_OVERLAP,
     rules.account_risk_summary: rules_sql.ACCOUNT_RISK,
     rules.rules_versus_model: rules_sql.RULES_VERSUS_DECISIONS,
@@ -69,6 +70,7 @@ SQL = {
     evaluation.score_curve_areas: evaluation_sql.CURVE_AREAS,
     evaluation.score_curve_points: evaluation_sql.CURVE_POINTS,
     evaluation.best_threshold: evaluation_sql.BEST_THRESHOLDS,
+    evaluation.cheapest_threshold: evaluation_sql.CHEAPEST_THRESHOLDS,
     evaluation.score_decile_gains: evaluation_sql.DECILE_GAINS,
     evaluation.daily_review_queue: evaluation_sql.DAILY_QUEUE,
     evaluation.score_calibration_bins: evaluation_sql.RELIABILITY_BINS,

@@ -2,7 +2,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from cardrisk.plans import evaluation, features, rules
+from cardrisk.sources.tables import register_table
 from cardrisk.sources.workspace import materialize, new_folder, shared_root
+from tests.comparing import rows_of
 
 
 def session_stub(master, setting=None):
@@ -52,3 +55,33 @@ def test_a_folder_with_other_files_is_not_replaced(spark, folder, tmp_path):
     with pytest.raises(ValueError, match="notes.txt"):
         folder.replace_rows(spark.range(1))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_catalog_name_is_not_taken_from_another_table(spark, folder):
+    for name in ("first place", "second"):
+        (folder / name).replace_rows(spark.range(3))
+    register_table("registered_once", folder / "first place")
+    assert register_table("registered_once", folder / "first place").count() == 3
+    with pytest.raises(ValueError, match="another table"):
+        register_table("registered_once", folder / "second")
+
+
+def lose_what_executors_hold(spark):
+    """Forget every cached block and every shuffle output, as if all executors had been replaced."""
+    context = spark.sparkContext._jsc
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@pytest.mark.parametrize(
+    "query",
+    [features.smote_samples, rules.linked_account_rings, evaluation.score_curve_points],
+    ids=lambda query: query.__name__,
+)
+def test_results_survive_the_loss_of_executors(spark, small_dir, like_a_cluster, query):
+    result = query(spark, small_dir)
+    before = rows_of(result)
+    lose_what_executors_hold(spark)
+    assert rows_of(result) == before
