@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.rules import FLAG_COLUMNS
 from cardrisk.operators.joins import HotKeys
-from cardrisk.operators.rules import flag_signals, opening_attempts, rule_signals
+from cardrisk.operators.rules import SIGNALS, flag_signals, opening_attempts, rule_signals
 from cardrisk.schema import BIGINT, BOOLEAN, struct
 from cardrisk.sources.batch_tables import KeyedTable
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.workspace import materialize
 
 FLAGS = struct(txn_id=BIGINT, **dict.fromkeys(FLAG_COLUMNS.values(), BOOLEAN), flagged=BOOLEAN)
+_SIGNALS = struct(*SIGNALS, is_incoming=BOOLEAN)
 _HISTORY_BATCH = -1
 
 
@@ -27,18 +28,18 @@ class IncomingFlags:
     """
 
     def __init__(self, folder: Folder, history: DataFrame, accounts: DataFrame):
+        self.flags = KeyedTable(folder / "flags", FLAGS, keys=["txn_id"])
+        self._openings = KeyedTable(folder / "opening_attempts", _SIGNALS, keys=["account_number"])
         self._history = history
         self._accounts = accounts
-        past = rule_signals(history, accounts, HotKeys.measure(history, "account_number"))
-        past = past.withColumn("is_incoming", F.lit(False))
-        self.flags = KeyedTable(folder / "flags", FLAGS, keys=["txn_id"])
-        self._openings = KeyedTable(folder / "opening_attempts", past.schema, ["account_number"])
-        self._keep_openings(past, _HISTORY_BATCH)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the batch's flags and the earlier ones that it changes. Ids rise from 0."""
-        if batch_id in self._openings.batch_ids():
+        finished = self._openings.batch_ids()
+        if batch_id in finished:
             return
+        if _HISTORY_BATCH not in finished:
+            self._start_from_history()
         hot = HotKeys.measure(batch, "account_number")
         fresh = rule_signals(batch, self._accounts, hot).join(
             self._known_ids(batch, batch_id), "txn_id", "anti"
@@ -50,6 +51,11 @@ class IncomingFlags:
         self.flags.write(flag_signals(signals, hot).where("is_incoming"), batch_id)
         self._keep_openings(signals, batch_id)
 
+    def _start_from_history(self) -> None:
+        hot = HotKeys.measure(self._history, "account_number")
+        signals = rule_signals(self._history, self._accounts, hot)
+        self._keep_openings(signals.withColumn("is_incoming", F.lit(False)), _HISTORY_BATCH)
+
     def _known_ids(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The ids seen before. Limiting them to the batch's range lets the scans skip old files."""
         lowest, highest = batch.agg(F.min("txn_id"), F.max("txn_id")).first()

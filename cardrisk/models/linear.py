@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,8 +15,7 @@ from cardrisk.sources.workspace import materialize
 
 # The weight of the summed squared coefficients next to the mean log loss.
 PENALTY = 0.005
-_TOLERANCE = 1e-15
-_MOST_STEPS = 500
+_TOLERANCE = 1e-9
 _REPORT = "term string, n_txns bigint, odds_ratio double"
 
 
@@ -43,11 +41,36 @@ def odds_ratios(transactions: DataFrame, penalty: float = PENALTY) -> DataFrame:
         for name, (mean, deviation) in zip(NUMERIC_ATTRIBUTES, scales)
     ]
     training = rows.select(
-        F.col("outcome").cast("double").alias("label"),
-        array_to_vector(F.array(*standardised)).alias("features"),
+        F.col("outcome").cast("double").alias("label"), F.array(*standardised).alias("values")
     )
     # MLlib penalises half the summed squares.
-    regression = LogisticRegression(regParam=2 * penalty, standardization=False)
-    model = regression.setTol(_TOLERANCE).setMaxIter(_MOST_STEPS).fit(training)
-    terms = [*zip(NUMERIC_ATTRIBUTES, model.coefficients.toArray()), ("intercept", model.intercept)]
-    return small_table(spark, ((term, n_txns, math.exp(c)) for term, c in terms), _REPORT)
+    regression = LogisticRegression(regParam=2 * penalty, standardization=False, tol=_TOLERANCE)
+    model = regression.fit(training.withColumn("features", array_to_vector(F.col("values"))))
+    weights = _newton_step(training, np.append(model.coefficients, model.intercept), penalty)
+    terms = zip([*NUMERIC_ATTRIBUTES, "intercept"], np.exp(weights))
+    return small_table(spark, ((term, n_txns, odds) for term, odds in terms), _REPORT)
+
+
+def _newton_step(training: DataFrame, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """Refine nearly optimal coefficients, followed by the intercept, to full precision.
+
+    MLlib stops once the loss no longer falls, with about half the digits right and the others
+    depending on the partitioning. One Newton step doubles the right digits.
+    """
+    size = len(weights)
+    values = F.array_append("values", 1.0)
+    margin = sum(F.col("x")[index] * float(weight) for index, weight in enumerate(weights))
+    p, own = F.col("p"), F.col("own")
+    derivatives = (
+        training.select("label", values.alias("x"))
+        .withColumn("p", 1 / (1 + F.exp(-margin)))
+        .select("*", F.posexplode("x").alias("term", "own"))
+        .groupBy("term")
+        .agg(
+            F.avg(own * (p - F.col("label"))),
+            F.array(*(F.avg(own * p * (1 - p) * F.col("x")[index]) for index in range(size))),
+        )
+    )
+    _, slope, curvature = zip(*sorted(derivatives.collect()))
+    ridge = np.diag([2 * penalty] * (size - 1) + [0])
+    return weights - np.linalg.solve(curvature + ridge, slope + ridge @ weights)

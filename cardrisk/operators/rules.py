@@ -18,9 +18,21 @@ from cardrisk.functions.values import one_row_each, one_row_per_hit
 from cardrisk.operators.cleaning import distinct_transactions
 from cardrisk.operators.joins import HotKeys
 from cardrisk.operators.ordering import first_rows, running_totals
+from cardrisk.schema import BIGINT, BOOLEAN, TIME, struct
 from cardrisk.sources.workspace import materialize
 
-# The column of ``rule_signals`` that makes a transaction an attempt under each counting rule.
+SIGNALS = struct(
+    txn_id=BIGINT,
+    txn_ts=TIME,
+    account_number=BIGINT,
+    known_account=BOOLEAN,
+    rule_a=BOOLEAN,
+    rule_b=BOOLEAN,
+    rule_c=BOOLEAN,
+    wrong_details=BOOLEAN,
+    over_limit=BOOLEAN,
+)
+# The signal that makes a transaction an attempt under each counting rule.
 ATTEMPT_SIGNALS = {"D": "wrong_details", "E": "over_limit"}
 
 
@@ -69,7 +81,7 @@ def check_details(transactions: DataFrame, accounts: DataFrame, hot: HotKeys) ->
 def rule_signals(
     transactions: DataFrame, accounts: DataFrame, hot: HotKeys, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """What each transaction shows by itself: rules A to C, and being an attempt under D or E."""
+    """The ``SIGNALS`` that each transaction shows by itself, and its ``keep`` columns."""
     conditions = {FLAG_COLUMNS[code]: hit for code, hit in rules.single_row_rules().items()}
     conditions["over_limit"] = rules.over_limit()
     narrow = distinct_transactions(

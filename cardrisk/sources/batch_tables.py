@@ -63,7 +63,7 @@ class KeyedTable(BatchTable):
     Writing costs the size of the batch, not of the table; readers pick each key's latest rows. With
     ``newest_by``, the row with the greatest values in those columns wins, whatever its batch.
     After ``compact_every`` batches the current rows are written as a snapshot, and older folders
-    are no longer read.
+    are no longer read. They are never deleted here; that is left to a retention policy.
     """
 
     def __init__(

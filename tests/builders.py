@@ -5,6 +5,12 @@ from datetime import datetime, timedelta
 from cardrisk import schema
 from cardrisk.sources.tables import small_table
 
+# Settings that make small tables take the paths of large ones: many tasks and no free broadcasts.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+}
 # Clocks in New York skip an hour two hours after this, which no result may notice.
 START = datetime(2024, 3, 10)
 ORDINARY = {

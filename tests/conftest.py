@@ -7,6 +7,7 @@ import pytest
 from cardrisk.session import build_session, changed_settings
 from cardrisk.sources.folders import Folder
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.builders import LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -34,14 +35,7 @@ def settings(spark):
 
 @pytest.fixture
 def like_a_cluster(settings):
-    """Makes small tables take the paths of large ones: many tasks and no automatic broadcasts."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-        }
-    )
+    settings(LIKE_A_CLUSTER)
 
 
 @pytest.fixture

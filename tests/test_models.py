@@ -187,7 +187,7 @@ def test_odds_ratios_are_the_optimum_found_by_newtons_method(spark, data_dir):
 
     report = logistic_baseline(spark, data_dir).toPandas().set_index("term")
     assert set(report.n_txns) == {len(usable)}
-    assert list(report.odds_ratio[terms.columns]) == pytest.approx(np.exp(weights), rel=1e-6)
+    assert list(report.odds_ratio[terms.columns]) == pytest.approx(np.exp(weights), rel=1e-10)
 
 
 def test_there_are_no_odds_ratios_with_a_single_outcome(spark):

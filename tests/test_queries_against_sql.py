@@ -1,5 +1,9 @@
 """Every query with an exact result is held against its SQL, as run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+from unittest.mock import patch
+
 import pytest
 
 from cardrisk.operators import joins
@@ -17,6 +21,9 @@ from cardrisk.plans import (
     streams,
     streams_sql,
 )
+from cardrisk.session import changed_settings
+from cardrisk.sources.workspace import materialize
+from tests.builders import LIKE_A_CLUSTER
 from tests.comparing import assert_matches_sql
 
 SQL = {
@@ -82,24 +89,29 @@ SQL = {
     streams.stream_run_metrics: streams_sql.DAILY_RUN_METRICS,
     streams.stream_match_reviews: streams_sql.FRESH_LABELS,
 }
-each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_on_generated_tables(spark, medium_dir, query):
-    assert_matches_sql(query(spark, medium_dir), medium_dir, SQL[query])
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def outcomes(request, spark):
+    """A folder of tables and a future of each query's result on it; queries run side by side.
+
+    The awkward tables are treated as if they were large, in a time zone with summer time.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    with ExitStack() as context:
+        if request.param == "awkward_dir":
+            zone = {"spark.sql.session.timeZone": "America/New_York"}
+            context.enter_context(changed_settings(spark, LIKE_A_CLUSTER | zone))
+            context.enter_context(patch.multiple(joins, SMALL_TABLE_ROWS=0, BROADCAST_ROWS=0))
+        pool = context.enter_context(ThreadPoolExecutor(4))
+        return data_dir, {query: pool.submit(computed, query, spark, data_dir) for query in SQL}
 
 
-@each_query
-def test_on_awkward_tables_as_if_they_were_large(
-    spark, awkward_dir, like_a_cluster, settings, monkeypatch, query
-):
-    settings({"spark.sql.session.timeZone": "America/New_York"})
-    monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 0)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, SQL[query])
+def computed(query, spark, data_dir):
+    return materialize(query(spark, data_dir))
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, SQL[query])
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(outcomes, query):
+    data_dir, results = outcomes
+    assert_matches_sql(results[query].result(), data_dir, SQL[query])
