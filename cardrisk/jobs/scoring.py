@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.models.registry import ModelVersions
 from cardrisk.operators.decisions import with_numeric_labels
+from cardrisk.operators.joins import broadcast_if_small
 from cardrisk.sources.folders import Folder
 
 
@@ -29,6 +30,6 @@ def publish_logged_predictions(
     score_log: DataFrame, runs: DataFrame, run_name: str, output: Folder
 ) -> DataFrame:
     """Replace ``output`` with the numeric labels and predictions of the runs of one name."""
-    named = runs.where(F.col("run_name") == run_name)
+    named = broadcast_if_small(runs.where(F.col("run_name") == run_name).select("run_id"))
     pairs = score_log.select("run_id", "txn_id", "outcome", "prediction").distinct()
     return output.replace_rows(with_numeric_labels(pairs.join(named, "run_id", "semi")))

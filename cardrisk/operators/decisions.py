@@ -13,6 +13,7 @@ from cardrisk.functions import metrics
 from cardrisk.functions.draws import DEFAULT_SEED
 from cardrisk.functions.values import one_row_each, sum_or_zero
 from cardrisk.operators.cleaning import distinct_transactions
+from cardrisk.operators.joins import broadcast_if_small
 from cardrisk.schema import DOUBLE, TEXT_ATTRIBUTES, struct
 
 CELLS = ["tp", "fp", "tn", "fn"]
@@ -99,7 +100,7 @@ def paired_disagreement(decisions: DataFrame, runs: DataFrame) -> DataFrame:
     members = runs.select("run_id", "experiment")
     result = F.struct("run_id", (F.col("prediction") == F.col("outcome")).alias("is_right"))
     patterns = (
-        decisions.join(members, "run_id")
+        decisions.join(broadcast_if_small(members), "run_id")
         .groupBy("experiment", "txn_id")
         .agg(F.sort_array(F.collect_list(result)).alias("results"))
         .groupBy("results")

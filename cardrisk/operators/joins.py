@@ -67,5 +67,5 @@ class HotKeys:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark narrow, already materialized rows for broadcast if a count shows that they fit."""
+    """Mark narrow, stored or materialized rows for broadcast if a count shows that they fit."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

@@ -5,7 +5,7 @@
 3. Each row visits just the other cells whose bounding box is within that reach.
 4. The closest of all that was found are kept.
 
-No task holds more than a fixed number of values. A cell with too many rows, such as a mass of
+A task holds about ``TASK_VALUES`` values at most. A cell with too many rows, such as a mass of
 identical ones, is dealt into shards, and a cell with too many visitors receives them in shifts.
 """
 
@@ -79,6 +79,8 @@ def nearest_neighbors(
 
 @dataclass(frozen=True)
 class _Search:
+    """The steps of one search for the ``wanted`` closest rows among vectors of one ``width``."""
+
     wanted: int
     slack: float
     width: int

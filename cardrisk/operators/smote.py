@@ -63,16 +63,23 @@ def synthetic_samples(
         (random_index("id", "neighbor", k, seed) + 1).cast("int").alias("neighbor_rank"),
     )
     numbered = number_rows(minority.rows.select("txn_id"), [], ["txn_id"])
-    pairs = numbered.join(nearest_neighbors(minority.rows, k, axes), "txn_id").select(
-        "row_no", "neighbor_rank", F.col("txn_id").alias("base_txn_id"), "neighbor_txn_id"
+    # A mass of identical rows all have the same few neighbours, which would be hot keys. Such a
+    # neighbour's features are the row's own, so they are looked up under its own id.
+    twin_or_neighbor = F.when(F.col("distance") == 0, F.col("txn_id")).otherwise(
+        F.col("neighbor_txn_id")
     )
-    # Draws fall evenly on the parents, so keys are hot only if there are few enough to broadcast.
+    pairs = (
+        numbered.join(nearest_neighbors(minority.rows, k, axes), "txn_id")
+        .withColumn("lookup_id", twin_or_neighbor)
+        .withColumnRenamed("txn_id", "base_txn_id")
+    )
+    # Draws fall evenly on the rows, so these are hot only if there are few enough to broadcast.
     n_values = minority.size * len(minority.rows.first().features)
     lookup = F.broadcast if n_values <= _BROADCAST_VALUES else lambda rows: rows
     samples = (
         draws.join(lookup(pairs), ["row_no", "neighbor_rank"])
         .join(lookup(minority.rows.toDF("base_txn_id", "base")), "base_txn_id")
-        .join(lookup(minority.rows.toDF("neighbor_txn_id", "neighbor")), "neighbor_txn_id")
+        .join(lookup(minority.rows.toDF("lookup_id", "neighbor")), "lookup_id")
     )
     return samples.withColumn("gap", random_fraction("sample_no", "gap", seed)).select(
         "sample_no",

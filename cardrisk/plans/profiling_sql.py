@@ -97,7 +97,8 @@ HISTOGRAMS = union_all(
 CORRELATIONS = union_all(
     f"""SELECT '{first}' AS column_a, '{second}' AS column_b, count(*) AS n_pairs,
                CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS correlation
-        FROM (SELECT {_known(first)}::DOUBLE AS a, {_known(second)}::DOUBLE AS b
+        FROM (SELECT {_known(first)}::DOUBLE AS x, x - min(x) OVER () AS a,
+                     {_known(second)}::DOUBLE AS y, y - min(y) OVER () AS b
               FROM card_transactions)
         WHERE a IS NOT NULL AND b IS NOT NULL"""
     for first, second in combinations([*NUMERIC_ATTRIBUTES, "outcome"], 2)

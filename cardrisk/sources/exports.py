@@ -70,7 +70,8 @@ class ExportFolder:
 
     def read(self) -> DataFrame:
         lines = self._lines(self.folder.spark.read)
-        return lines if lines.inputFiles() else lines.limit(0)
+        # Without any subfolder, Spark would look for the file name inside the text files.
+        return lines if self.folder.has_data() else lines.limit(0)
 
     def stream(self, **options: str) -> DataFrame:
         """The lines of each file as it lands. ``options`` go to Spark's file source."""

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from cardrisk.sources.workspace import new_folder
 
 _COMMIT_MARKER = "_COMMITTED"
-_TABLE_FILE_PREFIXES = ("part-", "_", ".")
+_HIDDEN_PREFIXES = ("_", ".")
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,15 @@ class Folder:
         system, path = self._resolve()
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def has_data(self) -> bool:
+        """Whether there is any entry that Spark would read. Listing stops at the first."""
+        system, path = self._resolve()
+        entries = system.listStatusIterator(path)
+        while entries.hasNext():
+            if not entries.next().getPath().getName().startswith(_HIDDEN_PREFIXES):
+                return True
+        return False
+
     def mark(self, name: str) -> None:
         """Create an empty file. It has no content, so it is never seen half written."""
         system, path = (self / name)._resolve()
@@ -87,7 +96,7 @@ class Folder:
 
         Raises ``ValueError``, touching nothing, if the folder holds anything but a table's files.
         """
-        of_a_table = (*_TABLE_FILE_PREFIXES, *(f"{name}=" for name in partition_by))
+        of_a_table = ("part-", *_HIDDEN_PREFIXES, *(f"{name}=" for name in partition_by))
         for name in self.names():
             if not name.startswith(of_a_table):
                 raise ValueError(f"Not replacing {self.path}: it holds {name}.")

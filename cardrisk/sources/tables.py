@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,8 +74,11 @@ def register_table(name: str, location: Folder, declared: StructType | None = No
     Raises ``ValueError`` if the name is taken by a table that lies elsewhere.
     """
     spark = location.spark
-    if not spark.catalog.tableExists(name):
+    try:
         return spark.catalog.createTable(name, location.uri, "parquet", declared)
+    except AnalysisException as error:
+        if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+            raise
     details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
     places = [row.data_type for row in details if row.col_name == "Location"]
     if not places or Folder(spark, places[-1]).uri != location.uri:

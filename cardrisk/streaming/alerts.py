@@ -22,7 +22,7 @@ from cardrisk.schema import BIGINT, TEXT, TIME, struct
 from cardrisk.sources.batch_tables import KeyedTable
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.workspace import cached
-from cardrisk.streaming.runner import StreamJob, appending, batch_by_batch
+from cardrisk.streaming.runner import StreamJob, appending, batch_by_batch, without_copies
 
 BURST_GAP = timedelta(minutes=10)
 _COUNTER_KEYS = ["account_number", "rule_code"]
@@ -39,7 +39,7 @@ def rule_alerts(feed: DataFrame, folder: Folder) -> StreamJob:
     hits = one_row_per_hit(feed, "rule_code", rules.single_row_rules()).select(
         "txn_id", "rule_code", "account_number", "txn_ts", "amount"
     )
-    return appending(hits.dropDuplicates(["txn_id", "rule_code"]), folder, "alerts")
+    return appending(without_copies(hits, "txn_id", "rule_code"), folder, "alerts")
 
 
 def attempt_alerts(feed: DataFrame, accounts: DataFrame, folder: Folder) -> StreamJob:
@@ -61,7 +61,7 @@ def attempt_alerts(feed: DataFrame, accounts: DataFrame, folder: Folder) -> Stre
     named = feed.where(F.isnotnull("account_number")).select(
         "txn_id", "txn_ts", "account_number", "cvv", "card_information", "amount", "credit_limit"
     )
-    return StreamJob(folder, batch_by_batch(named.dropDuplicates(["txn_id"]), count), alerts)
+    return StreamJob(folder, batch_by_batch(without_copies(named, "txn_id"), count), alerts)
 
 
 def _add_attempts(counters: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -108,14 +108,12 @@ def over_limit_bursts(feed: DataFrame, folder: Folder, gap: timedelta = BURST_GA
         replaced = nearby.select(*bursts.keys).join(joined, list(bursts.keys), "full")
         bursts.write(replaced, batch_id)
 
-    attempts = (
-        feed.where(F.isnotnull("account_number") & rules.over_limit())
-        .select("txn_id", "account_number", "txn_ts", "amount")
-        .dropDuplicates(["txn_id"])
+    attempts = feed.where(F.isnotnull("account_number") & rules.over_limit()).select(
+        "txn_id", "account_number", "txn_ts", "amount"
     )
     return StreamJob(
         folder,
-        batch_by_batch(attempts, extend),
+        batch_by_batch(without_copies(attempts, "txn_id"), extend),
         lambda: bursts.read().where(F.col("attempts") > ALLOWED_ATTEMPTS),
     )
 

@@ -11,7 +11,7 @@ from cardrisk.functions import metrics, rules
 from cardrisk.functions.values import sum_or_zero
 from cardrisk.operators.decisions import confusion_counts
 from cardrisk.sources.folders import Folder
-from cardrisk.streaming.runner import StreamJob, upserting
+from cardrisk.streaming.runner import StreamJob, upserting, without_copies
 
 LATE_AFTER = timedelta(hours=1)
 
@@ -19,11 +19,11 @@ LATE_AFTER = timedelta(hours=1)
 def hourly_activity(feed: DataFrame, folder: Folder) -> StreamJob:
     """Keep each clock hour's volume, amount, over-limit attempts and late arrivals in ``hours``."""
     is_late = F.col("received_at") > F.col("txn_ts") + F.lit(LATE_AFTER)
+    arrivals = feed.select(
+        "txn_id", "txn_ts", "amount", rules.over_limit().alias("over"), is_late.alias("late")
+    )
     hours = (
-        feed.select(
-            "txn_id", "txn_ts", "amount", rules.over_limit().alias("over"), is_late.alias("late")
-        )
-        .dropDuplicates(["txn_id"])
+        without_copies(arrivals, "txn_id")
         .groupBy(F.window("txn_ts", "1 hour")["start"].alias("hour_start"))
         .agg(
             F.count("*").alias("n_txns"),
@@ -42,7 +42,6 @@ def daily_run_metrics(score_log: DataFrame, folder: Folder) -> StreamJob:
         score_log.dropna(subset=["outcome", "prediction"])
         .withColumn("score_day", F.to_date("scored_at"))
         .select(*keys, "txn_id", "outcome", "prediction")
-        .dropDuplicates(["run_id", "txn_id"])
     )
-    days = confusion_counts(decisions, keys).withColumn("accuracy", metrics.accuracy())
-    return upserting(days, folder, "metrics", keys)
+    days = confusion_counts(without_copies(decisions, "run_id", "txn_id"), keys)
+    return upserting(days.withColumn("accuracy", metrics.accuracy()), folder, "metrics", keys)

@@ -7,9 +7,10 @@ watermark. Their state grows with the number of transactions and is kept on disk
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -87,6 +88,20 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return changes
 
 
+def without_copies(stream: DataFrame, *keys: str) -> DataFrame:
+    """The first row of each key, however much later its copies come.
+
+    Spark shuffles every row of a stream to the task that remembers its key. Dropping the copies
+    within each chunk of input first keeps a flood of redeliveries from ending up in one task.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.filter(~chunk.select(keys).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def appending(rows: DataFrame, folder: Folder, name: str) -> StreamJob:
     """A job that appends the stream's rows to the Parquet table ``folder/name``, exactly once."""
     output = folder / name

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from cardrisk.models.registry import ModelVersions
 from cardrisk.sources.folders import Folder
-from cardrisk.streaming.runner import StreamJob, appending
+from cardrisk.streaming.runner import StreamJob, appending, without_copies
 
 
 def feed_scorer(
     feed: DataFrame, versions: ModelVersions, version: int, folder: Folder
 ) -> StreamJob:
     """Append each new transaction's fraud probability and prediction to ``predictions``."""
-    scored = versions.load(version).score(feed.dropDuplicates(["txn_id"]))
+    scored = versions.load(version).score(without_copies(feed, "txn_id"))
     predictions = scored.select("txn_id", "txn_ts", "probability", "prediction")
     return appending(predictions, folder, "predictions")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators.joins import HotKeys
 from cardrisk.sources.folders import Folder
-from cardrisk.streaming.runner import Landing, StreamJob, appending
+from cardrisk.streaming.runner import Landing, StreamJob, appending, without_copies
 
 FRESH_WITHIN = timedelta(days=7)
 
@@ -21,14 +21,10 @@ def fresh_labels(
     Either side waits in the join's state for the other, however long that takes.
     """
     hot = _much_reviewed(reviews, folder / "lanes")
-    verdicts = (
-        reviews.stream()
-        .where(F.isnotnull("outcome"))
-        .select("review_id", "txn_id", "reviewed_at", "outcome")
-        .dropDuplicates(["review_id"])
-    )
+    decided = reviews.stream().where(F.isnotnull("outcome")).drop("note")
+    verdicts = without_copies(decided, "review_id")
     details = ["txn_ts", "account_number", "amount"]
-    transactions = feed.stream().select("txn_id", *details).dropDuplicates(["txn_id"])
+    transactions = without_copies(feed.stream().select("txn_id", *details), "txn_id")
     is_fresh = F.col("reviewed_at").between(F.col("txn_ts"), F.col("txn_ts") + F.lit(within))
     matches = hot.join(verdicts, transactions, "inner", spread_by="review_id").where(is_fresh)
     return appending(matches.select(*verdicts.columns, *details), folder, "matches")
