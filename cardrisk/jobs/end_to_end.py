@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 
@@ -10,16 +11,17 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.draws import DEFAULT_SEED
 from cardrisk.jobs.scoring import publish_predictions
-from cardrisk.jobs.training import train_and_register
+from cardrisk.jobs.training import VERSIONS, train_and_register
 from cardrisk.models.boosting import STANDARD, Boosting
 from cardrisk.models.registry import ModelVersions
-from cardrisk.models.training_sets import BALANCED, TrainingSets, training_vectors
+from cardrisk.models.training_sets import BALANCED, RAW, TrainingSets, training_vectors
 from cardrisk.operators.cleaning import usable_rows
 from cardrisk.operators.encoding import Encoding
 from cardrisk.operators.fraud_rates import class_profile
 from cardrisk.operators.smote import origin_counts
 from cardrisk.operators.splitting import hold_out
 from cardrisk.schema import ATTRIBUTES, require_transaction_columns
+from cardrisk.session import concurrently
 from cardrisk.sources.exports import as_transactions
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.tables import read_source
@@ -52,17 +54,25 @@ def build_fraud_model(
     transactions = _checked_input(as_transactions(read_source(output.spark, source)))
     _claim(output / "job", {"source": source, "exclude": sorted(exclude), **asdict(settings)})
 
-    _step(output / "reports" / "classes", lambda: class_profile(transactions))
     rows = _step(
         output / "split", lambda: hold_out(materialize(usable_rows(transactions)), seed=seed)
     )
-    train = rows.where(~F.col("held_out"))
-    encoding = _encoding_step(output / "encoding", train, exclude)
-    balanced = _step(output / "balanced", lambda: training_vectors(encoding, train, BALANCED, seed))
-    _step(output / "reports" / "balancing", lambda: origin_counts(balanced, "outcome"))
-
-    sets, versions = TrainingSets(encoding, rows, balanced), ModelVersions(output / "models")
-    records = train_and_register(sets, versions, source, settings=settings)
+    encoding = _encoding_step(output / "encoding", rows.where(~F.col("held_out")), exclude)
+    sets, versions = TrainingSets(encoding, rows), ModelVersions(output / "models")
+
+    def profile_and_train_raw() -> None:
+        _step(output / "reports" / "classes", lambda: class_profile(transactions))
+        train_and_register(sets, versions, source, [RAW], settings)
+
+    def balance_and_train() -> None:
+        balanced = _step(
+            output / "balanced", lambda: training_vectors(encoding, sets.train, BALANCED, seed)
+        )
+        _step(output / "reports" / "balancing", lambda: origin_counts(balanced, "outcome"))
+        train_and_register(replace(sets, balanced=balanced), versions, source, [BALANCED], settings)
+
+    concurrently(output.spark, operator.call, [profile_and_train_raw, balance_and_train])
+    records = map(versions.record, VERSIONS.values())
     _, winner = max((record["auprc"], record["model_version"]) for record in records)
     if versions.current() is None:
         versions.promote(winner)

@@ -18,7 +18,7 @@ from cardrisk.sources.workspace import materialize
 
 FRAUD_THRESHOLD = 0.5
 # Boosting runs one job per tree level. Tasks smaller than this cost more to start than they save.
-_FEWEST_TASK_ROWS = 10_000
+_FEWEST_TASK_ROWS = 25_000
 _MOST_TASK_ROWS = 2_000_000
 
 

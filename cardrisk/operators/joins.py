@@ -14,7 +14,7 @@ from cardrisk.functions.draws import DEFAULT_SEED, random_index
 from cardrisk.session import shuffle_partitions
 
 # Up to this many rows, any single task copes with the whole table and no key counts as hot.
-SMALL_TABLE_ROWS = 200_000
+SMALL_TABLE_ROWS = 50_000
 # Narrow rows, such as a list of ids, that may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
 _LANE = "_lane"

@@ -11,6 +11,7 @@ identical ones, is dealt into shards, and a cell with too many visitors receives
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,7 +37,7 @@ TASK_VALUES = 25_000_000
 _MOST_GUIDES = 2_000_000
 _FEWEST_GUIDES_PER_CELL = 10
 _GUIDES_PER_CELL = 200
-_FEWEST_CELL_ROWS = 1000
+_FEWEST_TASK_ROWS = 2000
 _FOUND_AT_HOME = struct(
     is_candidate=BOOLEAN, reach=DOUBLE, neighbor_txn_id=ArrayType(BIGINT), squared=ArrayType(DOUBLE)
 )
@@ -58,8 +59,10 @@ def nearest_neighbors(
     """
     n_rows, width = vectors.agg(F.count("*"), F.max(F.array_size("features"))).first()
     width = width or 1
+    rows_per_core = n_rows / vectors.sparkSession.sparkContext.defaultParallelism
+    task_rows = min(max(1.5 * rows_per_core, _FEWEST_TASK_ROWS), task_values / width)
     # A row finds itself too, so one more is searched for.
-    search = _Search(k + 1, slack, width, list(axes or range(width)), max(task_values // width, 1))
+    search = _Search(k + 1, slack, width, list(axes or range(width)), math.ceil(task_rows))
     tree, shards_by_cell = search.cut_space(vectors, n_rows)
     settled = materialize(search.at_home(vectors, tree, shards_by_cell))
     found = (
@@ -92,8 +95,7 @@ class _Search:
 
     def cut_space(self, vectors: DataFrame, n_rows: int) -> tuple[KdTree, np.ndarray]:
         """The tree, and how many shards each of its cells is expected to need."""
-        rows_per_core = n_rows / vectors.sparkSession.sparkContext.defaultParallelism
-        cell_rows = min(max(rows_per_core * 0.75, _FEWEST_CELL_ROWS), self.task_rows)
+        cell_rows = self.task_rows / 2
         most_guides = min(_MOST_GUIDES, TASK_VALUES / len(self.axes))
         share = min(1.0, _GUIDES_PER_CELL / cell_rows, most_guides / max(n_rows, 1))
         drawn = vectors.where(random_fraction("txn_id", "guide") < share)

@@ -93,6 +93,15 @@ def test_matches_are_exact_with_a_much_reviewed_transaction(
     assert (folder / "lanes").read_json("lanes.json")
 
 
+def test_a_flood_of_copies_does_not_reach_the_state(spark, folder, feed):
+    feed.add(frame(spark, [transaction(1, new_balance=0)] * 30_000, schema.INCOMING))
+    query = alerts.rule_alerts(feed.stream(), folder).start(availableNow=True)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsUpdated == 1
+    assert state.customMetrics["numDroppedDuplicateRows"] < 300
+
+
 def test_a_late_attempt_joins_two_bursts(spark, folder, feed):
     def bursts_after(*minutes):
         attempts = [transaction(minute, amount=200) for minute in minutes]
