@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.rules import FLAG_COLUMNS
+from cardrisk.operators.cleaning import ids_in_range
 from cardrisk.operators.joins import HotKeys
 from cardrisk.operators.rules import SIGNALS, flag_signals, opening_attempts, rule_signals
 from cardrisk.schema import BIGINT, BOOLEAN, struct
@@ -34,16 +35,19 @@ class IncomingFlags:
         self._accounts = accounts
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert the batch's flags and the earlier ones that it changes. Ids rise from 0."""
+        """Upsert the batch's flags and the earlier ones that it changes.
+
+        Ids rise from 0. A batch may be repeated, but an id must always stand for the same rows.
+        """
         finished = self._openings.batch_ids()
         if batch_id in finished:
             return
         if _HISTORY_BATCH not in finished:
             self._start_from_history()
         hot = HotKeys.measure(batch, "account_number")
-        fresh = rule_signals(batch, self._accounts, hot).join(
-            self._known_ids(batch, batch_id), "txn_id", "anti"
-        )
+        earlier = self.flags.read(before=batch_id).select("txn_id")
+        seen = ids_in_range(earlier.union(self._history.select("txn_id")), batch)
+        fresh = rule_signals(batch, self._accounts, hot).join(seen, "txn_id", "anti")
         carried = self._openings.read(before=batch_id).join(
             batch.select("account_number").distinct(), "account_number", "semi"
         )
@@ -56,13 +60,6 @@ class IncomingFlags:
         signals = rule_signals(self._history, self._accounts, hot)
         self._keep_openings(signals.withColumn("is_incoming", F.lit(False)), _HISTORY_BATCH)
 
-    def _known_ids(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The ids seen before. Limiting them to the batch's range lets the scans skip old files."""
-        lowest, highest = batch.agg(F.min("txn_id"), F.max("txn_id")).first()
-        earlier = self.flags.read(before=batch_id).select("txn_id")
-        known = self._history.select("txn_id").distinct().union(earlier)
-        return known.where(F.col("txn_id").between(F.lit(lowest), F.lit(highest)))
-
     def _keep_openings(self, signals: DataFrame, batch_id: int) -> None:
         openings = opening_attempts(signals).select(*signals.columns).distinct()
         self._openings.write(openings, batch_id)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.operators.joins import broadcast_if_small
 from cardrisk.operators.ordering import first_rows
 from cardrisk.schema import BIGINT, BOOLEAN, TEXT, TIME, TRANSACTIONS, struct
 from cardrisk.sources.batch_tables import KeyedTable
 from cardrisk.sources.folders import Folder
+from cardrisk.sources.workspace import materialize
 
 _VERDICT = struct(review_id=BIGINT, reviewed_at=TIME, note=TEXT)
 
@@ -39,13 +41,17 @@ class LabelledTransactions:
         Reviews may therefore come in any order and any number of times.
         """
         replaced = ["outcome", *_VERDICT.names]
-        verdicts = latest_verdicts(reviews).select("txn_id", F.struct(*replaced).alias("verdict"))
+        verdicts = materialize(
+            latest_verdicts(reviews).select("txn_id", F.struct(*replaced).alias("verdict"))
+        )
         is_later = F.isnull("review_id") | (
             F.struct("verdict.reviewed_at", "verdict.review_id")
             > F.struct("reviewed_at", "review_id")
         )
+        # A day's few verdicts filter the scan, so the table itself is not shuffled.
         updates = (
             self.table.read()
+            .join(broadcast_if_small(verdicts.select("txn_id")), "txn_id", "semi")
             .join(verdicts, "txn_id")
             .where(is_later)
             .withColumns({name: F.col(f"verdict.{name}") for name in replaced})

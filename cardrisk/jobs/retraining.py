@@ -11,7 +11,7 @@ from cardrisk.jobs.labels import latest_verdicts
 from cardrisk.models.boosting import STANDARD, Boosting, FraudModel
 from cardrisk.models.registry import ModelVersions
 from cardrisk.models.validation import score_auroc
-from cardrisk.operators.cleaning import is_complete, usable_rows
+from cardrisk.operators.cleaning import ids_in_range, is_complete, usable_rows
 from cardrisk.operators.encoding import Encoding
 from cardrisk.operators.ordering import number_rows
 from cardrisk.session import concurrently
@@ -25,7 +25,7 @@ def newly_labelled(history: DataFrame, incoming: DataFrame, reviews: DataFrame)
         incoming.where(is_complete())
         .distinct()
         .join(latest_verdicts(reviews).select("txn_id", "outcome"), "txn_id")
-        .join(history.select("txn_id").distinct(), "txn_id", "anti")
+        .join(ids_in_range(history, incoming), "txn_id", "anti")
         .select(*history.columns)
     )
 

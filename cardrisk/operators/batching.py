@@ -21,14 +21,13 @@ def _between_cuts(rows: DataFrame, name: str, cuts: Sequence[Column]) -> list[Da
 
 
 def batches_by_time(rows: DataFrame, name: str, n_batches: int) -> list[DataFrame]:
-    """``n_batches`` of about equal size, in the order of a time column that is never null."""
-    kind = rows.schema[name].dataType
-    shares = [step / n_batches for step in range(1, n_batches + 1)]
+    """``n_batches`` that cover equally long spans of a time column that is never null."""
+    first, last = F.min(name), F.max(name)
+    inner = [first + (last - first) * (step / n_batches) for step in range(1, n_batches)]
     # Times travel as text, which no time zone setting can shift.
-    (ends,) = rows.agg(F.percentile_approx(name, shares, 100).cast("array<string>")).first()
-    if ends is None:
-        return [rows] * n_batches
-    return _between_cuts(rows, name, [F.lit(end).cast(kind) for end in ends[:-1]])
+    (cuts,) = rows.agg(F.array(*inner).cast("array<string>")).first()
+    kind = rows.schema[name].dataType
+    return _between_cuts(rows, name, [F.lit(cut).cast(kind) for cut in cuts])
 
 
 def batches_by_file(lines: DataFrame, n_batches: int) -> list[DataFrame]:

@@ -26,6 +26,16 @@ def distinct_transactions(transactions: DataFrame, *columns: str | Column) -> Da
     return rows.distinct() if has_text else rows.dropDuplicates(["txn_id"])
 
 
+def ids_in_range(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct ``txn_id``s of ``known`` that lie within the range of those in ``new``.
+
+    Ids rise as transactions are posted, so this lets the scan skip nearly all of a long history.
+    """
+    lowest, highest = new.agg(F.min("txn_id"), F.max("txn_id")).first()
+    in_range = F.col("txn_id").between(F.lit(lowest), F.lit(highest))
+    return distinct_transactions(known.where(in_range))
+
+
 def column_means(
     rows: DataFrame, names: Sequence[str], required: Sequence[str] = ()
 ) -> dict[str, float | None]:

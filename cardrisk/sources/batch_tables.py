@@ -100,6 +100,15 @@ class KeyedTable(BatchTable):
         return [f"snapshot={n}" for n in snapshots] + [f"batch={n}" for n in batches]
 
     def _current(self, parts: Sequence[str]) -> DataFrame:
+        if self.newest_by or len(parts) <= 1:
+            return self._newest(parts)
+        # The oldest part is the bulk of the table. It is only filtered, without a shuffle, as long
+        # as Spark finds the later parts small enough to broadcast their keys.
+        bulk, later = self._load(parts[:1]), self._load(parts[1:])
+        same_key = [bulk[key].eqNullSafe(later[key]) for key in self.keys]
+        return bulk.join(later, same_key, "anti").union(self._newest(parts[1:]))
+
+    def _newest(self, parts: Sequence[str]) -> DataFrame:
         rows = self._load(parts)
         if len(parts) <= 1 and not self.newest_by:
             return rows

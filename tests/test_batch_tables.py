@@ -3,7 +3,7 @@ import pytest
 from cardrisk.schema import BIGINT, TEXT, struct
 from cardrisk.sources.batch_tables import BatchTable, KeyedTable
 from cardrisk.sources.tables import small_table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 PAIRS = struct(key=TEXT, value=BIGINT)
 
@@ -54,6 +54,13 @@ def test_compaction_keeps_the_rows_and_spares_reading_old_batches(folder):
     assert_rows(table.read(before=2), [("latest", 1), ("own 0", 0), ("own 1", 1)])
 
 
+def test_reading_after_a_small_upsert_shuffles_nothing(folder):
+    table = KeyedTable(folder, PAIRS, ["key"])
+    write(table, 0, ("a", 1), ("b", 2))
+    write(table, 1, ("a", 3))
+    assert "hashpartitioning" not in physical_plan(table.read())
+
+
 def test_upserts_cannot_go_back_in_time(folder):
     table = KeyedTable(folder, PAIRS, ["key"])
     write(table, 5, ("a", 1))

@@ -10,6 +10,16 @@ from tests.builders import export_line
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
+@pytest.mark.parametrize("n_batches", [1, 2, 5])
+def test_batches_hold_every_row_once(spark, small_dir, n_batches):
+    incoming, lines = tables.incoming(spark, small_dir), tables.export_lines(spark, small_dir)
+    by_time = [batch.count() for batch in batches_by_time(incoming, "txn_ts", n_batches)]
+    by_file = [batch.count() for batch in batches_by_file(lines, n_batches)]
+    assert (sum(by_time), sum(by_file)) == (incoming.count(), lines.count())
+    assert len(by_time) == n_batches
+    assert all(by_time + by_file)
+
+
 def test_a_second_load_replaces_the_table_and_the_quarantine(spark, folder, tmp_path):
     exports, file = ExportFolder(folder / "in"), tmp_path / "in" / "day.csv"
     exports.folder.create()
