@@ -15,7 +15,7 @@ from cardrisk.session import shuffle_partitions
 
 # Up to this many rows, any single task copes with the whole table and no key counts as hot.
 SMALL_TABLE_ROWS = 50_000
-# Narrow rows, such as a list of ids, that may be sent to every executor.
+# Narrow rows of some 16 bytes, such as a list of ids, that may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
 _LANE = "_lane"
 _LANES_PER_TASK = 4
@@ -66,6 +66,25 @@ class HotKeys:
         return F.when(key_hash.isin(hashes), lanes[key_hash]).otherwise(1)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark narrow, stored or materialized rows for broadcast if a count shows that they fit."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def fits_broadcast(rows: DataFrame, width: int | Column = 1) -> bool:
+    """Whether stored rows, each as large as ``width`` narrow ones, may go to every executor."""
+    return (rows.agg(F.sum(F.lit(width))).first()[0] or 0) <= BROADCAST_ROWS
+
+
+def broadcast_if_small(rows: DataFrame, width: int | Column = 1) -> DataFrame:
+    """Mark stored or materialized rows for broadcast if a count shows that they fit."""
+    return F.broadcast(rows) if fits_broadcast(rows, width) else rows
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: str,
+    width: int | Column = 1,
+) -> DataFrame:
+    """Join skewed ``rows`` with a stored ``lookup``: by broadcast if it fits, otherwise salted."""
+    if fits_broadcast(lookup, width):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return HotKeys.measure(rows, *keys).join(rows, lookup, how, spread_by)

@@ -9,7 +9,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.session import is_local
+from cardrisk.session import changed_settings, is_local
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,6 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` now, once, into Parquet files in the shared folder.
+
+    Unlike a checkpoint, the files are compressed and later reads skip the columns they don't need.
+    Spark is told to release the shuffles behind them, which a loop would otherwise pile up.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    with changed_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch on the executors for a ``with`` block. What they lose is computed again."""
