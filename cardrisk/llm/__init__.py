@@ -4,3 +4,10 @@ Documents are DataFrames with an integer ``doc_id`` and a string ``text``. Eithe
 repeated; each operator's docstring says what it makes of that. Nothing else in the library depends
 on this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get their helpers with their closure, so the package needn't be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.llm.frames import read_table
+from cardrisk.llm.jaccard_join import similarity_classes
 from cardrisk.llm.license_rules import RULES, Rule
 from cardrisk.llm.licenses import scan_licenses
 from cardrisk.llm.line_dedup import drop_repeated_lines
 from cardrisk.llm.mixing import cyclic_weights, mix_sources
+from cardrisk.llm.neighbor_graph import NeighborGraph
+from cardrisk.llm.segmentation import sample_segmentations
 from cardrisk.llm.text import or_empty
+from cardrisk.llm.toxicity import ToxicityModel, train_toxicity
 
 # Phrases that the licence report lists wherever they stand, whatever overrules them.
 BASE_PHRASES = (
@@ -20,6 +24,34 @@ BASE_PHRASES = (
 )
 
 
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The groups of documents that 90% of shared three-word shingles tie together."""
+    docs = read_table(spark, sf_dir, "documents")
+    return similarity_classes(docs, shingle_words=3, threshold=0.9)
+
+
+def graph_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 embeddings of largest inner product with every twentieth one."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return NeighborGraph.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def sampled_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two distinct sampled SentencePiece encodings of each document."""
+    return segmentation_report(read_table(spark, sf_dir, "documents"))
+
+
+def segmentation_report(docs: DataFrame) -> DataFrame:
+    """Each row's samples, the length of the first, and whether all decode to the text."""
+    return sample_segmentations(docs).select(
+        "doc_id",
+        F.size("samples").alias("n_samples"),
+        F.array_size(F.get("samples", 0)["ids"]).alias("n_pieces"),
+        F.forall("samples", lambda sample: sample["round_trip"]).alias("round_trip"),
+        "samples",
+    )
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     """The sources weigh 3, 1, 2 in turn and share 150% of all words, in two copies at most."""
     return mix_sources(docs, cyclic_weights(docs, (3, 1, 2)), scale=1.5, max_copies=2)
@@ -41,6 +73,23 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def is_held_out() -> Column:
+    """Marks the fifth of the documents whose labels no model may learn."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def standard_toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The classifier that the labelled documents give, without the held-out ones."""
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
+    return train_toxicity(read_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    scored = standard_toxicity_model(spark, sf_dir).score(read_table(spark, sf_dir, "documents"))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that each document names, and where the base phrases stand."""
     scanned = scan_licenses(read_table(spark, sf_dir, "documents"), (*BASE_PHRASES, *RULES))
