@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.frames import annotate, document_key, spread
+from cardrisk.llm.frames import annotate, document_key, spread, stored
 from cardrisk.llm.text import bind, words
 from cardrisk.operators.joins import lookup_join
-from cardrisk.sources.workspace import stored
 
 SHINGLE_WORDS = 5
 SCALE = 8

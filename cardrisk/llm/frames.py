@@ -8,16 +8,25 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.session import changed_settings
+from cardrisk.sources import workspace
 from cardrisk.sources.tables import table_path
 
 # A table of up to this size is cheap to shuffle, and often a single row group.
 SMALL_INPUT_BYTES = 64 << 20
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to the shared folder, and have Spark release the shuffles that led to them."""
+    with changed_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return workspace.stored(rows, purpose)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table of few files over all cores, ahead of costly work on each row."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm import voronoi
-from cardrisk.llm.frames import annotate, document_key, spread
+from cardrisk.llm.frames import annotate, document_key, spread, stored
 from cardrisk.llm.shingles import islands, lone_sets, probe_share, shingle_set
 from cardrisk.llm.text import bind
 from cardrisk.operators.joins import broadcast_if_small, lookup_join
 from cardrisk.operators.ordering import first_rows
 from cardrisk.operators.rings import connected_components
-from cardrisk.sources.workspace import stored
 
 REGION_POINTS = 1024
 # A larger set counts as several points towards the size of its region.

@@ -11,10 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.llm.frames import document_key, spread
+from cardrisk.llm.frames import document_key, spread, stored
 from cardrisk.llm.license_rules import CONFIDENCE, RULES, Kind, Rule
 from cardrisk.llm.text import ascii_lower, bind, words
-from cardrisk.sources.workspace import stored
 
 # Digits, lower-case letters and everything beyond ASCII.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.frames import annotate, document_key, spread
+from cardrisk.llm.frames import annotate, document_key, spread, stored
 from cardrisk.llm.text import WHITE_SPACE, ascii_lower, bind, or_empty
 from cardrisk.operators.joins import broadcast_if_small, lookup_join
-from cardrisk.sources.workspace import stored
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:

@@ -18,11 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.draws import DEFAULT_SEED, random_fraction
-from cardrisk.llm.frames import annotate, document_key, spread
+from cardrisk.llm.frames import annotate, document_key, spread, stored
 from cardrisk.llm.text import words
 from cardrisk.operators.joins import broadcast_if_small, lookup_join
 from cardrisk.operators.ordering import number_rows, running_totals
-from cardrisk.sources.workspace import stored
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -12,11 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.frames import spread
+from cardrisk.llm.frames import spread, stored
 from cardrisk.llm.text import WHITE_SPACE, bind, or_empty
 from cardrisk.operators.joins import lookup_join
 from cardrisk.operators.ordering import number_rows
-from cardrisk.sources.workspace import stored
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 _MARKERS = r"^[ \t>]*"

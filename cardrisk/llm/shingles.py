@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.llm.blocks import sorted_distinct, text_blocks
+from cardrisk.llm.frames import stored
 from cardrisk.operators.arrow_arrays import as_lists
 from cardrisk.operators.joins import lookup_join
 from cardrisk.operators.rings import connected_components
-from cardrisk.sources.workspace import stored
 
 _BLOCK_BYTES = 4 << 20
 _BLOCK_ROWS = 4096

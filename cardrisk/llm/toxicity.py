@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardrisk.llm.blocks import text_blocks
-from cardrisk.llm.frames import spread
+from cardrisk.llm.frames import spread, stored
 from cardrisk.operators.arrow_arrays import as_lists
 from cardrisk.operators.joins import broadcast_if_small
-from cardrisk.sources.workspace import stored
 
 NGRAM_SIZES = (3, 4, 5)
 _FEATURE_BITS = 22

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.llm.frames import annotate
+from cardrisk.llm.frames import annotate, stored
 from cardrisk.llm.text import bind
 from cardrisk.operators.joins import broadcast_if_small, lookup_join
-from cardrisk.sources.workspace import stored
 
 # In the order in which they prevail at one instant.
 ACTIONS = ("remove", "allow", "block")

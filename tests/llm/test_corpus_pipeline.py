@@ -1,8 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from cardrisk.llm.frames import read_table
-from cardrisk.sources.workspace import stored
+from cardrisk.llm.frames import read_table, stored
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
