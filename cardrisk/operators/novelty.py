@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.values import known, one_row_each
 from cardrisk.operators.cleaning import distinct_transactions
-from cardrisk.operators.joins import HotKeys
+from cardrisk.operators.joins import HotKeys, lookup_join
 from cardrisk.operators.ordering import number_rows
 from cardrisk.schema import ATTRIBUTES, IDENTIFIERS, TEXT_ATTRIBUTES
 from cardrisk.sources.workspace import materialize
 
 COMPARED = [name for name in ATTRIBUTES if name not in IDENTIFIERS]
 REASONS = [*COMPARED, "amount_for_account", "new_account"]
-# A bin with less of the history counts as unseen, so an attribute has at most 100,000 known bins.
-RAREST_SHARE = 1e-5
+# A bin that the history lacks is rarer than any that it has.
+_UNSEEN_COUNT = 0.5
 _BINS_PER_DOUBLING = 2
 # An account's log amounts are taken to follow Student's t with so many degrees of freedom.
 _HABIT_DEGREES = 4
@@ -77,16 +77,12 @@ def _attribute_surprises(history: DataFrame, new: DataFrame, keep: list[str]) ->
     """Per new row and attribute, the log of how many times rarer its bin is than the commonest."""
     past = _bins(distinct_transactions(history, *COMPARED))
     histogram = materialize(past.groupBy("reason_no", "bin_id").count())
-    totals = sorted(histogram.groupBy("reason_no").agg(F.max("count"), F.sum("count")).collect())
-    fewest = max([1.0, *(n_txns * RAREST_SHARE for _, _, n_txns in totals)])
-    commonest = F.lit([largest for _, largest, _ in totals] or [1] * len(COMPARED))
-    rarity = commonest[F.col("reason_no")] / F.coalesce("count", F.lit(fewest / 2))
-    known_bins = F.broadcast(histogram.where(F.col("count") >= fewest))
-    return (
-        _bins(new, *keep)
-        .join(known_bins, ["reason_no", "bin_id"], "left")
-        .select(*keep, "reason_no", F.ln(rarity).alias("surprise"))
-    )
+    peaks = sorted(histogram.groupBy("reason_no").agg(F.max("count")).collect())
+    commonest = F.lit([largest for _, largest in peaks] or [1] * len(COMPARED))
+    rarity = commonest[F.col("reason_no")] / F.coalesce("count", F.lit(_UNSEEN_COUNT))
+    bin_key = ["reason_no", "bin_id"]
+    counted = lookup_join(_bins(new, *keep), histogram, bin_key, "left", "txn_id", width=2)
+    return counted.select(*keep, "reason_no", F.ln(rarity).alias("surprise"))
 
 
 def _habits(history: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 import random
 
+from pyspark.sql import functions as F
+
 from cardrisk.operators.novelty import REASONS, rank_unusual
 from cardrisk.plans.profiling import unusual_incoming_transactions
 from cardrisk.schema import INCOMING
-from tests.builders import frame, transaction
+from tests.builders import ORDINARY, frame, transaction
 from tests.comparing import run_sql
 
 
@@ -41,6 +43,16 @@ def test_every_new_transaction_is_ranked_by_falling_score(spark, data_dir):
     assert ranked.main_reason.isin(REASONS).all()
 
 
+def test_in_a_long_history_a_rare_level_is_less_unusual_than_an_unseen_one(spark):
+    values = {name: F.lit(value) for name, value in ORDINARY.items()}
+    rare = F.when(F.col("txn_id") < 9, "Rare").otherwise(values["cards"])
+    history = spark.range(1_000_000).toDF("txn_id").withColumns(values | {"cards": rare})
+    feed = frame(spark, [transaction(1, cards="Rare"), transaction(2, cards="Unseen")], INCOMING)
+    unseen, seen = rank_unusual(history, feed).orderBy("unusual_rank").collect()
+    assert (unseen.txn_id, seen.txn_id) == (2, 1)
+    assert unseen.unusual_score > seen.unusual_score + 2
+
+
 def test_without_history_every_account_is_new(spark):
     ranked = rank_unusual(frame(spark, []), frame(spark, [transaction(1)], INCOMING))
     assert [row.main_reason for row in ranked.collect()] == ["new_account"]
