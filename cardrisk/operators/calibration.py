@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.operators.ordering import number_rows
 from cardrisk.schema import DOUBLE, struct
 from cardrisk.sources.workspace import materialize
 
 RELIABILITY_BINS = 10
-# Pooling goes on in parallel while there are more pools than this.
-FINAL_POOLS = 200_000
+# The most scores or pools that one task is given.
+STRETCH_POINTS = 200_000
 
 
 def reliability_bins(scores: DataFrame, bins: int = RELIABILITY_BINS) -> DataFrame:
@@ -29,55 +29,53 @@ def reliability_bins(scores: DataFrame, bins: int = RELIABILITY_BINS) -> DataFra
     )
 
 
-def isotonic_calibration(scores: DataFrame, final_pools: int = FINAL_POOLS) -> DataFrame:
+def isotonic_calibration(scores: DataFrame, stretch_points: int = STRETCH_POINTS) -> DataFrame:
     """Per run and distinct score: its counts and ``calibrated``, the exact isotonic regression.
 
     The fit pools neighbouring scores whose fraud rates are out of order, and the result is the same
     whichever are pooled first. So every stretch of scores is pooled on its own, in parallel, and
-    the pools are then treated as the scores of a much smaller problem.
+    the pools are then treated as the scores of a much smaller problem. Stretches shift by half
+    their length from pass to pass, until a run fits in one or no two pools are out of order.
     """
     points = scores.groupBy("run_id", "score").agg(
         F.count("*").alias("n_txns"), F.count_if("outcome").alias("n_fraud")
     )
-    return _calibrate(points, final_pools)
+    passes, n_idle_passes = [], 0
+    while n_idle_passes < 2:
+        shift = len(passes) % 2 * (stretch_points // 2)
+        pooled = materialize(_pool_stretches(points, stretch_points, shift))
+        passes.append(pooled)
+        longest, n_merged = pooled.agg(F.max("n_rows"), F.count_if(F.expr("pool < score"))).first()
+        if (longest or 0) <= stretch_points:
+            break
+        n_idle_passes = 0 if n_merged else n_idle_passes + 1
+        points = pooled.groupBy("run_id", F.col("pool").alias("score")).agg(
+            F.sum("n_txns").alias("n_txns"), F.sum("n_fraud").alias("n_fraud")
+        )
 
+    fitted = passes.pop()
+    for pooled in reversed(passes):
+        rates = fitted.select("run_id", F.col("score").alias("pool"), "calibrated")
+        fitted = pooled.drop("calibrated").join(rates, ["run_id", "pool"])
+    return fitted.select(*points.columns, "calibrated")
 
-def _calibrate(points: DataFrame, final_pools: int) -> DataFrame:
-    def pool(stretch: pd.DataFrame) -> pd.DataFrame:
-        """Give consecutive points their pool's lowest score and fraud rate."""
-        stretch = stretch.sort_values(["run_id", "score"])
-        pools = []
-        for run_id, lowest, n_txns, n_fraud in stretch.itertuples(index=False):
-            size = 1
-            while pools:
-                last_run, last_lowest, last_txns, last_fraud, last_size = pools[-1]
-                if last_run != run_id or last_fraud * n_txns < n_fraud * last_txns:
-                    break
-                pools.pop()
-                lowest, size = last_lowest, size + last_size
-                n_txns, n_fraud = n_txns + last_txns, n_fraud + last_fraud
-            pools.append((run_id, lowest, n_txns, n_fraud, size))
-        found = pd.DataFrame(pools, columns=[*stretch.columns, "n_points"])
-        own = found.loc[found.index.repeat(found["n_points"])].set_index(stretch.index)
-        return stretch.assign(pool=own["score"], calibrated=own["n_fraud"] / own["n_txns"])
 
-    def pool_each(stretches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(pool, stretches)
+def _pool_stretches(points: DataFrame, stretch_points: int, shift: int) -> DataFrame:
+    """Add the run's ``n_rows``, and the lowest score and fraud rate of each point's ``pool``."""
 
-    pooled_schema = struct(*points.schema, pool=DOUBLE, calibrated=DOUBLE)
-    in_order = points.repartitionByRange("run_id", "score").sortWithinPartitions("run_id", "score")
-    pooled = materialize(in_order.mapInPandas(pool_each, pooled_schema).drop("calibrated"))
-    pools = pooled.groupBy("run_id", F.col("pool").alias("score")).agg(
-        F.sum("n_txns").alias("n_txns"), F.sum("n_fraud").alias("n_fraud")
-    )
-    n_points, n_pools = pooled.agg(
-        F.count("*"), F.count_if(F.col("pool") == F.col("score"))
-    ).first()
-    # Once pooling stops shrinking them, the pools are close to the steps of the fitted function.
-    # Steps are distinct fractions, so n rows make at most about n ** (2 / 3) of them.
-    if final_pools < n_pools < 0.9 * n_points:
-        fitted = _calibrate(pools, final_pools)
-    else:
-        fitted = pools.groupBy("run_id").applyInPandas(pool, pooled_schema)
-    rates = fitted.select("run_id", F.col("score").alias("pool"), "calibrated")
-    return pooled.join(rates, ["run_id", "pool"]).select(*points.columns, "calibrated")
+    def pool(stretch: pa.Table) -> pa.Table:
+        stretch = stretch.sort_by("score")
+        n_txns, n_fraud = stretch["n_txns"].to_numpy(), stretch["n_fraud"].to_numpy()
+        starts = np.arange(len(stretch))
+        while not (rises := np.diff(n_fraud / n_txns, prepend=-1) > 0).all():
+            heads = np.flatnonzero(rises)
+            starts = starts[heads]
+            n_txns, n_fraud = np.add.reduceat(n_txns, heads), np.add.reduceat(n_fraud, heads)
+        sizes = np.diff(starts, append=len(stretch))
+        pooled = stretch.append_column("pool", stretch["score"].take(np.repeat(starts, sizes)))
+        return pooled.append_column("calibrated", pa.array(np.repeat(n_fraud / n_txns, sizes)))
+
+    numbered = number_rows(points, ["run_id"], ["score"])
+    place = F.col("row_no") - 1 + F.when(F.col("n_rows") > stretch_points, shift).otherwise(0)
+    stretches = numbered.groupBy("run_id", F.floor(place / stretch_points))
+    return stretches.applyInArrow(pool, struct(*numbered.schema, pool=DOUBLE, calibrated=DOUBLE))

@@ -128,5 +128,5 @@ def test_calibration_in_many_stretches_and_levels_is_exact(spark, like_a_cluster
         backwards=(rng.random(1500) > values, values),
         spoiled_at_the_top=((rng.random(1500) < values) & (values < 0.7), values.clip(max=0.7)),
     )
-    fitted = isotonic_calibration(rows, final_pools=10)
+    fitted = isotonic_calibration(rows, stretch_points=10)
     assert_rows(fitted, isotonic_by_brute_force(rows.toPandas()))
