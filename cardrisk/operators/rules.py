@@ -113,21 +113,24 @@ def flag_signals(signals: DataFrame, hot: HotKeys) -> DataFrame:
     """Add ``rule_d``, ``rule_e`` and ``flagged`` to materialized ``rule_signals``.
 
     An attempt is flagged exactly if it is no earlier than the account's fourth. So nothing has to
-    be counted: one time per account and rule decides.
+    be counted: one time per account and rule decides. As in ``repeated_attempts``, attempts
+    without a time share one instant before all others.
     """
+    # Inside a struct, null compares as the earliest time.
+    time = F.struct("txn_ts")
     flagged_since = (
         opening_attempts(signals)
         .where(F.col("row_no") > ALLOWED_ATTEMPTS)
         .groupBy("account_number")
         .agg(
             *(
-                F.min(F.when(F.col("rule_code") == code, F.col("txn_ts"))).alias(f"since_{name}")
+                F.min(F.when(F.col("rule_code") == code, time)).alias(f"since_{name}")
                 for code, name in ATTEMPT_SIGNALS.items()
             )
         )
     )
     counted = [
-        (F.col(name) & (F.col("txn_ts") >= F.col(f"since_{name}")))
+        (F.col(name) & (time >= F.col(f"since_{name}")))
         .eqNullSafe(True)
         .alias(FLAG_COLUMNS[code])
         for code, name in ATTEMPT_SIGNALS.items()

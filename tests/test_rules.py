@@ -99,3 +99,12 @@ def test_incoming_flags_survive_stops_repeats_and_disorder(spark, folder, awkwar
     for batch_id, batch in enumerate(batches):
         job.add_batch(batch, batch_id)
     assert_matches_sql(job.flags.read(), awkward_dir, rules_sql.INCOMING_FLAGS)
+
+
+def test_flags_and_lists_agree_on_attempts_without_a_time(spark, accounts):
+    attempts = [transaction(n, account_number=1 + n // 5, cvv=9, amount=200) for n in range(13)]
+    rows = frame(spark, attempts).withColumn("txn_ts", F.when(F.col("txn_id") > 6, F.col("txn_ts")))
+    flags = rules.flag_transactions(rows, accounts)
+    hits = [0, 1, 2, 3, 4, 8, 9]
+    assert ids(flags.where("rule_d")) == ids(rules.repeated_wrong_details(rows, accounts)) == hits
+    assert ids(flags.where("rule_e")) == ids(rules.repeated_over_limit(rows)) == hits
