@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -94,13 +95,21 @@ class Folder:
     ) -> DataFrame:
         """Make ``rows`` the folder's whole content, and return them as read back.
 
+        The rows are written beside the folder and swapped in once they are complete, so a failed
+        write leaves the old content in place. After a swap it lies in ``_replaced``, next to the
+        folder, until a retention policy removes it.
+
         Raises ``ValueError``, touching nothing, if the folder holds anything but a table's files.
         """
         of_a_table = ("part-", *_HIDDEN_PREFIXES, *(f"{name}=" for name in partition_by))
-        for name in self.names():
+        held = self.names()
+        for name in held:
             if not name.startswith(of_a_table):
                 raise ValueError(f"Not replacing {self.path}: it holds {name}.")
-        rows.write.save(self.path, file_format, "overwrite", list(partition_by))
+        target = self._aside("_incoming") if held else self
+        rows.write.save(target.path, file_format, "append", list(partition_by))
+        if held:
+            self._swap_in(target)
         return self.read_rows(rows.schema if file_format == "parquet" else None, file_format)
 
     def read_rows(
@@ -108,6 +117,27 @@ class Folder:
     ) -> DataFrame:
         return self.spark.read.load(self.path, format=file_format, schema=schema)
 
+    def _aside(self, shelf: str) -> Folder:
+        """An unused path in a folder next to this one."""
+        parent, _, name = self.uri.rpartition("/")
+        return Folder(self.spark, parent) / shelf / f"{name}-{uuid.uuid4().hex}"
+
+    def _swap_in(self, new: Folder) -> None:
+        old = self._aside("_replaced")
+        self._move_to(old)
+        try:
+            new._move_to(self)
+        except Exception:
+            old._move_to(self)
+            raise
+        self.spark.catalog.refreshByPath(self.path)
+
+    def _move_to(self, other: Folder) -> None:
+        (system, source), (_, target) = self._resolve(), other._resolve()
+        system.mkdirs(target.getParent())
+        if not system.rename(source, target):
+            raise OSError(f"Could not move {self.path} to {other.path}.")
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardrisk.plans import evaluation, features, rules
 from cardrisk.sources.tables import register_table
@@ -50,6 +51,15 @@ def test_replacing_rows_leaves_nothing_of_the_old_ones(spark, folder):
     assert folder.replace_rows(spark.range(3), "orc").count() == 3
 
 
+def test_a_write_that_fails_halfway_leaves_the_old_rows(spark, folder):
+    predictions = folder / "predictions"
+    predictions.replace_rows(spark.range(3))
+    failing = F.when(F.col("id") == 70, F.raise_error("stopped for the test")).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        predictions.replace_rows(spark.range(100).select(failing.alias("id")))
+    assert rows_of(predictions.read_rows()) == [(0,), (1,), (2,)]
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, folder, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(ValueError, match="notes.txt"):
