@@ -44,8 +44,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     output = Folder(spark, options.output)
     if options.flat_extract:
-        money = DataType.fromDDL(options.money)
-        return load_flat_extract(options.files, options.table, output / "transactions", money)
+        money, location = DataType.fromDDL(options.money), output / "transactions"
+        return load_flat_extract(options.files, options.table, location, money, options.multi_line)
     return load_exports(ExportFolder(Folder(spark, options.files)), options.table, output)
 
 
@@ -87,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("output", help="the folder for the table and the rejected lines")
     load.add_argument("--table", default="card_transactions", help="the name in the catalog")
     load.add_argument("--flat-extract", action="store_true", help="the rows have no id and time")
+    load.add_argument("--multi-line", action="store_true", help="its values may hold line breaks")
     load.add_argument("--money", default="bigint", help="the SQL type of a flat extract's amounts")
 
     train = commands.add_parser("train", help="train, compare and store models; resumes if rerun")

@@ -42,10 +42,10 @@ def quarantined_lines(output: Folder) -> DataFrame:
 
 
 def load_flat_extract(
-    path: str, table_name: str, location: Folder, money: DataType = BIGINT
+    path: str, table_name: str, location: Folder, money: DataType = BIGINT, multi_line: bool = False
 ) -> DataFrame:
     """Replace a catalog table with the rows of a flat card extract, and return it."""
-    stored = location.replace_rows(read_flat_extract(location.spark, path, money))
+    stored = location.replace_rows(read_flat_extract(location.spark, path, money, multi_line))
     return register_table(table_name, location, stored.schema)
 
 

@@ -23,6 +23,10 @@ from cardrisk.sources.folders import Folder
 # Characters that a line of a text file can't carry (line breaks, a byte order mark) and what stands
 # for them in an export written in parts. The first entry protects the escape character itself.
 _ESCAPES = {"\x1b": "\x1be", "\n": "\x1bn", "\r": "\x1br", "\ufeff": "\x1bb"}
+# An encoded name up to this long still fits a folder's name once Spark has escaped it again.
+_LONGEST_FOLDER_NAME = 80
+# Encoding escapes this character, so it can mark a folder that is named by a digest.
+_DIGEST_MARK = "~"
 
 # The headers of a bank's flat card extract, in file order, and the columns that they become.
 EXTRACT_HEADERS = {
@@ -53,6 +57,7 @@ class ExportFolder:
     """A folder of CSV exports, read as rows of ``file_name`` and ``line_text``.
 
     An export is one plain file or, if ``in_parts``, a subfolder ``file_name=<name>`` of part files.
+    A name that is too long for that becomes each line's first field, and its digest the folder's.
     """
 
     folder: Folder
@@ -65,7 +70,13 @@ class ExportFolder:
         text = F.coalesce("line_text", F.lit(""))
         for character, escape in _ESCAPES.items():
             text = F.replace(text, F.lit(character), F.lit(escape))
-        named = lines.select(text.alias("value"), F.url_encode("file_name").alias("file_name"))
+        name = F.url_encode("file_name")
+        is_long = F.length(name) > _LONGEST_FOLDER_NAME
+        digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(name, 256))
+        named = lines.select(
+            F.concat_ws(",", F.when(is_long, name), text).alias("value"),
+            F.when(is_long, digest).otherwise(name).alias("file_name"),
+        )
         named.write.mode("append").partitionBy("file_name").text(self.folder.path)
 
     def read(self) -> DataFrame:
@@ -86,8 +97,13 @@ class ExportFolder:
             return files.select(name.alias("file_name"), F.col("value").alias("line_text"))
         parts = reader.schema(struct(value=TEXT, file_name=TEXT)).text(self.folder.path)
         # Spark reads an empty partition value back as null.
-        name = F.url_decode(F.coalesce("file_name", F.lit("")))
-        return parts.select(name.alias("file_name"), _unescaped(F.col("value")).alias("line_text"))
+        name = F.coalesce("file_name", F.lit(""))
+        fields = F.when(name.startswith(_DIGEST_MARK), F.split("value", ",", 2))
+        fields = fields.otherwise(F.array(name, "value"))
+        return parts.select(fields.alias("fields")).select(
+            F.url_decode(F.col("fields")[0]).alias("file_name"),
+            _unescaped(F.col("fields")[1]).alias("line_text"),
+        )
 
 
 def _unescaped(line: Column) -> Column:
@@ -116,17 +132,20 @@ def as_transactions(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def read_flat_extract(spark: SparkSession, path: str, money: DataType = BIGINT) -> DataFrame:
+def read_flat_extract(
+    spark: SparkSession, path: str, money: DataType = BIGINT, multi_line: bool = False
+) -> DataFrame:
     """Read a flat card extract as transactions. A wrong header or an unfit value is an error.
 
     Empty fields are null, and so is ``txn_ts``: the extract has neither times nor keys. ``money``
-    is the type of amounts, limits and balances.
+    is the type of amounts, limits and balances. With ``multi_line``, quoted values may hold line
+    breaks; Spark then reads each file in one task, so a large extract should come in many.
     """
     types = {name: TRANSACTIONS[name].dataType for name in ATTRIBUTES}
     # A cast knows more spellings than the CSV reader does, such as 1 for true and nan for NaN.
     types |= dict.fromkeys(MONEY_ATTRIBUTES, money) | {AGE: TEXT, "outcome": TEXT}
     declared = struct(**{header: types[name] for header, name in EXTRACT_HEADERS.items()})
-    rows = spark.read.csv(
+    rows = spark.read.option("multiLine", multi_line).csv(
         path, declared, header=True, enforceSchema=False, escape='"', mode="FAILFAST"
     )
     completed = {AGE: F.col(AGE).cast("double"), "txn_ts": F.lit(None).cast(TIME)}

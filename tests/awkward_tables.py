@@ -27,7 +27,7 @@ CHOICES = {
     "customer_age": [0.0, 20.5, 21.5, -0.5, 40.0, 123.0, NAN, None],
     "gender": ["Female", "female", "", " ", None],
     "marital_status": ["Séparé", "Se\u0301pare\u0301", "a, b", 'say "no"', "x" * 400],
-    "cards": ["A.B", "`tick`", "it's", "\U0001f4b3", "\uff21", "back\\slash"],
+    "cards": ["A.B", "`tick`", "it's", "\U0001f4b3", "\uff21", "back\\slash", "two\nlines"],
     "card_colour": [None],
     "transaction_type": ["Credit", " credit ", "DEBIT", "Debit", "\tdebit", "CREDİT", None],
     "credit_limit": [100] * 6 + [0, None],
@@ -45,6 +45,8 @@ FIELD_TEXTS = {
     "amount": ["", '"12"', " 12", "+12", "١٢", "12,5", "-77"],
     "outcome": ["", "1", "0", "tRuE", '"FALSE"', "yes", "2", "1 ", "1\r"],
 }
+# The last name is 250 bytes long.
+FILE_NAMES = ["a.csv", "a.csv", "b/c=d%.csv", "金 1.csv", "007", "", "~", "я" * 123 + ".csv"]
 WHOLE_LINES = [None, "", " ", ",", "txn_id", '"txn_id",broken"', "txn_id;txn_ts", "x" * 20_000]
 
 
@@ -84,7 +86,7 @@ def write_awkward_tables(folder, seed=7):
         text = export_line(**{"txn_id": chance.randrange(60), "atm": line_id, **fields})
         return {
             "line_id": line_id,
-            "file_name": chance.choice(["a.csv", "a.csv", "b/c=d%.csv", "金 1.csv", "007", ""]),
+            "file_name": chance.choice(FILE_NAMES),
             "line_text": WHOLE_LINES[line_id] if line_id < len(WHOLE_LINES) else text,
         }
 

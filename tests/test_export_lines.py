@@ -97,7 +97,8 @@ def test_splitting_equals_reading_by_hand(spark):
 
 def test_lines_and_file_names_survive_being_written_in_parts(spark, folder):
     texts = ["\ufeffmarked", "two\nlines", "return\r", "\x1bn", "\x1b", " padded ", ""]
-    rows = [(name, text) for name in ("a b+c.csv", "_x/%=金", "007", "") for text in texts]
+    names = ["a b+c.csv", "_x/%=金", "007", "", "~a,b", "я" * 13, "я," * 200]
+    rows = [(name, text) for name in names for text in texts]
     exports = ExportFolder(folder, in_parts=True)
     exports.add(small_table(spark, rows, "file_name string, line_text string"))
     assert_rows(exports.read(), rows)
