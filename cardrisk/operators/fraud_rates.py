@@ -9,6 +9,7 @@ from cardrisk.functions.values import sum_or_zero
 from cardrisk.operators.cleaning import clean_ages, distinct_transactions
 from cardrisk.operators.quantiles import attach_by_outcome, box_summary
 from cardrisk.schema import AGE, TEXT_ATTRIBUTES
+from cardrisk.sources.tables import small_table
 from cardrisk.sources.workspace import materialize
 
 TREND_DAYS = 7
@@ -21,8 +22,11 @@ def class_counts(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
 def class_shares(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """``class_counts`` with each class's percentage, rounded to two decimals, halves to even."""
-    counts = class_counts(rows, *aggregates)
-    share_pct = F.rint(F.try_divide(F.col("n_rows") * 10_000, F.lit(rows.count()))) / 100
+    counted = class_counts(rows, *aggregates)
+    classes = counted.collect()
+    counts = small_table(rows.sparkSession, classes, counted.schema)
+    total = F.lit(sum(one.n_rows for one in classes))
+    share_pct = F.rint(F.try_divide(F.col("n_rows") * 10_000, total)) / 100
     return counts.select("outcome", "n_rows", share_pct.alias("share_pct"), *counts.columns[2:])
 
 

@@ -8,29 +8,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.values import known
+from cardrisk.functions.values import is_whole, known
 from cardrisk.operators.ordering import running_totals
+from cardrisk.sources.tables import small_table
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # How many interquartile ranges the fences lie outside the box.
 WHISKER_REACH = 1.5
 # The sketch misses a quantile's rank by at most the row count divided by this.
 SKETCH_ACCURACY = 5000
+_EXACT_IN_DOUBLES = 2**53
 
 
 def _values(rows: DataFrame, name: str) -> DataFrame:
     return rows.select("outcome", known(rows, name).alias(name)).dropna(subset=name)
 
 
+def _ranked_values(rows: DataFrame, name: str) -> DataFrame:
+    """Each outcome's distinct values with their ``running_count`` and the ``total_count``."""
+    counts = _values(rows, name).groupBy("outcome", name).count()
+    return running_totals(counts, ["outcome"], [name], ["count"])
+
+
 def five_number_summary(rows: DataFrame, name: str) -> DataFrame:
     """Per outcome with values: ``<name>_min``, the exact ``q1``, ``q2``, ``q3``, ``<name>_max``.
 
     Quartiles interpolate linearly. They are read off running counts of the distinct values, whereas
     Spark's ``percentile`` would hold all of an outcome's values in one task.
     """
-    counts = _values(rows, name).groupBy("outcome", name).count()
-    ranked = running_totals(counts, ["outcome"], [name], ["count"])
+    return _summarise(_ranked_values(rows, name), name)
+
 
+def _summarise(ranked: DataFrame, name: str) -> DataFrame:
     def quantile(share: float) -> Column:
         position = share * (F.col("total_count") - 1)
         below, above = (
@@ -47,24 +56,27 @@ def five_number_summary(rows: DataFrame, name: str) -> DataFrame:
 
 
 def approximate_five_number_summary(rows: DataFrame, name: str) -> DataFrame:
-    """``n_rows`` and the five-number summary in one pass. The quartiles are values that occur."""
+    """``n_rows`` and the five-number summary in one pass. The quartiles are values that occur.
+
+    The sketch works in doubles. If a quartile is an integer too large for them, all are looked up
+    exactly instead.
+    """
+
+    def summary(values: DataFrame, n_rows: Column, quartiles: list[Column]) -> DataFrame:
+        figures = values.groupBy("outcome").agg(n_rows, F.min(name), *quartiles, F.max(name))
+        return figures.toDF("outcome", "n_rows", f"{name}_min", *QUARTILES, f"{name}_max")
+
     estimates = F.percentile_approx(name, list(QUARTILES.values()), SKETCH_ACCURACY)
-    low, high = F.min(name), F.max(name)
-    # The sketch works in doubles, which can round a very large integer past the extremes.
-    quartiles = [
-        F.least(F.greatest(estimates[index], low), high).alias(label)
-        for index, label in enumerate(QUARTILES)
+    sketched = summary(_values(rows, name), F.count("*"), [estimates[index] for index in range(3)])
+    found = sketched.collect()
+    largest = max((abs(row[label]) for row in found for label in QUARTILES), default=0)
+    if largest < _EXACT_IN_DOUBLES or not is_whole(rows, name):
+        return small_table(rows.sparkSession, found, sketched.schema)
+    exact = [
+        F.min(F.when(F.col("running_count") >= share * F.col("total_count"), F.col(name)))
+        for share in QUARTILES.values()
     ]
-    return (
-        _values(rows, name)
-        .groupBy("outcome")
-        .agg(
-            F.count("*").alias("n_rows"),
-            low.alias(f"{name}_min"),
-            *quartiles,
-            high.alias(f"{name}_max"),
-        )
-    )
+    return summary(_ranked_values(rows, name), F.sum("count"), exact)
 
 
 def attach_by_outcome(rows: DataFrame, per_outcome: DataFrame, how: str = "inner") -> DataFrame:
@@ -80,10 +92,11 @@ def _fences() -> tuple[Column, Column]:
 
 def box_summary(rows: DataFrame, name: str) -> DataFrame:
     """The five-number summary and the whiskers: the extreme values that are not outliers."""
-    summary = five_number_summary(rows, name)
+    ranked = _ranked_values(rows, name)
+    summary = _summarise(ranked, name)
     inside = F.when(F.col(name).between(*_fences()), F.col(name))
     return (
-        attach_by_outcome(_values(rows, name), summary)
+        attach_by_outcome(ranked.select("outcome", name), summary)
         .groupBy(*summary.columns)
         .agg(F.min(inside).alias("whisker_low"), F.max(inside).alias("whisker_high"))
     )

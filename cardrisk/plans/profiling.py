@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.jobs.exploration import explore
 from cardrisk.operators import cleaning, drift, fraud_rates, novelty, profiling, quantiles
 from cardrisk.schema import AGE, ATTRIBUTES, NUMERIC_ATTRIBUTES
 from cardrisk.sources import tables
 from cardrisk.sources.folders import Folder
 
 PREVIEW_ROWS = 5
-_log = logging.getLogger(__name__)
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,10 +63,7 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each outcome's size, share, mean age and the box-plot figures of its amounts."""
-    transactions = tables.transactions(spark, data_dir)
-    if _log.isEnabledFor(logging.INFO):
-        _log.info("%d rows of\n%s", transactions.count(), transactions.schema.treeString())
-    return fraud_rates.class_profile(transactions)
+    return explore(tables.transactions(spark, data_dir), Folder.new(spark, "exploration"))
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.jobs.exploration import explore
 from cardrisk.operators import profiling, quantiles
 from cardrisk.operators.drift import population_stability
 from cardrisk.operators.fraud_rates import class_profile, class_shares
@@ -94,3 +95,16 @@ def test_distinct_estimates_hold_at_every_size_and_ignore_repeats(spark):
     once = estimate(rows)
     assert dict(once) == pytest.approx(sizes, rel=0.025)
     assert estimate(rows.union(rows).repartition(3)) == once
+
+
+def test_estimated_quartiles_of_huge_amounts_are_amounts_that_occur(spark):
+    amounts = [2**60 + 2 * n + 1 for n in range(8)]
+    rows = frame(spark, [transaction(n, amount=amount) for n, amount in enumerate(amounts)])
+    expected = (False, 8, *(amounts[place] for place in (0, 1, 3, 5, 7)))
+    assert_rows(quantiles.approximate_five_number_summary(rows, "amount"), [expected])
+
+
+def test_exploring_reports_the_row_count_and_the_schema(spark, folder):
+    rows = frame(spark, [transaction(1), transaction(1), transaction(2)])
+    explore(rows, folder)
+    assert folder.read_json("table.json") == {"n_rows": 3, "schema": dict(rows.dtypes)}
