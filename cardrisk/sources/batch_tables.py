@@ -1,7 +1,8 @@
 """Parquet tables that grow by numbered batches and survive a stop at any point.
 
 Each batch is written to a folder of its own and becomes visible through a marker file that is
-created last. A committed batch is never written again, so repeating one changes nothing.
+created last. A committed batch is never written again, so repeating one changes nothing. Batches
+are compacted as they pile up. Folders that are no longer read are left to a retention policy.
 """
 
 from __future__ import annotations
@@ -21,11 +22,16 @@ _BATCH_ID = "_batch_id"
 
 
 class BatchTable:
-    """A table to which batches of rows are appended. It has one writer at a time."""
+    """A table to which batches with rising ids are appended. It has one writer at a time.
 
-    def __init__(self, folder: Folder, schema: StructType):
+    Every ``compact_every`` ids are merged into one folder, as many of those into a larger one, and
+    so on. Both the folders to read and the times a row is rewritten grow only logarithmically.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, compact_every: int = 32):
         self.folder = folder
         self.schema = schema
+        self.compact_every = max(compact_every, 2)
 
     def batch_ids(self) -> list[int]:
         return self._committed("batch")
@@ -35,12 +41,37 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless one with this id is committed."""
-        if batch_id not in self.batch_ids():
+        if not self._has(f"batch={batch_id}"):
             tag = F.lit(batch_id).cast(BIGINT).alias(_BATCH_ID)
             self._commit(rows.select(*self.schema.names, tag), f"batch={batch_id}")
+        self._compact(batch_id)
 
-    def read(self) -> DataFrame:
-        return self._load([f"batch={number}" for number in self.batch_ids()]).drop(_BATCH_ID)
+    def read(self, before: float = math.inf) -> DataFrame:
+        """All rows, or those of the batches with an id below ``before``."""
+        return self._load(self._covering(0, before)).drop(_BATCH_ID)
+
+    def _compact(self, batch_id: int) -> None:
+        span, end = self.compact_every, batch_id + 1
+        while end >= span and end % span == 0:
+            if not self._has(part := f"batches={end - span}-{batch_id}"):
+                self._commit(self._load(self._covering(end - span, end)), part)
+            span *= self.compact_every
+
+    def _covering(self, start: int, end: float) -> list[str]:
+        """The fewest folders that hold the batches from ``start`` to before ``end``."""
+        spans = []
+        for part in (self.folder / "_commits").names():
+            ids = [int(number) for number in part.partition("=")[2].split("-")]
+            spans.append((ids[0], -ids[-1], part))
+        parts = []
+        for first, negated_last, part in sorted(spans):
+            if first >= start and -negated_last < end:
+                parts.append(part)
+                start = 1 - negated_last
+        return parts
+
+    def _has(self, part: str) -> bool:
+        return (self.folder / "_commits" / part).exists()
 
     def _committed(self, kind: str) -> list[int]:
         parts = (name.partition("=") for name in (self.folder / "_commits").names())
@@ -62,8 +93,7 @@ class KeyedTable(BatchTable):
 
     Writing costs the size of the batch, not of the table; readers pick each key's latest rows. With
     ``newest_by``, the row with the greatest values in those columns wins, whatever its batch.
-    After ``compact_every`` batches the current rows are written as a snapshot, and older folders
-    are no longer read. They are never deleted here; that is left to a retention policy.
+    After ``compact_every`` batches the current rows are written as a snapshot.
     """
 
     def __init__(
@@ -74,10 +104,9 @@ class KeyedTable(BatchTable):
         newest_by: Sequence[str] = (),
         compact_every: int = 32,
     ):
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, compact_every)
         self.keys = keys
         self.newest_by = newest_by
-        self.compact_every = compact_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert a batch, unless one with this id is committed. New ids must rise."""
@@ -85,6 +114,8 @@ class KeyedTable(BatchTable):
         if known and batch_id < known[-1] and batch_id not in known:
             raise ValueError(f"Batch {batch_id} can't follow batch {known[-1]}.")
         super().write(rows, batch_id)
+
+    def _compact(self, batch_id: int) -> None:
         parts = self._live_parts(math.inf)
         if len(parts) > self.compact_every:
             self._commit(self._current(parts), f"snapshot={self.batch_ids()[-1]}")

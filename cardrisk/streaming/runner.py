@@ -7,15 +7,17 @@ watermark. Their state grows with the number of transactions and is kept on disk
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cardrisk.session import changed_settings, is_local, shuffle_partitions
+from cardrisk.session import changed_settings
 from cardrisk.sources.batch_tables import KeyedTable
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.workspace import cached
@@ -80,26 +82,24 @@ class StreamJob:
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """What to change in the session's settings for a query with state."""
-    changes = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-    # Every shuffle partition gets a state store, and one machine needs no more than it has cores.
-    if is_local(spark):
-        n_stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        changes["spark.sql.shuffle.partitions"] = str(n_stores)
-    return changes
+    return {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
 
 
 def without_copies(stream: DataFrame, *keys: str) -> DataFrame:
     """The first row of each key, however much later its copies come.
 
     Spark shuffles every row of a stream to the task that remembers its key. Dropping the copies
-    within each chunk of input first keeps a flood of redeliveries from ending up in one task.
+    within each chunk of input first keeps a flood of redeliveries from ending up in one task. An
+    appending stream may not aggregate, so Arrow does that, on the keys alone.
     """
 
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield chunk.filter(~chunk.select(keys).to_pandas().duplicated().to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first_in_chunk(*values: pa.Array) -> pa.Array:
+        rows = np.arange(len(values[0]))
+        groups = pa.table([*values, rows], [*keys, "_row"]).group_by(list(keys), use_threads=False)
+        return pa.array(np.isin(rows, groups.aggregate([("_row", "min")])["_row_min"].to_numpy()))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+    return stream.where(is_first_in_chunk.asNondeterministic()(*keys)).dropDuplicates(list(keys))
 
 
 def appending(rows: DataFrame, folder: Folder, name: str) -> StreamJob:

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators.joins import HotKeys
+from cardrisk.schema import INCOMING, REVIEWS, struct
+from cardrisk.sources.batch_tables import BatchTable
 from cardrisk.sources.folders import Folder
-from cardrisk.streaming.runner import Landing, StreamJob, appending, without_copies
+from cardrisk.streaming.runner import Landing, StreamJob, batch_by_batch, without_copies
 
 FRESH_WITHIN = timedelta(days=7)
+_VERDICT = struct(*(field for field in REVIEWS if field.name != "note"))
+_DETAILS = [INCOMING[name] for name in ("txn_ts", "account_number", "amount")]
 
 
 def fresh_labels(
@@ -18,22 +23,34 @@ def fresh_labels(
 ) -> StreamJob:
     """Append to ``matches`` each verdict given from its transaction's time to ``within`` after it.
 
-    Either side waits in the join's state for the other, however long that takes.
+    Both sides are stored as they arrive, and wait there for the other however long that takes. Each
+    micro-batch is joined afresh, so a transaction is spread over tasks as soon as it turns hot.
     """
-    hot = _much_reviewed(reviews, folder / "lanes")
-    decided = reviews.stream().where(F.isnotnull("outcome")).drop("note")
-    verdicts = without_copies(decided, "review_id")
-    details = ["txn_ts", "account_number", "amount"]
-    transactions = without_copies(feed.stream().select("txn_id", *details), "txn_id")
+    verdicts = BatchTable(folder / "verdicts", _VERDICT)
+    transactions = BatchTable(folder / "transactions", struct(INCOMING["txn_id"], *_DETAILS))
+    matches = BatchTable(folder / "matches", struct(*_VERDICT, *_DETAILS))
+    is_verdict = F.isnotnull("review_id")
     is_fresh = F.col("reviewed_at").between(F.col("txn_ts"), F.col("txn_ts") + F.lit(within))
-    matches = hot.join(verdicts, transactions, "inner", spread_by="review_id").where(is_fresh)
-    return appending(matches.select(*verdicts.columns, *details), folder, "matches")
 
-
-def _much_reviewed(reviews: Landing, memory: Folder) -> HotKeys:
-    """The hot transactions of the first backlog. The join's state is laid out by them for good."""
-    if not memory.is_committed():
-        measured = HotKeys.measure(reviews.read(), "txn_id")
-        memory.write_json("lanes.json", list(measured.lanes_by_hash.items()))
-        memory.commit()
-    return HotKeys(["txn_id"], dict(memory.read_json("lanes.json")))
+    def match(arrivals: DataFrame, batch_id: int) -> None:
+        verdicts.write(arrivals.where(is_verdict), batch_id)
+        transactions.write(arrivals.where(~is_verdict), batch_id)
+        # Ids rise with time, so this lets the scans skip most of what is stored.
+        bounds = map(F.lit, arrivals.agg(F.min("txn_id"), F.max("txn_id")).first())
+        in_range = F.col("txn_id").between(*bounds)
+        new_verdicts = arrivals.where(is_verdict).select(verdicts.schema.names)
+        new_transactions = arrivals.where(~is_verdict).select(transactions.schema.names)
+        pairs = _paired(new_verdicts, transactions.read(before=batch_id + 1).where(in_range)).union(
+            _paired(verdicts.read(before=batch_id).where(in_range), new_transactions)
+        )
+        matches.write(pairs.where(is_fresh), batch_id)
+
+    decided = reviews.stream().where(F.isnotnull("outcome")).select(_VERDICT.names)
+    both = decided.unionByName(feed.stream().select(transactions.schema.names), True)
+    writer = batch_by_batch(without_copies(both, "review_id", "txn_id"), match)
+    return StreamJob(folder, writer, matches.read)
+
+
+def _paired(verdicts: DataFrame, transactions: DataFrame) -> DataFrame:
+    hot = HotKeys.measure(verdicts, "txn_id")
+    return hot.join(verdicts, transactions, "inner", spread_by="review_id")

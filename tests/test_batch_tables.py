@@ -29,6 +29,19 @@ def test_a_stopped_batch_stays_invisible_and_can_be_redone(folder, stop_before):
     assert_rows(table.read(), [("kept", 2)])
 
 
+def test_appended_batches_are_merged_into_few_folders(folder, stop_before):
+    table = BatchTable(folder, PAIRS, compact_every=2)
+    write(table, 0, ("a", 0))
+    with stop_before("batches=0-1"):
+        write(table, 1, ("a", 1))
+    for batch_id in (1, 2, 3, 3, 4, 5, 6):
+        write(table, batch_id, ("a", batch_id))
+    assert_rows(table.read(), [("a", n) for n in range(7)])
+    parts = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert parts == {"batches=0-3", "batches=4-5", "batch=6"}
+    assert_rows(table.read(before=3), [("a", n) for n in range(3)])
+
+
 def test_a_batch_replaces_all_rows_of_its_keys(folder):
     table = KeyedTable(folder, PAIRS, ["key"])
     write(table, 0, ("a", 1), ("a", 2), ("b", 3), (None, 4))

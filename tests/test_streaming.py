@@ -10,7 +10,7 @@ from cardrisk.streaming import alerts, monitoring
 from cardrisk.streaming.loading import export_loader
 from cardrisk.streaming.runner import STATE_SETTINGS, Landing
 from cardrisk.streaming.verdicts import fresh_labels
-from tests.builders import at, export_line, frame, transaction
+from tests.builders import at, export_line, frame, review, transaction
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -90,7 +90,23 @@ def test_matches_are_exact_with_a_much_reviewed_transaction(
         (reviews, tables.reviews(spark, awkward_dir)),
     )
     assert_matches_sql(result, awkward_dir, streams_sql.FRESH_LABELS)
-    assert (folder / "lanes").read_json("lanes.json")
+
+
+def test_a_transaction_that_turns_hot_later_is_spread_over_tasks(
+    spark, folder, feed, like_a_cluster, settings
+):
+    settings({"spark.sql.shuffle.partitions": "8"})
+    reviews = Landing(folder / "reviews", schema.REVIEWS)
+    job = fresh_labels(feed, reviews, folder)
+    job.catch_up()
+    feed.add(frame(spark, [transaction(1)], schema.INCOMING))
+    verdict = frame(spark, [review(0, txn_id=1, days=1)], schema.REVIEWS)
+    many_ids = F.explode(F.sequence("review_id", F.lit(59_999)))
+    reviews.add(verdict.withColumn("review_id", many_ids))
+    job.catch_up()
+    files = job.result().select(F.input_file_name().alias("file"))
+    by_task = [n_rows for _, n_rows in files.groupBy("file").count().collect()]
+    assert sum(by_task) == 60_000 and max(by_task) < 20_000
 
 
 def test_a_flood_of_copies_does_not_reach_the_state(spark, folder, feed):
