@@ -15,9 +15,10 @@ from cardrisk.jobs.training import VERSIONS, train_and_register
 from cardrisk.models.boosting import STANDARD, Boosting
 from cardrisk.models.registry import ModelVersions
 from cardrisk.models.training_sets import BALANCED, RAW, TrainingSets, training_vectors
-from cardrisk.operators.cleaning import usable_rows
+from cardrisk.operators.cleaning import distinct_transactions, is_usable, usable_rows
 from cardrisk.operators.encoding import Encoding
 from cardrisk.operators.fraud_rates import class_profile
+from cardrisk.operators.profiling import content_digest, describe, overview
 from cardrisk.operators.smote import origin_counts
 from cardrisk.operators.splitting import hold_out
 from cardrisk.schema import ATTRIBUTES, require_transaction_columns
@@ -42,28 +43,35 @@ def build_fraud_model(
 
         split/          the usable rows, marked by held_out
         encoding/       the means and levels, learned from the training rows only
-        balanced/       the encoded training rows and the synthetic ones
-        reports/        classes (shares, amounts) and balancing (counts before and after)
-        models/         versions 1 (raw) and 2 (balanced), with metrics and feature importance
+        balanced/       the training rows and the synthetic ones, as compact vectors
+        reports/        overview (rows, schema, gaps), columns (statistics), classes (shares,
+                        amounts) and balancing (counts before and after)
+        models/         versions 1 (raw) and 2 (balanced), with metrics, AUROC by round and
+                        feature importance
         predictions/    the held-out rows as scored by the better version
 
-    A second call with the same folder takes up after the last finished step. Returns each usable
-    transaction's ``outcome``, ``held_out``, the winning ``model_version`` and its ``prediction``.
+    A second call with the same folder takes up after the last finished step; it is refused if the
+    arguments or the source's rows have changed. Returns each usable transaction's ``outcome``,
+    ``held_out``, the winning ``model_version`` and its ``prediction``.
     """
     settings = replace(settings, seed=seed)
     transactions = _checked_input(as_transactions(read_source(output.spark, source)))
-    _claim(output / "job", {"source": source, "exclude": sorted(exclude), **asdict(settings)})
+    # Ids that were made up on reading depend on how the files are split, so they are left out.
+    origin = {"source": source, "data_digest": content_digest(transactions.drop("txn_id"))}
+    _claim(output / "job", {**origin, "exclude": sorted(exclude), **asdict(settings)})
 
-    rows = _step(
-        output / "split", lambda: hold_out(materialize(usable_rows(transactions)), seed=seed)
-    )
+    rows = _step(output / "split", lambda: _split(transactions, seed))
     encoding = _encoding_step(output / "encoding", rows.where(~F.col("held_out")), exclude)
     sets, versions = TrainingSets(encoding, rows), ModelVersions(output / "models")
 
-    def profile_and_train_raw() -> None:
-        _step(output / "reports" / "classes", lambda: class_profile(transactions))
+    def train_raw() -> None:
         train_and_register(sets, versions, source, [RAW], settings)
 
+    def profile() -> None:
+        _step(output / "reports" / "overview", lambda: overview(transactions, "txn_id"))
+        _step(output / "reports" / "columns", lambda: describe(transactions, ATTRIBUTES))
+        _step(output / "reports" / "classes", lambda: class_profile(transactions))
+
     def balance_and_train() -> None:
         balanced = _step(
             output / "balanced", lambda: training_vectors(encoding, sets.train, BALANCED, seed)
@@ -71,7 +79,7 @@ def build_fraud_model(
         _step(output / "reports" / "balancing", lambda: origin_counts(balanced, "outcome"))
         train_and_register(replace(sets, balanced=balanced), versions, source, [BALANCED], settings)
 
-    concurrently(output.spark, operator.call, [profile_and_train_raw, balance_and_train])
+    concurrently(output.spark, operator.call, [balance_and_train, train_raw, profile])
     records = map(versions.record, VERSIONS.values())
     _, winner = max((record["auprc"], record["model_version"]) for record in records)
     if versions.current() is None:
@@ -89,6 +97,12 @@ def _checked_input(table: DataFrame) -> DataFrame:
     return table.select(*needed)
 
 
+def _split(transactions: DataFrame, seed: int) -> DataFrame:
+    """The usable rows with ``held_out``. The cut is found on their ids alone."""
+    ids = materialize(distinct_transactions(transactions.where(is_usable())))
+    return hold_out(usable_rows(transactions), seed=seed, ids=ids)
+
+
 def _claim(folder: Folder, arguments: dict) -> None:
     """Record what the job was started with, and refuse to resume it with anything else."""
     if not folder.is_committed():

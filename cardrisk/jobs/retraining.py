@@ -16,7 +16,7 @@ from cardrisk.operators.encoding import Encoding
 from cardrisk.operators.ordering import number_rows
 from cardrisk.session import concurrently
 from cardrisk.sources.tables import small_table
-from cardrisk.sources.workspace import materialize
+from cardrisk.sources.workspace import materialize, stored
 
 
 def newly_labelled(history: DataFrame, incoming: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -56,8 +56,8 @@ def retrain_and_promote(
     def train(version: int) -> dict:
         if version not in versions:
             encoding = Encoding.fit(sources[version])
-            rows = materialize(usable_rows(sources[version]))
-            model = FraudModel.fit(encoding, encoding.labelled_vectors(rows), settings)
+            rows = stored(usable_rows(sources[version]), "usable")
+            model = FraudModel.fit(encoding, encoding.compact_vectors(rows), settings)
             results = {"n_train": rows.count(), "n_test": n_test, "auroc": score_auroc(model, test)}
             versions.store(version, model, {"parameters": asdict(settings), **results})
         return versions.record(version)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import reduce
@@ -12,23 +14,19 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions import metrics
 from cardrisk.functions.draws import DEFAULT_SEED
-from cardrisk.models.boosting import STANDARD, Boosting
+from cardrisk.models.boosting import STANDARD, Boosting, FraudModel
 from cardrisk.models.registry import ModelVersions
-from cardrisk.models.training_sets import (
-    BALANCED,
-    DATA_ENHANCEMENTS,
-    RAW,
-    TrainingSets,
-    fit_on_all,
-    training_vectors,
-)
+from cardrisk.models.training_sets import BALANCED, DATA_ENHANCEMENTS, RAW, TrainingSets, fit_on_all
+from cardrisk.models.validation import auroc_by_round
 from cardrisk.operators.cleaning import is_usable
 from cardrisk.operators.decisions import evaluate
-from cardrisk.operators.smote import origin_counts
+from cardrisk.operators.profiling import content_digest
+from cardrisk.operators.smote import balance, origin_counts
 from cardrisk.session import concurrently
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.tables import small_table
 
+# The versions that the first training in a registry stores. Each later one takes the next two.
 VERSIONS = {RAW: 1, BALANCED: 2}
 
 
@@ -40,28 +38,32 @@ def write_training_sets(
     Rows that are unfit for training go to ``output/unusable``.
     """
     sets = TrainingSets.prepare(transactions, seed)
-    original = F.lit(False).alias("is_synthetic")
+    encoding, original = sets.encoding, F.lit(False).alias("is_synthetic")
+    train = encoding.compact_vectors(sets.train)
+    # Balancing takes longest, so all else is written while it runs.
     contents = {
-        "train": sets.encoding.labelled_vectors(sets.train).select("*", original),
-        "test": sets.encoding.labelled_vectors(sets.test).select("*", original),
-        "balanced": training_vectors(sets.encoding, sets.train, BALANCED, seed),
+        "train": lambda: encoding.labelled_vectors(sets.train).select("*", original),
+        "test": lambda: encoding.labelled_vectors(sets.test).select("*", original),
+        "balanced": lambda: balance(train, coded=encoding.n_levels, seed=seed),
+        "unusable": lambda: transactions.where(~is_usable()).distinct(),
     }
-    sets.encoding.save(output)
-    (output / "unusable").replace_rows(transactions.where(~is_usable()).distinct())
 
     def write(set_name: str) -> DataFrame:
-        stored = (output / set_name).replace_rows(contents[set_name])
+        stored = (output / set_name).replace_rows(contents[set_name]())
         return stored.withColumn("set_name", F.lit(set_name))
 
+    encoding.save(output)
+    written = dict(zip(contents, concurrently(output.spark, write, contents)))
+    del written["unusable"]
     counts = origin_counts(
-        reduce(DataFrame.union, concurrently(output.spark, write, contents)),
+        reduce(DataFrame.union, written.values()),
         "set_name",
         F.count_if(F.col("outcome") == 1).alias("n_fraud"),
         F.count_if(F.col("outcome") == 0).alias("n_no_fraud"),
     )
-    names = small_table(output.spark, ((name,) for name in contents), "set_name string")
+    names = small_table(output.spark, ((name,) for name in written), "set_name string")
     report = names.join(counts, "set_name", "left").fillna(0)
-    return report.withColumn("n_features", F.lit(len(sets.encoding.layout)))
+    return report.withColumn("n_features", F.lit(encoding.n_features))
 
 
 def train_and_register(
@@ -71,24 +73,45 @@ def train_and_register(
     run_names: Sequence[str] = (RAW, BALANCED),
     settings: Boosting = STANDARD,
 ) -> list[dict[str, Any]]:
-    """Store the raw run as version 1 and the balanced run as version 2, and return their records.
+    """Store the raw and the balanced run as the next two versions, and return their records.
 
-    A record holds the run's parameters, its ``source`` and how its decisions fared on the test
-    rows. A version that is already stored is not trained again.
+    A record holds the run's parameters, its ``source``, how its decisions fared on the test rows,
+    and its AUROC on them by round. A run that is stored for the same rows, features and settings is
+    not trained again, so a restart duplicates nothing.
     """
+    origin = {
+        "source": source,
+        "data_digest": content_digest(sets.rows),
+        "attributes": sets.encoding.attributes,
+        "parameters": asdict(settings),
+    }
+    offset = _version_offset(versions, origin)
 
     def run(run_name: str) -> dict[str, Any]:
-        version = VERSIONS[run_name]
+        version = offset + VERSIONS[run_name]
         if version not in versions:
             model = sets.fit(run_name, settings)
-            results = evaluate(model.score(sets.test), []).withColumn("n_test", metrics.judged())
-            record = _describe_run(run_name, settings) | {"source": source}
-            versions.store(version, model, record | results.first().asDict())
+            record = _describe_run(run_name, settings) | origin | _test_results(model, sets.test)
+            versions.store(version, model, record)
         return versions.record(version)
 
     return concurrently(sets.rows.sparkSession, run, run_names)
 
 
+def _version_offset(versions: ModelVersions, origin: dict[str, Any]) -> int:
+    """The versions before those of this training, whether it has stored one yet or not."""
+    stored, step = versions.versions(), len(VERSIONS)
+    own = [version for version in stored if origin.items() <= versions.record(version).items()]
+    return step * ((own[0] - 1) // step if own else math.ceil(max(stored, default=0) / step))
+
+
+def _test_results(model: FraudModel, test: DataFrame) -> dict[str, Any]:
+    decisions = evaluate(model.score(test), []).withColumn("n_test", metrics.judged())
+    steps = [decisions.first, lambda: auroc_by_round(model, test)]
+    results, curve = concurrently(test.sparkSession, operator.call, steps)
+    return results.asDict() | {"auroc_by_round": curve}
+
+
 def register_final_model(
     transactions: DataFrame,
     versions: ModelVersions,
@@ -96,10 +119,15 @@ def register_final_model(
     run_name: str = RAW,
     settings: Boosting = STANDARD,
 ) -> None:
-    """Store a model that is trained on all usable rows, unless that version is stored already."""
+    """Store a model that is trained on all usable rows, unless that very model is stored already.
+
+    Raises ``ValueError`` if the version holds a model of other rows or settings.
+    """
+    record = _describe_run(run_name, settings) | {"data_digest": content_digest(transactions)}
     if version not in versions:
-        model = fit_on_all(transactions, run_name, settings)
-        versions.store(version, model, _describe_run(run_name, settings))
+        versions.store(version, fit_on_all(transactions, run_name, settings), record)
+    elif not record.items() <= versions.record(version).items():
+        raise ValueError(f"Version {version} was trained on other rows or with other settings.")
 
 
 def _describe_run(run_name: str, settings: Boosting) -> dict[str, Any]:

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.draws import DEFAULT_SEED
-from cardrisk.operators.encoding import Encoding
+from cardrisk.operators.encoding import Encoding, expand
 from cardrisk.sources.folders import Folder
-from cardrisk.sources.workspace import materialize
 
 FRAUD_THRESHOLD = 0.5
 # Boosting runs one job per tree level. Tasks smaller than this cost more to start than they save.
 _FEWEST_TASK_ROWS = 25_000
 _MOST_TASK_ROWS = 2_000_000
+_MOST_SMALL_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,6 @@ class Boosting:
 
 
 STANDARD = Boosting()
-# Fewer, larger steps. This ranks transactions about as well and trains in a third of the time.
-QUICK = Boosting(n_rounds=30, learning_rate=0.2)
 
 
 @dataclass(frozen=True)
@@ -62,10 +60,14 @@ class FraudModel:
 
     @classmethod
     def fit(cls, encoding: Encoding, vectors: DataFrame, settings: Boosting = STANDARD) -> Self:
-        """Fit on labelled vectors made by ``encoding``. A ``weight`` column is used if present."""
-        weight = F.col("weight") if "weight" in vectors.columns else F.lit(1.0)
-        rows = vectors.select("txn_id", "outcome", "features", weight.alias("weight"))
-        return cls(encoding, settings.classifier().fit(_with_vector(_evenly_laid_out(rows))))
+        """Fit on compact vectors made by ``encoding``. A ``weight`` column is used if present.
+
+        The vectors are read twice, so they should come from stored rows.
+        """
+        if "weight" not in vectors.columns:
+            vectors = vectors.withColumn("weight", F.lit(1.0))
+        rows = expand(_evenly_laid_out(vectors), encoding.n_levels)
+        return cls(encoding, settings.classifier().fit(_with_vector(rows)))
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
@@ -104,14 +106,13 @@ def _with_vector(encoded: DataFrame) -> DataFrame:
 def _evenly_laid_out(vectors: DataFrame) -> DataFrame:
     """The rows in even tasks and in a fixed order.
 
-    That makes a fit repeatable. MLlib also pairs rows with their running predictions by position,
-    so a partition that is lost with its executor must come back in the same order.
+    Both depend on the rows alone, so a fit is the same on any cluster. MLlib also pairs rows with
+    their running predictions by position, so a lost partition must come back in the same order.
     """
-    vectors = materialize(vectors)
-    n_rows, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    n_rows = vectors.count()
     if not n_rows:
         raise ValueError("There are no usable transactions to train on.")
-    n_tasks = max(min(n_rows / _FEWEST_TASK_ROWS, cores), n_rows / _MOST_TASK_ROWS)
+    n_tasks = max(min(n_rows / _FEWEST_TASK_ROWS, _MOST_SMALL_TASKS), n_rows / _MOST_TASK_ROWS)
     return vectors.repartition(math.ceil(n_tasks), "txn_id").sortWithinPartitions("txn_id")
 
 

@@ -14,7 +14,7 @@ from cardrisk.operators import smote
 from cardrisk.operators.cleaning import usable_rows
 from cardrisk.operators.encoding import Encoding
 from cardrisk.operators.splitting import hold_out
-from cardrisk.sources.workspace import materialize
+from cardrisk.sources.workspace import stored
 
 RAW, BALANCED, WEIGHTED = "raw_data", "smote_data", "weighted_data"
 # What each kind of run does about unequal classes.
@@ -24,12 +24,12 @@ DATA_ENHANCEMENTS = {RAW: "None", BALANCED: "SMOTE", WEIGHTED: "Class weights"}
 def training_vectors(
     encoding: Encoding, rows: DataFrame, run_name: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Usable rows as labelled vectors: as they are, balanced by SMOTE, or weighted by class."""
-    vectors = encoding.labelled_vectors(rows)
+    """Usable rows as compact vectors: as they are, balanced by SMOTE, or weighted by class."""
+    vectors = encoding.compact_vectors(rows)
     if run_name == RAW:
         return vectors
     if run_name == BALANCED:
-        return smote.balance(vectors, axes=list(encoding.numeric_positions.values()), seed=seed)
+        return smote.compact_balance(vectors, coded=encoding.n_levels, seed=seed)
     if run_name == WEIGHTED:
         return with_class_weights(vectors)
     raise ValueError(f"Unknown run {run_name!r}; choose from {', '.join(DATA_ENHANCEMENTS)}.")
@@ -39,11 +39,15 @@ def fit_on_all(
     transactions: DataFrame, run_name: str = RAW, settings: Boosting = STANDARD
 ) -> FraudModel:
     """A model that learns its encoding and its trees from these transactions, holding none out."""
-    encoding = Encoding.fit(transactions)
-    usable = materialize(usable_rows(transactions))
-    return FraudModel.fit(
-        encoding, training_vectors(encoding, usable, run_name, settings.seed), settings
-    )
+    usable = stored(usable_rows(transactions), "usable")
+    return _fit(Encoding.fit(transactions), usable, run_name, settings)
+
+
+def _fit(encoding: Encoding, rows: DataFrame, run_name: str, settings: Boosting) -> FraudModel:
+    vectors = training_vectors(encoding, rows, run_name, settings.seed)
+    if run_name == BALANCED:
+        vectors = stored(vectors, "balanced")
+    return FraudModel.fit(encoding, vectors, settings)
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,7 @@ class TrainingSets:
     ) -> TrainingSets:
         """Hold out a fifth of the usable rows. Means and levels come from the whole table."""
         encoding = Encoding.fit(transactions, exclude)
-        return cls(encoding, hold_out(materialize(usable_rows(transactions)), seed=seed))
+        return cls(encoding, hold_out(stored(usable_rows(transactions), "usable"), seed=seed))
 
     @property
     def train(self) -> DataFrame:
@@ -77,8 +81,7 @@ class TrainingSets:
         """Fit a model on the training rows. No test row is learned from or becomes a parent."""
         if run_name == BALANCED and self.balanced is not None:
             return FraudModel.fit(self.encoding, self.balanced, settings)
-        vectors = training_vectors(self.encoding, self.train, run_name, settings.seed)
-        return FraudModel.fit(self.encoding, vectors, settings)
+        return _fit(self.encoding, self.train, run_name, settings)
 
     def with_test_results(self, scored: DataFrame, *columns: str) -> DataFrame:
         """Every usable row's id, label and side, with the ``columns`` of the scored test rows."""

@@ -1,18 +1,26 @@
-"""Turning transactions into feature vectors: numbers as they are, text as one-hot indicators."""
+"""Turning transactions into feature vectors: numbers as they are, text as one-hot indicators.
+
+Vectors travel in a compact form with one number per attribute, in which a text attribute is the code
+of its level. They are expanded to indicators only where those are needed. The levels are a table,
+so a column may have any number of them.
+"""
 
 from __future__ import annotations
 
-import re
+import hashlib
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from cardrisk.functions.values import known
+from cardrisk.operators import joins
 from cardrisk.operators.cleaning import cleaned_age, column_means
+from cardrisk.operators.ordering import number_rows
 from cardrisk.schema import (
     AGE,
     ATTRIBUTES,
@@ -20,38 +28,107 @@ from cardrisk.schema import (
     TEXT,
     TEXT_ATTRIBUTES,
     require_transaction_columns,
+    struct,
 )
 from cardrisk.sources.folders import Folder
+from cardrisk.sources.tables import small_table
+from cardrisk.sources.workspace import stored
+
+# The code of a null or unseen level.
+NO_LEVEL = -1
+# Up to so many levels are numbered in one place, which saves the jobs of a distributed sort.
+FEW_LEVELS = 10_000
+_LEVELS = struct(column_name=TEXT, level_value=TEXT, level_code=IntegerType())
+
+
+@dataclass(frozen=True)
+class Levels:
+    """The distinct non-null values of text columns, coded from 0 in code point order.
+
+    ``counts`` and ``n_bytes`` tell how many each column has in ``table``, and their total length.
+    """
+
+    table: DataFrame
+    counts: dict[str, int]
+    n_bytes: dict[str, int]
 
-# Every level lengthens every vector. Beyond this many, a column is free text or an identifier, and
-# encoding it is refused.
-MAX_LEVELS = 50_000
-_FILE_NAME = "encoding.json"
+    @classmethod
+    def learn(cls, rows: DataFrame, names: Sequence[str]) -> Levels:
+        occurring = rows.unpivot([], list(names), *_LEVELS.names[:2]).dropna().distinct()
+        found = occurring.take(FEW_LEVELS + 1) if names else []
+        if len(found) <= FEW_LEVELS:
+            levels = {name: sorted(row[1] for row in found if row[0] == name) for name in names}
+            coded = [(name, one, code) for name in names for code, one in enumerate(levels[name])]
+            table = small_table(rows.sparkSession, coded, _LEVELS)
+            sizes = {name: (len(own), len("".join(own).encode())) for name, own in levels.items()}
+        else:
+            numbered = number_rows(occurring, ["column_name"], ["level_value"])
+            code = (F.col("row_no") - 1).cast("int").alias("level_code")
+            table = stored(numbered.select(*occurring.columns, code), "levels")
+            size = F.struct(F.count("*"), F.sum(F.octet_length("level_value")))
+            sizes = dict.fromkeys(names, (0, 0))
+            sizes.update(table.groupBy("column_name").agg(size).collect())
+        return cls(table, *({name: sizes[name][part] for name in names} for part in (0, 1)))
 
+    @classmethod
+    def load(cls, folder: Folder) -> Levels:
+        return cls((folder / "levels").read_rows(_LEVELS), **folder.read_json("levels.json"))
 
-def learn_levels(
-    rows: DataFrame, names: Sequence[str], max_levels: int = MAX_LEVELS
-) -> dict[str, list[str]]:
-    """The distinct non-null values of each text column, compared exactly, in code point order."""
-    occurring = rows.unpivot([], list(names), "name", "level").dropna().distinct()
-    found = occurring.take(max_levels + 1) if names else []
-    if len(found) > max_levels:
-        raise ValueError(f"Over {max_levels} levels to encode in {', '.join(names)}.")
-    return {name: sorted(level for owner, level in found if owner == name) for name in names}
+    def save(self, folder: Folder) -> None:
+        (folder / "levels").replace_rows(self.table)
+        folder.write_json("levels.json", {"counts": self.counts, "n_bytes": self.n_bytes})
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add ``_<column>_code`` for each column; null where its level is null or unseen."""
+        share = joins.BROADCAST_ROWS / max(len(self.counts), 1)
+        small = [name for name, n in self.counts.items() if 2 * n + self.n_bytes[name] / 16 <= share]
+        for name in self.counts:
+            # The small columns all join one table, which is broadcast once.
+            owned = self.table.where(F.col("column_name").isin(small if name in small else name))
+            key = F.concat("column_name", F.lit("="), "level_value").alias("_level")
+            lookup = owned.select(key, "level_code")
+            keyed = rows.withColumn("_level", F.concat(F.lit(f"{name}="), name))
+            if name in small:
+                joined = keyed.join(F.broadcast(lookup), "_level", "left")
+            elif rows.isStreaming:
+                joined = keyed.join(lookup, "_level", "left")
+            else:
+                salted = keyed.withColumn("_salt", F.xxhash64(F.struct("*")))
+                joined = joins.HotKeys.measure(keyed, "_level").join(salted, lookup, "left", "_salt")
+            rows = joined.drop("_level", "_salt").withColumnRenamed("level_code", f"_{name}_code")
+        return rows
+
+    def layout(self, attributes: Sequence[str]) -> DataFrame:
+        """One row per feature: the attributes, with each text one replaced by its levels."""
+        starts, numeric, position = [], [], 0
+        for name in attributes:
+            starts += [F.lit(name), F.lit(position)]
+            numeric += [] if name in self.counts else [(name, None, 0)]
+            position += self.counts.get(name, 1)
+        index = F.create_map(*starts)[F.col("column_name")] + F.col("level_code")
+        return self.table.union(small_table(self.table.sparkSession, numeric, _LEVELS)).select(
+            index.alias("feature_index"),
+            "column_name",
+            "level_value",
+            F.concat_ws("_", "column_name", "level_value").alias("feature_name"),
+        )
 
 
 def one_hot_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace each named text column, in place, by a boolean ``<column>_<level>`` for each level.
 
-    A null sets no indicator. Named columns of other types stay as they are.
+    A null sets no indicator. Named columns of other types stay as they are. Spark ignores case, so
+    names that differ only in case each end in a digest of their level.
     """
-    levels = learn_levels(rows, [name for name in names if rows.schema[name].dataType == TEXT])
+    text = [name for name in names if rows.schema[name].dataType == TEXT]
+    levels = sorted(Levels.learn(rows, text).table.collect())
 
     def replacement(name: str) -> list[Column]:
-        if name not in levels:
-            return [F.col(name)]
-        labels = _indicator_labels(name, levels[name])
-        return [F.col(name).eqNullSafe(level).alias(label) for level, label in labels.items()]
+        column = F.col(f"`{name.replace('`', '``')}`")
+        if name not in text:
+            return [column]
+        labels = _indicator_labels(name, [level for owner, level, _ in levels if owner == name])
+        return [column.eqNullSafe(level).alias(label) for level, label in labels.items()]
 
     encoded = rows.select(*(column for name in rows.columns for column in replacement(name)))
     if len({name.lower() for name in encoded.columns}) < len(encoded.columns):
@@ -60,47 +137,50 @@ def one_hot_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _indicator_labels(name: str, levels: Sequence[str]) -> dict[str, str]:
-    """Column names that Spark can select and store, by level.
+    uses = Counter(level.lower() for level in levels)
+    labels = {level: f"{name}_{level}" for level in levels}
+    for level in levels:
+        if uses[level.lower()] > 1:
+            labels[level] += f"_{hashlib.sha256(level.encode()).hexdigest()[:8]}"
+    return labels
 
-    Punctuation becomes underscores. Spark ignores case, so names that then differ at most in case
-    get the level's number as well.
-    """
-    plain = [re.sub(r"\W", "_", f"{name}_{level}") for level in levels]
-    uses = Counter(label.lower() for label in plain)
-    return {
-        level: label if uses[label.lower()] == 1 else f"{label}_{number}"
-        for number, (level, label) in enumerate(zip(levels, plain))
-    }
 
+def expand(vectors: DataFrame, n_levels: Mapping[int, int]) -> DataFrame:
+    """Turn compact ``features`` into full ones. ``n_levels`` counts each coded position's levels.
 
-class Feature(NamedTuple):
-    """One position of the feature vector. ``level_value`` is ``None`` for a numeric attribute."""
-
-    feature_index: int
-    column_name: str
-    level_value: str | None
-    feature_name: str
-
+    Rows may have a second compact vector ``toward``. They then lie ``gap`` of the way to it.
+    """
 
-def feature_layout(levels: dict[str, list[str]], attributes: Sequence[str]) -> list[Feature]:
-    """The features in vector order: the attributes, with each text one replaced by its levels."""
-    slots = [(name, level) for name in attributes for level in levels.get(name, [None])]
-    return [
-        Feature(index, name, level, name if level is None else f"{name}_{level}")
-        for index, (name, level) in enumerate(slots)
-    ]
+    def full(compact: Column) -> Column:
+        pieces, done = [], 0
+        for position, size in sorted(n_levels.items()):
+            code = compact[position].cast("int")
+            pieces += [
+                F.slice(compact, done + 1, position - done),
+                F.array_repeat(F.lit(0.0), code),
+                F.array_repeat(F.lit(1.0), (code != NO_LEVEL).cast("int")),
+                F.array_repeat(F.lit(0.0), size - 1 - code),
+            ]
+            done = position + 1
+        return F.flatten(F.array(*pieces, F.slice(compact, done + 1, F.size(compact))))
+
+    if "toward" not in vectors.columns:
+        return vectors.withColumn("features", full(F.col("features")))
+    ends = vectors.withColumns({name: full(F.col(name)) for name in ("features", "toward")})
+    between = F.zip_with("features", "toward", lambda a, b: a + F.col("gap") * (b - a))
+    return ends.withColumn("features", F.coalesce(between, "features")).drop("toward")
 
 
 @dataclass(frozen=True)
 class Encoding:
     """All that is learned from the history in order to clean and encode any transaction.
 
-    Applying it is a plain projection, so it works on streams too.
+    It works on streams too.
     """
 
     attributes: list[str]
     means: dict[str, float | None]
-    levels: dict[str, list[str]]
+    levels: Levels
 
     @classmethod
     def fit(cls, transactions: DataFrame, exclude: Sequence[str] = ()) -> Encoding:
@@ -112,55 +192,63 @@ class Encoding:
         numeric = [name for name in attributes if name in NUMERIC_ATTRIBUTES]
         text = [name for name in attributes if name in TEXT_ATTRIBUTES]
         means = column_means(transactions, numeric, required=[AGE] if AGE in numeric else [])
-        return cls(attributes, means, learn_levels(transactions, text))
+        return cls(attributes, means, Levels.learn(transactions, text))
 
     @classmethod
     def load(cls, folder: Folder) -> Encoding:
-        return cls(**folder.read_json(_FILE_NAME))
+        return cls(**folder.read_json("encoding.json"), levels=Levels.load(folder))
 
     def save(self, folder: Folder) -> None:
-        folder.write_json(_FILE_NAME, asdict(self))
+        self.levels.save(folder)
+        folder.write_json("encoding.json", {"attributes": self.attributes, "means": self.means})
+
+    @cached_property
+    def layout(self) -> list[Row]:
+        """The features in vector order, to name what a fitted model says about each."""
+        return sorted(self.levels.layout(self.attributes).collect())
 
     @property
-    def layout(self) -> list[Feature]:
-        return feature_layout(self.levels, self.attributes)
+    def n_features(self) -> int:
+        return sum(self.levels.counts.get(name, 1) for name in self.attributes)
 
     @property
-    def numeric_positions(self) -> dict[str, int]:
-        """Where each numeric attribute stands in the vector."""
-        return {f.column_name: f.feature_index for f in self.layout if f.level_value is None}
+    def n_levels(self) -> dict[int, int]:
+        """The positions of a compact vector that hold codes, and their numbers of levels."""
+        return {self.attributes.index(name): n for name, n in self.levels.counts.items()}
 
-    def with_features(self, transactions: DataFrame) -> DataFrame:
-        """Add ``features``. Missing numbers take the mean; null or unseen text sets nothing."""
+    def with_compact_features(self, transactions: DataFrame) -> DataFrame:
+        """Add ``features`` in compact form. Missing numbers take the mean."""
         require_transaction_columns(transactions, self.attributes)
-        pieces = [
-            self._indicators(name) if name in self.levels else self._number(transactions, name)
+        codes = {name: f"_{name}_code" for name in self.levels.counts}
+        values = [
+            F.nvl(codes[name], F.lit(NO_LEVEL)) if name in codes else self._number(transactions, name)
             for name in self.attributes
         ]
-        return transactions.withColumn("features", F.concat(*pieces))
+        features = F.array(*values).cast("array<double>")
+        return self.levels.with_codes(transactions).withColumn("features", features).drop(*codes.values())
 
-    def labelled_vectors(self, transactions: DataFrame) -> DataFrame:
-        """``txn_id``, ``outcome`` as 1 or 0, and ``features``."""
+    def with_features(self, transactions: DataFrame) -> DataFrame:
+        """Add full ``features``, in which null or unseen text sets no indicator."""
+        return expand(self.with_compact_features(transactions), self.n_levels)
+
+    def compact_vectors(self, transactions: DataFrame) -> DataFrame:
+        """``txn_id``, ``outcome`` as 1 or 0, and compact ``features``."""
         label = F.col("outcome").cast("int")
-        return self.with_features(transactions).select("txn_id", label, "features")
+        return self.with_compact_features(transactions).select("txn_id", label, "features")
+
+    def labelled_vectors(self, transactions: DataFrame) -> DataFrame:
+        """``txn_id``, ``outcome`` as 1 or 0, and full ``features``."""
+        return expand(self.compact_vectors(transactions), self.n_levels)
 
     def unseen_levels(self) -> Column:
-        """The number of a row's text attributes with a level that was not learned."""
-        unseen = [self._level_position(name).eqNullSafe(0).cast("int") for name in self.levels]
-        return sum(unseen, F.lit(0))
+        """For rows with compact features, the number of levels that were not learned."""
+        unseen = [
+            F.isnotnull(self.attributes[position]) & (F.col("features")[position] == NO_LEVEL)
+            for position in self.n_levels
+        ]
+        return sum((flag.cast("int") for flag in unseen), F.lit(0))
 
     def _number(self, transactions: DataFrame, name: str) -> Column:
         mean = self.means[name] or 0.0
         value = cleaned_age(transactions, mean) if name == AGE else known(transactions, name)
-        return F.array(F.coalesce(value.cast("double"), F.lit(mean)))
-
-    def _level_position(self, name: str) -> Column:
-        """The level's place, counted from 1; 0 if it is unseen and null if the text is."""
-        return F.array_position(F.lit(self.levels[name]).cast("array<string>"), F.col(name))
-
-    def _indicators(self, name: str) -> Column:
-        # A window slides over zeros with a single one, so the plan doesn't grow with the levels.
-        size = len(self.levels[name])
-        zeros = F.array_repeat(F.lit(0.0), size)
-        start = size + 2 - F.coalesce(self._level_position(name), F.lit(0)).cast("int")
-        return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), start, size)
+        return F.coalesce(value.cast("double"), F.lit(mean))

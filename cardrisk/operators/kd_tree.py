@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 
 _LEAF_POINTS = 256
 _QUERIES_PER_CHUNK = 8192
+# Different codes are at least 1 apart. Scaled by this they are closer, so boxes stay lower bounds.
+_CODE_SCALE = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -116,29 +119,38 @@ def closest(
     reach: np.ndarray,
     k: int,
     slack: float,
+    coded: Sequence[int] = (),
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query index, point id and squared distance of each query's ``k`` closest points.
 
     Points beyond a query's squared ``reach`` are not wanted, and ties go to the smaller id. Leaves
-    are skipped unless they could hold a point that is closer by a factor of ``1 + slack``.
+    are skipped unless they could hold a point that is closer by a factor of ``1 + slack``. The
+    ``coded`` positions hold level codes, negative for none, and count as their indicators would.
     """
-    tree = KdTree.grow(points, _LEAF_POINTS, k)
-    leaves = tree.leaf_of(points)
-    tree, members = tree.around(leaves, points, points), _by_leaf(np.arange(len(points)), leaves)
-    reach, home, found = reach.copy(), tree.leaf_of(queries), []
+    is_code = np.isin(np.arange(points.shape[1]), coded)
+    scale = np.where(is_code, _CODE_SCALE, 1.0)
+    places, query_places = points * scale, queries * scale
+    tree = KdTree.grow(places, _LEAF_POINTS, k)
+    leaves = tree.leaf_of(places)
+    tree, members = tree.around(leaves, places, places), _by_leaf(np.arange(len(points)), leaves)
+    reach, home, found = reach.copy(), tree.leaf_of(query_places), []
+    codes, query_codes = (side.compress(is_code, 1).astype(np.int32) for side in (points, queries))
+    points, queries = (side.compress(~is_code, 1) for side in (points, queries))
 
     def visit(visitors: np.ndarray, visited: np.ndarray) -> None:
         for leaf, rows in _by_leaf(visitors, visited).items():
+            apart = _level_distances(query_codes[rows], codes[members[leaf]])
             row, column, reach[rows] = _close_pairs(
-                queries[rows], points[members[leaf]], reach[rows], k
+                queries[rows], points[members[leaf]], apart, reach[rows], k
             )
             query, point = rows[row], members[leaf][column]
-            found.append((query, ids[point], _squared_lengths(queries[query] - points[point])))
+            squared = _squared_lengths(queries[query] - points[point]) + apart[row, column]
+            found.append((query, ids[point], squared))
 
     # Queries of one chunk lie close together, so they visit the same few leaves.
     for chunk in np.array_split(np.argsort(home), len(queries) // _QUERIES_PER_CHUNK + 1):
         visit(chunk, home[chunk])
-        rows, near = tree.within(queries[chunk], reach[chunk] / (1 + slack) ** 2)
+        rows, near = tree.within(query_places[chunk], reach[chunk] / (1 + slack) ** 2)
         away = near != home[chunk[rows]]
         visit(chunk[rows[away]], near[away])
     query, point_id, squared = map(np.concatenate, zip(*found))
@@ -147,19 +159,31 @@ def closest(
     return query[best], point_id[best], squared[best]
 
 
+def _level_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For every two rows of codes, the number of indicators that only one of them sets."""
+    shared = np.zeros((len(left), len(right)), np.min_scalar_type(2 * left.shape[1]))
+    for own, other in zip(left.T, np.where(right < 0, -2, right).T.copy()):
+        shared += (own[:, None] == other).view(np.uint8)
+    n_left, n_right = ((side >= 0).sum(axis=1, dtype=shared.dtype) for side in (left, right))
+    return n_left[:, None] + n_right - 2 * shared
+
+
 def _close_pairs(
-    queries: np.ndarray, points: np.ndarray, reach: np.ndarray, k: int
+    queries: np.ndarray, points: np.ndarray, apart: np.ndarray, reach: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The query and point indices that may be among the ``k`` closest, and the narrowed reach.
 
     A matrix product gives the distances fast but with rounding error. They only rule out pairs,
-    allowing for that error; the caller measures the remaining few exactly.
+    allowing for that error; the caller measures the remaining few exactly. ``apart`` is added to
+    each pair's squared distance.
     """
     queries, points = queries - points[0], points - points[0]
     query_sizes, point_sizes = _squared_lengths(queries), _squared_lengths(points)
-    error = 4 * (points.shape[1] + 4) * np.finfo(float).eps * (query_sizes + point_sizes.max())
+    largest = query_sizes + point_sizes.max() + apart.max()
+    error = 4 * (points.shape[1] + 4) * np.finfo(float).eps * largest
     rough = queries @ (-2 * points.T)
     rough += point_sizes
+    rough += apart
     close = rough <= (reach + error - query_sizes)[:, None]
     crowded = np.flatnonzero(np.count_nonzero(close, axis=1) >= k)
     if crowded.size:

@@ -12,7 +12,7 @@ identical ones, is dealt into shards, and a cell with too many visitors receives
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,8 @@ _MOST_GUIDES = 2_000_000
 _FEWEST_GUIDES_PER_CELL = 10
 _GUIDES_PER_CELL = 200
 _FEWEST_TASK_ROWS = 2000
+# Tasks grow in size and in number alike, with the square root of the rows.
+_TASK_ROWS_PER_ROOT = 32
 _FOUND_AT_HOME = struct(
     is_candidate=BOOLEAN, reach=DOUBLE, neighbor_txn_id=ArrayType(BIGINT), squared=ArrayType(DOUBLE)
 )
@@ -49,20 +51,24 @@ def nearest_neighbors(
     axes: Sequence[int] = (),
     slack: float = 0.0,
     task_values: int = TASK_VALUES,
+    coded: Collection[int] = (),
+    shape: tuple[int, int] | None = None,
 ) -> DataFrame:
     """``txn_id``, ``neighbor_rank``, ``neighbor_txn_id`` and Euclidean ``distance``.
 
-    ``vectors`` holds distinct ``txn_id``s with ``features`` and should be materialized. Ties go to
-    the smaller id. ``axes`` names the widely spread positions by which to cut the space, and only
-    affects speed. With a ``slack`` above 0 the search is approximate: a returned distance is true,
-    but may be up to ``1 + slack`` times that of the exact neighbour of its rank.
+    ``vectors`` holds distinct ``txn_id``s with ``features`` and should be materialized; ``shape`` is
+    their number and width, if known. The ``coded`` positions hold level codes, which count as their
+    indicators would. Ties go to the smaller id. ``axes`` names the positions by which to cut the
+    space, by default all numeric ones, and only affects speed. With a ``slack`` above 0 the search
+    is approximate: a returned distance is true, but may be up to ``1 + slack`` times that of the
+    exact neighbour of its rank.
     """
-    n_rows, width = vectors.agg(F.count("*"), F.max(F.array_size("features"))).first()
+    n_rows, width = shape or vectors.agg(F.count("*"), F.max(F.array_size("features"))).first()
     width = width or 1
-    rows_per_core = n_rows / vectors.sparkSession.sparkContext.defaultParallelism
-    task_rows = min(max(1.5 * rows_per_core, _FEWEST_TASK_ROWS), task_values / width)
+    task_rows = min(max(_TASK_ROWS_PER_ROOT * n_rows**0.5, _FEWEST_TASK_ROWS), task_values / width)
+    axes = [axis for axis in axes or range(width) if axis not in coded]
     # A row finds itself too, so one more is searched for.
-    search = _Search(k + 1, slack, width, list(axes or range(width)), math.ceil(task_rows))
+    search = _Search(k + 1, slack, width, axes, list(coded), math.ceil(task_rows))
     tree, shards_by_cell = search.cut_space(vectors, n_rows)
     settled = materialize(search.at_home(vectors, tree, shards_by_cell))
     found = (
@@ -88,18 +94,23 @@ class _Search:
     slack: float
     width: int
     axes: list[int]
+    coded: list[int]
     task_rows: int
 
+    @property
+    def n_axes(self) -> int:
+        return max(len(self.axes), 1)
+
     def coordinates(self) -> list[Column]:
-        return [F.col("features")[axis] for axis in self.axes]
+        return [F.col("features")[axis] for axis in self.axes] or [F.lit(0.0)]
 
     def cut_space(self, vectors: DataFrame, n_rows: int) -> tuple[KdTree, np.ndarray]:
         """The tree, and how many shards each of its cells is expected to need."""
         cell_rows = self.task_rows / 2
-        most_guides = min(_MOST_GUIDES, TASK_VALUES / len(self.axes))
+        most_guides = min(_MOST_GUIDES, TASK_VALUES / self.n_axes)
         share = min(1.0, _GUIDES_PER_CELL / cell_rows, most_guides / max(n_rows, 1))
         drawn = vectors.where(random_fraction("txn_id", "guide") < share)
-        guides = as_matrix(drawn.select(F.array(*self.coordinates())).toArrow()[0], len(self.axes))
+        guides = as_matrix(drawn.select(F.array(*self.coordinates())).toArrow()[0], self.n_axes)
         tree = KdTree.grow(guides, cell_rows * share, max(self.wanted, _FEWEST_GUIDES_PER_CELL))
         expected = np.bincount(tree.leaf_of(guides), minlength=len(tree.child)) / share
         return tree, np.ceil(expected / self.task_rows).clip(min=1).astype(np.int64)
@@ -110,7 +121,8 @@ class _Search:
         Of identical rows only those with the smallest ids can be anyone's neighbour; the others
         get ``is_candidate`` false.
         """
-        wanted, slack, width, n_axes = self.wanted, self.slack, self.width, len(self.axes)
+        wanted, slack, width, coded = self.wanted, self.slack, self.width, self.coded
+        n_axes = self.n_axes
 
         @F.arrow_udf("cell bigint, n_shards bigint")
         def home(positions: pa.Array) -> pa.Array:
@@ -121,7 +133,7 @@ class _Search:
             ids, points = rows["txn_id"].to_numpy(), as_matrix(rows["features"], width)
             candidates, reach = first_copies(points, ids, wanted), np.full(len(ids), np.inf)
             query, neighbor, squared = closest(
-                points[candidates], ids[candidates], points, reach, wanted, slack
+                points[candidates], ids[candidates], points, reach, wanted, slack, coded
             )
             n_found = np.bincount(query, minlength=len(ids))
             added = {
@@ -140,7 +152,7 @@ class _Search:
 
     def away(self, settled: DataFrame, tree: KdTree) -> DataFrame:
         """What each row finds within its reach outside its own shard."""
-        wanted, slack, width = self.wanted, self.slack, self.width
+        wanted, slack, width, coded = self.wanted, self.slack, self.width, self.coded
         residents = settled.where("is_candidate").select("txn_id", "features", "cell")
         cells = residents.groupBy("cell").agg(
             F.ceil(F.count("*") / self.task_rows).alias("n_shards"),
@@ -173,6 +185,7 @@ class _Search:
                 guests["reach"].to_numpy(),
                 wanted,
                 slack,
+                coded,
             )
             guest_ids = guests["txn_id"].to_numpy()[query]
             return pa.table({"txn_id": guest_ids, "neighbor_txn_id": neighbor, "squared": squared})
@@ -187,7 +200,7 @@ class _Search:
 
     def _visitors(self, settled: DataFrame, tree: KdTree, cell_table: pa.Table) -> DataFrame:
         """Each row once for every ``cell`` that it still has to search."""
-        n_axes = len(self.axes)
+        n_axes = self.n_axes
         corners = (as_matrix(cell_table[corner], n_axes) for corner in ("low", "high"))
         boxed = tree.around(cell_table["cell"].to_numpy(), *corners)
 
@@ -198,7 +211,5 @@ class _Search:
 
         near = cells_within(F.array(*self.coordinates()), F.col("reach") / (1 + self.slack) ** 2)
         searched = F.when(F.col("n_shards") == 1, F.col("cell")).otherwise(-1)
-        routes = settled.select(
-            "txn_id", "features", "reach", F.array_remove(near, searched).alias("cell")
-        )
-        return materialize(routes).withColumn("cell", F.explode("cell"))
+        cell = F.explode_outer(F.array_remove(near, searched)).alias("cell")
+        return materialize(settled.select("txn_id", "features", "reach", cell).dropna(subset="cell"))

@@ -41,6 +41,14 @@ def overview(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A text that changes when the rows do, and not with their order or their files."""
+    # A hash skips nulls, so it would not notice a value moving to the next column.
+    parts = (part for name in rows.columns for part in (F.col(name), F.isnull(name)))
+    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*parts).cast("decimal(28,0)"))).first()
+    return f"{n_rows}:{int(total or 0) % 2**64:016x}"
+
+
 def preview(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The rows with the ``size`` smallest keys, copies once.
 

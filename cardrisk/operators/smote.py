@@ -1,18 +1,21 @@
 """Balancing the classes with SMOTE (Chawla et al., 2002).
 
 The functions take labelled vectors: distinct ``txn_id``s, ``outcome`` as 1 or 0, and ``features``.
-Fraud is not always the rarer outcome, so the minority is found by counting.
+The features may be compact, with level codes at the ``coded`` positions. A synthetic row is kept as
+its two parents' vectors until ``encoding.expand`` blends them. Fraud is not always the rarer outcome,
+so the minority is found by counting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.draws import DEFAULT_SEED, random_fraction, random_index
+from cardrisk.operators.encoding import expand
 from cardrisk.operators.neighbors import NEIGHBORS, nearest_neighbors
 from cardrisk.operators.ordering import number_rows
 from cardrisk.sources.tables import small_table
@@ -22,35 +25,49 @@ from cardrisk.sources.workspace import materialize
 _BROADCAST_VALUES = 3_000_000
 _SAMPLE_COLUMNS = (
     "sample_no bigint, outcome int, base_txn_id bigint, neighbor_txn_id bigint, gap double, "
-    "features array<double>"
+    "features array<double>, toward array<double>"
 )
 
 
 class Minority(NamedTuple):
-    """The rarer outcome, its materialized rows, their number and how many more the other has."""
+    """The rarer outcome, its materialized rows, their shape and how many more the other has."""
 
     outcome: int
     rows: DataFrame
     size: int
+    width: int
     deficit: int
 
+    def neighbors(self, k: int, coded: Collection[int], slack: float = 0.0) -> DataFrame:
+        shape = (self.size, self.width)
+        return nearest_neighbors(self.rows, k, slack=slack, coded=coded, shape=shape)
+
 
 def find_minority(vectors: DataFrame) -> Minority:
     """The rarer class; the honest one if both are equally frequent."""
-    sizes = vectors.agg(*(F.count_if(F.col("outcome") == label) for label in (0, 1))).first()
+    counts = (F.count_if(F.col("outcome") == label) for label in (0, 1))
+    width, *sizes = vectors.agg(F.max(F.size("features")), *counts).first()
     outcome = int(sizes[1] < sizes[0])
     rows = materialize(vectors.where(F.col("outcome") == outcome).select("txn_id", "features"))
-    return Minority(outcome, rows, min(sizes), max(sizes) - min(sizes))
+    return Minority(outcome, rows, min(sizes), width, max(sizes) - min(sizes))
 
 
 def synthetic_samples(
-    vectors: DataFrame, k: int = NEIGHBORS, axes: Sequence[int] = (), seed: int = DEFAULT_SEED
+    vectors: DataFrame,
+    k: int = NEIGHBORS,
+    coded: Mapping[int, int] | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The minority rows that make both classes equally frequent, with their two parents.
+    """The minority rows that make both classes equally frequent, with their two parents' ids.
 
     Each lies a random ``gap`` of the way from a random minority row to a random one of its ``k``
-    nearest. The draws depend on ``sample_no`` and the seed only.
+    nearest. The draws depend on ``sample_no`` and the seed only. ``coded`` gives the number of
+    levels of each coded position; the returned features are full.
     """
+    return expand(_draw_parents(vectors, k, coded or {}, seed), coded or {})
+
+
+def _draw_parents(vectors: DataFrame, k: int, coded: Collection[int], seed: int) -> DataFrame:
     spark, minority = vectors.sparkSession, find_minority(vectors)
     if not minority.deficit:
         return small_table(spark, [], _SAMPLE_COLUMNS)
@@ -69,17 +86,17 @@ def synthetic_samples(
         F.col("neighbor_txn_id")
     )
     pairs = (
-        numbered.join(nearest_neighbors(minority.rows, k, axes), "txn_id")
+        numbered.join(minority.neighbors(k, coded), "txn_id")
         .withColumn("lookup_id", twin_or_neighbor)
         .withColumnRenamed("txn_id", "base_txn_id")
     )
     # Draws fall evenly on the rows, so these are hot only if there are few enough to broadcast.
-    n_values = minority.size * len(minority.rows.first().features)
+    n_values = minority.size * minority.width
     lookup = F.broadcast if n_values <= _BROADCAST_VALUES else lambda rows: rows
     samples = (
         draws.join(lookup(pairs), ["row_no", "neighbor_rank"])
-        .join(lookup(minority.rows.toDF("base_txn_id", "base")), "base_txn_id")
-        .join(lookup(minority.rows.toDF("lookup_id", "neighbor")), "lookup_id")
+        .join(lookup(minority.rows.toDF("base_txn_id", "features")), "base_txn_id")
+        .join(lookup(minority.rows.toDF("lookup_id", "toward")), "lookup_id")
     )
     return samples.withColumn("gap", random_fraction("sample_no", "gap", seed)).select(
         "sample_no",
@@ -87,20 +104,33 @@ def synthetic_samples(
         "base_txn_id",
         "neighbor_txn_id",
         "gap",
-        F.zip_with("base", "neighbor", lambda a, b: a + F.col("gap") * (b - a)).alias("features"),
+        "features",
+        "toward",
     )
 
 
+def compact_balance(
+    vectors: DataFrame, k: int = NEIGHBORS, coded: Collection[int] = (), seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The rows of ``balance`` before they are expanded: a synthetic one has ``toward`` and ``gap``."""
+    originals = vectors.select("txn_id", "outcome", "features", F.lit(False).alias("is_synthetic"))
+    samples = _draw_parents(vectors, k, coded, seed).withColumns(
+        {"txn_id": -F.col("sample_no"), "is_synthetic": F.lit(True)}
+    )
+    return originals.unionByName(samples.select(*originals.columns, "toward", "gap"), True)
+
+
 def balance(
-    vectors: DataFrame, k: int = NEIGHBORS, axes: Sequence[int] = (), seed: int = DEFAULT_SEED
+    vectors: DataFrame,
+    k: int = NEIGHBORS,
+    coded: Mapping[int, int] | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The vectors and their synthetic samples, told apart by ``is_synthetic``.
+    """The vectors and their synthetic samples with full features, told apart by ``is_synthetic``.
 
     A synthetic row has the negative of its ``sample_no`` as ``txn_id``.
     """
-    originals = vectors.select("txn_id", "outcome", "features", F.lit(False).alias("is_synthetic"))
-    samples = synthetic_samples(vectors, k, axes, seed)
-    return originals.union(samples.select(-F.col("sample_no"), "outcome", "features", F.lit(True)))
+    return expand(compact_balance(vectors, k, coded or {}, seed), coded or {}).drop("gap")
 
 
 def origin_counts(balanced: DataFrame, key: str, *aggregates: Column) -> DataFrame:

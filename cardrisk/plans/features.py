@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cardrisk.jobs.training import write_training_sets
 from cardrisk.operators import encoding, smote
 from cardrisk.operators.cleaning import distinct_transactions, is_complete, usable_rows
-from cardrisk.operators.encoding import Encoding
-from cardrisk.operators.neighbors import APPROXIMATE_SLACK, nearest_neighbors
+from cardrisk.operators.encoding import Encoding, Levels
+from cardrisk.operators.neighbors import APPROXIMATE_SLACK, NEIGHBORS
 from cardrisk.operators.quantiles import attach_by_outcome, five_number_summary
 from cardrisk.operators.splitting import held_out_count, hold_out
 from cardrisk.schema import ATTRIBUTES, TEXT_ATTRIBUTES
@@ -25,9 +25,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the model's features in the order of the feature vector."""
-    levels = encoding.learn_levels(tables.transactions(spark, data_dir), TEXT_ATTRIBUTES)
-    columns = "feature_index int, column_name string, level_value string, feature_name string"
-    return tables.small_table(spark, encoding.feature_layout(levels, ATTRIBUTES), columns)
+    return Levels.learn(tables.transactions(spark, data_dir), TEXT_ATTRIBUTES).layout(ATTRIBUTES)
 
 
 def encode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +41,8 @@ def encode_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = Encoding.load(folder)
     rows = distinct_transactions(tables.incoming(spark, data_dir).where(is_complete()), *ATTRIBUTES)
     n_unseen = stored.unseen_levels().alias("n_unseen")
-    return stored.with_features(rows).select("txn_id", "features", n_unseen)
+    vectors = stored.with_compact_features(rows).select("txn_id", "features", n_unseen)
+    return encoding.expand(vectors, stored.n_levels)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +56,16 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _usable_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, int]]:
-    """All usable rows as labelled vectors, and where the numeric attributes stand in them."""
+def _usable_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[int, int]]:
+    """All usable rows as compact vectors, and the number of levels at each coded position."""
     transactions = tables.transactions(spark, data_dir)
     fitted = Encoding.fit(transactions)
-    return fitted.labelled_vectors(materialize(usable_rows(transactions))), fitted.numeric_positions
+    return materialize(fitted.compact_vectors(usable_rows(transactions))), fitted.n_levels
 
 
 def _minority_neighbors(spark: SparkSession, data_dir: str, slack: float) -> DataFrame:
-    vectors, numeric = _usable_vectors(spark, data_dir)
-    minority = smote.find_minority(vectors)
-    return nearest_neighbors(minority.rows, axes=list(numeric.values()), slack=slack)
+    vectors, coded = _usable_vectors(spark, data_dir)
+    return smote.find_minority(vectors).neighbors(NEIGHBORS, coded, slack)
 
 
 def smote_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +80,14 @@ def approx_smote_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the synthetic rows that balance the classes, each with its two parents."""
-    vectors, numeric = _usable_vectors(spark, data_dir)
-    return smote.synthetic_samples(vectors, axes=list(numeric.values()))
+    vectors, coded = _usable_vectors(spark, data_dir)
+    return smote.synthetic_samples(vectors, coded=coded)
 
 
 def smote_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the usable rows and the synthetic ones as one balanced set of labelled vectors."""
-    vectors, numeric = _usable_vectors(spark, data_dir)
-    return smote.balance(vectors, axes=list(numeric.values()))
+    vectors, coded = _usable_vectors(spark, data_dir)
+    return smote.balance(vectors, coded=coded)
 
 
 def resample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +97,14 @@ def resample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the five-number summary of the amount for each outcome after balancing."""
-    vectors, numeric = _usable_vectors(spark, data_dir)
+    vectors, coded = _usable_vectors(spark, data_dir)
+    position = ATTRIBUTES.index("amount") + 1
+    only_amount = smote.compact_balance(vectors, coded=coded).withColumns(
+        {name: F.slice(name, position, 1) for name in ("features", "toward")}
+    )
     amounts = materialize(
-        smote.balance(vectors, axes=list(numeric.values())).select(
-            F.col("outcome").cast("boolean"),
-            "is_synthetic",
-            F.col("features")[numeric["amount"]].alias("amount"),
+        encoding.expand(only_amount, {}).select(
+            F.col("outcome").cast("boolean"), "is_synthetic", F.col("features")[0].alias("amount")
         )
     )
     counts = smote.origin_counts(amounts, "outcome")

@@ -1,19 +1,26 @@
+import re
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cardrisk.operators.encoding import Encoding, learn_levels, one_hot_columns
+from cardrisk.operators import joins
+from cardrisk.operators.encoding import Encoding, Levels, expand, one_hot_columns
 from cardrisk.plans.features import one_hot
 from cardrisk.schema import ATTRIBUTES, TEXT_ATTRIBUTES, TRANSACTIONS
 from cardrisk.sources.tables import small_table
 from tests.builders import frame, transaction
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_rows, rows_of, run_sql
 
 KEPT = ["customer_age", "gender", "amount"]
 
 
-@pytest.fixture
-def encoding(spark):
+@pytest.fixture(params=["few levels", "as if countless"])
+def encoding(spark, request, monkeypatch):
+    if request.param == "as if countless":
+        monkeypatch.setattr("cardrisk.operators.encoding.FEW_LEVELS", 0)
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 0)
     history = [
         transaction(1, customer_age=20.0, gender="b", amount=10),
         transaction(2, customer_age=21.0, gender="B", amount=30),
@@ -28,18 +35,20 @@ def test_new_rows_are_encoded_with_what_was_learned(spark, encoding):
         transaction(5, customer_age=80.5, gender="unseen", amount=-7),
         transaction(6, gender=None),
     ]
-    encoded = encoding.with_features(frame(spark, rows))
+    compact = encoding.with_compact_features(frame(spark, rows))
     names = [feature.feature_name for feature in encoding.layout]
     assert names == ["customer_age", "gender_B", "gender_b", "amount"]
     assert_rows(
-        encoded.select("txn_id", "features", encoding.unseen_levels()),
+        expand(compact.select("txn_id", "features", encoding.unseen_levels()), encoding.n_levels),
         [(4, [21, 0, 1, 20], 0), (5, [81, 0, 0, -7], 1), (6, [40, 0, 0, 10], 0)],
     )
 
 
 def test_a_stored_encoding_is_loaded_unchanged(folder, encoding):
     encoding.save(folder)
-    assert Encoding.load(folder) == encoding
+    loaded = Encoding.load(folder)
+    assert (loaded.attributes, loaded.means) == (encoding.attributes, encoding.means)
+    assert (loaded.layout, loaded.levels.n_bytes) == (encoding.layout, {"gender": 2})
 
 
 def test_missing_and_mistyped_columns_are_named(spark, encoding):
@@ -53,19 +62,32 @@ def test_only_attributes_can_be_excluded(spark):
         Encoding.fit(frame(spark, []), exclude=["acount"])
 
 
-def test_a_column_of_countless_levels_is_refused(spark):
-    rows = spark.range(11).select(F.col("id").cast("string"))
-    with pytest.raises(ValueError, match="Over 10 levels"):
-        learn_levels(rows, ["id"], max_levels=10)
+def test_a_column_of_countless_levels_keeps_them_all_in_a_stored_table(spark):
+    rows = spark.range(100_000).select(F.col("id").cast("string"))
+    levels = Levels.learn(rows, ["id"])
+    assert levels.table.inputFiles()
+    in_order = list(enumerate(sorted(map(str, range(100_000)))))
+    layout = levels.layout(["id", "amount"]).select("feature_index", "level_value")
+    assert rows_of(layout) == [*in_order, (100_000, None)]
+    assert rows_of(levels.with_codes(rows).select("_id_code", "id")) == in_order
 
 
-def test_indicators_stand_in_for_their_column_under_storable_names(spark, folder):
-    rows = small_table(spark, [("b", 1), ("B", 2), (None, 3), ("a.c", 4)], "g string, n int")
+def test_indicators_stand_in_for_their_column_under_their_exact_names(spark, folder):
+    rows = small_table(spark, [("b, `c`", 1), ("B", 2), (None, 3), ("a.c", 4)], "g string, n int")
     stored = folder.replace_rows(one_hot_columns(rows, ["g", "n"]))
-    assert stored.columns == ["g_B_0", "g_a_c", "g_b_2", "n"]
+    assert stored.columns == ["g_B", "g_a.c", "g_b, `c`", "n"]
     assert_rows(stored, [(0, 0, 1, 1), (1, 0, 0, 2), (0, 0, 0, 3), (0, 1, 0, 4)])
 
 
+def test_names_that_differ_only_in_case_do_not_change_with_new_levels(spark):
+    def names(*levels):
+        return one_hot_columns(small_table(spark, zip(levels), "g string"), ["g"]).columns
+
+    before = names("Visa", "visa", "visa 1")
+    assert [name[:7] for name in before] == ["g_Visa_", "g_visa_", "g_visa "]
+    assert names("Amex", "VISA", "Visa", "visa", "visa 1")[2:] == before
+
+
 def test_an_indicator_may_not_hide_another_column(spark):
     with pytest.raises(ValueError, match="another column"):
         one_hot_columns(small_table(spark, [("a", 1)], "g string, g_a int"), ["g"])
@@ -74,4 +96,8 @@ def test_an_indicator_may_not_hide_another_column(spark):
 def test_indicators_equal_those_of_pandas(spark, data_dir):
     history = run_sql(data_dir, "SELECT * FROM card_transactions ORDER BY txn_id").to_pandas()
     encoded = one_hot(spark, data_dir).orderBy("txn_id").drop(*TRANSACTIONS.names).toPandas()
-    assert (encoded.to_numpy() == pd.get_dummies(history[TEXT_ATTRIBUTES]).to_numpy()).all()
+    expected = pd.get_dummies(history[TEXT_ATTRIBUTES])
+    assert (encoded.to_numpy() == expected.to_numpy()).all()
+    clashes = expected.columns.str.lower().duplicated(keep=False)
+    for name, wanted, clash in zip(encoded.columns, expected.columns, clashes):
+        assert re.fullmatch(re.escape(wanted) + "_[0-9a-f]{8}" * int(clash), name)

@@ -4,10 +4,11 @@ from pyspark.sql import functions as F
 from cardrisk.jobs.end_to_end import build_fraud_model
 from cardrisk.jobs.retraining import newly_labelled, retrain_and_promote
 from cardrisk.jobs.scoring import publish_predictions
-from cardrisk.jobs.training import register_final_model
+from cardrisk.jobs.training import register_final_model, train_and_register
 from cardrisk.models.boosting import Boosting
 from cardrisk.models.registry import ModelVersions
-from cardrisk.schema import INCOMING, REVIEWS
+from cardrisk.models.training_sets import RAW, TrainingSets
+from cardrisk.schema import ATTRIBUTES, INCOMING, REVIEWS
 from cardrisk.sources import tables
 from cardrisk.sources.exports import EXTRACT_HEADERS
 from tests.builders import frame, review, transaction
@@ -35,6 +36,10 @@ def test_a_stopped_build_resumes_with_its_split_and_its_versions(folder, small_d
     assert (raw["source"], raw["parameters"]["n_rounds"]) == (source, 2)
     assert (folder / "predictions").read_rows().count() == raw["n_test"]
 
+    assert [point["boosting_round"] for point in raw["auroc_by_round"]] == [2]
+    assert raw["auroc_by_round"][0]["auroc"] > 0.6
+    assert (folder / "reports" / "overview").read_rows().count() == len(ATTRIBUTES) + 2
+    assert (folder / "reports" / "columns").read_rows().count() == len(ATTRIBUTES)
     assert (folder / "reports" / "classes").read_rows().count() == 3
     honest, fraud = rows_of((folder / "reports" / "balancing").read_rows())
     assert sum(honest[1:]) == sum(fraud[1:])
@@ -51,6 +56,21 @@ def test_a_table_with_the_extracts_names_and_no_key_can_be_built_from(spark, fol
     is_right = F.col("prediction") == F.col("outcome")
     assert_rows(result.groupBy(is_right).count(), [(True, 30), (None, 120)])
 
+    flat.union(flat.limit(1)).toDF(*headers).createOrReplaceTempView("flat_cards")
+    with pytest.raises(ValueError, match="belongs to a job"):
+        build_fraud_model("flat_cards", folder, settings=TINY)
+
+
+def test_changed_rows_get_new_versions_and_the_same_rows_none(spark, folder):
+    history = frame(spark, [transaction(n, amount=n, outcome=n > 50) for n in range(100)])
+    old, new = TrainingSets.prepare(history.where("txn_id < 99")), TrainingSets.prepare(history)
+    versions = ModelVersions(folder)
+    records = [train_and_register(sets, versions, "cards", [RAW], TINY) for sets in (old, new, old)]
+    assert [record["model_version"] for (record,) in records] == [1, 3, 1]
+    assert versions.versions() == [1, 3]
+    with pytest.raises(ValueError, match="other rows"):
+        register_final_model(history, versions, 1, settings=TINY)
+
 
 def test_a_build_checks_its_input_first(spark, folder):
     frame(spark, [transaction(1)]).drop("cvv").createOrReplaceTempView("without_cvv")

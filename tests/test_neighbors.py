@@ -58,6 +58,16 @@ def test_the_search_across_small_cells_and_shards_is_exact(spark, shape):
     assert_rows(found, neighbors_by_brute_force(points, ids))
 
 
+@pytest.mark.parametrize("shape", ["full of ties", "all identical"])
+def test_level_codes_count_as_their_indicators(spark, shape):
+    numbers, ids = make_points(shape, 900)
+    codes = np.random.default_rng(1).integers(-1, 30, (900, 2))
+    indicators = (codes[:, :, None] == np.arange(30)).reshape(900, -1)
+    compact = as_vectors(spark, np.hstack([codes, numbers]), ids)
+    found = nearest_neighbors(compact, coded=[0, 1], task_values=8 * 400)
+    assert_rows(found, neighbors_by_brute_force(np.hstack([indicators, numbers]), ids))
+
+
 def test_useless_axes_cost_time_but_not_exactness(spark):
     points, ids = make_points("uniform", 600)
     points[:, 0] = 0
