@@ -8,6 +8,7 @@ No step here pairs documents up or compares them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -25,6 +26,8 @@ from cardrisk.operators.rings import connected_components
 
 _BLOCK_BYTES = 4 << 20
 _BLOCK_ROWS = 4096
+# Widens the bands of sizes by far more than a logarithm can be off.
+_BAND_SLACK = 1e-6
 
 
 def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
@@ -82,22 +85,33 @@ def lone_sets(probed: DataFrame, threshold: Fraction) -> DataFrame:
 def islands(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``node`` and ``island`` of those distinct sets of ``shingles`` that are not alone on one.
 
-    Two linked sets share one of the ``spare + 1`` rarest shingles of each. Rarity keeps a passage
-    that many documents repeat from tying them together.
+    Two linked sets have a shingle in common that is among the ``spare + 1`` rarest of both, and
+    their sizes lie in one band. Rarity keeps a passage that many documents repeat from tying them
+    together, and the bands keep short texts from tying long ones together.
     """
-    held = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("hash"))
-    counts = held.groupBy("hash").agg(F.count("*").alias("n_sets"), F.min("node").alias("first"))
-    shared = stored(counts.where(F.col("n_sets") > 1), "shared-shingles")
-
-    of_set = Window.partitionBy("node")
-    n_own = F.col("size") - F.count("*").over(of_set)
-    rank = n_own + F.row_number().over(of_set.orderBy("n_sets", "hash"))
-    ranked = lookup_join(held, shared, ["hash"], "inner", "node", width=4).withColumn("rank", rank)
-    # Each set is tied to the first holder of a shingle, not to all its holders.
-    ties = ranked.where(F.col("rank") <= _spare(threshold) + 1).select("node", "first")
+    band_width = -math.log(threshold) + _BAND_SLACK
+    band = F.floor(F.log("size") / band_width)
+    banded = _rarest_shared(sets, threshold).withColumn("band", F.explode(F.array(band, band + 1)))
+    marks = stored(banded.select("node", F.xxhash64("hash", "band").alias("mark")), "rare-shingles")
+    holders = marks.groupBy("mark").agg(F.min("node").alias("first"), F.count("*").alias("n_sets"))
+    firsts = stored(holders.where(F.col("n_sets") > 1).drop("n_sets"), "first-holders")
+    # Each set is tied to the first holder of a mark, not to all its holders.
+    ties = lookup_join(marks, firsts, ["mark"], "inner", "node", width=2).select("node", "first")
     return connected_components(ties).toDF("node", "island")
 
 
+def _rarest_shared(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's ``spare + 1`` rarest shingles, without those that no other set has."""
+    size = F.size("shingles").alias("size")
+    held = sets.select("node", size, F.explode("shingles").alias("hash"))
+    shared = stored(held.groupBy("hash").count().where(F.col("count") > 1), "shared-shingles")
+    counted = lookup_join(held, shared, ["hash"], "inner", "node", width=2)
+    of_set = Window.partitionBy("node").orderBy("count", "hash")
+    entire = of_set.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rank = F.col("size") - F.count("*").over(entire) + F.row_number().over(of_set)
+    return counted.withColumn("rank", rank).where(F.col("rank") <= _spare(threshold) + 1)
+
+
 def _spare(threshold: Fraction) -> Column:
     rest = 1 - threshold
     return F.expr(f"bigint(size) * {rest.numerator} div {rest.denominator}")
