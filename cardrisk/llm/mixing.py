@@ -96,7 +96,7 @@ def _targets(units: DataFrame, weights: DataFrame, scale: float, max_copies: int
     sources = stored(sizes.join(widths, "stratum", "left"), "mix-sources")
 
     vessels = sources.dropna(subset="width").withColumn("room", F.col("room") * max_copies)
-    volume = F.col("total_room") / max_copies * scale
+    volume = F.lit(float(scale) * (sources.agg(F.sum("room")).first()[0] or 0))
     level = _fill_levels(vessels, [], "stratum", volume).first()["level"] or 0.0
     share = F.coalesce(F.col("width").cast("double") * level, F.lit(0.0))
     target = F.least(F.col("room") * float(max_copies), share)
