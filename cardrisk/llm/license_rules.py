@@ -54,7 +54,7 @@ def parse_rules(kind: Kind, table: str) -> tuple[Rule, ...]:
     for line in table.strip().splitlines():
         label, signature = line.split(maxsplit=1)
         before, keyword, after = re.split("[<>]", signature)
-        pattern = f"{before}{keyword}{after}".replace("license", "licen[cs]e")
+        pattern = re.sub(r"\blicense", "licen[cs]e", f"{before}{keyword}{after}")
         rules.append(Rule(label, kind, keyword, pattern.replace("{v}", "(version |v ?)?")))
     return tuple(rules)
 
