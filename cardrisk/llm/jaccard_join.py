@@ -27,7 +27,9 @@ from cardrisk.operators.rings import connected_components
 REGION_POINTS = 1024
 # A larger set counts as several points towards the size of its region.
 _SHINGLES_PER_POINT = 2048
-_MEMBER = ["region", "node", "weight", "shingles", "home", "partner"]
+# A region that cannot be split is the costliest work, so even a small one makes many tiles.
+_FEWEST_BLOCKS = 16
+_MEMBER = ["region", "node", "weight", "size", "shingles", "home", "partner"]
 
 
 def similarity_classes(
@@ -100,8 +102,9 @@ def _join(
     wanted = stored(accompanied.select("first.key", "node", "weight"), "accompanied-sets")
     # Whole sets are larger than their texts, so they are made only now, for the few that are left.
     chosen = texts.join(broadcast_if_small(wanted, width=5), "key").dropDuplicates(["node"])
-    whole = shingle_set(F.col("text"), shingle_words)["hashes"]
-    points = stored(chosen.select("node", "weight", whole.alias("shingles")), "shingle-sets")
+    whole = chosen.withColumn("set", shingle_set(F.col("text"), shingle_words))
+    shingles = F.col("set.hashes").alias("shingles")
+    points = stored(whole.select("node", "weight", "set.size", shingles), "shingle-sets")
 
     members = points.join(islands(points, threshold), "node").withColumns(
         {"region": F.col("island").cast("string"), "home": F.lit(True), "partner": F.lit(True)}
@@ -176,8 +179,9 @@ def _distance(pivot: Column) -> Column:
 def _measure(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Add each point's ``nearest`` pivot, the ``windows`` it lies in, and whether it is ``core``.
 
-    The core is the ball of half the join's radius around the shingles that most pivots have. By the
-    triangle inequality, all its points link with one another.
+    The core is the ball of half the join's radius around the centre, the shingles that most pivots
+    have. By the triangle inequality, all its points link with one another. A point's ``changes``
+    are its symmetric difference with the centre.
     """
     order = [F.xxhash64("region", "node"), "node"]
     drawn = first_rows(members.where("home"), ["region"], order, voronoi.N_PIVOTS)
@@ -196,11 +200,14 @@ def _measure(members: DataFrame, threshold: Fraction) -> DataFrame:
     distances = F.col("distances")
     reach = F.array_min(distances) + voronoi.window_width(threshold)
     cells = F.sequence(F.lit(0), F.size(distances) - 1)
+    gained, lost = F.array_except("shingles", "centre"), F.array_except("centre", "shingles")
+    changes = F.sort_array(F.concat(gained, lost))
     measured = joined.withColumn("distances", F.transform("pivots", _distance)).select(
         *_MEMBER,
         (F.array_position(distances, F.array_min(distances)) - 1).alias("nearest"),
         F.filter(cells, lambda cell: distances[cell] <= reach).alias("windows"),
         (_distance(F.col("centre")) <= float(1 - threshold) / 2 - voronoi.SLACK).alias("core"),
+        changes.alias("changes"),
     )
     return stored(measured, "measured-points")
 
@@ -223,7 +230,8 @@ def _plan(measured: DataFrame, capacity: int) -> DataFrame:
     after = cells.groupBy("region").agg(F.sum("n_pairs").alias("n_pairs_after"))
 
     def n_blocks(among: Column) -> Column:
-        return F.ceil(F.sum(F.when(among, _load(capacity)).otherwise(0)) / (capacity / 2))
+        block_load = F.least(F.sum(_load(capacity)) / _FEWEST_BLOCKS, F.lit(capacity / 2))
+        return F.ceil(F.sum(F.when(among, _load(capacity)).otherwise(0)) / block_load)
 
     core = F.col("core")
     before = measured.groupBy("region").agg(
@@ -245,7 +253,11 @@ def _core_links(tight: DataFrame) -> DataFrame:
 
 
 def _tiles(tight: DataFrame) -> DataFrame:
-    """Cut regions that pivots cannot split into tiles of bounded size, leaving out core by core."""
+    """Cut regions that pivots cannot split into tiles of bounded size, leaving out core by core.
+
+    Points travel as their changes, which are few for near copies and give the same distances.
+    """
+    tight = tight.withColumn("shingles", F.col("changes"))
     core, n_outer, n_core = F.col("core"), F.col("n_outer_blocks"), F.col("n_core_blocks")
     draw = F.xxhash64("node")
     block = F.when(core, n_outer + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_outer))

@@ -32,14 +32,15 @@ def join_region(region: pa.Table, threshold: Fraction) -> pa.Table:
     """Link the ``home`` rows of a region with its ``partner`` rows, without listing the pairs.
 
     Gives each linked ``node`` an ``anchor``, the least node that it is connected with here, and a
-    home row's ``n_links``, the summed ``weight`` of its partners.
+    home row's ``n_links``, the summed ``weight`` of its partners. ``shingles`` may hold just a
+    set's symmetric difference with one set common to the region; ``size`` is that of the whole set.
     """
     region = region.sort_by("node")
     nodes, weights = region["node"].to_numpy(), region["weight"].to_numpy()
     homes, partners = (np.flatnonzero(region[role].to_numpy()) for role in ("home", "partner"))
     n_links, anchors = np.zeros(len(nodes), np.int64), nodes.copy()
-    sets = split_lists(region["shingles"])
-    for rows, columns, linked in _link_blocks(sets, homes, partners, threshold):
+    sets, sizes = split_lists(region["shingles"]), region["size"].to_numpy().astype(np.int64)
+    for rows, columns, linked in _link_blocks(sets, sizes, homes, partners, threshold):
         linked &= nodes[rows, None] != nodes[columns]
         n_links[rows] = linked @ weights[columns]
         for row, links in zip(rows, linked):
@@ -51,15 +52,20 @@ def join_region(region: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def _link_blocks(
-    sets: Sequence[np.ndarray], homes: np.ndarray, partners: np.ndarray, threshold: Fraction
+    sets: Sequence[np.ndarray],
+    sizes: np.ndarray,
+    homes: np.ndarray,
+    partners: np.ndarray,
+    threshold: Fraction,
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of the link matrix as rows, columns and cells. Each home is a row of at most one."""
-    sizes = np.array([len(shingles) for shingles in sets])
+    n_listed = np.array([len(shingles) for shingles in sets])
 
     def compare(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shared = _intersection_sizes([sets[row] for row in rows], [sets[row] for row in columns])
-        union = sizes[rows, None] + sizes[columns] - shared
-        return 1 - shared / union, shared * threshold.denominator >= union * threshold.numerator
+        both = _intersection_sizes([sets[row] for row in rows], [sets[row] for row in columns])
+        apart = n_listed[rows, None] + n_listed[columns] - 2 * both
+        union = (sizes[rows, None] + sizes[columns] + apart) // 2
+        return apart / union, (union - apart) * threshold.denominator >= union * threshold.numerator
 
     pending = [(homes, partners)]
     while pending:

@@ -133,13 +133,15 @@ def test_there_is_one_hash_per_distinct_shingle(text, width):
 @given(
     st.lists(st.tuples(st.integers(0, 60), st.integers(1, 25)), min_size=30, max_size=150),
     st.sampled_from([Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)]),
+    st.sampled_from([set(), set(range(20, 50))]),
 )
-def test_a_region_is_joined_exactly(spans, threshold):
+def test_a_region_is_joined_exactly(spans, threshold, centre):
     sets = [set(range(start, start + length)) for start, length in spans]
     everyone = np.ones(len(sets), bool)
+    sizes, changes = [len(one) for one in sets], [sorted(one ^ centre) for one in sets]
     region = pa.table(
-        [np.arange(len(sets)), everyone.astype(int), everyone, everyone, list(map(sorted, sets))],
-        ["node", "weight", "home", "partner", "shingles"],
+        [np.arange(len(sets)), everyone.astype(int), everyone, everyone, sizes, changes],
+        ["node", "weight", "home", "partner", "size", "shingles"],
     )
     partners, components = link_all_pairs(sets, threshold)
     assert voronoi.join_region(region, threshold).to_pylist() == [
@@ -151,6 +153,6 @@ def test_a_region_is_joined_exactly(spans, threshold):
 
 def test_pivots_spare_most_comparisons_in_a_spread_out_region():
     sets = [shingle_hashes(" ".join(words).encode(), 3) for words in drifting_texts(250, 1)]
-    everyone = np.arange(len(sets))
-    blocks = voronoi._link_blocks(sets, everyone, everyone, Fraction(9, 10))
+    sizes, everyone = np.array([len(one) for one in sets]), np.arange(len(sets))
+    blocks = voronoi._link_blocks(sets, sizes, everyone, everyone, Fraction(9, 10))
     assert sum(cells.size for _, _, cells in blocks) < len(sets) ** 2 / 4
