@@ -80,7 +80,8 @@ def containment_in_corpus(
     """
     own = stored(merged_sketches(docs, document_key(), shingle_words, scale), "sketches")
     known = stored(merged.select("hash", F.lit(1.0).alias("found")).distinct(), "merged-sketch")
-    marked = lookup_join(own.withColumn("salt", F.xxhash64("group")), known, ["hash"], "left", "salt")
+    salted = own.withColumn("salt", F.xxhash64("group"))
+    marked = lookup_join(salted, known, ["hash"], "left", "salt")
     shares = marked.groupBy(F.col("group").alias("key")).agg(
         (F.count("found") / F.count("*")).alias("share")
     )

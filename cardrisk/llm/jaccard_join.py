@@ -116,7 +116,8 @@ def _join(
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
     """Per set: a ``node`` number, its number of documents as ``weight``, and the ``first`` one."""
-    documents = rows.where(F.col("size") > 0).groupBy("digest", "key").agg(F.min("row").alias("row"))
+    worded = rows.where(F.col("size") > 0)
+    documents = worded.groupBy("digest", "key").agg(F.min("row").alias("row"))
     precedence = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     return documents.groupBy("digest").agg(
         F.min("row").alias("node"), F.count("*").alias("weight"), F.min(precedence).alias("first")
@@ -127,8 +128,8 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_near"))
     roots = connected_components(links.select("node", "anchor"))
     n_links = F.col("weight") - 1 + F.coalesce("n_near", F.lit(0))
-    linked = sets.join(totals.join(roots, "node"), "node", "left").select(
-        "digest", "node", "first", n_links.alias("n_links"), F.coalesce("root", "node").alias("root")
+    linked = sets.join(totals.join(roots, "node"), "node", "left").withColumns(
+        {"n_links": n_links, "root": F.coalesce("root", "node")}
     )
     linked = stored(linked.where(F.col("n_links") > 0), "linked-sets")
     firsts = linked.groupBy("root").agg(F.min("first")["key"].alias("first"))
@@ -213,7 +214,7 @@ def _measure(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _in_cells(measured: DataFrame) -> DataFrame:
-    """Each point once for every ``cell`` whose window holds it; it stays ``home`` in the nearest."""
+    """Each point once per ``cell`` whose window holds it. It stays ``home`` in the nearest."""
     copies = measured.withColumn("cell", F.explode("windows"))
     return copies.withColumn("home", F.col("home") & (F.col("cell") == F.col("nearest")))
 

@@ -28,9 +28,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     same kind; of equal matches, the earlier rule's is kept. ``labels`` are the sorted labels of the
     kept matches other than denials, and ``score`` is the confidence of the surest, or 0.
 
-    A null or empty text has no words and no matches. Rows with null or repeated ids are each scanned
-    and returned. Texts of any length are read whole, no rows give no rows, and other columns are
-    ignored.
+    A null or empty text has no words and no matches. Rows with null or repeated ids are each
+    scanned and returned. Texts of any length are read whole, no rows give no rows, and other
+    columns are ignored.
     """
     if not rules:
         raise ValueError("There must be at least one rule.")
@@ -69,7 +69,11 @@ def _scan(tokens: Column, rules: Sequence[Rule]) -> Column:
         numbers = F.sequence(F.lit(0), F.lit(len(rules) - 1))
         gated = F.filter(numbers, lambda rule: F.array_contains(present, keywords[rule]))
         padded = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
-        tried = bind(padded, lambda text: F.transform(gated, lambda n: _match(text, n, patterns[n])))
+
+        def try_each(text: Column) -> Column:
+            return F.transform(gated, lambda rule: _match(text, rule, patterns[rule]))
+
+        tried = bind(padded, try_each)
         return F.when(F.size(present) > 0, F.filter(tried, lambda one: F.size(one.lengths) > 0))
 
     matches = bind(F.array_intersect(tokens, F.array_distinct(keywords)), run_gated_rules)

@@ -81,7 +81,8 @@ def _fill_levels(vessels: DataFrame, keys: Sequence[str], name: str, volume: Col
     Vessels fill up in the order of ``room / width``. Taking any number of the first as full gives a
     lower bound of the level, and the right number gives the level itself.
     """
-    totals = running_totals(vessels, keys, [F.col("room") / F.col("width"), name], ["room", "width"])
+    order = [F.col("room") / F.col("width"), name]
+    totals = running_totals(vessels, keys, order, ["room", "width"])
     full_room = F.col("running_room") - F.col("room")
     open_width = (F.col("total_width") - F.col("running_width") + F.col("width")).cast("double")
     return totals.groupBy(*keys).agg(F.max((volume - full_room) / open_width).alias("level"))

@@ -36,9 +36,9 @@ def link_replies(messages: DataFrame, within: Sequence[str] = (), min_chars: int
     so a reply always follows its parent. ``content`` is the text without quotes and attributions.
 
     Repeated rows count once. Rows that share an id but differ are different messages, and ``root``
-    tells their conversations apart. Null times and ids sort first. A null or empty text is a message
-    without content. Texts of any length are read whole, no rows give no rows, and other columns are
-    ignored.
+    tells their conversations apart. Null times and ids sort first. A null or empty text is a
+    message without content. Texts of any length are read whole, no rows give no rows, and other
+    columns are ignored.
     """
     scope = F.xxhash64(F.lit(0), *within)
     key = F.struct("sent_at", "message_id", F.xxhash64(scope, "role", "text").alias("hash"))
@@ -72,7 +72,8 @@ def format_conversations(
     """The turns of ``link_replies`` as ``conversation_id``, ``part``, ``messages`` and ``text``.
 
     ``template`` takes a role, "unknown" for null, and the content. A conversation of more than
-    ``turns_per_part`` turns goes on in further parts, counted from 0, so no row grows without bound.
+    ``turns_per_part`` turns goes on in further parts, counted from 0, so no row grows without
+    bound.
     """
     part = F.floor((F.col("turn") - 1) / turns_per_part).alias("part")
     message = F.struct("turn", "message_id", "parent_id", "role", "content")
@@ -158,6 +159,6 @@ def _with_roots(replies: DataFrame) -> DataFrame:
                 "moved": F.col("beyond").isNotNull(),
             }
         )
-        settled = state.where(~F.col("moved"))
-        state = stored(settled.union(jumped.select(state.columns)).hint("rebalance"), "reply-chains")
+        everyone = state.where(~F.col("moved")).union(jumped.select(state.columns))
+        state = stored(everyone.hint("rebalance"), "reply-chains")
     return state.drop("salt", "moved")

@@ -90,7 +90,8 @@ def decode_pieces(ids: Column, model_path: str | None = None) -> Column:
         pieces = pc.list_flatten(lists).fill_null(-1).to_numpy()
         known = (pieces >= 0) & (pieces < len(vocabulary.surfaces))
         lengths = np.bincount(pc.list_parent_indices(lists).to_numpy()[known], minlength=len(lists))
-        texts = [text.decode(errors="replace") for text in vocabulary.decode(pieces[known], lengths)]
+        decoded = vocabulary.decode(pieces[known], lengths)
+        texts = [text.decode(errors="replace") for text in decoded]
         return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
 
     return decode(ids)

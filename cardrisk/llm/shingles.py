@@ -45,7 +45,7 @@ def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
 
 
 def shingle_set(text: Column, width: int, share: Fraction = Fraction(1)) -> Column:
-    """A set's 128-bit ``digest``, its ``size``, and its ``hashes`` in the lowest ``share`` of all."""
+    """A set's ``digest``, its ``size``, and its ``hashes`` in the lowest ``share`` of the range."""
     highest = min(int(share * 2**64) - 2**63, 2**63 - 1)
 
     @F.arrow_udf("digest binary, size bigint, hashes array<bigint>")

@@ -18,7 +18,10 @@ from cardrisk.operators.joins import broadcast_if_small, lookup_join
 # In the order in which they prevail at one instant.
 ACTIONS = ("remove", "allow", "block")
 # Host and path, without scheme, user, port, query and fragment.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+)
 _TIMELINE = ["list_name", "pattern"]
 
 
@@ -45,7 +48,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .agg(F.max(entry).alias("entry"))
     )
     valid_to = F.least("next_change", "entry.expiry").alias("valid_to")
-    intervals = _with_next_change(changes).select(*_TIMELINE, "entry.action", "valid_from", valid_to)
+    timelines = _with_next_change(changes)
+    intervals = timelines.select(*_TIMELINE, "entry.action", "valid_from", valid_to)
     has_length = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
     return intervals.where((F.col("action") != "remove") & has_length)
 
@@ -53,13 +57,15 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def filter_urls(captures: DataFrame, entries: DataFrame, n_periods: int = 32) -> DataFrame:
     """Every row of ``url`` and ``fetched_at`` with ``blocked``, ``n_active`` and ``decided_by``.
 
-    ``n_active`` counts the intervals that cover the capture, and ``decided_by`` is the deciding one:
-    that with the longest path, then the longest domain, then block before allow, then the latest,
-    then the greatest list name. The captures' time span is cut into ``n_periods`` for the join.
+    ``n_active`` counts the intervals that cover the capture, and ``decided_by`` is the deciding
+    one: that with the longest path, then the longest domain, then block before allow, then the
+    latest, then the greatest list name. The captures' time span is cut into ``n_periods`` for the
+    join.
 
     Hosts ignore case and paths don't. No entry covers a capture without a host or a time, so it is
     not blocked. Repeated rows are looked up once and each returned. URLs of any length are read
-    whole, and no rows give no rows. Other columns pass through, unless they are named like a result.
+    whole, and no rows give no rows. Other columns pass through, unless they are named like a
+    result.
     """
     intervals = stored(validity_intervals(entries), "list-intervals")
     key = F.struct("url", F.col("fetched_at").cast("timestamp").alias("at"))
@@ -82,7 +88,8 @@ def filter_urls(captures: DataFrame, entries: DataFrame, n_periods: int = 32) ->
         F.explode(_covering_patterns(F.col("key.url"), intervals)).alias("pattern"),
     )
     width = 8 + F.octet_length(F.concat_ws("", *_TIMELINE)) / 16
-    active = lookup_join(candidates, by_period, ["pattern", "period"], "inner", "salt", width).where(
+    joined = lookup_join(candidates, by_period, ["pattern", "period"], "inner", "salt", width)
+    active = joined.where(
         (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
     )
     verdicts = stored(_verdicts(active, intervals.columns), "url-verdicts")
@@ -122,14 +129,14 @@ def _covering_patterns(url: Column, intervals: DataFrame) -> Column:
 
     def combine(parts: Column) -> Column:
         labels, segments = parts[0], parts[1]
-        n_labels = F.array_remove(F.sequence(F.lit(0), F.least(F.size(labels), F.lit(max_labels))), 0)
+        n_labels = F.sequence(F.lit(0), F.least(F.size(labels), F.lit(max_labels)))
         n_segments = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(max_segments)))
 
         def below(n: Column) -> Column:
             domain = F.slice(labels, -n, n)
             return F.transform(n_segments, lambda m: _pattern(domain, F.slice(segments, 1, m)))
 
-        return F.flatten(F.transform(n_labels, below))
+        return F.flatten(F.transform(F.array_remove(n_labels, 0), below))
 
     return F.when(url.isNotNull(), bind(F.array(*_labels_and_segments(url)), combine))
 

@@ -1,8 +1,8 @@
 """The Jaccard join of one region that fits in a task, by recursive pivot splitting.
 
-Jaccard distance is a metric. Let p be the pivot nearest to x, and let y lie within the join's radius
-of x. By the triangle inequality, p is then at most two radii further from y than y's own nearest
-pivot. So a Voronoi cell and that window around it hold every partner of the cell's members.
+Jaccard distance is a metric. Let p be the pivot nearest to x, and let y lie within the join's
+radius of x. By the triangle inequality, p is then at most two radii further from y than y's own
+nearest pivot. So a Voronoi cell and that window around it hold every partner of the cell's members.
 """
 
 from __future__ import annotations

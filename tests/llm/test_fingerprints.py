@@ -35,8 +35,9 @@ def test_short_and_missing_texts(spark):
     docs = documents(spark, [(1, None), (2, ""), (3, " \n"), (4, "Two\twords "), (5, "two")])
     own, other = sketch(F.col("text"), scale=1), sketch(F.lit("two words"), scale=1)
     is_blank = fingerprints.as_text(own) == ""
+    likenesses = [resemblance(own, own), resemblance(own, other), containment(own, other)]
     assert_rows(
-        docs.select(is_blank, resemblance(own, own), resemblance(own, other), containment(own, other)),
+        docs.select(is_blank, *likenesses),
         [(True, 1.0, 0.0, 0.0)] * 3 + [(False, 1.0, 1.0, 1.0), (False, 1.0, 0.0, 0.0)],
     )
 
@@ -49,7 +50,8 @@ def test_merged_sketches_are_the_sketch_of_the_whole(spark, either_join):
 
     across, elsewhere = " ".join(BOOK[800:1200]), " ".join(BOOK[5000:5400])
     rows = [(1, across), (1, across), (1, elsewhere), (None, across), (2, None)]
-    rated = fingerprints.containment_in_corpus(with_clashing_columns(documents(spark, rows)), merged)
+    docs = with_clashing_columns(documents(spark, rows))
+    rated = fingerprints.containment_in_corpus(docs, merged)
     assert_rows(
         rated.select("doc_id", "containment"), [(1, 1.0), (1, 1.0), (1, 0.0), (None, 1.0), (2, 0.0)]
     )

@@ -30,7 +30,7 @@ def test_odd_rows(spark, either_join):
     cleaned = drop_repeated_lines(docs, min_chars=5, min_docs=3)
     assert_rows(
         cleaned.select("doc_id", "text", "n_lines", "n_dropped", "position"),
-        [(n, text if left is None else left, *counts, "theirs") for n, text, left, *counts in cases],
+        [(n, text if left is None else left, *lines, "theirs") for n, text, left, *lines in cases],
     )
 
 

@@ -71,9 +71,9 @@ def test_odd_rows_are_mixed_alike_in_any_layout(spark, request):
 
 
 def test_a_fixed_number_of_documents_is_drawn_in_proportion_to_size(spark):
-    sizes = [1, 2, 3, 4, 10]
-    rows = [(at, "w " * size, str(source)) for source in range(1500) for at, size in enumerate(sizes)]
-    equal = weights(spark, {str(source): 1.0 for source in range(1500)})
+    sizes, sources = [1, 2, 3, 4, 10], list(map(str, range(1500)))
+    rows = [(at, "w " * size, source) for source in sources for at, size in enumerate(sizes)]
+    equal = weights(spark, dict.fromkeys(sources, 1.0))
     mixed = mix_sources(documents(spark, rows, COLUMNS), equal, 1.8, fixed="documents").toPandas()
     assert set(mixed.groupby("source")["copies"].sum()) == {5 + 3}
     by_size = mixed.groupby("size")[["inclusion", "copies"]].mean()

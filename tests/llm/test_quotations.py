@@ -60,7 +60,8 @@ def test_a_random_forest_with_a_long_chain_and_a_hot_message_is_rebuilt(spark, n
         root, depth = (number, -1) if parent is None else expected[parent][2:]
         expected[number] = (number, parent, root, depth + 1)
     turns = link_replies(small_table(spark, rows, COLUMNS))
-    assert_rows(turns.select("message_id", "parent_id", "conversation_id", "depth"), expected.values())
+    links = turns.select("message_id", "parent_id", "conversation_id", "depth")
+    assert_rows(links, expected.values())
 
 
 def test_quotes_link_only_within_their_forum(spark):

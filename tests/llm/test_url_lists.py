@@ -51,7 +51,10 @@ def test_entries_become_intervals(spark):
 
 
 def test_odd_captures(spark):
-    listed = [("spam", "ads.example", "block", 10, 20), ("ok", "ads.example/About", "allow", 0, None)]
+    listed = [
+        ("spam", "ads.example", "block", 10, 20),
+        ("reviewed", "ads.example/About", "allow", 0, None),
+    ]
     cases = [
         ("https://ads.example", 9, False),
         ("https://ads.example", 10, True),
@@ -95,7 +98,8 @@ def test_random_histories_match_replaying_the_log(spark, either_join):
             if host.endswith(domain) and path.startswith(prefix)
             if action != "remove" and (expiry is None or now < expiry)
         ]
-        return f"http://{host}{path}", day(now), bool(active) and max(active)[2] == "block", len(active)
+        blocked = bool(active) and max(active)[2] == "block"
+        return f"http://{host}{path}", day(now), blocked, len(active)
 
     result = filter_urls(
         captures(spark, [(f"http://{host}{path}", now) for host, path, now in visits]),
