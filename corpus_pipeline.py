@@ -3,10 +3,14 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. Its result is written as Parquet under ``spark.checkpoint.dir`` and read back for the next,
 so a lost executor never sends the job back beyond the running stage.
+
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from cardrisk.llm.jaccard_join import drop_near_duplicates
 from cardrisk.llm.line_dedup import drop_repeated_lines
 from cardrisk.llm.mixing import repeat_copies
 from cardrisk.llm.queries import segmentation_report, standard_mix, standard_toxicity_model
+from cardrisk.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -79,3 +84,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
