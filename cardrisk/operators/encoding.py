@@ -1,8 +1,8 @@
 """Turning transactions into feature vectors: numbers as they are, text as one-hot indicators.
 
-Vectors travel in a compact form with one number per attribute, in which a text attribute is the code
-of its level. They are expanded to indicators only where those are needed. The levels are a table,
-so a column may have any number of them.
+Vectors travel in a compact form with one number per attribute, in which a text attribute is the
+code of its level. They are expanded to indicators only where those are needed. The levels are a
+table, so a column may have any number of them.
 """
 
 from __future__ import annotations
@@ -80,8 +80,8 @@ class Levels:
 
     def with_codes(self, rows: DataFrame) -> DataFrame:
         """Add ``_<column>_code`` for each column; null where its level is null or unseen."""
-        share = joins.BROADCAST_ROWS / max(len(self.counts), 1)
-        small = [name for name, n in self.counts.items() if 2 * n + self.n_bytes[name] / 16 <= share]
+        loads = {name: 2 * n + self.n_bytes[name] / 16 for name, n in self.counts.items()}
+        small = [name for name, load in loads.items() if load <= joins.BROADCAST_ROWS / len(loads)]
         for name in self.counts:
             # The small columns all join one table, which is broadcast once.
             owned = self.table.where(F.col("column_name").isin(small if name in small else name))
@@ -94,7 +94,8 @@ class Levels:
                 joined = keyed.join(lookup, "_level", "left")
             else:
                 salted = keyed.withColumn("_salt", F.xxhash64(F.struct("*")))
-                joined = joins.HotKeys.measure(keyed, "_level").join(salted, lookup, "left", "_salt")
+                hot = joins.HotKeys.measure(keyed, "_level")
+                joined = hot.join(salted, lookup, "left", spread_by="_salt")
             rows = joined.drop("_level", "_salt").withColumnRenamed("level_code", f"_{name}_code")
         return rows
 
@@ -220,12 +221,15 @@ class Encoding:
         """Add ``features`` in compact form. Missing numbers take the mean."""
         require_transaction_columns(transactions, self.attributes)
         codes = {name: f"_{name}_code" for name in self.levels.counts}
-        values = [
-            F.nvl(codes[name], F.lit(NO_LEVEL)) if name in codes else self._number(transactions, name)
-            for name in self.attributes
-        ]
-        features = F.array(*values).cast("array<double>")
-        return self.levels.with_codes(transactions).withColumn("features", features).drop(*codes.values())
+
+        def value(name: str) -> Column:
+            if name in codes:
+                return F.coalesce(codes[name], F.lit(NO_LEVEL)).cast("double")
+            return self._number(transactions, name)
+
+        coded = self.levels.with_codes(transactions)
+        features = F.array(*map(value, self.attributes))
+        return coded.withColumn("features", features).drop(*codes.values())
 
     def with_features(self, transactions: DataFrame) -> DataFrame:
         """Add full ``features``, in which null or unseen text sets no indicator."""

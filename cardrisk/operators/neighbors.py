@@ -56,12 +56,12 @@ def nearest_neighbors(
 ) -> DataFrame:
     """``txn_id``, ``neighbor_rank``, ``neighbor_txn_id`` and Euclidean ``distance``.
 
-    ``vectors`` holds distinct ``txn_id``s with ``features`` and should be materialized; ``shape`` is
-    their number and width, if known. The ``coded`` positions hold level codes, which count as their
-    indicators would. Ties go to the smaller id. ``axes`` names the positions by which to cut the
-    space, by default all numeric ones, and only affects speed. With a ``slack`` above 0 the search
-    is approximate: a returned distance is true, but may be up to ``1 + slack`` times that of the
-    exact neighbour of its rank.
+    ``vectors`` holds distinct ``txn_id``s with ``features`` and should be materialized; ``shape``
+    is their number and width, if known. The ``coded`` positions hold level codes, which count as
+    their indicators would. Ties go to the smaller id. ``axes`` names the positions by which to cut
+    the space, by default all numeric ones, and only affects speed. With a ``slack`` above 0 the
+    search is approximate: a returned distance is true, but may be up to ``1 + slack`` times that of
+    the exact neighbour of its rank.
     """
     n_rows, width = shape or vectors.agg(F.count("*"), F.max(F.array_size("features"))).first()
     width = width or 1
@@ -212,4 +212,5 @@ class _Search:
         near = cells_within(F.array(*self.coordinates()), F.col("reach") / (1 + self.slack) ** 2)
         searched = F.when(F.col("n_shards") == 1, F.col("cell")).otherwise(-1)
         cell = F.explode_outer(F.array_remove(near, searched)).alias("cell")
-        return materialize(settled.select("txn_id", "features", "reach", cell).dropna(subset="cell"))
+        routes = settled.select("txn_id", "features", "reach", cell)
+        return materialize(routes.dropna(subset="cell"))

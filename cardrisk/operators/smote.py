@@ -2,8 +2,8 @@
 
 The functions take labelled vectors: distinct ``txn_id``s, ``outcome`` as 1 or 0, and ``features``.
 The features may be compact, with level codes at the ``coded`` positions. A synthetic row is kept as
-its two parents' vectors until ``encoding.expand`` blends them. Fraud is not always the rarer outcome,
-so the minority is found by counting.
+its two parents' vectors until ``encoding.expand`` blends them. Fraud is not always the rarer
+outcome, so the minority is found by counting.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def _draw_parents(vectors: DataFrame, k: int, coded: Collection[int], seed: int)
 def compact_balance(
     vectors: DataFrame, k: int = NEIGHBORS, coded: Collection[int] = (), seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The rows of ``balance`` before they are expanded: a synthetic one has ``toward`` and ``gap``."""
+    """The rows of ``balance`` before expansion: a synthetic one has ``toward`` and ``gap``."""
     originals = vectors.select("txn_id", "outcome", "features", F.lit(False).alias("is_synthetic"))
     samples = _draw_parents(vectors, k, coded, seed).withColumns(
         {"txn_id": -F.col("sample_no"), "is_synthetic": F.lit(True)}

@@ -54,7 +54,7 @@ def test_replacing_rows_leaves_nothing_of_the_old_ones(spark, folder):
 def test_a_write_that_fails_halfway_leaves_the_old_rows(spark, folder):
     predictions = folder / "predictions"
     predictions.replace_rows(spark.range(3))
-    failing = F.when(F.col("id") == 70, F.raise_error("stopped for the test")).otherwise(F.col("id"))
+    failing = F.expr("if(id = 70, raise_error('stopped for the test'), id)")
     with pytest.raises(Exception, match="stopped for the test"):
         predictions.replace_rows(spark.range(100).select(failing.alias("id")))
     assert rows_of(predictions.read_rows()) == [(0,), (1,), (2,)]
