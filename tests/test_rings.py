@@ -2,7 +2,8 @@ import random
 from itertools import pairwise
 
 from cardrisk.operators import joins
-from cardrisk.operators.rings import account_rings, connected_components
+from cardrisk.operators.components import connected_components
+from cardrisk.operators.rings import account_rings
 from cardrisk.schema import ACCOUNTS
 from cardrisk.sources.tables import small_table
 from tests.builders import frame, transaction
