@@ -110,7 +110,8 @@ def ngram_counts(
 
     Texts are lower-cased, with one space between words and at both ends.
     """
-    cleaned = [f" {' '.join((text or '').lower().split())} " for text in texts.to_pylist()]
+    raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    cleaned = [f" {' '.join(text.decode(errors='replace').lower().split())} " for text in raw]
     chars = np.frombuffer("".join(cleaned).encode("utf-32-le"), np.uint32)
     row_bits = np.arange(len(cleaned), dtype=np.uint32) << _FEATURE_BITS
     owners = np.repeat(row_bits, [len(text) for text in cleaned])
