@@ -92,7 +92,8 @@ def train_toxicity(
     if not len(features):
         return ToxicityModel(features, ratios, math.log((n_toxic + 0.1) / (n_clean + 0.9)))
 
-    vectors = _scaled_vectors(examples, features, ratios)
+    # MLlib evaluates its input several times.
+    vectors = stored(_scaled_vectors(examples, features, ratios), "toxic-examples")
     weight = F.when(F.col("label") == 1, n_clean / n_toxic).otherwise(1.0)
     n_tasks = math.ceil((n_clean + n_toxic) / _EXAMPLES_PER_TASK)
     # Standardizing the features would undo their scaling.
