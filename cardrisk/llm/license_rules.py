@@ -249,8 +249,8 @@ afl           <academic> free license
 ecl           <educational> community license
 apsl          <apple> public source license
 boost-1       <boost> software license
-ms-pl         <microsoft> public license
-ms-rl         <microsoft> reciprocal license
+ms-pl         (license|under( the)?) ms <pl>
+ms-rl         (license|under( the)?) ms <rl>
 rpl           <reciprocal> public license
 upl           universal <permissive> license
 zlib          <zlib> (libpng )?license
