@@ -13,9 +13,10 @@ DEFAULT_SEED = 42
 _DOUBLE_BITS = 53
 
 
-def random_bits(key: str, purpose: str, seed: int = DEFAULT_SEED) -> Column:
+def random_bits(key: str | Column, purpose: str, seed: int = DEFAULT_SEED) -> Column:
     """A uniform 64-bit integer."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col(key).cast("bigint"))
+    number = F.col(key) if isinstance(key, str) else key
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), number.cast("bigint"))
 
 
 def random_index(key: str, purpose: str, size: int | Column, seed: int = DEFAULT_SEED) -> Column:
@@ -23,7 +24,7 @@ def random_index(key: str, purpose: str, size: int | Column, seed: int = DEFAULT
     return F.pmod(random_bits(key, purpose, seed), F.lit(size))
 
 
-def random_fraction(key: str, purpose: str, seed: int = DEFAULT_SEED) -> Column:
+def random_fraction(key: str | Column, purpose: str, seed: int = DEFAULT_SEED) -> Column:
     """A uniform double from 0 to below 1."""
     bits = F.shiftrightunsigned(random_bits(key, purpose, seed), 64 - _DOUBLE_BITS)
     return bits / float(2**_DOUBLE_BITS)
