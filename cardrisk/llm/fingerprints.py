@@ -85,6 +85,8 @@ def containment_in_corpus(
     shares = marked.groupBy(F.col("group").alias("key")).agg(
         (F.count("found") / F.count("*")).alias("share")
     )
-    return annotate(
-        docs, document_key(), shares, lambda found: {"containment": F.nvl(found.share, F.lit(0.0))}
-    )
+
+    def rated(found: Column) -> dict[str, Column]:
+        return {"containment": F.coalesce(found["share"], F.lit(0.0))}
+
+    return annotate(docs, document_key(), stored(shares, "containments"), rated, width=7)

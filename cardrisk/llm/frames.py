@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.operators.joins import HotKeys, fits_broadcast
 from cardrisk.session import changed_settings
 from cardrisk.sources import workspace
 from cardrisk.sources.tables import table_path
@@ -41,14 +42,29 @@ def document_key() -> Column:
 
 
 def annotate(
-    rows: DataFrame, key: Column, lookup: DataFrame, columns: Callable[[Column], dict[str, Column]]
+    rows: DataFrame,
+    key: Column,
+    lookup: DataFrame,
+    columns: Callable[[Column], dict[str, Column]],
+    width: int | Column,
+    spread_by: Column | None = None,
 ) -> DataFrame:
     """Add ``columns(found)`` to ``rows``, in place of any columns of the same names.
 
-    ``found`` is the row of ``lookup`` whose column ``key`` equals the expression ``key``, as a
-    struct, or null if there is none. No name in ``lookup`` can clash with one in ``rows``.
+    ``found`` is the row of the stored ``lookup`` whose column ``key`` equals the expression
+    ``key``, as a struct, or null if there is none. No name in ``lookup`` can clash with one in
+    ``rows``. It is broadcast if its rows of that ``width`` fit. Otherwise the rows of a hot key are
+    salted with ``spread_by``; repeated rows, which no salt tells apart, are left to Spark's
+    adaptive skew join.
     """
-    wanted, found = (f"{name}_{uuid.uuid4().int}" for name in ("key", "found"))
-    packed = lookup.select(F.struct("*").alias(found))
-    joined = rows.withColumn(wanted, key).join(packed, F.col(wanted) == F.col(found)["key"], "left")
-    return joined.withColumns(columns(F.col(found))).drop(wanted, found)
+    wanted, found, salt = (f"{name}_{uuid.uuid4().int}" for name in ("key", "found", "salt"))
+    packed = lookup.select(F.col("key").alias(wanted), F.struct("*").alias(found))
+    keyed = rows.withColumn(wanted, key)
+    if fits_broadcast(lookup, width):
+        joined = keyed.join(F.broadcast(packed), wanted, "left")
+    elif spread_by is None:
+        joined = keyed.join(packed, wanted, "left")
+    else:
+        salted = keyed.withColumn(salt, spread_by)
+        joined = HotKeys.measure(keyed, wanted).join(salted, packed, "left", salt)
+    return joined.withColumns(columns(F.col(found))).drop(wanted, found, salt)

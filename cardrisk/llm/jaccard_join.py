@@ -74,8 +74,7 @@ def drop_near_duplicates(
     affected = stored(fates.where(~F.col("stays") | (F.col("count") > 1)).drop("count"), "fates")
 
     packed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    lookup = broadcast_if_small(affected, width=4)
-    marked = annotate(packed, F.col("key"), lookup, lambda found: {"stays": found["stays"]})
+    marked = annotate(packed, F.col("key"), affected, lambda found: {"stays": found.stays}, width=7)
     kept = marked.where(F.col("stays").isNull()).select("row")
     if not affected.where("stays").isEmpty():
         one_each = marked.where("stays").groupBy("key").agg(F.min_by("row", F.to_json("row")))

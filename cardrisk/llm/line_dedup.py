@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm.frames import annotate, document_key, spread, stored
 from cardrisk.llm.text import WHITE_SPACE, ascii_lower, bind, or_empty
-from cardrisk.operators.joins import broadcast_if_small, lookup_join
+from cardrisk.operators.joins import lookup_join
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
@@ -38,8 +38,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
         .groupBy("key")
         .agg(F.collect_set("position").alias("positions"))
     )
-    lost = broadcast_if_small(stored(lost, "lost-lines"), width=5 + F.size("positions") / 4)
-    return annotate(docs, document_key(), lost, lambda found: _reassembled(found["positions"]))
+    width = 8 + F.size("positions") / 4
+    return annotate(docs, document_key(), stored(lost, "lost-lines"), _reassembled, width)
 
 
 def _lines() -> Column:
@@ -55,7 +55,9 @@ def _line_digests(docs: DataFrame, min_chars: int) -> DataFrame:
     return lines.where(F.length(trimmed) >= min_chars).select("key", "position", digest)
 
 
-def _reassembled(lost: Column) -> dict[str, Column]:
+def _reassembled(found: Column) -> dict[str, Column]:
+    lost = found["positions"]
+
     def kept_lines(lines: Column) -> Column:
         positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
         return F.transform(positions, lambda position: lines[position])

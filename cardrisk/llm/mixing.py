@@ -6,7 +6,8 @@ and 1 where that would exceed 1. Documents are ranked by the odds of a uniform d
 odds of that probability, and the sample is the head of the ranking.
 
 Every ranking and running sum is range-partitioned, so no source has to fit in a task, and there may
-be any number of sources.
+be any number of sources. All that a ranking leaves is one cut-off per source, against which each
+document is then judged where it lies: no text is shuffled.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.draws import DEFAULT_SEED, random_fraction
-from cardrisk.llm.frames import annotate, document_key, spread, stored
+from cardrisk.llm.frames import annotate, spread, stored
 from cardrisk.llm.text import words
-from cardrisk.operators.joins import broadcast_if_small, lookup_join
+from cardrisk.operators.joins import lookup_join
 from cardrisk.operators.ordering import number_rows, running_totals
 
 
@@ -55,18 +56,27 @@ def mix_sources(
     """
     if scale < 0 or max_copies < 1 or fixed not in ("words", "documents"):
         raise ValueError("Need scale >= 0, max_copies >= 1 and fixed 'words' or 'documents'.")
-    key = F.struct(F.struct("source").alias("stratum"), document_key().alias("document"))
-    sized = spread(docs).select(key.alias("key"), F.size(words(F.col("text"))).alias("size"))
-    units = stored(sized.groupBy("key", "size").agg(F.sum("size").alias("words")), "mix-units")
-    units = units.select("*", "key.stratum", F.xxhash64("key").alias("draw"))
+    stratum, draw = F.struct("source"), F.xxhash64("doc_id", "text", "source")
+    sized = spread(docs).withColumn("size", F.size(words(F.col("text"))).cast("bigint"))
+    units = sized.groupBy(stratum.alias("stratum"), draw.alias("draw"), "size")
+    units = stored(units.agg(F.sum("size").alias("words")), "mix-units")
+
+    plans = _with_inclusion_rates(_targets(units, weights, scale, max_copies), units)
+    planned = lookup_join(units, plans, ["stratum"], "inner", "draw", _width("stratum"))
+    plans = plans.join(_cut_offs(planned, fixed, seed), "stratum", "left")
+    plans = stored(plans.withColumnRenamed("stratum", "key"), "mix-plans")
+
+    def judged(plan: Column) -> dict[str, Column]:
+        inclusion = _inclusion(plan["level"])
+        is_drawn = (inclusion > 0) & (_rank(draw, inclusion, seed) <= plan["cut_off"])
+        return {
+            "source_size": plan["source_size"],
+            "target": plan["target"],
+            "inclusion": inclusion,
+            "copies": (plan["certain"] + is_drawn.eqNullSafe(True).cast("int")).cast("int"),
+        }
 
-    strata = _with_inclusion_rates(_targets(units, weights, scale, max_copies), units)
-    width = 4 + F.coalesce(F.octet_length("stratum.source"), F.lit(0)) / 16
-    planned = lookup_join(units, strata, ["stratum"], "inner", "draw", width)
-    results = ["size", "source_size", "target", "inclusion", "copies"]
-    drawn = stored(_draw(planned, fixed, seed).select("key", *results), "mix")
-    drawn = broadcast_if_small(drawn, width=16)
-    return annotate(docs, key, drawn, lambda found: {name: found[name] for name in results})
+    return annotate(sized, stratum, plans, judged, _width("key"), spread_by=draw)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -75,6 +85,10 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
 
 
+def _width(stratum: str) -> Column:
+    return 8 + F.coalesce(F.octet_length(f"{stratum}.source"), F.lit(0)) / 8
+
+
 def _fill_levels(vessels: DataFrame, keys: Sequence[str], name: str, volume: Column) -> DataFrame:
     """Per group, the ``level`` at which the sum of ``min(room, level * width)`` is ``volume``.
 
@@ -113,26 +127,35 @@ def _targets(units: DataFrame, weights: DataFrame, scale: float, max_copies: int
 
 def _with_inclusion_rates(targets: DataFrame, units: DataFrame) -> DataFrame:
     """Add ``level``, the inclusion probability per word at which a sample holds the ``rest``."""
-    by_size = units.where("words > 0").groupBy("stratum", "words").agg(F.sum("words").alias("room"))
-    width = F.col("room").cast("decimal(19,0)") * F.col("words").cast("decimal(18,0)")
+    by_size = units.where("size > 0").groupBy("stratum", "size").agg(F.sum("words").alias("room"))
+    width = F.col("room").cast("decimal(19,0)") * F.col("size").cast("decimal(18,0)")
     vessels = by_size.withColumn("width", width).join(targets.select("stratum", "rest"), "stratum")
-    levels = _fill_levels(vessels, ["stratum"], "words", F.col("rest"))
+    levels = _fill_levels(vessels, ["stratum"], "size", F.col("rest"))
     return stored(targets.join(levels, "stratum", "left"), "mix-targets")
 
 
-def _draw(planned: DataFrame, fixed: str, seed: int) -> DataFrame:
-    """Rank each source's documents and give those at the head one more copy."""
-    chance, uniform = F.col("inclusion"), random_fraction("draw", "mix", seed)
-    proportional = F.greatest(F.col("level") * F.col("words"), F.lit(0.0))
-    ranked = planned.withColumn("inclusion", F.least(proportional, F.lit(1.0))).withColumns(
-        {
-            "odds_ratio": F.try_divide(uniform * (1 - chance), (1 - uniform) * chance),
-            "amount": F.col("words") if fixed == "words" else F.lit(1),
-        }
+def _inclusion(level: Column) -> Column:
+    return F.least(F.greatest(level * F.col("size"), F.lit(0.0)), F.lit(1.0))
+
+
+def _rank(draw: Column, inclusion: Column, seed: int) -> Column:
+    """The random odds over the inclusion odds, and the draw to break ties."""
+    uniform = random_fraction(draw, "mix", seed)
+    odds_ratio = F.try_divide(uniform * (1 - inclusion), (1 - uniform) * inclusion)
+    return F.struct(odds_ratio.alias("odds_ratio"), draw.alias("draw"))
+
+
+def _cut_offs(planned: DataFrame, fixed: str, seed: int) -> DataFrame:
+    """For each source whose sample isn't empty, the rank of the last document in it."""
+    candidates = planned.withColumn("inclusion", _inclusion(F.col("level"))).where("inclusion > 0")
+    ranked = candidates.select(
+        "stratum",
+        "rest",
+        "inclusion",
+        _rank(F.col("draw"), F.col("inclusion"), seed).alias("rank"),
+        (F.col("words") if fixed == "words" else F.lit(1)).alias("amount"),
     )
-    order = [F.asc_nulls_last("odds_ratio"), "key"]
-    totals = running_totals(ranked, ["stratum"], order, ["amount", "inclusion"])
+    totals = running_totals(ranked, ["stratum"], ["rank"], ["amount", "inclusion"])
     quota = F.col("rest") if fixed == "words" else F.round("total_inclusion", 6)
-    fits = F.col("running_amount") - F.col("amount") / 2 <= quota
-    copies = F.col("certain") + ((chance > 0) & fits).cast("int")
-    return totals.withColumns({"copies": copies.cast("int"), "size": F.col("size").cast("bigint")})
+    sample = totals.where(F.col("running_amount") - F.col("amount") / 2 <= quota)
+    return sample.groupBy("stratum").agg(F.max("rank").alias("cut_off"))

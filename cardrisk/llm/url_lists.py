@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm.frames import annotate, stored
 from cardrisk.llm.text import bind
-from cardrisk.operators.joins import broadcast_if_small, lookup_join
+from cardrisk.operators.joins import lookup_join
 
 # In the order in which they prevail at one instant.
 ACTIONS = ("remove", "allow", "block")
@@ -93,16 +93,16 @@ def filter_urls(captures: DataFrame, entries: DataFrame, n_periods: int = 32) ->
         (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
     )
     verdicts = stored(_verdicts(active, intervals.columns), "url-verdicts")
-    lookup = broadcast_if_small(verdicts, width=12 + F.octet_length("key.url") / 8)
     return annotate(
         captures,
         key,
-        lookup,
+        verdicts,
         lambda found: {
             "blocked": found["decided_by"]["action"].eqNullSafe("block"),
             "n_active": F.coalesce(found["n_active"], F.lit(0)),
             "decided_by": found["decided_by"],
         },
+        width=12 + F.octet_length("key.url") / 5,
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 from cardrisk.llm import queries
 from cardrisk.llm.mixing import mix_sources, repeat_copies
 from cardrisk.sources.tables import small_table
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, physical_plan, rows_of
 from tests.llm.corpora import documents, with_clashing_columns
 
 COLUMNS = "doc_id bigint, text string, source string"
@@ -53,6 +53,13 @@ def test_the_query_meets_its_targets(spark, medium_dir):
     assert_standard_mix(rows)
 
 
+def test_documents_are_judged_without_being_shuffled(spark):
+    docs = documents(spark, [(at, "a b", "x") for at in range(10)], COLUMNS)
+    mixed = mix_sources(docs, weights(spark, {"x": 1.0}), scale=0.3)
+    assert "hashpartitioning" not in physical_plan(mixed)
+    assert repeat_copies(mixed).count() == 3
+
+
 def test_odd_rows_are_mixed_alike_in_any_layout(spark, request):
     draws = random.Random(1)
     sources = [None, "", "B", "a", "a", "a", "￿", "😀"]
