@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 
@@ -22,7 +21,7 @@ from cardrisk.operators.profiling import content_digest, describe, overview
 from cardrisk.operators.smote import origin_counts
 from cardrisk.operators.splitting import hold_out
 from cardrisk.schema import ATTRIBUTES, require_transaction_columns
-from cardrisk.session import concurrently
+from cardrisk.session import side_by_side
 from cardrisk.sources.exports import as_transactions
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.tables import read_source
@@ -79,7 +78,7 @@ def build_fraud_model(
         _step(output / "reports" / "balancing", lambda: origin_counts(balanced, "outcome"))
         train_and_register(replace(sets, balanced=balanced), versions, source, [BALANCED], settings)
 
-    concurrently(output.spark, operator.call, [balance_and_train, train_raw, profile])
+    side_by_side(output.spark, balance_and_train, train_raw, profile)
     records = map(versions.record, VERSIONS.values())
     _, winner = max((record["auprc"], record["model_version"]) for record in records)
     if versions.current() is None:

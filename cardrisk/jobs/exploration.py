@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 
 from cardrisk.operators.fraud_rates import class_profile
 from cardrisk.sources.folders import Folder
+from cardrisk.sources.tables import small_table
 
 
 def explore(transactions: DataFrame, output: Folder) -> DataFrame:
     """Report the table's row count and schema in ``output/table.json``, and profile its classes."""
-    report = {"n_rows": transactions.count(), "schema": dict(transactions.dtypes)}
+    profile = class_profile(transactions)
+    classes = profile.collect()
+    report = {"n_rows": sum(one.n_rows for one in classes), "schema": dict(transactions.dtypes)}
     output.write_json("table.json", report)
-    return class_profile(transactions)
+    return small_table(output.spark, classes, profile.schema)

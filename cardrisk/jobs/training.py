@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import reduce
@@ -22,7 +21,7 @@ from cardrisk.operators.cleaning import is_usable
 from cardrisk.operators.decisions import evaluate
 from cardrisk.operators.profiling import content_digest
 from cardrisk.operators.smote import balance, origin_counts
-from cardrisk.session import concurrently
+from cardrisk.session import concurrently, side_by_side
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.tables import small_table
 
@@ -40,28 +39,29 @@ def write_training_sets(
     sets = TrainingSets.prepare(transactions, seed)
     encoding, original = sets.encoding, F.lit(False).alias("is_synthetic")
     train = encoding.compact_vectors(sets.train)
-    # Balancing takes longest, so all else is written while it runs.
     contents = {
         "train": lambda: encoding.labelled_vectors(sets.train).select("*", original),
         "test": lambda: encoding.labelled_vectors(sets.test).select("*", original),
         "balanced": lambda: balance(train, coded=encoding.n_levels, seed=seed),
-        "unusable": lambda: transactions.where(~is_usable()).distinct(),
     }
 
     def write(set_name: str) -> DataFrame:
         stored = (output / set_name).replace_rows(contents[set_name]())
         return stored.withColumn("set_name", F.lit(set_name))
 
-    encoding.save(output)
-    written = dict(zip(contents, concurrently(output.spark, write, contents)))
-    del written["unusable"]
+    written, _, _ = side_by_side(
+        output.spark,
+        lambda: concurrently(output.spark, write, contents),
+        lambda: (output / "unusable").replace_rows(transactions.where(~is_usable()).distinct()),
+        lambda: encoding.save(output),
+    )
     counts = origin_counts(
-        reduce(DataFrame.union, written.values()),
+        reduce(DataFrame.union, written),
         "set_name",
         F.count_if(F.col("outcome") == 1).alias("n_fraud"),
         F.count_if(F.col("outcome") == 0).alias("n_no_fraud"),
     )
-    names = small_table(output.spark, ((name,) for name in written), "set_name string")
+    names = small_table(output.spark, ((name,) for name in contents), "set_name string")
     report = names.join(counts, "set_name", "left").fillna(0)
     return report.withColumn("n_features", F.lit(encoding.n_features))
 
@@ -107,8 +107,9 @@ def _version_offset(versions: ModelVersions, origin: dict[str, Any]) -> int:
 
 def _test_results(model: FraudModel, test: DataFrame) -> dict[str, Any]:
     decisions = evaluate(model.score(test), []).withColumn("n_test", metrics.judged())
-    steps = [decisions.first, lambda: auroc_by_round(model, test)]
-    results, curve = concurrently(test.sparkSession, operator.call, steps)
+    results, curve = side_by_side(
+        test.sparkSession, decisions.first, lambda: auroc_by_round(model, test)
+    )
     return results.asDict() | {"auroc_by_round": curve}
 
 

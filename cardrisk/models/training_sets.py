@@ -14,6 +14,7 @@ from cardrisk.operators import smote
 from cardrisk.operators.cleaning import usable_rows
 from cardrisk.operators.encoding import Encoding
 from cardrisk.operators.splitting import hold_out
+from cardrisk.session import side_by_side
 from cardrisk.sources.workspace import stored
 
 RAW, BALANCED, WEIGHTED = "raw_data", "smote_data", "weighted_data"
@@ -66,8 +67,12 @@ class TrainingSets:
         cls, transactions: DataFrame, seed: int = DEFAULT_SEED, exclude: Sequence[str] = ()
     ) -> TrainingSets:
         """Hold out a fifth of the usable rows. Means and levels come from the whole table."""
-        encoding = Encoding.fit(transactions, exclude)
-        return cls(encoding, hold_out(stored(usable_rows(transactions), "usable"), seed=seed))
+        encoding, rows = side_by_side(
+            transactions.sparkSession,
+            lambda: Encoding.fit(transactions, exclude),
+            lambda: hold_out(stored(usable_rows(transactions), "usable"), seed=seed),
+        )
+        return cls(encoding, rows)
 
     @property
     def train(self) -> DataFrame:

@@ -30,6 +30,7 @@ from cardrisk.schema import (
     require_transaction_columns,
     struct,
 )
+from cardrisk.session import side_by_side
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.tables import small_table
 from cardrisk.sources.workspace import stored
@@ -82,22 +83,24 @@ class Levels:
         """Add ``_<column>_code`` for each column; null where its level is null or unseen."""
         loads = {name: 2 * n + self.n_bytes[name] / 16 for name, n in self.counts.items()}
         small = [name for name, load in loads.items() if load <= joins.BROADCAST_ROWS / len(loads)]
-        for name in self.counts:
-            # The small columns all join one table, which is broadcast once.
-            owned = self.table.where(F.col("column_name").isin(small if name in small else name))
-            key = F.concat("column_name", F.lit("="), "level_value").alias("_level")
-            lookup = owned.select(key, "level_code")
-            keyed = rows.withColumn("_level", F.concat(F.lit(f"{name}="), name))
-            if name in small:
-                joined = keyed.join(F.broadcast(lookup), "_level", "left")
-            elif rows.isStreaming:
-                joined = keyed.join(lookup, "_level", "left")
+        # The small columns all join the same table, so it is broadcast once.
+        shared = F.broadcast(self._lookup(small))
+        for name in small:
+            is_own = _level_key(F.lit(name), name) == F.col(f"_{name}_level")
+            rows = rows.join(shared.toDF(f"_{name}_level", f"_{name}_code"), is_own, "left")
+        for name in (name for name in self.counts if name not in small):
+            keyed = rows.withColumn("_level", _level_key(F.lit(name), name))
+            lookup = self._lookup([name]).toDF("_level", f"_{name}_code")
+            if rows.isStreaming:
+                rows = keyed.join(lookup, "_level", "left")
             else:
                 salted = keyed.withColumn("_salt", F.xxhash64(F.struct("*")))
-                hot = joins.HotKeys.measure(keyed, "_level")
-                joined = hot.join(salted, lookup, "left", spread_by="_salt")
-            rows = joined.drop("_level", "_salt").withColumnRenamed("level_code", f"_{name}_code")
-        return rows
+                rows = joins.HotKeys.measure(keyed, "_level").join(salted, lookup, "left", "_salt")
+        return rows.drop("_level", "_salt", *(f"_{name}_level" for name in small))
+
+    def _lookup(self, names: Sequence[str]) -> DataFrame:
+        owned = self.table.where(F.col("column_name").isin(names))
+        return owned.select(_level_key(F.col("column_name"), "level_value"), "level_code")
 
     def layout(self, attributes: Sequence[str]) -> DataFrame:
         """One row per feature: the attributes, with each text one replaced by its levels."""
@@ -115,6 +118,10 @@ class Levels:
         )
 
 
+def _level_key(column_name: Column, level: str) -> Column:
+    return F.concat(column_name, F.lit("="), level)
+
+
 def one_hot_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace each named text column, in place, by a boolean ``<column>_<level>`` for each level.
 
@@ -152,22 +159,23 @@ def expand(vectors: DataFrame, n_levels: Mapping[int, int]) -> DataFrame:
     Rows may have a second compact vector ``toward``. They then lie ``gap`` of the way to it.
     """
 
-    def full(compact: Column) -> Column:
+    def full(compact: str) -> Column:
         pieces, done = [], 0
         for position, size in sorted(n_levels.items()):
-            code = compact[position].cast("int")
+            code = f"int({compact}[{position}])"
+            pieces += [f"slice({compact}, {done + 1}, {position - done})"] * (position > done)
             pieces += [
-                F.slice(compact, done + 1, position - done),
-                F.array_repeat(F.lit(0.0), code),
-                F.array_repeat(F.lit(1.0), (code != NO_LEVEL).cast("int")),
-                F.array_repeat(F.lit(0.0), size - 1 - code),
+                f"array_repeat(0D, {code})",
+                f"array_repeat(1D, int({code} != {NO_LEVEL}))",
+                f"array_repeat(0D, {size - 1} - {code})",
             ]
             done = position + 1
-        return F.flatten(F.array(*pieces, F.slice(compact, done + 1, F.size(compact))))
+        pieces.append(f"slice({compact}, {done + 1}, size({compact}))")
+        return F.expr(f"concat({', '.join(pieces)})")
 
     if "toward" not in vectors.columns:
-        return vectors.withColumn("features", full(F.col("features")))
-    ends = vectors.withColumns({name: full(F.col(name)) for name in ("features", "toward")})
+        return vectors.withColumn("features", full("features"))
+    ends = vectors.withColumns({name: full(name) for name in ("features", "toward")})
     between = F.zip_with("features", "toward", lambda a, b: a + F.col("gap") * (b - a))
     return ends.withColumn("features", F.coalesce(between, "features")).drop("toward")
 
@@ -192,8 +200,12 @@ class Encoding:
         require_transaction_columns(transactions, attributes)
         numeric = [name for name in attributes if name in NUMERIC_ATTRIBUTES]
         text = [name for name in attributes if name in TEXT_ATTRIBUTES]
-        means = column_means(transactions, numeric, required=[AGE] if AGE in numeric else [])
-        return cls(attributes, means, Levels.learn(transactions, text))
+        means, levels = side_by_side(
+            transactions.sparkSession,
+            lambda: column_means(transactions, numeric, required=[AGE] if AGE in numeric else []),
+            lambda: Levels.learn(transactions, text),
+        )
+        return cls(attributes, means, levels)
 
     @classmethod
     def load(cls, folder: Folder) -> Encoding:

@@ -9,6 +9,7 @@ from cardrisk.functions.values import sum_or_zero
 from cardrisk.operators.cleaning import clean_ages, distinct_transactions
 from cardrisk.operators.quantiles import attach_by_outcome, box_summary
 from cardrisk.schema import AGE, TEXT_ATTRIBUTES
+from cardrisk.session import side_by_side
 from cardrisk.sources.tables import small_table
 from cardrisk.sources.workspace import materialize
 
@@ -32,8 +33,12 @@ def class_shares(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
 def class_profile(transactions: DataFrame) -> DataFrame:
     """Per outcome: its size, share, mean cleaned age and the box-plot figures of the amount."""
-    shares = class_shares(clean_ages(transactions), F.avg(AGE).alias("mean_age"))
-    return attach_by_outcome(shares, box_summary(transactions, "amount"), "left")
+    shares, boxes = side_by_side(
+        transactions.sparkSession,
+        lambda: class_shares(clean_ages(transactions), F.avg(AGE).alias("mean_age")),
+        lambda: box_summary(transactions, "amount"),
+    )
+    return attach_by_outcome(shares, boxes, "left")
 
 
 def share_by_level(transactions: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions.values import is_whole, known
 from cardrisk.operators.ordering import running_totals
 from cardrisk.sources.tables import small_table
+from cardrisk.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # How many interquartile ranges the fences lie outside the box.
@@ -24,10 +25,8 @@ def _values(rows: DataFrame, name: str) -> DataFrame:
     return rows.select("outcome", known(rows, name).alias(name)).dropna(subset=name)
 
 
-def _ranked_values(rows: DataFrame, name: str) -> DataFrame:
-    """Each outcome's distinct values with their ``running_count`` and the ``total_count``."""
-    counts = _values(rows, name).groupBy("outcome", name).count()
-    return running_totals(counts, ["outcome"], [name], ["count"])
+def _value_counts(rows: DataFrame, name: str) -> DataFrame:
+    return _values(rows, name).groupBy("outcome", name).count()
 
 
 def five_number_summary(rows: DataFrame, name: str) -> DataFrame:
@@ -36,10 +35,12 @@ def five_number_summary(rows: DataFrame, name: str) -> DataFrame:
     Quartiles interpolate linearly. They are read off running counts of the distinct values, whereas
     Spark's ``percentile`` would hold all of an outcome's values in one task.
     """
-    return _summarise(_ranked_values(rows, name), name)
+    return _summarise(_value_counts(rows, name), name)
 
 
-def _summarise(ranked: DataFrame, name: str) -> DataFrame:
+def _summarise(counts: DataFrame, name: str) -> DataFrame:
+    ranked = running_totals(counts, ["outcome"], [name], ["count"])
+
     def quantile(share: float) -> Column:
         position = share * (F.col("total_count") - 1)
         below, above = (
@@ -76,7 +77,8 @@ def approximate_five_number_summary(rows: DataFrame, name: str) -> DataFrame:
         F.min(F.when(F.col("running_count") >= share * F.col("total_count"), F.col(name)))
         for share in QUARTILES.values()
     ]
-    return summary(_ranked_values(rows, name), F.sum("count"), exact)
+    ranked = running_totals(_value_counts(rows, name), ["outcome"], [name], ["count"])
+    return summary(ranked, F.sum("count"), exact)
 
 
 def attach_by_outcome(rows: DataFrame, per_outcome: DataFrame, how: str = "inner") -> DataFrame:
@@ -92,11 +94,11 @@ def _fences() -> tuple[Column, Column]:
 
 def box_summary(rows: DataFrame, name: str) -> DataFrame:
     """The five-number summary and the whiskers: the extreme values that are not outliers."""
-    ranked = _ranked_values(rows, name)
-    summary = _summarise(ranked, name)
+    counts = materialize(_value_counts(rows, name))
+    summary = _summarise(counts, name)
     inside = F.when(F.col(name).between(*_fences()), F.col(name))
     return (
-        attach_by_outcome(ranked.select("outcome", name), summary)
+        attach_by_outcome(counts, summary)
         .groupBy(*summary.columns)
         .agg(F.min(inside).alias("whisker_low"), F.max(inside).alias("whisker_high"))
     )
