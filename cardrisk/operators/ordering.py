@@ -9,7 +9,7 @@ carry-overs are at most two rows per slice, whatever the data, and are safe to b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,27 +32,78 @@ def running_totals(
     if not keys:
         as_one_group = rows.withColumn("_group", F.lit(0))
         return running_totals(as_one_group, ["_group"], order, measures).drop("_group")
-    ranged = rows.repartitionByRange(*keys, *order)
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    sliced = _sliced(rows, keys, order)
     piece = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     entire = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    # Partitioning by slice number keeps one slice per task; hashing it would pile some up.
-    local = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE).select(
+    local = _one_slice_per_task(sliced).select(
         "*",
         *(F.sum(m).over(so_far).alias(f"running_{m}") for m in measures),
         *(F.sum(m).over(entire).alias(f"total_{m}") for m in measures),
     )
-    carried = _carry_overs(sliced, keys, measures)
-    same_piece = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (_SLICE, *keys)]
     sums = [f"{kind}_{m}" for kind in ("running", "total") for m in measures]
-    return local.join(F.broadcast(carried), same_piece, "left").select(
+    return _with_carried(local, _carry_overs(sliced, keys, measures), keys).select(
         *rows.columns,
         *((F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))).alias(name) for name in sums),
     )
 
 
+def aggregate_earlier(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column],
+) -> DataFrame:
+    """Add the named ``sums`` and ``maxima`` over the rows before each row in its group.
+
+    Nulls are skipped; without any value a sum is 0 and a maximum null. The expressions are computed
+    after the shuffles, so many of them don't widen the rows that move. ``order`` must not tie
+    within a group, and null is a key like any other.
+    """
+    sliced = _sliced(rows, keys, order)
+    values = {**sums, **maxima}
+    combine = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = before.partitionBy(*keys, _SLICE).orderBy(*order)
+    earlier_slices = before.partitionBy(*keys).orderBy(_SLICE)
+
+    local = _one_slice_per_task(sliced).withColumns(
+        {name: combine[name](value).over(earlier_rows) for name, value in values.items()}
+    )
+    pieces = sliced.groupBy(_SLICE, *keys).agg(
+        *(combine[name](value).alias(name) for name, value in values.items())
+    )
+    carried = pieces.withColumns(
+        {name: combine[name](name).over(earlier_slices) for name in values}
+        | {"_n_slices": F.count("*").over(earlier_slices)}
+    )
+    joined = _with_carried(local, carried.where(F.col("_n_slices") > 0), keys)
+    zero = F.lit(0)
+    return joined.withColumns(
+        {name: F.coalesce(name, zero) + F.coalesce(f"_carried.{name}", zero) for name in sums}
+        | {name: F.greatest(name, f"_carried.{name}") for name in maxima}
+    ).drop(_SLICE, "_carried")
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _one_slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Partition by the slice number itself; hashing it would pile some slices up."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+
+
+def _with_carried(local: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_carried``, the carry-over for the row's slice and group as a struct, or null."""
+    packed = carried.select(F.struct("*").alias("_carried"))
+    same_piece = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (_SLICE, *keys)]
+    return local.join(F.broadcast(packed), same_piece, "left")
+
+
 def _carry_overs(sliced: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """For groups that span slices: what the earlier slices hold, and what all the others hold."""
     pieces = sliced.groupBy(_SLICE, *keys).agg(*(F.sum(m).alias(m) for m in measures))
@@ -67,7 +118,7 @@ def _carry_overs(sliced: DataFrame, keys: Sequence[str], measures: Sequence[str]
         *((F.sum(m).over(entire) - F.col(m)).alias(f"total_{m}") for m in measures),
         F.count("*").over(entire).alias("_n_slices"),
     )
-    return carried.where(F.col("_n_slices") > 1).select(F.struct("*").alias("_carried"))
+    return carried.where(F.col("_n_slices") > 1)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

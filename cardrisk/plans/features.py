@@ -1,4 +1,4 @@
-"""Queries that encode, split and balance the history for training."""
+"""Queries that derive features, and that encode, split and balance the history for training."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.jobs.training import write_training_sets
-from cardrisk.operators import encoding, smote
+from cardrisk.operators import activity, encoding, smote
 from cardrisk.operators.cleaning import distinct_transactions, is_complete, usable_rows
 from cardrisk.operators.encoding import Encoding, Levels
 from cardrisk.operators.neighbors import APPROXIMATE_SLACK, NEIGHBORS
@@ -115,3 +115,10 @@ def prepare_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the encoded training, test and balanced sets, and count their rows."""
     folder = Folder.new(spark, "training-sets")
     return write_training_sets(tables.transactions(spark, data_dir), folder)
+
+
+def account_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each transaction its account's recent activity and the fraud confirmed by then."""
+    history, incoming = tables.transactions(spark, data_dir), tables.incoming(spark, data_dir)
+    transactions = activity.history_and_feed(history, incoming)
+    return activity.recent_activity(transactions, tables.reviews(spark, data_dir))

@@ -73,3 +73,32 @@ SELECT outcome::INT AS outcome, count(*) AS n_original,
        max(count(*)) OVER () - count(*) AS n_synthetic
 FROM ({USABLE_TRANSACTIONS}) GROUP BY outcome
 """
+
+RECENT_ACTIVITY = """
+WITH txns AS (
+    SELECT txn_id, account_number, txn_ts, amount FROM card_transactions
+    UNION
+    SELECT txn_id, account_number, txn_ts, amount
+    FROM incoming_transactions ANTI JOIN card_transactions USING (txn_id)
+), earlier AS (
+    SELECT a.txn_id, a.txn_ts, b.txn_id AS earlier_id, b.txn_ts AS earlier_ts, b.amount,
+           b.txn_ts >= a.txn_ts - INTERVAL 1 HOUR AS in_1h,
+           b.txn_ts >= a.txn_ts - INTERVAL 24 HOUR AS in_24h,
+           b.txn_ts >= a.txn_ts - INTERVAL 30 DAY AS in_30d
+    FROM txns a JOIN txns b ON a.account_number = b.account_number AND b.txn_ts < a.txn_ts
+), verdicts AS (
+    SELECT e.txn_id, e.earlier_id, arg_max(r.outcome, (r.reviewed_at, r.review_id)) AS verdict
+    FROM earlier e JOIN outcome_reviews r ON r.txn_id = e.earlier_id AND r.reviewed_at < e.txn_ts
+    WHERE r.outcome IS NOT NULL GROUP BY ALL
+)
+SELECT txn_id, t.account_number, t.txn_ts,
+       count(*) FILTER (in_1h) AS n_txns_1h,
+       count(*) FILTER (in_24h) AS n_txns_24h,
+       count(*) FILTER (in_30d) AS n_txns_30d,
+       try_cast(coalesce(sum(e.amount) FILTER (in_24h), 0) AS BIGINT) AS amount_24h,
+       avg(e.amount) FILTER (in_30d) AS mean_amount_30d,
+       max(earlier_ts) AS previous_ts,
+       count(*) FILTER (verdict) AS n_known_fraud
+FROM txns t LEFT JOIN earlier e USING (txn_id) LEFT JOIN verdicts USING (txn_id, earlier_id)
+GROUP BY ALL
+"""

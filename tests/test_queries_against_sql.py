@@ -53,6 +53,7 @@ SQL = {
     features.encode_incoming: features_sql.ENCODED_INCOMING,
     features.smote_neighbors: features_sql.MINORITY_NEIGHBORS,
     features.resample_counts: features_sql.BALANCED_CLASS_COUNTS,
+    features.account_recent_activity: features_sql.RECENT_ACTIVITY,
     rules.rule_balance_mismatch: rules_sql.BALANCE_MISMATCHES,
     rules.rule_credit_over_limit: rules_sql.CREDITS_OVER_LIMIT,
     rules.rule_debit_over_income: rules_sql.DEBITS_OVER_INCOME,

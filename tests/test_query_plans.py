@@ -44,6 +44,7 @@ def test_only_the_needed_columns_are_read(spark, small_dir, query, columns):
         profiling.unusual_incoming_transactions,
         features.train_test_split,
         features.smote_samples,
+        features.account_recent_activity,
         rules.flag_transactions,
         rules.rule_attempts_within_day,
         rules.linked_account_rings,
