@@ -7,11 +7,12 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from cardrisk.functions.draws import DEFAULT_SEED
-from cardrisk.jobs.end_to_end import build_fraud_model
+from cardrisk.jobs.end_to_end import build_fraud_model, build_history
 from cardrisk.jobs.loading import load_exports, load_flat_extract
 from cardrisk.jobs.scoring import publish_predictions
 from cardrisk.models.boosting import STANDARD, Boosting
@@ -24,6 +25,7 @@ from cardrisk.sources.tables import read_source
 
 TOPICS = (loading, profiling, rules, features, modelling, evaluation, streams)
 _SOURCE_HELP = "a catalog table, or a Parquet path if it holds a slash"
+_EXPECT_HELP = "a SQL condition that every prediction must meet, or none is published"
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -51,7 +53,17 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     output, settings = Folder(spark, options.output), Boosting(n_rounds=options.trees)
-    return build_fraud_model(options.source, output, options.seed, settings, options.exclude)
+    return build_fraud_model(
+        options.source, output, options.seed, settings, options.exclude, _expectation(options)
+    )
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return build_history(Folder(spark, options.output))
+
+
+def _expectation(options: argparse.Namespace) -> Column | None:
+    return F.expr(options.expect) if options.expect else None
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -63,7 +75,9 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     output = Folder(spark, options.output)
     if output.uri == Folder(spark, options.source).uri:
         raise ValueError("The predictions would replace the transactions.")
-    return publish_predictions(versions, version, transactions, output, options.format)
+    return publish_predictions(
+        versions, version, transactions, output, options.format, _expectation(options)
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -97,6 +111,11 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--seed", type=int, default=DEFAULT_SEED)
     train.add_argument("--trees", type=int, default=STANDARD.n_rounds)
     train.add_argument("--exclude", nargs="+", default=[], help="attributes not to learn from")
+    train.add_argument("--expect", help=_EXPECT_HELP)
+
+    history = commands.add_parser("history", help="list the models that training has stored")
+    history.set_defaults(action=_history)
+    history.add_argument("output", help="the output folder of a training job")
 
     score = commands.add_parser("score", help="score transactions with a stored model")
     score.set_defaults(action=_score)
@@ -105,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("output", help="a folder to replace with the predictions")
     score.add_argument("--version", type=int, help="the current version by default")
     score.add_argument("--format", default="parquet", help="any format that the session can write")
+    score.add_argument("--expect", help=_EXPECT_HELP)
     return parser
 
 

@@ -1,16 +1,16 @@
-"""From the raw table to stored predictions, as one job that can be stopped and started again."""
+"""From the raw table to stored predictions, as one job that can be restarted and refreshed."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.draws import DEFAULT_SEED
 from cardrisk.jobs.scoring import publish_predictions
-from cardrisk.jobs.training import VERSIONS, train_and_register
+from cardrisk.jobs.training import train_and_register
 from cardrisk.models.boosting import STANDARD, Boosting
 from cardrisk.models.registry import ModelVersions
 from cardrisk.models.training_sets import BALANCED, RAW, TrainingSets, training_vectors
@@ -20,13 +20,18 @@ from cardrisk.operators.fraud_rates import class_profile
 from cardrisk.operators.profiling import content_digest, describe, overview
 from cardrisk.operators.smote import origin_counts
 from cardrisk.operators.splitting import hold_out
-from cardrisk.schema import ATTRIBUTES, require_transaction_columns
+from cardrisk.schema import AGE, ATTRIBUTES, require_transaction_columns
 from cardrisk.session import side_by_side
 from cardrisk.sources.exports import as_transactions
 from cardrisk.sources.folders import Folder
-from cardrisk.sources.tables import read_source
+from cardrisk.sources.tables import read_source, small_table
 from cardrisk.sources.workspace import materialize
 
+_HISTORY = (
+    "build int, model_version int, run_name string, n_rows bigint, mean_age double, n_test bigint, "
+    "auroc_curve array<double>, auprc double, is_winner boolean"
+)
+
 
 def build_fraud_model(
     source: str,
@@ -34,61 +39,92 @@ def build_fraud_model(
     seed: int = DEFAULT_SEED,
     settings: Boosting = STANDARD,
     exclude: Sequence[str] = (),
+    expect: Column | None = None,
 ) -> DataFrame:
     """Profile, split, balance, train a raw and a balanced model, and score with the better one.
 
-    ``source`` is a catalog table or a Parquet path, and ``exclude`` names attributes that are not
-    to become features. ``output`` receives::
+    ``source`` is a catalog table or a Parquet path, ``exclude`` names attributes that are not to
+    become features, and ``expect`` is a condition that all predictions must meet to be published.
+    ``output`` receives::
 
-        split/          the usable rows, marked by held_out
-        encoding/       the means and levels, learned from the training rows only
-        balanced/       the training rows and the synthetic ones, as compact vectors
-        reports/        overview (rows, schema, gaps), columns (statistics), classes (shares,
+        builds/<n>/     for each state of the source that the job has seen, counted from 1:
+            split/      the usable rows, marked by held_out
+            encoding/   the means and levels, learned from the training rows only
+            balanced/   the training rows and the synthetic ones, as compact vectors
+            reports/    overview (rows, schema, gaps), columns (statistics), classes (shares,
                         amounts) and balancing (counts before and after)
-        models/         versions 1 (raw) and 2 (balanced), with metrics, AUROC by round and
+            result/     the build's versions and its winner, once that is published
+        models/         a raw and a balanced version per build, with metrics, AUROC by round and
                         feature importance
-        predictions/    the held-out rows as scored by the better version
-
-    A second call with the same folder takes up after the last finished step; it is refused if the
-    arguments or the source's rows have changed. Returns each usable transaction's ``outcome``,
-    ``held_out``, the winning ``model_version`` and its ``prediction``.
+        predictions/    the held-out rows of the last finished build, as scored by its winner
+
+    If the source's rows are those of the last build, a further call takes that build up after its
+    last finished step. Otherwise it starts the next build, with a new split and the next two
+    versions. Until a build has written all its predictions, the earlier ones stay, and so does the
+    current model. Other arguments than the folder's first, and a source without usable rows, raise
+    ``ValueError``. Returns each usable transaction's ``outcome``, ``held_out``, the winning
+    ``model_version`` and its ``prediction``.
     """
     settings = replace(settings, seed=seed)
-    transactions = _checked_input(as_transactions(read_source(output.spark, source)))
-    # Ids that were made up on reading depend on how the files are split, so they are left out.
-    origin = {"source": source, "data_digest": content_digest(transactions.drop("txn_id"))}
-    _claim(output / "job", {**origin, "exclude": sorted(exclude), **asdict(settings)})
-
-    rows = _step(output / "split", lambda: _split(transactions, seed))
-    encoding = _encoding_step(output / "encoding", rows.where(~F.col("held_out")), exclude)
+    table = read_source(output.spark, source)
+    transactions = _checked_input(as_transactions(table))
+    _claim(output / "job", {"source": source, "exclude": sorted(exclude), **asdict(settings)})
+    number = _build_number(output, {"data_digest": content_digest(_given(transactions, table))})
+    build, reports = output / "builds" / number, output / "builds" / number / "reports"
+
+    rows = _step(build / "split", lambda: _split(transactions, seed))
+    encoding = _encoding_step(build / "encoding", rows.where(~F.col("held_out")), exclude)
     sets, versions = TrainingSets(encoding, rows), ModelVersions(output / "models")
 
-    def train_raw() -> None:
-        train_and_register(sets, versions, source, [RAW], settings)
+    def train(sets: TrainingSets, run_name: str) -> dict:
+        return train_and_register(sets, versions, source, [run_name], settings, number)[0]
 
     def profile() -> None:
-        _step(output / "reports" / "overview", lambda: overview(transactions, "txn_id"))
-        _step(output / "reports" / "columns", lambda: describe(transactions, ATTRIBUTES))
-        _step(output / "reports" / "classes", lambda: class_profile(transactions))
+        _step(reports / "overview", lambda: overview(transactions, "txn_id"))
+        _step(reports / "columns", lambda: describe(transactions, ATTRIBUTES))
+        _step(reports / "classes", lambda: class_profile(transactions))
 
-    def balance_and_train() -> None:
+    def balance_and_train() -> dict:
         balanced = _step(
-            output / "balanced", lambda: training_vectors(encoding, sets.train, BALANCED, seed)
+            build / "balanced", lambda: training_vectors(encoding, sets.train, BALANCED, seed)
         )
-        _step(output / "reports" / "balancing", lambda: origin_counts(balanced, "outcome"))
-        train_and_register(replace(sets, balanced=balanced), versions, source, [BALANCED], settings)
+        _step(reports / "balancing", lambda: origin_counts(balanced, "outcome"))
+        return train(replace(sets, balanced=balanced), BALANCED)
 
-    side_by_side(output.spark, balance_and_train, train_raw, profile)
-    records = map(versions.record, VERSIONS.values())
+    *records, _ = side_by_side(output.spark, balance_and_train, lambda: train(sets, RAW), profile)
     _, winner = max((record["auprc"], record["model_version"]) for record in records)
-    if versions.current() is None:
-        versions.promote(winner)
-    predictions = publish_predictions(versions, winner, sets.test, output / "predictions")
+    predictions = publish_predictions(
+        versions, winner, sets.test, output / "predictions", expect=expect
+    )
+    _finish(build / "result", versions, records, winner)
     return sets.with_test_results(predictions, "prediction").select(
         "txn_id", "outcome", "held_out", F.lit(winner).alias("model_version"), "prediction"
     )
 
 
+def build_history(output: Folder) -> DataFrame:
+    """One row per model version of each finished build in ``output``, from the stored records.
+
+    ``n_rows`` and ``mean_age`` describe the build's source as it was read, copies included.
+    ``auroc_curve`` follows the held-out AUROC over every tenth boosting round.
+    """
+    versions, rows = ModelVersions(output / "models"), []
+    for number in _builds(output):
+        build = output / "builds" / number
+        if not (build / "result").is_committed():
+            continue
+        result = (build / "result").read_json("result.json")
+        n_rows = (build / "reports" / "overview").read_rows().first().n_rows
+        columns = (build / "reports" / "columns").read_rows()
+        mean_age = columns.where(F.col("column_name") == AGE).first().mean_value
+        for version in result["versions"]:
+            run = versions.record(version)
+            curve = [point["auroc"] for point in run["auroc_by_round"]]
+            tested = (run["n_test"], curve, run["auprc"], version == result["winner"])
+            rows.append((number, version, run["run_name"], n_rows, mean_age, *tested))
+    return small_table(output.spark, rows, _HISTORY)
+
+
 def _checked_input(table: DataFrame) -> DataFrame:
     """The columns that the job needs. Raises ``ValueError`` if any is missing or mistyped."""
     needed = ["txn_id", *ATTRIBUTES, "outcome"]
@@ -96,9 +132,16 @@ def _checked_input(table: DataFrame) -> DataFrame:
     return table.select(*needed)
 
 
+def _given(transactions: DataFrame, table: DataFrame) -> DataFrame:
+    """Without ids that were made up on reading, as those depend on how the files are split."""
+    return transactions if "txn_id" in table.columns else transactions.drop("txn_id")
+
+
 def _split(transactions: DataFrame, seed: int) -> DataFrame:
     """The usable rows with ``held_out``. The cut is found on their ids alone."""
     ids = materialize(distinct_transactions(transactions.where(is_usable())))
+    if ids.isEmpty():
+        raise ValueError("There are no usable transactions to train on.")
     return hold_out(usable_rows(transactions), seed=seed, ids=ids)
 
 
@@ -112,6 +155,33 @@ def _claim(folder: Folder, arguments: dict) -> None:
         raise ValueError(f"The output folder belongs to a job started with {started_with}.")
 
 
+def _builds(output: Folder) -> list[int]:
+    builds = output / "builds"
+    numbers = (int(name) for name in builds.names() if name.isdecimal())
+    return sorted(number for number in numbers if (builds / number).is_committed())
+
+
+def _build_number(output: Folder, state: dict) -> int:
+    """The last build if it began with this ``state`` of the source, or else a new one."""
+    builds, last = output / "builds", max(_builds(output), default=0)
+    if last and (builds / last).read_json("source.json") == state:
+        return last
+    (builds / (last + 1)).write_json("source.json", state)
+    (builds / (last + 1)).commit()
+    return last + 1
+
+
+def _finish(result: Folder, versions: ModelVersions, records: list[dict], winner: int) -> None:
+    """Make the winner current, once, so that a rerun doesn't undo a later choice of version."""
+    if result.is_committed():
+        return
+    if versions.current() != winner:
+        versions.promote(winner)
+    trained = sorted(record["model_version"] for record in records)
+    result.write_json("result.json", {"versions": trained, "winner": winner})
+    result.commit()
+
+
 def _step(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
     """The rows stored in ``folder``, computed first unless an earlier run finished them."""
     if not folder.is_committed():

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.models.registry import ModelVersions
@@ -10,6 +12,12 @@ from cardrisk.operators.decisions import with_numeric_labels
 from cardrisk.operators.joins import broadcast_if_small
 from cardrisk.sources.folders import Folder
 
+_UNEXPECTED = "A prediction does not meet the expectation"
+
+
+class UnexpectedPrediction(ValueError):
+    """A scored row failed the condition for publishing, so nothing was published."""
+
 
 def publish_predictions(
     versions: ModelVersions,
@@ -17,13 +25,23 @@ def publish_predictions(
     transactions: DataFrame,
     output: Folder,
     file_format: str = "parquet",
+    expect: Column | None = None,
 ) -> DataFrame:
     """Replace ``output`` with the transactions, their features and a stored version's predictions.
 
-    An unknown version or a missing attribute is refused before anything is replaced.
+    An unknown version or a missing attribute is refused before anything is replaced. ``expect`` is
+    a condition that each row is held to as it is written; one for which it is false or null raises
+    ``UnexpectedPrediction``. Like any failed write, that leaves the old predictions whole.
     """
-    scored = versions.load(version).score(transactions)
-    return output.replace_rows(scored.withColumn("model_version", F.lit(version)), file_format)
+    scored = versions.load(version).score(transactions).withColumn("model_version", F.lit(version))
+    if expect is not None:
+        scored = scored.where(F.assert_true(expect, _UNEXPECTED).isNull())
+    try:
+        return output.replace_rows(scored, file_format)
+    except (PySparkException, Py4JJavaError) as error:
+        if f"[USER_RAISED_EXCEPTION] {_UNEXPECTED}" not in str(error):
+            raise
+        raise UnexpectedPrediction(f"{_UNEXPECTED}, so {output.path} is unchanged.") from error
 
 
 def publish_logged_predictions(

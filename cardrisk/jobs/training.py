@@ -72,12 +72,13 @@ def train_and_register(
     source: str,
     run_names: Sequence[str] = (RAW, BALANCED),
     settings: Boosting = STANDARD,
+    build: int | None = None,
 ) -> list[dict[str, Any]]:
     """Store the raw and the balanced run as the next two versions, and return their records.
 
     A record holds the run's parameters, its ``source``, how its decisions fared on the test rows,
-    and its AUROC on them by round. A run that is stored for the same rows, features and settings is
-    not trained again, so a restart duplicates nothing.
+    and its AUROC on them by round. A run that is stored for the same rows, features, settings and
+    ``build`` number, if one is given, is not trained again, so a restart duplicates nothing.
     """
     origin = {
         "source": source,
@@ -85,6 +86,8 @@ def train_and_register(
         "attributes": sets.encoding.attributes,
         "parameters": asdict(settings),
     }
+    if build is not None:
+        origin["build"] = build
     offset = _version_offset(versions, origin)
 
     def run(run_name: str) -> dict[str, Any]:

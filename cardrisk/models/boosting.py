@@ -76,7 +76,7 @@ class FraudModel:
 
     def save(self, folder: Folder) -> None:
         self.encoding.save(folder)
-        self.booster.write().session(folder.spark).overwrite().save((folder / "booster").path)
+        (folder / "booster").replace(self.booster.write().session(folder.spark).save)
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``features``, the ``probability`` of fraud and the ``prediction``, 1.0 or 0.0.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -102,16 +102,19 @@ class Folder:
         Raises ``ValueError``, touching nothing, if the folder holds anything but a table's files.
         """
         of_a_table = ("part-", *_HIDDEN_PREFIXES, *(f"{name}=" for name in partition_by))
-        held = self.names()
-        for name in held:
+        for name in self.names():
             if not name.startswith(of_a_table):
                 raise ValueError(f"Not replacing {self.path}: it holds {name}.")
-        target = self._aside("_incoming") if held else self
-        rows.write.save(target.path, file_format, "append", list(partition_by))
-        if held:
-            self._swap_in(target)
+        self.replace(lambda path: rows.write.save(path, file_format, "append", list(partition_by)))
         return self.read_rows(rows.schema if file_format == "parquet" else None, file_format)
 
+    def replace(self, write: Callable[[str], None]) -> None:
+        """Make what ``write`` puts at a path the folder's content, without deleting anything."""
+        target = self._aside("_incoming") if self.names() else self
+        write(target.path)
+        if target is not self:
+            self._swap_in(target)
+
     def read_rows(
         self, schema: StructType | None = None, file_format: str = "parquet"
     ) -> DataFrame:

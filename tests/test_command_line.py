@@ -24,7 +24,7 @@ def test_a_mistake_ends_with_a_message(folder):
         main(["run", "class_shares", folder.path])
 
 
-def test_from_a_flat_extract_to_predictions(spark, folder, tmp_path):
+def test_from_a_flat_extract_to_predictions(spark, folder, tmp_path, capsys):
     rows = [transaction(n, amount=n + 500 * (n > 59), outcome=int(n > 59)) for n in range(200)]
     lines = [",".join(str(row[name]) for name in EXTRACT_HEADERS.values()) for row in rows]
     (tmp_path / "cards.csv").write_text("\n".join([",".join(EXTRACT_HEADERS), *lines]))
@@ -37,6 +37,10 @@ def test_from_a_flat_extract_to_predictions(spark, folder, tmp_path):
     main(["score", f"{built}/models", f"{loaded}/transactions", scored])
     with pytest.raises(SystemExit, match="would replace the transactions"):
         main(["score", f"{built}/models", scored, scored])
+    with pytest.raises(SystemExit, match="does not meet the expectation"):
+        main(["score", f"{built}/models", "extracted", scored, "--expect", "prediction = 1"])
+    main(["history", built])
+    assert "smote_data" in capsys.readouterr().out
 
     counts = spark.read.parquet(scored).groupBy("outcome", "prediction").count()
     assert_rows(counts, [(False, 0.0, 60), (True, 1.0, 140)])

@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cardrisk.jobs.end_to_end import build_fraud_model
+from cardrisk.jobs.end_to_end import build_fraud_model, build_history
 from cardrisk.jobs.retraining import newly_labelled, retrain_and_promote
-from cardrisk.jobs.scoring import publish_predictions
+from cardrisk.jobs.scoring import UnexpectedPrediction, publish_predictions
 from cardrisk.jobs.training import register_final_model, train_and_register
 from cardrisk.models.boosting import Boosting
 from cardrisk.models.registry import ModelVersions
@@ -21,7 +21,8 @@ def test_a_stopped_build_resumes_with_its_split_and_its_versions(folder, small_d
     source = tables.table_path(small_dir, "card_transactions")
     with stop_before("card_fraud/2/_COMMITTED"):
         build_fraud_model(source, folder, settings=TINY)
-    finished = [folder / "split", folder / "models" / "card_fraud" / 1 / "booster" / "data"]
+    build = folder / "builds" / 1
+    finished = [build / "split", folder / "models" / "card_fraud" / 1 / "booster" / "data"]
     files = [step.names() for step in finished]
 
     result = rows_of(build_fraud_model(source, folder, settings=TINY))
@@ -38,10 +39,10 @@ def test_a_stopped_build_resumes_with_its_split_and_its_versions(folder, small_d
 
     assert [point["boosting_round"] for point in raw["auroc_by_round"]] == [2]
     assert raw["auroc_by_round"][0]["auroc"] > 0.6
-    assert (folder / "reports" / "overview").read_rows().count() == len(ATTRIBUTES) + 2
-    assert (folder / "reports" / "columns").read_rows().count() == len(ATTRIBUTES)
-    assert (folder / "reports" / "classes").read_rows().count() == 3
-    honest, fraud = rows_of((folder / "reports" / "balancing").read_rows())
+    assert (build / "reports" / "overview").read_rows().count() == len(ATTRIBUTES) + 2
+    assert (build / "reports" / "columns").read_rows().count() == len(ATTRIBUTES)
+    assert (build / "reports" / "classes").read_rows().count() == 3
+    honest, fraud = rows_of((build / "reports" / "balancing").read_rows())
     assert sum(honest[1:]) == sum(fraud[1:])
     with pytest.raises(ValueError, match="belongs to a job"):
         build_fraud_model(source, folder, seed=7, settings=TINY)
@@ -56,9 +57,51 @@ def test_a_table_with_the_extracts_names_and_no_key_can_be_built_from(spark, fol
     is_right = F.col("prediction") == F.col("outcome")
     assert_rows(result.groupBy(is_right).count(), [(True, 30), (None, 120)])
 
-    flat.union(flat.limit(1)).toDF(*headers).createOrReplaceTempView("flat_cards")
-    with pytest.raises(ValueError, match="belongs to a job"):
-        build_fraud_model("flat_cards", folder, settings=TINY)
+    flat.repartition(3).toDF(*headers).createOrReplaceTempView("flat_cards")
+    build_fraud_model("flat_cards", folder, settings=TINY)
+    assert ModelVersions(folder / "models").versions() == [1, 2]
+
+
+def test_a_changed_table_is_built_anew_and_published_only_in_full(spark, folder):
+    rows = [transaction(n, amount=n % 3, outcome=n % 3 > 0) for n in range(150)]
+    versions, predictions = ModelVersions(folder / "models"), folder / "predictions"
+
+    def state():
+        return rows_of(predictions.read_rows()), versions.current(), rows_of(build_history(folder))
+
+    frame(spark, rows).createOrReplaceTempView("growing")
+    build_fraud_model("growing", folder, settings=TINY)
+    before, first_record = state(), versions.record(1)
+
+    # The new row has no label, so even the same usable rows make a new build.
+    frame(spark, [*rows, transaction(150, outcome=None)]).createOrReplaceTempView("growing")
+    last_id = predictions.read_rows().agg(F.max("txn_id")).first()[0]
+    with pytest.raises(UnexpectedPrediction):
+        build_fraud_model("growing", folder, settings=TINY, expect=F.col("txn_id") < last_id)
+    assert state() == before
+
+    split = (folder / "builds" / 2 / "split").names()
+    build_fraud_model("growing", folder, settings=TINY)
+    assert (folder / "builds" / 2 / "split").names() == split
+    assert (versions.versions(), versions.current()) == ([1, 2, 3, 4], 4)
+    assert_rows(predictions.read_rows().groupBy("model_version").count(), [(4, 30)])
+    assert_rows(
+        build_history(folder).select("build", "model_version", "n_rows", "is_winner"),
+        [(1, 1, 150, False), (1, 2, 150, True), (2, 3, 151, False), (2, 4, 151, True)],
+    )
+    assert versions.record(1) == first_record
+    assert versions.load(1).score(frame(spark, rows)).count() == 150
+
+    versions.promote(2)
+    build_fraud_model("growing", folder, settings=TINY)
+    assert versions.current() == 2
+
+
+def test_a_table_without_usable_rows_is_refused(spark, folder):
+    frame(spark, [transaction(1, outcome=None)]).createOrReplaceTempView("unlabelled")
+    with pytest.raises(ValueError, match="no usable transactions"):
+        build_fraud_model("unlabelled", folder)
+    assert build_history(folder).isEmpty()
 
 
 def test_changed_rows_get_new_versions_and_the_same_rows_none(spark, folder):
