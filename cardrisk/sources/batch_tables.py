@@ -78,7 +78,7 @@ class BatchTable:
         return sorted(int(number) for prefix, _, number in parts if prefix == kind)
 
     def _commit(self, rows: DataFrame, part: str) -> None:
-        rows.write.mode("overwrite").parquet((self.folder / part).path)
+        (self.folder / part).replace(rows.write.mode("append").parquet)
         (self.folder / "_commits").mark(part)
 
     def _load(self, parts: Sequence[str]) -> DataFrame:

@@ -110,7 +110,7 @@ class Folder:
 
     def replace(self, write: Callable[[str], None]) -> None:
         """Make what ``write`` puts at a path the folder's content, without deleting anything."""
-        target = self._aside("_incoming") if self.names() else self
+        target = self._aside("_incoming") if self.exists() else self
         write(target.path)
         if target is not self:
             self._swap_in(target)
