@@ -63,6 +63,17 @@ def test_asking_for_more_than_there_are_gives_each_once(vocabulary, processor):
     assert {sample["log_inclusion"] for sample in samples} == {0.0}
 
 
+def test_unigram_scores_are_taken_as_log_probabilities(model_path, processor, monkeypatch):
+    # The scores are made up for the test; the pieces are those of the real model.
+    scores = -np.random.default_rng(3).uniform(2, 14, len(processor))
+    monkeypatch.setattr(SentencePieceProcessor, "get_score", lambda _, ids: scores[ids].tolist())
+    unigram = Vocabulary.load(model_path)
+    assert unigram.log_probs == pytest.approx(scores)
+    expected = all_segmentations(unigram, processor, "to be")
+    [samples] = draw(unigram, ["to be"], len(expected))
+    assert {tuple(s["ids"]): math.exp(s["log_prob"]) for s in samples} == pytest.approx(expected)
+
+
 def test_samples_follow_sampling_without_replacement(vocabulary, processor):
     chances = all_segmentations(vocabulary, processor, "to be")
     runs = draw(vocabulary, ["to be"] * 20_000, 3)
