@@ -1,8 +1,9 @@
 """Rebuilding conversations from mail or forum messages that quote one another with ``>``.
 
 Messages have a ``message_id``, a ``role``, a ``text``, and a ``sent_at`` of any sortable type. Only
-hashes of passages are joined, each quoted passage with the one message that first wrote it. Reply
-chains are then followed by pointer jumping, which halves the longest in every round.
+hashes of passages are joined, alone and together with the quotes nested in them. Writers are
+grouped before each join, so a passage that many have written multiplies no rows. Reply chains are
+then followed by pointer jumping, which halves the longest in every round.
 """
 
 from __future__ import annotations
@@ -21,19 +22,28 @@ CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 _MARKERS = r"^[ \t>]*"
 _QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 # "On Monday, Kim wrote:" just above a quotation.
-_ATTRIBUTION = r"(?md)^.*(wrote|writes|said|schrieb.{0,80}|a écrit|escribió) ?:[ \t\r]*\n(?=\s*>)"
+_WROTE = r"(wrote|writes|said|schrieb.{0,80}|a écrit|escribió) ?:"
+_ATTRIBUTION = rf"(?md)^.*{_WROTE}[ \t\r]*\n(?=\s*>)"
 _KEY_WIDTH = 6
+# How a message fits a quote, from worst to best: by a passage that others wrote too, by one that is
+# traced to it, by all its text and what it answers, or by all its text and every quote in it.
+_GUESSED, _TRACED, _SAME_EXCHANGE, _SAME_HISTORY = range(4)
 
 
 def link_replies(messages: DataFrame, within: Sequence[str] = (), min_chars: int = 8) -> DataFrame:
     """Each message's ``conversation_id``, ``turn``, ``parent_id``, ``depth`` and own ``content``.
 
     A passage is a line or a paragraph of one quote level and at least ``min_chars`` characters,
-    compared without case and spacing, so quotes may be rewrapped. Its original is the first message
-    that has it unquoted and agrees in the columns ``within``. The parent is the earlier original
-    quoted at the shallowest level; of several, the one quoted most, then the latest. A message
-    without a parent starts a conversation and names it. Turns count from 1 by depth, time and id,
-    so a reply always follows its parent. ``content`` is the text without quotes and attributions.
+    compared without case and spacing, so quotes may be rewrapped. Its original is an earlier
+    message that has it unquoted and agrees in the columns ``within``. Of several writers, it is the
+    one whose own quote agrees with the quote nested in the passage, or the first of those that do.
+    The parent is the original quoted at the shallowest level; of several, the one quoted in full,
+    then the one quoted most, then the latest. Only if no level tells its writers apart is a
+    passage put down to the first of them all.
+
+    A message without a parent starts a conversation and names it. Turns count from 1 by depth, time
+    and id, so a reply always follows its parent. ``content`` is the text without quotes and
+    attributions.
 
     Repeated rows count once. Rows that share an id but differ are different messages, and ``root``
     tells their conversations apart. Null times and ids sort first. A null or empty text is a
@@ -94,13 +104,24 @@ def without_quotes(text: Column) -> Column:
 
 
 def _passages(text: Column, scope: Column, min_chars: int) -> Column:
-    """The quote ``level``, 128-bit ``digest`` and ``n_chars`` of each line and paragraph."""
+    """The quote ``level``, ``digest`` and ``n_chars`` of lines, paragraphs and ``whole`` levels."""
 
     def parse(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _MARKERS, 0), F.lit(">"))
         body = F.trim(F.regexp_replace(F.lower(line), rf"{_MARKERS}\s*|\s{{2,}}|[^\S ]", " "))
         return F.struct(level.alias("level"), body.alias("body"))
 
+    def without_repeated_blanks(lines: Column) -> Column:
+        return F.filter(lines, lambda one, at: (one.body != "") | (F.get(lines, at - 1).body != ""))
+
+    def without_attributions(lines: Column) -> Column:
+        def is_kept(line: Column, at: Column) -> Column:
+            below = F.get(lines, at + F.when(F.get(lines, at + 1).body == "", 2).otherwise(1))
+            opens_quote = F.coalesce(below.level > line.level, F.lit(False))
+            return ~(opens_quote & line.body.rlike(f"{_WROTE}$"))
+
+        return F.filter(lines, is_kept)
+
     def with_paragraphs(lines: Column) -> Column:
         def glued(line: Column, at: Column) -> Column:
             above = F.get(lines, at - 1)
@@ -115,34 +136,103 @@ def _passages(text: Column, scope: Column, min_chars: int) -> Column:
         paragraphs = F.split(F.array_join(F.transform(lines, glued), ""), "\n")
         return F.concat(lines, F.transform(paragraphs, unglued))
 
-    passages = bind(F.transform(F.split(or_empty(text), "\n"), parse), with_paragraphs)
-    return F.transform(
-        F.filter(passages, lambda passage: F.length(passage.body) >= max(min_chars, 1)),
-        lambda passage: F.struct(
-            passage.level.alias("level"),
-            F.unhex(F.md5(F.concat_ws(" ", scope, passage.body))).alias("digest"),
-            F.length(passage.body).alias("n_chars"),
-        ),
-    )
+    def levels(lines: Column) -> Column:
+        def joined(level: Column) -> Column:
+            own = F.filter(lines, lambda line: (line.level == level) & (line.body != ""))
+            return F.struct(level.alias("level"), F.array_join(own["body"], " ").alias("body"))
+
+        return F.transform(F.sort_array(F.array_distinct(lines["level"])), joined)
+
+    def digested(passages: Column, whole: bool) -> Column:
+        return F.transform(
+            F.filter(passages, lambda passage: F.length(passage.body) >= max(min_chars, 1)),
+            lambda passage: F.struct(
+                passage.level.alias("level"),
+                _digest(scope, passage.body).alias("digest"),
+                F.length(passage.body).alias("n_chars"),
+                F.lit(whole).alias("whole"),
+            ),
+        )
+
+    def all_passages(lines: Column) -> Column:
+        return F.concat(digested(with_paragraphs(lines), False), digested(levels(lines), True))
+
+    def distinct(ordered: Column) -> Column:
+        # array_distinct compares every two structs, which is too slow for a text of many lines.
+        return F.filter(ordered, lambda passage, at: ~passage.eqNullSafe(F.get(ordered, at - 1)))
+
+    found = F.transform(F.split(or_empty(text), "\n"), parse)
+    for step in (without_repeated_blanks, without_attributions, all_passages):
+        found = bind(found, step)
+    return bind(F.sort_array(found), distinct)
+
+
+def _digest(*parts: Column) -> Column:
+    return F.unhex(F.md5(F.concat_ws(" ", *parts)))
+
+
+def _clues(passages: Column) -> Column:
+    """What a quote and its original can have in common, and the ``fit`` that each clue shows."""
+
+    def clue(passage: Column, digest: Column, fit: int) -> Column:
+        return passage.withField("digest", digest).withField("fit", F.lit(fit)).dropFields("whole")
+
+    def in_context(levels: Column) -> Column:
+        def with_nested(one: Column, nested: Column, fit: int) -> Column:
+            digests = F.transform(F.array_prepend(nested, one), lambda each: F.hex(each.digest))
+            return clue(one, _digest(F.lit(fit), digests), fit)
+
+        def exchange(one: Column) -> Column:
+            answered = F.filter(levels, lambda other: other.level == one.level + 1)
+            return with_nested(one, answered, _SAME_EXCHANGE)
+
+        def history(one: Column) -> Column:
+            deeper = F.filter(levels, lambda other: other.level > one.level)
+            return with_nested(one, deeper, _SAME_HISTORY)
+
+        return F.concat(F.transform(levels, exchange), F.transform(levels, history))
+
+    parts = F.filter(passages, lambda passage: ~passage.whole)
+    alone = F.transform(parts, lambda part: clue(part, part.digest, _GUESSED))
+    return F.concat(alone, bind(F.filter(passages, lambda passage: passage.whole), in_context))
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
     """``key`` and ``parent`` of the messages that quote an earlier one."""
-    passages = stored(parsed.select("key", F.inline("passages")).distinct(), "passages")
-    written = passages.where(F.col("level") == 0).groupBy("digest")
-    originals = written.agg(F.min("key").alias("original"), F.count("*").alias("n_writers"))
-    quotes = passages.where(F.col("level") > 0).withColumn("salt", F.xxhash64("key"))
-    matched = lookup_join(
-        quotes, stored(originals, "originals"), ["digest"], "inner", "salt", _KEY_WIDTH + 2
+    is_quote = (F.col("level") > 0) & (F.col("original") < F.col("key"))
+    is_guess = F.col("fit") == _GUESSED
+    matched = _with_originals(parsed.select("key", F.inline(_clues(F.col("passages")))), ["digest"])
+    fit = F.when(is_guess & (F.col("n_writers") == 1), _TRACED).otherwise(F.col("fit"))
+    matched = stored(matched.withColumn("fit", fit).where(is_quote | is_guess), "passages")
+
+    # Trimmed quotes have other digests, but the nested one still names whom the writer answered.
+    answered = _best_originals(matched.where(is_quote), "key", "level").select(
+        "key", (F.col("level") - 1).alias("level"), F.col("original").alias("answered")
     )
+    shared = matched.where(is_guess).drop("original", "n_writers").join(answered, ["key", "level"])
+    traced = _with_originals(stored(shared, "shared-passages"), ["digest", "answered"])
+    matched = matched.unionByName(traced.drop("answered").withColumn("fit", F.lit(_TRACED)))
+    return _best_originals(matched.where(is_quote), "key").withColumnRenamed("original", "parent")
+
+
+def _with_originals(clues: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The clues that were written unquoted, with their ``n_writers`` and first ``original``."""
+    written = clues.where(F.col("level") == 0).groupBy(*on)
+    originals = written.agg(F.min("key").alias("original"), F.count("*").alias("n_writers"))
+    salted, width = clues.withColumn("salt", F.xxhash64("key")), len(on) * _KEY_WIDTH + 2
+    matched = lookup_join(salted, stored(originals, "originals"), on, "inner", "salt", width)
+    return matched.drop("salt")
+
+
+def _best_originals(quotes: DataFrame, *per: str) -> DataFrame:
+    """The ``original`` that fits each group of matched quotes best."""
     # A signature or a greeting that many have written says little about whom a message answers.
-    votes = (
-        matched.where(F.col("original") < F.col("key"))
-        .groupBy("key", "original", "level")
-        .agg(F.sum(F.ceil(F.col("n_chars") / F.col("n_writers"))).alias("weight"))
+    votes = quotes.groupBy("key", "original", "level").agg(
+        F.max("fit").alias("fit"),
+        F.sum(F.ceil(F.col("n_chars") / F.col("n_writers"))).alias("weight"),
     )
-    best = F.max(F.struct(-F.col("level"), "weight", "original"))
-    return votes.groupBy("key").agg(best["original"].alias("parent"))
+    best = F.max(F.struct(F.col("fit") > _GUESSED, -F.col("level"), "fit", "weight", "original"))
+    return votes.groupBy(*per).agg(best["original"].alias("original"))
 
 
 def _with_roots(replies: DataFrame) -> DataFrame:

@@ -64,6 +64,55 @@ def test_a_random_forest_with_a_long_chain_and_a_hot_message_is_rebuilt(spark, n
     assert_rows(links, expected.values())
 
 
+def assert_parents(spark, mail):
+    """``mail`` holds each message's id, the id of its parent and its text, in the order sent."""
+    rows = [(number, number, "user", text) for number, _, text in mail]
+    roots = {}
+    for number, parent, _ in mail:
+        roots[number] = roots.get(parent, number)
+    turns = link_replies(small_table(spark, rows, COLUMNS))
+    assert_rows(
+        turns.select("message_id", "parent_id", "conversation_id"),
+        [(number, parent, roots[number]) for number, parent, _ in mail],
+    )
+
+
+def test_nested_quotes_tell_the_writers_of_a_stock_answer_apart(spark, either_join):
+    # These messages are made up for the test.
+    mail = [
+        (1, None, "The printer is stuck."),
+        (2, None, "The router blinks.\nIt began today."),
+        (3, None, "The screen stays dark."),
+        (4, 1, "Kim wrote:\n> The printer is stuck.\nPlease restart it.\nThen call us."),
+        (5, 2, "Kim wrote:\n> The router blinks.\n> It began today.\n"
+               "Please restart it.\nThen call us."),
+        (6, 4, "> > The printer is stuck.\n> Please restart it.\n> Then call us.\nThat helped."),
+        (7, 5, "> Kim wrote:\n>\n>\n>> The router\n>> blinks. It began today.\n"
+               "> Please restart it. Then\n> call us.\nThat helped."),
+        (8, 7, ">>> The router blinks. It began today.\n>> Please restart it. Then call us.\n"
+               "> That helped.\nOnly the third level differs."),
+        (9, 5, ">> It began today.\n> Then call us.\nBoth quotes are trimmed."),
+        (10, 3, ">> The screen stays dark.\n> Please restart it.\nMy parent was deleted."),
+        (11, 3, "> Kim wrote:\n>> The screen stays dark.\nAn attribution is no passage."),
+    ]
+    assert_parents(spark, mail)
+
+
+def test_the_first_writer_is_taken_where_quotes_cannot_decide(spark):
+    # These messages are made up for the test.
+    mail = [
+        (1, None, "Tell me a story.\nKeep it short."),
+        (2, None, "Tell me a story.\nKeep it short."),
+        (3, 1, "> Tell me a story.\n> Keep it short.\nOnce upon a time."),
+        (4, 1, "> Keep it short.\nI will try to."),
+        (5, None, "How do tales begin?"),
+        (6, 5, "> How do tales begin?\nOnce upon a time."),
+        (7, 5, "> How do tales begin?\nOnce upon a time."),
+        (8, 6, ">> How do tales begin?\n> Once upon a time.\nYou both say so."),
+    ]
+    assert_parents(spark, mail)
+
+
 def test_quotes_link_only_within_their_forum(spark):
     # These messages are made up for the test.
     rows = [(1, 1, "a", "a common remark"), (2, 2, "b", "> a common remark")]
