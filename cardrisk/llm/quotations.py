@@ -33,13 +33,13 @@ _GUESSED, _TRACED, _SAME_EXCHANGE, _SAME_HISTORY = range(4)
 def link_replies(messages: DataFrame, within: Sequence[str] = (), min_chars: int = 8) -> DataFrame:
     """Each message's ``conversation_id``, ``turn``, ``parent_id``, ``depth`` and own ``content``.
 
-    A passage is a line or a paragraph of one quote level and at least ``min_chars`` characters,
-    compared without case and spacing, so quotes may be rewrapped. Its original is an earlier
-    message that has it unquoted and agrees in the columns ``within``. Of several writers, it is the
-    one whose own quote agrees with the quote nested in the passage, or the first of those that do.
-    The parent is the original quoted at the shallowest level; of several, the one quoted in full,
-    then the one quoted most, then the latest. Only if no level tells its writers apart is a
-    passage put down to the first of them all.
+    A passage is a line or a paragraph of one quote level and of any length, compared without case
+    and spacing, so quotes may be rewrapped. Its original is an earlier message that has it unquoted
+    and agrees in the columns ``within``. Of several writers, it is the one whose own quote agrees
+    with the quote nested in the passage, or the first of those that do. The parent is the original
+    quoted at the shallowest level; of several, the one quoted in full, then the one quoted most,
+    then the latest. Only if no level tells its writers apart is a passage put down to the first of
+    them all, and that guess takes ``min_chars`` characters.
 
     A message without a parent starts a conversation and names it. Turns count from 1 by depth, time
     and id, so a reply always follows its parent. ``content`` is the text without quotes and
@@ -56,10 +56,10 @@ def link_replies(messages: DataFrame, within: Sequence[str] = (), min_chars: int
         key.alias("key"),
         "role",
         without_quotes(F.col("text")).alias("content"),
-        _passages(F.col("text"), scope, min_chars).alias("passages"),
+        _passages(F.col("text"), scope).alias("passages"),
     )
     parsed = stored(parsed.dropDuplicates(["key"]), "messages")
-    placed = parsed.drop("passages").join(_with_roots(_parents(parsed)), "key", "left")
+    placed = parsed.drop("passages").join(_with_roots(_parents(parsed, min_chars)), "key", "left")
     placed = placed.withColumns(
         {"root": F.coalesce("root", "key"), "depth": F.coalesce("depth", F.lit(0))}
     )
@@ -103,7 +103,7 @@ def without_quotes(text: Column) -> Column:
     return F.btrim(F.regexp_replace(unattributed, _QUOTED_LINE, ""), F.lit(WHITE_SPACE))
 
 
-def _passages(text: Column, scope: Column, min_chars: int) -> Column:
+def _passages(text: Column, scope: Column) -> Column:
     """The quote ``level``, ``digest`` and ``n_chars`` of lines, paragraphs and ``whole`` levels."""
 
     def parse(line: Column) -> Column:
@@ -145,7 +145,7 @@ def _passages(text: Column, scope: Column, min_chars: int) -> Column:
 
     def digested(passages: Column, whole: bool) -> Column:
         return F.transform(
-            F.filter(passages, lambda passage: F.length(passage.body) >= max(min_chars, 1)),
+            F.filter(passages, lambda passage: passage.body != ""),
             lambda passage: F.struct(
                 passage.level.alias("level"),
                 _digest(scope, passage.body).alias("digest"),
@@ -197,7 +197,7 @@ def _clues(passages: Column) -> Column:
     return F.concat(alone, bind(F.filter(passages, lambda passage: passage.whole), in_context))
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
+def _parents(parsed: DataFrame, min_chars: int) -> DataFrame:
     """``key`` and ``parent`` of the messages that quote an earlier one."""
     is_quote = (F.col("level") > 0) & (F.col("original") < F.col("key"))
     is_guess = F.col("fit") == _GUESSED
@@ -212,7 +212,8 @@ def _parents(parsed: DataFrame) -> DataFrame:
     shared = matched.where(is_guess).drop("original", "n_writers").join(answered, ["key", "level"])
     traced = _with_originals(stored(shared, "shared-passages"), ["digest", "answered"])
     matched = matched.unionByName(traced.drop("answered").withColumn("fit", F.lit(_TRACED)))
-    return _best_originals(matched.where(is_quote), "key").withColumnRenamed("original", "parent")
+    telling = matched.where(is_quote & (~is_guess | (F.col("n_chars") >= min_chars)))
+    return _best_originals(telling, "key").withColumnRenamed("original", "parent")
 
 
 def _with_originals(clues: DataFrame, on: Sequence[str]) -> DataFrame:

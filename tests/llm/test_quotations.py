@@ -113,6 +113,23 @@ def test_the_first_writer_is_taken_where_quotes_cannot_decide(spark):
     assert_parents(spark, mail)
 
 
+def test_short_passages_link_if_their_writer_is_known(spark):
+    # These messages are made up for the test.
+    mail = [
+        (1, None, "你好吗？"),
+        (2, 1, "> 你好吗？\nYes."),
+        (3, None, "Is the shop open today?"),
+        (4, 3, "> Is the shop open today?\nYes."),
+        (5, 4, ">> Is the shop open today?\n> Yes.\nThanks!"),
+        (6, 2, ">> 你好吗？\n> Yes.\nGlad to hear it."),
+        (7, 5, "> Thanks!\nYou are welcome."),
+        (8, 7, "> You are welcome.\nYes.\nSee you there."),
+        (9, 8, ">> You are welcome.\n> Yes.\nThis quote is trimmed."),
+        (10, None, "> Yes.\nNothing tells whose yes this is."),
+    ]
+    assert_parents(spark, mail)
+
+
 def test_quotes_link_only_within_their_forum(spark):
     # These messages are made up for the test.
     rows = [(1, 1, "a", "a common remark"), (2, 2, "b", "> a common remark")]
