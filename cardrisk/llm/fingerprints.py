@@ -23,8 +23,9 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE)
     """The sorted, distinct hashes that the sketch of a whole text keeps.
 
     Case and white space are ignored, and fewer words than a shingle's are one shingle. A null or
-    empty text has an empty sketch, and so may a text of about ``scale`` words or fewer. The sketch
-    depends on nothing but the text, so ids, repeated rows and other columns don't matter.
+    empty text has an empty sketch, and so has one of n distinct shingles with probability
+    ``(1 - 1 / scale) ** n``: by default 45% of ten-word texts and 12% of twenty-word texts. The
+    sketch depends on nothing but the text, so ids, repeated rows and other columns don't matter.
     """
     if shingle_words < 1 or scale < 1:
         raise ValueError("shingle_words and scale must be at least 1.")
@@ -46,20 +47,31 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda value: F.hex(value)), ",")
 
 
-def resemblance(left: Column, right: Column) -> Column:
-    """Estimates the Jaccard similarity from two sketches. Equal ones give 1, even if empty."""
+def text_digest(text: Column) -> Column:
+    """Tells texts apart where their sketches are empty. It too ignores case and white space."""
+    return F.md5(F.array_join(words(F.lower(text)), " "))
+
+
+def resemblance(left: Column, right: Column, same_text: Column | bool = True) -> Column:
+    """Estimates the Jaccard similarity from two sketches.
+
+    Two empty sketches give no evidence, so they score 1 if ``same_text`` and otherwise 0. Wherever
+    texts may be short, pass whether their ``text_digest`` is equal.
+    """
     total = F.size(left) + F.size(right)
     shared = F.size(F.array_intersect(left, right))
-    return F.coalesce(bind(shared, lambda n: F.try_divide(n, total - n)), F.lit(1.0))
+    share = bind(shared, lambda n: F.try_divide(n, total - n))
+    return F.coalesce(share, F.lit(same_text).cast("double"))
 
 
-def containment(part: Column, whole: Column) -> Column:
+def containment(part: Column, whole: Column, same_text: Column | bool = True) -> Column:
     """Estimates the share of the shingles of ``part`` that ``whole`` has too.
 
-    An empty sketch gives no evidence: it counts as contained only in another empty one.
+    An empty sketch gives no evidence: it counts as contained only in another empty one, and only
+    if ``same_text``, as in ``resemblance``.
     """
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(share, (F.size(whole) == 0).cast("double"))
+    return F.coalesce(share, ((F.size(whole) == 0) & same_text).cast("double"))
 
 
 def merged_sketches(

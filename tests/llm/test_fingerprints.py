@@ -42,6 +42,19 @@ def test_short_and_missing_texts(spark):
     )
 
 
+def test_empty_sketches_are_alike_only_for_the_same_text(spark):
+    rows = [("red fox", "Red\tfox ", 1.0), ("red fox", "old owl", 0.0)]
+    rows += [("red fox", None, 0.0), (None, " ", 1.0)]
+    pairs = documents(spark, rows, "a string, b string, likeness double")
+    a, b = (sketch(F.col(name), scale=2**40) for name in "ab")
+    same = fingerprints.text_digest(F.col("a")) == fingerprints.text_digest(F.col("b"))
+    likenesses = [resemblance(a, b, same), containment(a, b, same)]
+    assert_rows(
+        pairs.select("a", "b", F.size(a) + F.size(b), *likenesses),
+        [(left, right, 0, likeness, likeness) for left, right, likeness in rows],
+    )
+
+
 def test_merged_sketches_are_the_sketch_of_the_whole(spark, either_join):
     chapters = documents(spark, [(1, " ".join(BOOK[:1004])), (2, " ".join(BOOK[1000:2000]))])
     merged = fingerprints.merged_sketches(chapters, F.lit("book"))
