@@ -1 +1,9 @@
 """Fitting, storing, validating and explaining fraud classifiers."""
+
+from pyspark import cloudpickle
+
+from cardrisk.models import bins, growing
+
+# Tasks get these helpers with their closure, so the package needn't be installed on executors.
+cloudpickle.register_pickle_by_value(bins)
+cloudpickle.register_pickle_by_value(growing)

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.functions.draws import random_bits
 from cardrisk.models import inspection, linear, validation
-from cardrisk.models.boosting import Boosting, with_class_weights
+from cardrisk.models.boosting import Boosting, FraudModel, with_class_weights
 from cardrisk.models.registry import ModelVersions
 from cardrisk.models.training_sets import RAW, TrainingSets, fit_on_all
 from cardrisk.models.trees import Trees
@@ -116,6 +117,22 @@ def test_only_shuffling_the_cause_of_fraud_hurts(abroad_is_fraud):
     assert list(drops.values()) == [0.0] * 17
 
 
+def test_shuffled_areas_are_found_without_encoding_each_variant(spark, sets, model, monkeypatch):
+    recipients, donors = (
+        sets.test.orderBy(random_bits("txn_id", purpose), "txn_id").collect()
+        for purpose in ("recipient", "donor")
+    )
+    expected = {}
+    for name in ("amount", "txn_domain"):
+        rows = [row.asDict() | {name: donor[name]} for row, donor in zip(recipients, donors)]
+        expected[name] = validation.score_auroc(model, frame(spark, rows))
+
+    monkeypatch.setattr(FraudModel, "score", lambda *_: pytest.fail("Variants were encoded."))
+    report = inspection.permutation_importance(model, sets.test)
+    areas = dict(report.select("column_name", "shuffled_auroc").collect())
+    assert {name: areas[name] for name in expected} == pytest.approx(expected, rel=1e-12)
+
+
 def test_a_backtest_learns_nothing_from_its_own_month(spark):
     def month(number, is_fraud):
         rows = [(100 * number + n, n % 2) for n in range(100)]
