@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm import voronoi
-from cardrisk.llm.frames import annotate, document_key, spread, stored
+from cardrisk.llm.frames import annotate, bound_arrow_batches, document_key, spread, stored
 from cardrisk.llm.shingles import islands, lone_sets, probe_share, shingle_set
 from cardrisk.llm.text import bind
 from cardrisk.operators.joins import broadcast_if_small, lookup_join
@@ -89,6 +89,7 @@ def _join(
     if shingle_words < 1 or not 0 < similarity <= 1 or region_points < 2:
         raise ValueError("Need shingle_words >= 1, 0 < threshold <= 1 and region_points >= 2.")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
+    bound_arrow_batches(docs.sparkSession)
     texts = spread(docs).select(document_key().alias("key"), "text")
     probe = shingle_set(F.col("text"), shingle_words, probe_share(threshold))
     numbered = texts.select("key", probe.alias("set"), F.monotonically_increasing_id().alias("row"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.draws import DEFAULT_SEED
 from cardrisk.llm.blocks import text_blocks
-from cardrisk.llm.frames import spread
+from cardrisk.llm.frames import bound_arrow_batches, spread
 from cardrisk.llm.piece_lattice import END_OF_CHUNK, Lattice, Vocabulary
 from cardrisk.operators.arrow_arrays import as_lists
 
@@ -64,6 +64,7 @@ def sample_segmentations(
     if n_samples < 1 or alpha < 0:
         raise ValueError("Need n_samples >= 1 and alpha >= 0.")
     vocabulary = _load(model_path)
+    bound_arrow_batches(docs.sparkSession)
 
     @F.arrow_udf(_SAMPLES)
     def sample(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

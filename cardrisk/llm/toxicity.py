@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardrisk.llm.blocks import text_blocks
-from cardrisk.llm.frames import spread, stored
+from cardrisk.llm.frames import bound_arrow_batches, spread, stored
 from cardrisk.operators.arrow_arrays import as_lists
 from cardrisk.operators.joins import broadcast_if_small
 
@@ -62,6 +62,7 @@ class ToxicityModel:
                     log_odds = self.bias + np.bincount(rows, terms, len(block))
                     yield pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
+        bound_arrow_batches(docs.sparkSession)
         scored = spread(docs).withColumn("score", probability("text"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -80,6 +81,7 @@ def train_toxicity(
     conflicting labels is toxic, and a repeated document counts each time. Without both classes or
     without any telling n-gram, the model gives every text the smoothed share of toxic examples.
     """
+    bound_arrow_batches(docs.sparkSession)
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     marks = broadcast_if_small(stored(marks.where(F.col("label").isin(0, 1)), "toxic-labels"))
     examples = spread(docs.select("doc_id", "text")).join(marks, "doc_id").select("label", "text")
