@@ -2,12 +2,15 @@
 
 A value's bin is the number of its feature's thresholds that lie below it. Blocks are plain
 dictionaries of arrays, since they travel between Spark's cache and Python for every tree level.
+They are small, so that work on one stays in the processor's cache. What their codes mean is said
+once for many of them, by a codebook that comes before them in their partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import batched, islice
 
 import numpy as np
 
@@ -18,6 +21,7 @@ Step = tuple[Splits, np.ndarray]
 
 ROOT = 1
 _MOST_BUNDLE_CODES = 4096
+_BLOCK_ROWS = 100_000
 
 
 def even_thresholds(values: np.ndarray, weights: np.ndarray, n_bins: int) -> np.ndarray:
@@ -88,86 +92,143 @@ def bundled(columns: np.ndarray, offsets: np.ndarray) -> Iterator[dict]:
         first += len(table)
 
 
-def advanced(block: dict, steps: Sequence[Step]) -> dict:
-    """The block with further trees added to its rows' ``margin``."""
-    return block | {"margin": _margins(block, steps, slice(None))}
+def packed(
+    offsets: np.ndarray, columns: np.ndarray, outcome: np.ndarray, weight: np.ndarray | None = None
+) -> Iterator[dict]:
+    """A codebook and then its blocks. A block has one label, and one weight if its rows agree."""
+    bundles, labels = list(bundled(columns, offsets)), (2 * outcome - 1).astype(np.int8)
+    codes, members = [bundle.pop("codes") for bundle in bundles], []
+    for label in np.unique(labels):
+        rows = np.flatnonzero(labels == label)
+        members += np.array_split(rows, math.ceil(len(rows) / _BLOCK_ROWS))
+    yield {"bundles": bundles, "n_blocks": len(members), "is_weighted": weight is not None}
+    for rows in members:
+        block = {"codes": [own[rows] for own in codes], "label": float(labels[rows[0]])}
+        if weight is not None:
+            block["weight"] = weight[rows] if np.ptp(weight[rows]) else weight[rows[0]]
+        yield block
+
+
+def advanced(partition: Iterator[dict], steps: Sequence[Step]) -> Iterator[dict]:
+    """Codebooks and their blocks, with further trees added to the rows' ``margin``."""
+    for codebook, blocks in _by_codebook(partition):
+        margins = _margins(codebook, steps)
+        yield codebook
+        yield from (block | {"margin": margins(block)} for block in blocks)
 
 
 def histograms(
-    block: dict,
+    partition: Iterator[dict],
     steps: Sequence[Step],
     splits: Splits,
     nodes: Sequence[int],
     n_thresholds: int,
     unit: float,
-) -> np.ndarray:
-    """Sums over the rows that ``splits`` send to ``nodes``, indexed by measure, node and slot.
+) -> Iterator[np.ndarray]:
+    """Per codebook, sums over the rows that ``splits`` send to ``nodes``: by measure, node, slot.
 
     The measures are the rows, their weights if they have any, and their weighted residuals after
     the further trees in ``steps``. A threshold's slot holds the bin just above it, and the last
     slot the whole node. All terms are rounded to multiples of ``unit``.
     """
-    rows, position = slice(None), 0
-    if splits:
-        reached = _reached(block, splits)
-        rows = np.flatnonzero(np.any([reached == node for node in nodes], axis=0))
-        position = np.searchsorted(nodes, np.arange(nodes[-1] + 1)).take(reached[rows])
+    positions = np.full(2 * max(splits, default=0) + 2, len(nodes))
+    positions[nodes] = range(len(nodes))
+    for codebook, blocks in _by_codebook(partition):
+        position_of, margins = _router(codebook, splits, positions), _margins(codebook, steps)
+        sizes = [bundle["table"].shape[1] for bundle in codebook["bundles"]]
+        n_terms = 1 + codebook["is_weighted"]
+        by_code = [np.zeros((n_terms, len(nodes) * size), complex) for size in sizes]
+        for block in blocks:
+            if splits:
+                position = position_of(block["codes"])
+                rows = np.flatnonzero(position < len(nodes))
+                block = _picked(block, rows)
+                position = position.take(rows).astype(np.min_scalar_type(len(nodes) * max(sizes)))
+            terms = _terms(block, margins(block) if steps or "margin" in block else None, unit)
+            for codes, size, own in zip(block["codes"], sizes, by_code):
+                cells = (position * size + codes if len(nodes) > 1 else codes).astype(np.intp)
+                for sums, term in zip(own, terms):
+                    np.add.at(sums, cells, term)
+
+        sums = np.zeros((n_terms, len(nodes), n_thresholds + 1), complex)
+        for bundle, own in zip(codebook["bundles"], by_code):
+            entries = own.reshape(n_terms, len(nodes), -1).take(bundle["entries"], axis=2)
+            sums[..., bundle["slots"]] = np.add.reduceat(entries, bundle["starts"], axis=2)
+        sums[..., -1] = by_code[0].reshape(n_terms, len(nodes), -1).sum(axis=2)
+        yield np.concatenate([sums[-1:].imag, sums.real * unit])
+
+
+def _by_codebook(partition: Iterator[dict]) -> Iterator[tuple[dict, Iterator[dict]]]:
+    items = iter(partition)
+    return ((codebook, islice(items, codebook["n_blocks"])) for codebook in items)
+
+
+def _picked(block: dict, rows: np.ndarray) -> dict:
+    by_row = {name: own.take(rows) for name, own in block.items() if isinstance(own, np.ndarray)}
+    return block | by_row | {"codes": [own.take(rows) for own in block["codes"]]}
+
+
+def _terms(block: dict, margin: np.ndarray | None, unit: float) -> np.ndarray:
+    """The rows' weights if they have any, and their weighted residuals, in whole units.
+
+    Each has an imaginary part of 1, so that one pass both sums the rows and counts them.
+    """
     # The first tree is fitted to the labels, and the others to the slope of the logistic loss.
-    residual = label = block["label"][rows].astype(float)
-    if steps or "margin" in block:
+    label, weight = block["label"], block.get("weight")
+    residual = label / unit
+    if margin is not None:
         with np.errstate(over="ignore"):
-            residual = 4 * label / (1 + np.exp(2 * label * _margins(block, steps, rows)))
-    terms = [residual]
-    if "weight" in block:
-        terms = [weight := block["weight"][rows], weight * residual]
-    terms = [None, *(np.rint(term / unit) * unit for term in terms)]
-
-    sums = np.zeros((len(terms), len(nodes), n_thresholds + 1))
-    for bundle in block["bundles"]:
-        n_codes = bundle["table"].shape[1]
-        cell = bundle["codes"][rows].astype(np.intp)
-        if len(nodes) > 1:
-            cell += position * n_codes
-        by_code = np.array([np.bincount(cell, term, len(nodes) * n_codes) for term in terms])
-        by_code = by_code.reshape(len(terms), len(nodes), n_codes)
-        entries = by_code.take(bundle["entries"], axis=2)
-        sums[..., bundle["slots"]] = np.add.reduceat(entries, bundle["starts"], axis=2)
-    sums[..., -1] = by_code.sum(axis=2)
-    return sums
-
-
-def _turns(block: dict, splits: Splits) -> Iterator[tuple[int, np.ndarray]]:
-    """Each node, and which rows would go right at it. One lookup answers for eight nodes."""
-    first = 0
-    for bundle in block["bundles"]:
-        codes, table = bundle["codes"], bundle["table"]
+            residual = 4 * residual / (1 + np.exp(2 * label * margin))
+    values = [residual] if weight is None else [weight / unit, weight * residual]
+    terms = np.full((len(values), len(block["codes"][0])), 1j)
+    for term, value in zip(terms, values):
+        term.real = np.rint(value)
+    return terms
+
+
+def _router(codebook: dict, splits: Splits, names: np.ndarray) -> Callable:
+    """A function from a block's codes to the entry of ``names`` for the node where each row ends.
+
+    Arithmetic on bytes is far faster than picking rows, and one lookup answers for eight nodes.
+    """
+    names = names.astype(np.min_scalar_type(names.max()))
+    compared, looked_up, first = [], [], 0
+    for number, bundle in enumerate(codebook["bundles"]):
+        table = bundle["table"]
         own = [node for node, (feature, _) in splits.items() if 0 <= feature - first < len(table)]
         if len(table) == 1:
-            yield from ((node, codes > splits[node][1]) for node in own)
+            compared += [(node, number) for node in own]
         else:
             for nodes in batched(own, 8):
                 by_code = [table[splits[node][0] - first] > splits[node][1] for node in nodes]
                 bits = sum(turn.view(np.uint8) << n for n, turn in enumerate(by_code))
-                bits = bits.take(codes, mode="wrap")
-                yield from ((node, bits & (1 << n) != 0) for n, node in enumerate(nodes))
+                looked_up.append((nodes, number, bits))
         first += len(table)
 
-
-def _reached(block: dict, splits: Splits) -> np.ndarray:
-    """The node at which each row ends. Arithmetic on bytes is far faster than picking rows."""
-    narrow, turns = np.min_scalar_type(2 * max(splits) + 1), dict(_turns(block, splits))
-    below = {}
-    for node in sorted(splits, reverse=True):
-        left, right = (below.pop(child, child) for child in (2 * node, 2 * node + 1))
-        below[node] = turns.pop(node).view(np.uint8).astype(narrow, copy=False)
-        below[node] *= right - left
-        below[node] += left
-    return below[ROOT]
-
-
-def _margins(block: dict, steps: Sequence[Step], rows: np.ndarray | slice) -> np.ndarray:
-    margin = block["margin"][rows] if "margin" in block else np.zeros(len(block["label"][rows]))
-    for splits, values in steps:
-        leaves = _reached(block, splits)[rows] if splits else ROOT
-        margin = margin + values.take(leaves, mode="wrap")
-    return margin
+    def reached(codes: Sequence[np.ndarray]) -> np.ndarray:
+        turns = {node: codes[number] > splits[node][1] for node, number in compared}
+        for nodes, number, by_code in looked_up:
+            bits = by_code.take(codes[number].astype(np.intp))
+            turns |= {node: bits & (1 << n) != 0 for n, node in enumerate(nodes)}
+        below = {}
+        for node in sorted(splits, reverse=True):
+            left, right = (below.pop(child, names[child]) for child in (2 * node, 2 * node + 1))
+            below[node] = turns.pop(node).view(np.uint8).astype(names.dtype, copy=False)
+            below[node] *= left ^ right
+            below[node] ^= left
+        return below[ROOT] if splits else np.full(len(codes[0]), names[ROOT])
+
+    return reached
+
+
+def _margins(codebook: dict, steps: Sequence[Step]) -> Callable[[dict], np.ndarray]:
+    """A function from a block to its rows' margins after the further trees."""
+    trees = [(_router(codebook, splits, np.arange(len(own))), own) for splits, own in steps]
+
+    def margins(block: dict) -> np.ndarray:
+        margin = block.get("margin", 0.0)
+        for reached, values in trees:
+            margin = margin + values.take(reached(block["codes"]).astype(np.intp))
+        return margin
+
+    return margins

@@ -31,10 +31,10 @@ from cardrisk.models.bins import (
     Step,
     advanced,
     binned,
-    bundled,
     even_thresholds,
     expanded,
     histograms,
+    packed,
 )
 from cardrisk.operators.arrow_arrays import as_matrix
 from cardrisk.operators.encoding import Encoding, expand
@@ -42,12 +42,12 @@ from cardrisk.operators.encoding import Encoding, expand
 # Tasks smaller than this cost more to start than they save.
 _FEWEST_TASK_ROWS = 25_000
 _MOST_TASK_ROWS = 8_000_000
-_BLOCK_VALUES = 8_000_000
+_CODEBOOK_VALUES = 80_000_000
 _MOST_SUMS_IN_ONE_PLACE = 64
 _FEWEST_THRESHOLD_ROWS = 10_000
 # The cached margins take in the latest trees every few rounds. Now and then they are worked out
 # from the first tree on instead, which keeps their lineage short.
-_ROUNDS_PER_UPDATE = 2
+_ROUNDS_PER_UPDATE = 4
 _ROUNDS_PER_RESTART = 20
 _MANY_OBJECTS = 20_000
 _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
@@ -121,7 +121,7 @@ class BinnedRows:
                 if done - n_applied == _ROUNDS_PER_UPDATE:
                     if done % _ROUNDS_PER_RESTART == 0:
                         current, n_applied = self.blocks, 0
-                    current = current.map(partial(advanced, steps=steps[n_applied:]))
+                    current = current.mapPartitions(partial(advanced, steps=steps[n_applied:]))
                     held.append(current.persist(_CACHED))
                     n_applied = done
                 measure = partial(self._histograms, current, steps[n_applied:])
@@ -140,14 +140,14 @@ class BinnedRows:
         request = (steps, splits, nodes, sum(map(len, self.thresholds)), self.unit)
         n_stages = math.ceil(math.log(blocks.getNumPartitions(), _MOST_SUMS_IN_ONE_PLACE))
 
-        def by_block(own: Iterator[dict]) -> Iterator[np.ndarray]:
+        def by_codebook(own: Iterator[dict]) -> Iterator[np.ndarray]:
             # A worker looks for garbage after each task, which takes longer than the task itself
             # unless the objects of its imported modules are set aside once.
             if len(gc.get_objects()) > _MANY_OBJECTS:
                 gc.freeze()
-            return (histograms(block, *request) for block in own)
+            return histograms(own, *request)
 
-        total = blocks.mapPartitions(by_block).treeReduce(operator.add, n_stages or 1)
+        total = blocks.mapPartitions(by_codebook).treeReduce(operator.add, n_stages or 1)
         return dict(zip(nodes, total.swapaxes(0, 1)))
 
 
@@ -156,12 +156,12 @@ def _boost_in_place(own: Iterator[dict], grow: Callable, n_rounds: int, slots: t
     blocks = list(own)
 
     def measure(splits: Splits, nodes: list[int]) -> dict[int, np.ndarray]:
-        total = sum(histograms(block, [], splits, nodes, *slots) for block in blocks)
+        total = sum(histograms(blocks, [], splits, nodes, *slots))
         return dict(zip(nodes, total.swapaxes(0, 1)))
 
     for done in range(n_rounds):
         tree = grow(measure, not done)
-        blocks = [advanced(block, [tree.step()]) for block in blocks]
+        blocks = list(advanced(blocks, [tree.step()]))
         yield vars(tree)
 
 
@@ -247,7 +247,7 @@ def _in_even_tasks(vectors: DataFrame, n_rows: int) -> DataFrame:
 
 def _blocks(encoding: Encoding, vectors: DataFrame, thresholds: list[np.ndarray]) -> RDD:
     width, n_levels = len(encoding.attributes), encoding.n_levels
-    offsets, block_rows = _offsets(thresholds), _BLOCK_VALUES / len(thresholds)
+    offsets, codebook_rows = _offsets(thresholds), _CODEBOOK_VALUES / len(thresholds)
     others = [name for name in ("outcome", "weight") if name in vectors.columns]
 
     def features(batch: pa.RecordBatch) -> np.ndarray:
@@ -258,11 +258,9 @@ def _blocks(encoding: Encoding, vectors: DataFrame, thresholds: list[np.ndarray]
             values[:, rows] += batch["gap"].take(rows).to_numpy() * (ends - values[:, rows])
         return values
 
-    def pack(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
-        columns, outcome, *weight = (np.concatenate(own, axis=-1) for own in zip(*parts))
-        label = (2 * outcome - 1).astype(np.int8)
-        block = {"bundles": list(bundled(columns, offsets)), "label": label}
-        return pa.record_batch({"block": [pickle.dumps(block | dict(zip(["weight"], weight)))]})
+    def pack(parts: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for block in packed(offsets, *(np.concatenate(own, axis=-1) for own in zip(*parts))):
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, n_rows = [], 0
@@ -270,11 +268,11 @@ def _blocks(encoding: Encoding, vectors: DataFrame, thresholds: list[np.ndarray]
             columns = binned(features(batch), thresholds)
             parts.append([columns, *(batch[name].to_numpy().astype(float) for name in others)])
             n_rows += len(batch)
-            if n_rows >= block_rows:
-                yield pack(parts)
+            if n_rows >= codebook_rows:
+                yield from pack(parts)
                 parts, n_rows = [], 0
         if n_rows:
-            yield pack(parts)
+            yield from pack(parts)
 
-    packed = vectors.mapInArrow(in_blocks, "block binary")
-    return packed.rdd.map(lambda row: pickle.loads(row.block))
+    pickled = vectors.mapInArrow(in_blocks, "block binary")
+    return pickled.rdd.map(lambda row: pickle.loads(row.block))

@@ -6,12 +6,13 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from cardrisk.models import growing
+from cardrisk.models import bins, growing
 from cardrisk.models.bins import ROOT
 from cardrisk.models.boosting import Boosting, FraudModel
 from cardrisk.models.growing import N_ROWS, BinnedRows
 from cardrisk.models.training_sets import BALANCED, RAW, WEIGHTED, training_vectors
 from cardrisk.operators.encoding import Encoding, expand
+from cardrisk.session import changed_settings
 from cardrisk.sources.workspace import stored
 from tests.builders import frame, transaction
 
@@ -83,3 +84,22 @@ def test_rows_that_nothing_tells_apart_give_trees_without_splits(spark):
     encoding = Encoding.fit(history)
     model = FraudModel.fit(encoding, encoding.compact_vectors(history), Boosting(n_rounds=3))
     assert {row.probability for row in model.score(history).collect()} == {0.5}
+
+
+@pytest.mark.parametrize("weight", [None, "1 + outcome", "txn_id % 7 / 3"])
+def test_small_blocks_and_codebooks_give_the_same_trees(history, encoding, monkeypatch, weight):
+    vectors = encoding.compact_vectors(history)
+    vectors = vectors.withColumn("weight", F.expr(weight)) if weight else vectors
+
+    def grown():
+        rows = BinnedRows.of(encoding, vectors, 255, 1)
+        return rows.blocks.count(), [(tree.splits, tree.gains) for tree in rows.boost(5, 0.1, 9, 2)]
+
+    n_large, expected = grown()
+    monkeypatch.setattr(bins, "_BLOCK_ROWS", 200)
+    monkeypatch.setattr(growing, "_CODEBOOK_VALUES", 1)
+    in_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+    with changed_settings(history.sparkSession, in_batches):
+        n_small, trees = grown()
+    assert n_small > 5 * n_large
+    assert trees == expected
