@@ -14,9 +14,11 @@ import gc
 import math
 import operator
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -250,12 +252,11 @@ def _blocks(encoding: Encoding, vectors: DataFrame, thresholds: list[np.ndarray]
     offsets, codebook_rows = _offsets(thresholds), _CODEBOOK_VALUES / len(thresholds)
     others = [name for name in ("outcome", "weight") if name in vectors.columns]
 
-    def features(batch: pa.RecordBatch) -> np.ndarray:
+    def features(batch: pa.RecordBatch, is_blend: bool) -> np.ndarray:
         values = expanded(as_matrix(batch["features"], width), n_levels)
-        if "toward" in batch.column_names:
-            rows = np.flatnonzero(batch["toward"].is_valid())
-            ends = expanded(as_matrix(batch["toward"].take(rows), width), n_levels)
-            values[:, rows] += batch["gap"].take(rows).to_numpy() * (ends - values[:, rows])
+        if is_blend:
+            ends = expanded(as_matrix(batch["toward"], width), n_levels)
+            values += batch["gap"].to_numpy() * (ends - values)
         return values
 
     def pack(parts: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -263,16 +264,24 @@ def _blocks(encoding: Encoding, vectors: DataFrame, thresholds: list[np.ndarray]
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, n_rows = [], 0
+        # Blends get codebooks of their own, as indicators of just 0 or 1 need far fewer bundles.
+        parts, n_rows = defaultdict(list), 0
         for batch in batches:
-            columns = binned(features(batch), thresholds)
-            parts.append([columns, *(batch[name].to_numpy().astype(float) for name in others)])
+            kinds = batch["is_blend"].to_numpy(zero_copy_only=False)
+            for is_blend in np.unique(kinds):
+                own = batch.filter(kinds == is_blend)
+                rest = (own[name].to_numpy().astype(float) for name in others)
+                parts[is_blend].append([binned(features(own, is_blend), thresholds), *rest])
             n_rows += len(batch)
             if n_rows >= codebook_rows:
-                yield from pack(parts)
-                parts, n_rows = [], 0
-        if n_rows:
-            yield from pack(parts)
-
-    pickled = vectors.mapInArrow(in_blocks, "block binary")
+                yield from chain.from_iterable(map(pack, parts.values()))
+                parts, n_rows = defaultdict(list), 0
+        yield from chain.from_iterable(map(pack, parts.values()))
+
+    blending = [F.lit(False).alias("is_blend")]
+    if "toward" in vectors.columns:
+        # A run of null lists takes Spark ten times as long to hand to Python as one of full lists.
+        toward = F.coalesce("toward", F.array()).alias("toward")
+        blending = [F.isnotnull("toward").alias("is_blend"), toward, "gap"]
+    pickled = vectors.select("features", *others, *blending).mapInArrow(in_blocks, "block binary")
     return pickled.rdd.map(lambda row: pickle.loads(row.block))

@@ -103,3 +103,14 @@ def test_small_blocks_and_codebooks_give_the_same_trees(history, encoding, monke
         n_small, trees = grown()
     assert n_small > 5 * n_large
     assert trees == expected
+
+
+def test_synthetic_rows_are_packed_apart_from_the_others(history, encoding):
+    vectors = stored(training_vectors(encoding, history, BALANCED), "vectors")
+    sizes = []
+    for item in BinnedRows.of(encoding, vectors, 255, 1).blocks.collect():
+        if "bundles" in item:
+            sizes.append(0)
+        else:
+            sizes[-1] += len(item["codes"][0])
+    assert sorted(sizes) == [vectors.where("is_synthetic").count(), N_TRANSACTIONS]
