@@ -43,6 +43,8 @@ from cardrisk.operators.encoding import Encoding, expand
 
 # Tasks smaller than this cost more to start than they save.
 _FEWEST_TASK_ROWS = 25_000
+# Beyond the second, a task has to save more than it takes away from other jobs.
+_ROWS_PER_FURTHER_TASK = 400_000
 _MOST_TASK_ROWS = 8_000_000
 _CODEBOOK_VALUES = 80_000_000
 _MOST_SUMS_IN_ONE_PLACE = 64
@@ -243,8 +245,8 @@ def _in_even_tasks(vectors: DataFrame, n_rows: int) -> DataFrame:
     """Every level waits for its last task, so tasks are of equal size and come in full waves."""
     n_cores = vectors.sparkSession.sparkContext.defaultParallelism
     n_waves = math.ceil(n_rows / _MOST_TASK_ROWS / n_cores)
-    n_tasks = min(math.ceil(n_rows / _FEWEST_TASK_ROWS), n_waves * n_cores)
-    return vectors.repartition(n_tasks, "txn_id")
+    n_useful = math.ceil(min(n_rows / _FEWEST_TASK_ROWS, 1 + n_rows / _ROWS_PER_FURTHER_TASK))
+    return vectors.repartition(min(n_useful, n_waves * n_cores), "txn_id")
 
 
 def _blocks(encoding: Encoding, vectors: DataFrame, thresholds: list[np.ndarray]) -> RDD:

@@ -114,3 +114,9 @@ def test_synthetic_rows_are_packed_apart_from_the_others(history, encoding):
         else:
             sizes[-1] += len(item["codes"][0])
     assert sorted(sizes) == [vectors.where("is_synthetic").count(), N_TRANSACTIONS]
+
+
+def test_a_fit_on_few_rows_leaves_cores_to_other_jobs(spark, history, encoding):
+    copies = history.crossJoin(spark.range(40)).withColumn("txn_id", F.expr("40 * txn_id + id"))
+    rows = BinnedRows.of(encoding, encoding.compact_vectors(copies), 255, 1)
+    assert rows.blocks.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
