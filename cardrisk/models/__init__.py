@@ -2,8 +2,9 @@
 
 from pyspark import cloudpickle
 
-from cardrisk.models import bins, growing
+from cardrisk.models import bins, forest, growing
 
 # Tasks get these helpers with their closure, so the package needn't be installed on executors.
 cloudpickle.register_pickle_by_value(bins)
+cloudpickle.register_pickle_by_value(forest)
 cloudpickle.register_pickle_by_value(growing)

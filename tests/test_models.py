@@ -3,6 +3,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from cardrisk.functions.draws import random_bits
@@ -18,7 +19,7 @@ from cardrisk.sources import tables
 from cardrisk.streaming.runner import Landing
 from cardrisk.streaming.scoring import feed_scorer
 from tests.builders import at, frame, transaction
-from tests.comparing import assert_rows, rows_of, run_sql
+from tests.comparing import assert_rows, physical_plan, rows_of, run_sql
 
 SMALL = Boosting(n_rounds=4, max_leaves=8)
 
@@ -209,3 +210,26 @@ def test_odds_ratios_are_the_optimum_found_by_newtons_method(spark, data_dir):
 
 def test_there_are_no_odds_ratios_with_a_single_outcome(spark):
     assert linear.odds_ratios(frame(spark, [transaction(1), transaction(2)])).isEmpty()
+
+
+@pytest.mark.parametrize("max_leaves", [1, 32, 1024])
+def test_scores_and_leaves_equal_mllibs_without_a_vector_per_row(spark, max_leaves):
+    # Made up for the test: labels are noise, so trees grow as large as they may.
+    draws = np.random.default_rng(0).integers(0, 1000, (4000, 4)).tolist()
+    rows = [
+        transaction(n, amount=amount, cvv=cvv, cards=f"Brand {brand % 9}", outcome=noise < 500)
+        for n, (amount, cvv, brand, noise) in enumerate(draws)
+    ]
+    settings = Boosting(n_rounds=3, max_leaves=max_leaves, min_leaf_rows=2)
+    model = fit_on_all(frame(spark, rows), RAW, settings)
+    odd = [transaction(-1, **dict.fromkeys(ATTRIBUTES)), transaction(-2, cards="never seen")]
+    new = frame(spark, rows[:500] + odd)
+
+    vectors = model.encoding.with_features(new).withColumn("_vector", array_to_vector("features"))
+    expected = model.booster.transform(vectors, {model.booster.leafCol: "leaves"})
+    scores = expected.select("txn_id", vector_to_array("probability")[1], "prediction")
+    leaves = expected.select("txn_id", vector_to_array("leaves").cast("array<int>"))
+    scored, routed = model.score(new), model.with_leaves(new)
+    assert_rows(scored.select("txn_id", "probability", "prediction"), rows_of(scores))
+    assert rows_of(routed.select("txn_id", "leaves")) == rows_of(leaves)
+    assert "UDF(" not in physical_plan(scored) + physical_plan(routed)
