@@ -39,6 +39,8 @@ from cardrisk.sources.workspace import stored
 NO_LEVEL = -1
 # Up to so many levels are numbered in one place, which saves the jobs of a distributed sort.
 FEW_LEVELS = 10_000
+# A column with up to so many levels is coded by an expression, which is far cheaper than a join.
+LISTED_LEVELS = 32
 _LEVELS = struct(column_name=TEXT, level_value=TEXT, level_code=IntegerType())
 
 
@@ -83,9 +85,12 @@ class Levels:
         """Add ``_<column>_code`` for each column; null where its level is null or unseen."""
         loads = {name: 2 * n + self.n_bytes[name] / 16 for name, n in self.counts.items()}
         small = [name for name, load in loads.items() if load <= joins.BROADCAST_ROWS / len(loads)]
-        # The small columns all join the same table, so it is broadcast once.
-        shared = F.broadcast(self._lookup(small))
-        for name in small:
+        listed = [name for name in small if self.counts[name] <= LISTED_LEVELS]
+        rows = rows.withColumns(self._listed_codes(listed))
+        # The other small columns all join the same table, so it is broadcast once.
+        joined = [name for name in small if name not in listed]
+        shared = F.broadcast(self._lookup(joined))
+        for name in joined:
             is_own = _level_key(F.lit(name), name) == F.col(f"_{name}_level")
             rows = rows.join(shared.toDF(f"_{name}_level", f"_{name}_code"), is_own, "left")
         for name in (name for name in self.counts if name not in small):
@@ -96,7 +101,18 @@ class Levels:
             else:
                 salted = keyed.withColumn("_salt", F.xxhash64(F.struct("*")))
                 rows = joins.HotKeys.measure(keyed, "_level").join(salted, lookup, "left", "_salt")
-        return rows.drop("_level", "_salt", *(f"_{name}_level" for name in small))
+        return rows.drop("_level", "_salt", *(f"_{name}_level" for name in joined))
+
+    def _listed_codes(self, names: Sequence[str]) -> dict[str, Column]:
+        levels = {name: [None] * self.counts[name] for name in names}
+        for name, level, code in self.table.where(F.col("column_name").isin(names)).collect():
+            levels[name][code] = level
+
+        def code_of(name: str) -> Column:
+            position = F.array_position(F.lit(levels[name]).cast("array<string>"), F.col(name))
+            return (F.nullifzero(position) - 1).cast("int")
+
+        return {f"_{name}_code": code_of(name) for name in names}
 
     def _lookup(self, names: Sequence[str]) -> DataFrame:
         owned = self.table.where(F.col("column_name").isin(names))

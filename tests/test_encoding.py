@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.operators import joins
-from cardrisk.operators.encoding import Encoding, Levels, expand, one_hot_columns
+from cardrisk.operators.encoding import LISTED_LEVELS, Encoding, Levels, expand, one_hot_columns
 from cardrisk.plans.features import one_hot
 from cardrisk.schema import ATTRIBUTES, TEXT_ATTRIBUTES, TRANSACTIONS
 from cardrisk.sources.tables import small_table
 from tests.builders import frame, transaction
-from tests.comparing import assert_rows, rows_of, run_sql
+from tests.comparing import assert_rows, physical_plan, rows_of, run_sql
 
 KEPT = ["customer_age", "gender", "amount"]
 
@@ -101,3 +101,13 @@ def test_indicators_equal_those_of_pandas(spark, data_dir):
     clashes = expected.columns.str.lower().duplicated(keep=False)
     for name, wanted, clash in zip(encoded.columns, expected.columns, clashes):
         assert re.fullmatch(re.escape(wanted) + "_[0-9a-f]{8}" * int(clash), name)
+
+
+@pytest.mark.parametrize("n_levels", [0, 1, LISTED_LEVELS, LISTED_LEVELS + 1])
+def test_few_levels_are_coded_without_a_join(spark, n_levels):
+    known = sorted(f"it's \\ {n}" for n in range(n_levels))
+    levels = Levels.learn(small_table(spark, zip([*known, None]), "g string"), ["g"])
+    rows = small_table(spark, enumerate([*known, None, "unseen"]), "n int, g string")
+    coded = levels.with_codes(rows).select("n", "_g_code")
+    assert ("Join" in physical_plan(coded)) == (n_levels > LISTED_LEVELS)
+    assert rows_of(coded) == list(enumerate([*range(n_levels), None, None]))
