@@ -1,3 +1,4 @@
+import math
 import pickle
 
 import numpy as np
@@ -120,3 +121,12 @@ def test_a_fit_on_few_rows_leaves_cores_to_other_jobs(spark, history, encoding):
     copies = history.crossJoin(spark.range(40)).withColumn("txn_id", F.expr("40 * txn_id + id"))
     rows = BinnedRows.of(encoding, encoding.compact_vectors(copies), 255, 1)
     assert rows.blocks.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_fits_that_run_side_by_side_divide_the_cores(spark, history, encoding, monkeypatch):
+    monkeypatch.setattr(growing, "_FEWEST_TASK_ROWS", 1)
+    monkeypatch.setattr(growing, "_ROWS_PER_FURTHER_TASK", 1)
+    vectors, n_cores = encoding.compact_vectors(history), spark.sparkContext.defaultParallelism
+    for n_fits in (1, 3):
+        rows = BinnedRows.of(encoding, vectors, 255, 1, n_fits)
+        assert rows.blocks.getNumPartitions() == math.ceil(n_cores / n_fits)
