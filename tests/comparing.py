@@ -11,6 +11,9 @@ import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cardrisk.sources.folders import Folder
+from cardrisk.sources.workspace import shared_root
+
 
 def run_sql(data_dir, sql):
     """The result as an Arrow table, with the folder's tables as views."""
@@ -78,3 +81,8 @@ def auroc(labels, scores):
     """The share of fraud and honest pairs in which the fraud scores higher, ties counting half."""
     labels, scores = np.asarray(labels, dtype=bool), np.asarray(scores, dtype=float)
     return (np.sign(scores[labels][:, None] - scores[~labels]).mean() + 1) / 2
+
+
+def n_stored(spark, purpose):
+    """How many intermediate tables the session has stored for this purpose."""
+    return sum(name.startswith(f"{purpose}-") for name in Folder(spark, shared_root(spark)).names())

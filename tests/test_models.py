@@ -19,7 +19,7 @@ from cardrisk.sources import tables
 from cardrisk.streaming.runner import Landing
 from cardrisk.streaming.scoring import feed_scorer
 from tests.builders import at, frame, transaction
-from tests.comparing import assert_rows, physical_plan, rows_of, run_sql
+from tests.comparing import assert_rows, n_stored, physical_plan, rows_of, run_sql
 
 SMALL = Boosting(n_rounds=4, max_leaves=8)
 
@@ -233,3 +233,14 @@ def test_scores_and_leaves_equal_mllibs_without_a_vector_per_row(spark, max_leav
     assert_rows(scored.select("txn_id", "probability", "prediction"), rows_of(scores))
     assert rows_of(routed.select("txn_id", "leaves")) == rows_of(leaves)
     assert "UDF(" not in physical_plan(scored) + physical_plan(routed)
+
+
+def test_a_backtest_stores_the_history_once_for_all_months(spark):
+    rows = [
+        transaction(n, txn_ts=at(days=31 * (n // 100)), amount=n % 2, outcome=n % 2 == 1)
+        for n in range(300)
+    ]
+    before = n_stored(spark, "usable")
+    report = validation.monthly_backtest(frame(spark, rows + rows[::3]), settings=SMALL)
+    assert_rows(report.select("n_train", "n_test", "auroc"), [(100, 100, 1.0), (200, 100, 1.0)])
+    assert n_stored(spark, "usable") == before + 1
