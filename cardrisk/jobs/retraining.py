@@ -11,7 +11,7 @@ from cardrisk.jobs.labels import latest_verdicts
 from cardrisk.models.boosting import STANDARD, Boosting, FraudModel
 from cardrisk.models.registry import ModelVersions
 from cardrisk.models.validation import score_auroc
-from cardrisk.operators.cleaning import ids_in_range, is_complete, usable_rows
+from cardrisk.operators.cleaning import ids_in_range, is_complete, is_usable
 from cardrisk.operators.encoding import Encoding
 from cardrisk.operators.ordering import number_rows
 from cardrisk.session import concurrently
@@ -48,16 +48,16 @@ def retrain_and_promote(
     is_early = 2 * F.col("row_no") <= F.col("n_rows")
     test = in_time_order.where(~is_early)
     n_test = test.count()
-    sources = {
-        baseline_version: history,
-        challenger_version: history.union(in_time_order.where(is_early).select(*history.columns)),
-    }
+    early = in_time_order.where(is_early).select(*history.columns)
+    sources = {baseline_version: history, challenger_version: history.union(early)}
+    missing = [version for version in sources if version not in versions]
+    usable = _usable_since(history, early, baseline_version) if missing else None
 
     def train(version: int) -> dict:
-        if version not in versions:
+        if version in missing:
             encoding = Encoding.fit(sources[version])
-            rows = stored(usable_rows(sources[version]), "usable")
-            model = FraudModel.fit(encoding, encoding.compact_vectors(rows), settings)
+            rows = usable.where(F.col("_since") <= version)
+            model = FraudModel.fit(encoding, encoding.compact_vectors(rows), settings, len(missing))
             results = {"n_train": rows.count(), "n_test": n_test, "auroc": score_auroc(model, test)}
             versions.store(version, model, {"parameters": asdict(settings), **results})
         return versions.record(version)
@@ -74,3 +74,12 @@ def retrain_and_promote(
         ),
         "model_version int, n_train bigint, n_test bigint, auroc double, is_current boolean",
     )
+
+
+def _usable_since(history: DataFrame, added: DataFrame, version: int) -> DataFrame:
+    """The usable rows of both, stored once. ``_since`` is the first version to learn from each."""
+    rows = history.withColumn("_since", F.lit(version)).union(
+        added.withColumn("_since", F.lit(version + 1))
+    )
+    copies = rows.where(is_usable()).groupBy(*history.columns)
+    return stored(copies.agg(F.min("_since").alias("_since")), "usable")

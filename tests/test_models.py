@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from cardrisk.functions.draws import random_bits
+from cardrisk.jobs.retraining import retrain_and_promote
 from cardrisk.models import inspection, linear, validation
 from cardrisk.models.boosting import Boosting, FraudModel, with_class_weights
 from cardrisk.models.registry import ModelVersions
@@ -244,3 +245,14 @@ def test_a_backtest_stores_the_history_once_for_all_months(spark):
     report = validation.monthly_backtest(frame(spark, rows + rows[::3]), settings=SMALL)
     assert_rows(report.select("n_train", "n_test", "auroc"), [(100, 100, 1.0), (200, 100, 1.0)])
     assert n_stored(spark, "usable") == before + 1
+
+
+def test_retraining_stores_the_rows_of_both_versions_once(spark, folder):
+    rows = [
+        transaction(n, txn_ts=at(days=n), amount=n % 2, outcome=n % 2 == 1) for n in range(130)
+    ]
+    history = frame(spark, [*rows[:100], *rows[:10], transaction(-1, outcome=None)])
+    before = n_stored(spark, "usable")
+    report = retrain_and_promote(history, frame(spark, rows[90:]), ModelVersions(folder), 1, SMALL)
+    assert_rows(report, [(1, 100, 20, 1.0, True), (2, 110, 20, 1.0, False)])
+    assert n_stored(spark, "usable") == before + 1
