@@ -46,9 +46,10 @@ class Minority(NamedTuple):
 def find_minority(vectors: DataFrame) -> Minority:
     """The rarer class; the honest one if both are equally frequent."""
     counts = (F.count_if(F.col("outcome") == label) for label in (0, 1))
-    width, *sizes = vectors.agg(F.max(F.size("features")), *counts).first()
+    sizes = vectors.agg(*counts).first()
     outcome = int(sizes[1] < sizes[0])
     rows = materialize(vectors.where(F.col("outcome") == outcome).select("txn_id", "features"))
+    (width,) = rows.agg(F.max(F.size("features"))).first()
     return Minority(outcome, rows, min(sizes), width, max(sizes) - min(sizes))
 
 
