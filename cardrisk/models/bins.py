@@ -110,11 +110,11 @@ def packed(
 
 
 def advanced(partition: Iterator[dict], steps: Sequence[Step]) -> Iterator[dict]:
-    """Codebooks and their blocks, with further trees added to the rows' ``margin``."""
+    """Codebooks and their blocks, with further trees taken into the rows' ``odds``."""
     for codebook, blocks in _by_codebook(partition):
-        margins = _margins(codebook, steps)
+        odds = _odds(codebook, steps)
         yield codebook
-        yield from (block | {"margin": margins(block)} for block in blocks)
+        yield from (block | {"odds": odds(block)} for block in blocks)
 
 
 def histograms(
@@ -134,7 +134,7 @@ def histograms(
     positions = np.full(2 * max(splits, default=0) + 2, len(nodes))
     positions[nodes] = range(len(nodes))
     for codebook, blocks in _by_codebook(partition):
-        position_of, margins = _router(codebook, splits, positions), _margins(codebook, steps)
+        position_of, odds = _router(codebook, splits, positions), _odds(codebook, steps)
         sizes = [bundle["table"].shape[1] for bundle in codebook["bundles"]]
         n_terms = 1 + codebook["is_weighted"]
         by_code = [np.zeros((n_terms, len(nodes) * size), complex) for size in sizes]
@@ -144,7 +144,7 @@ def histograms(
                 rows = np.flatnonzero(position < len(nodes))
                 block = _picked(block, rows)
                 position = position.take(rows).astype(np.min_scalar_type(len(nodes) * max(sizes)))
-            terms = _terms(block, margins(block) if steps or "margin" in block else None, unit)
+            terms = _terms(block, odds(block) if steps or "odds" in block else None, unit)
             for codes, size, own in zip(block["codes"], sizes, by_code):
                 cells = (position * size + codes if len(nodes) > 1 else codes).astype(np.intp)
                 for sums, term in zip(own, terms):
@@ -168,21 +168,18 @@ def _picked(block: dict, rows: np.ndarray) -> dict:
     return block | by_row | {"codes": [own.take(rows) for own in block["codes"]]}
 
 
-def _terms(block: dict, margin: np.ndarray | None, unit: float) -> np.ndarray:
+def _terms(block: dict, odds: np.ndarray | None, unit: float) -> np.ndarray:
     """The rows' weights if they have any, and their weighted residuals, in whole units.
 
     Each has an imaginary part of 1, so that one pass both sums the rows and counts them.
     """
     # The first tree is fitted to the labels, and the others to the slope of the logistic loss.
     label, weight = block["label"], block.get("weight")
-    residual = label / unit
-    if margin is not None:
-        with np.errstate(over="ignore"):
-            residual = 4 * residual / (1 + np.exp(2 * label * margin))
+    residual = label / unit if odds is None else 4 * label / unit / (1 + odds)
     values = [residual] if weight is None else [weight / unit, weight * residual]
     terms = np.full((len(values), len(block["codes"][0])), 1j)
     for term, value in zip(terms, values):
-        term.real = np.rint(value)
+        np.rint(value, out=term.real)
     return terms
 
 
@@ -221,14 +218,19 @@ def _router(codebook: dict, splits: Splits, names: np.ndarray) -> Callable:
     return reached
 
 
-def _margins(codebook: dict, steps: Sequence[Step]) -> Callable[[dict], np.ndarray]:
-    """A function from a block to its rows' margins after the further trees."""
+def _odds(codebook: dict, steps: Sequence[Step]) -> Callable[[dict], np.ndarray]:
+    """A function from a block to the odds against its rows' label after the further trees.
+
+    What a tree adds to the margin multiplies the odds, so only leaves need an exponential.
+    """
     trees = [(_router(codebook, splits, np.arange(len(own))), own) for splits, own in steps]
 
-    def margins(block: dict) -> np.ndarray:
-        margin = block.get("margin", 0.0)
+    def against_label(block: dict) -> np.ndarray:
+        odds = block.get("odds", 1.0)
         for reached, values in trees:
-            margin = margin + values.take(reached(block["codes"]).astype(np.intp))
-        return margin
+            factors = np.exp(2 * block["label"] * values)
+            with np.errstate(over="ignore"):
+                odds = factors.take(reached(block["codes"]).astype(np.intp)) * odds
+        return odds
 
-    return margins
+    return against_label

@@ -49,10 +49,10 @@ _MOST_TASK_ROWS = 8_000_000
 _CODEBOOK_VALUES = 80_000_000
 _MOST_SUMS_IN_ONE_PLACE = 64
 _FEWEST_THRESHOLD_ROWS = 10_000
-# The cached margins take in the latest trees every few rounds. Now and then they are worked out
+# The cached odds take in the latest trees every few rounds. Now and then they are worked out
 # from the first tree on instead, which keeps their lineage short.
-_ROUNDS_PER_UPDATE = 4
-_ROUNDS_PER_RESTART = 20
+_ROUNDS_PER_UPDATE = 2
+_ROUNDS_PER_RESTART = 50
 _MANY_OBJECTS = 20_000
 _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 _LARGEST_RESIDUAL = 4
@@ -153,7 +153,8 @@ class BinnedRows:
                 gc.freeze()
             return histograms(own, *request)
 
-        total = blocks.mapPartitions(by_codebook).treeReduce(operator.add, n_stages or 1)
+        sums = blocks.mapPartitions(by_codebook)
+        total = sums.treeReduce(operator.add, n_stages) if n_stages > 1 else sums.sum()
         return dict(zip(nodes, total.swapaxes(0, 1)))
 
 

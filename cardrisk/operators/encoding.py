@@ -109,8 +109,11 @@ class Levels:
             levels[name][code] = level
 
         def code_of(name: str) -> Column:
-            position = F.array_position(F.lit(levels[name]).cast("array<string>"), F.col(name))
-            return (F.nullifzero(position) - 1).cast("int")
+            # Plain comparisons take a fraction of the time of a search in an array or a map.
+            cases = F.when(F.isnull(name), F.lit(None).cast("int"))
+            for code, level in enumerate(levels[name]):
+                cases = cases.when(F.col(name) == level, code)
+            return cases
 
         return {f"_{name}_code": code_of(name) for name in names}
 

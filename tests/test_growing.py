@@ -130,3 +130,20 @@ def test_fits_that_run_side_by_side_divide_the_cores(spark, history, encoding, m
     for n_fits in (1, 3):
         rows = BinnedRows.of(encoding, vectors, 255, 1, n_fits)
         assert rows.blocks.getNumPartitions() == math.ceil(n_cores / n_fits)
+
+
+def test_blocks_carry_the_odds_of_a_walk_through_the_trees():
+    columns = np.random.default_rng(2).integers(0, [[200], [200], [2], [3]], (4, 1001), np.uint8)
+    splits = {1: (0, 90), 2: (2, 0), 3: (2, 0), 4: (1, 30), 7: (3, 1), 15: (0, 150)}
+    values = np.linspace(-1, 1, 32)
+
+    def leaf(row, node=ROOT):
+        if node not in splits:
+            return node
+        feature, last_left = splits[node]
+        return leaf(row, 2 * node + int(row[feature] > last_left))
+
+    blocks = bins.packed(np.array([0, 199, 398, 399, 401]), columns, np.ones(1001))
+    _, block = bins.advanced(blocks, [(splits, values), ({}, values)])
+    margins = values[[leaf(row) for row in columns.T]] + values[ROOT]
+    assert block["odds"] == pytest.approx(np.exp(2 * margins), rel=1e-14)
