@@ -57,7 +57,9 @@ def _fit(
 ) -> FraudModel:
     vectors = training_vectors(encoding, rows, run_name, settings.seed)
     if run_name == BALANCED:
-        vectors = stored(vectors, "balanced")
+        # Encoding the original rows again costs less than writing them.
+        synthetic = stored(vectors.where("is_synthetic"), "synthetic")
+        vectors = vectors.where(~F.col("is_synthetic")).union(synthetic)
     return FraudModel.fit(encoding, vectors, settings, n_fits)
 
 

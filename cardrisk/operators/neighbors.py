@@ -24,7 +24,6 @@ from pyspark.sql.types import ArrayType
 from cardrisk.functions.draws import random_fraction, random_index
 from cardrisk.operators.arrow_arrays import as_lists, as_matrix
 from cardrisk.operators.kd_tree import KdTree, closest, first_copies
-from cardrisk.operators.ordering import first_rows
 from cardrisk.schema import BIGINT, BOOLEAN, DOUBLE, struct
 from cardrisk.sources.workspace import materialize
 
@@ -63,6 +62,26 @@ def nearest_neighbors(
     search is approximate: a returned distance is true, but may be up to ``1 + slack`` times that of
     the exact neighbour of its rank.
     """
+    lists = neighbor_lists(vectors, k, axes, slack, task_values, coded, shape)
+    pairs = lists.select("*", F.posexplode_outer("ids").alias("position", "neighbor_txn_id"))
+    return pairs.dropna(subset="position").select(
+        "txn_id",
+        (F.col("position") + 1).alias("neighbor_rank"),
+        "neighbor_txn_id",
+        F.sqrt(F.col("squared")[F.col("position")]).alias("distance"),
+    )
+
+
+def neighbor_lists(
+    vectors: DataFrame,
+    k: int = NEIGHBORS,
+    axes: Sequence[int] = (),
+    slack: float = 0.0,
+    task_values: int = TASK_VALUES,
+    coded: Collection[int] = (),
+    shape: tuple[int, int] | None = None,
+) -> DataFrame:
+    """``nearest_neighbors`` as one row per ``txn_id``: their ``ids`` and ``squared`` distances."""
     n_rows, width = shape or vectors.agg(F.count("*"), F.max(F.array_size("features"))).first()
     width = width or 1
     task_rows = min(max(_TASK_ROWS_PER_ROOT * n_rows**0.5, _FEWEST_TASK_ROWS), task_values / width)
@@ -71,19 +90,28 @@ def nearest_neighbors(
     search = _Search(k + 1, slack, width, axes, list(coded), math.ceil(task_rows))
     tree, shards_by_cell = search.cut_space(vectors, n_rows)
     settled = materialize(search.at_home(vectors, tree, shards_by_cell))
-    found = (
-        settled.select("txn_id", F.inline(F.arrays_zip("neighbor_txn_id", "squared")))
-        .unionByName(search.away(settled, tree))
-        .where(F.col("txn_id") != F.col("neighbor_txn_id"))
-        .repartition("txn_id")
-        .dropDuplicates(["txn_id", "neighbor_txn_id"])
+    return _closest_found(settled, search.away(settled, tree), k)
+
+
+def _closest_found(at_home: DataFrame, away: DataFrame, k: int) -> DataFrame:
+    """Merge each row's two short lists of finds, which is far cheaper than sorting all pairs."""
+    further = away.groupBy("txn_id").agg(
+        F.collect_list(F.struct("squared", "neighbor_txn_id")).alias("further")
     )
-    return first_rows(found, ["txn_id"], ["squared", "neighbor_txn_id"], k).select(
-        "txn_id",
-        F.col("row_no").alias("neighbor_rank"),
-        "neighbor_txn_id",
-        F.sqrt("squared").alias("distance"),
+    # Most rows find nothing further, and what they found at home is in order already.
+    both = F.sort_array(F.concat(F.arrays_zip("squared", "neighbor_txn_id"), "further"))
+    found = (
+        at_home.join(further, "txn_id", "left")
+        .withColumn("both", F.when(F.isnotnull("further"), both))
+        .select(
+            "txn_id",
+            F.coalesce("both.neighbor_txn_id", "neighbor_txn_id").alias("found"),
+            F.coalesce("both.squared", "squared").alias("squared"),
+        )
     )
+    ids = F.slice(F.array_remove(F.array_distinct("found"), F.col("txn_id")), 1, k)
+    squared = F.transform("ids", lambda own: F.col("squared")[F.array_position("found", own) - 1])
+    return found.withColumn("ids", ids).select("txn_id", "ids", squared.alias("squared"))
 
 
 @dataclass(frozen=True)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.draws import DEFAULT_SEED, random_fraction, random_index
 from cardrisk.operators.encoding import expand
-from cardrisk.operators.neighbors import NEIGHBORS, nearest_neighbors
+from cardrisk.operators.neighbors import NEIGHBORS, nearest_neighbors, neighbor_lists
 from cardrisk.operators.ordering import number_rows
+from cardrisk.session import side_by_side
 from cardrisk.sources.tables import small_table
 from cardrisk.sources.workspace import materialize
 
@@ -78,24 +79,26 @@ def _draw_parents(vectors: DataFrame, k: int, coded: Collection[int], seed: int)
     draws = spark.range(1, minority.deficit + 1).select(
         F.col("id").alias("sample_no"),
         (random_index("id", "base", minority.size, seed) + 1).alias("row_no"),
-        (random_index("id", "neighbor", k, seed) + 1).cast("int").alias("neighbor_rank"),
     )
-    numbered = number_rows(minority.rows.select("txn_id"), [], ["txn_id"])
+    shape = (minority.size, minority.width)
+    numbered, neighbors = side_by_side(
+        spark,
+        lambda: number_rows(minority.rows.select("txn_id"), [], ["txn_id"]),
+        lambda: neighbor_lists(minority.rows, k, coded=coded, shape=shape),
+    )
+    position = random_index("sample_no", "neighbor", k, seed)
+    neighbor = F.get("ids", position)
     # A mass of identical rows all have the same few neighbours, which would be hot keys. Such a
     # neighbour's features are the row's own, so they are looked up under its own id.
-    twin_or_neighbor = F.when(F.col("distance") == 0, F.col("txn_id")).otherwise(
-        F.col("neighbor_txn_id")
-    )
-    pairs = (
-        numbered.join(minority.neighbors(k, coded), "txn_id")
-        .withColumn("lookup_id", twin_or_neighbor)
-        .withColumnRenamed("txn_id", "base_txn_id")
-    )
+    twin_or_neighbor = F.when(F.get("squared", position) == 0, F.col("txn_id")).otherwise(neighbor)
     # Draws fall evenly on the rows, so these are hot only if there are few enough to broadcast.
     n_values = minority.size * minority.width
     lookup = F.broadcast if n_values <= _BROADCAST_VALUES else lambda rows: rows
     samples = (
-        draws.join(lookup(pairs), ["row_no", "neighbor_rank"])
+        draws.join(lookup(numbered), "row_no")
+        .join(lookup(neighbors), "txn_id")
+        .withColumns({"neighbor_txn_id": neighbor, "lookup_id": twin_or_neighbor})
+        .withColumnRenamed("txn_id", "base_txn_id")
         .join(lookup(minority.rows.toDF("base_txn_id", "features")), "base_txn_id")
         .join(lookup(minority.rows.toDF("lookup_id", "toward")), "lookup_id")
     )

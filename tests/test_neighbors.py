@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardrisk.operators.kd_tree import closest
-from cardrisk.operators.neighbors import APPROXIMATE_SLACK, nearest_neighbors
+from cardrisk.operators.neighbors import APPROXIMATE_SLACK, nearest_neighbors, neighbor_lists
 from cardrisk.plans import features_sql
 from cardrisk.plans.features import approx_smote_neighbors
 from cardrisk.sources.tables import small_table
@@ -104,3 +104,16 @@ def test_the_minority_gets_nearly_its_nearest_neighbours(spark, data_dir):
     exact = run_sql(data_dir, features_sql.MINORITY_NEIGHBORS).to_pylist()
     found = rows_of(approx_smote_neighbors(spark, data_dir))
     assert_nearly_the_nearest(found, sorted(tuple(row.values()) for row in exact))
+
+
+@pytest.mark.parametrize("shape", ["uniform", "half identical"])
+def test_a_row_gets_all_its_neighbours_as_one_list(spark, shape):
+    points, ids = make_points(shape, 900)
+    lists = neighbor_lists(as_vectors(spark, points, ids), task_values=6 * 200).collect()
+    assert len(lists) == len(ids)
+    found = [
+        (row.txn_id, rank, other, float(np.sqrt(squared)))
+        for row in lists
+        for rank, (other, squared) in enumerate(zip(row.ids, row.squared, strict=True), start=1)
+    ]
+    assert sorted(found) == sorted(neighbors_by_brute_force(points, ids))
