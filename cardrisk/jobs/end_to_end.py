@@ -14,7 +14,7 @@ from cardrisk.jobs.training import train_and_register
 from cardrisk.models.boosting import STANDARD, Boosting
 from cardrisk.models.registry import ModelVersions
 from cardrisk.models.training_sets import BALANCED, RAW, TrainingSets, training_vectors
-from cardrisk.operators.cleaning import distinct_transactions, is_usable, usable_rows
+from cardrisk.operators.cleaning import distinct_transactions, is_usable, rereadable_usable_rows
 from cardrisk.operators.encoding import Encoding
 from cardrisk.operators.fraud_rates import class_profile
 from cardrisk.operators.profiling import content_digest, describe, overview
@@ -142,7 +142,7 @@ def _split(transactions: DataFrame, seed: int) -> DataFrame:
     ids = materialize(distinct_transactions(transactions.where(is_usable())))
     if ids.isEmpty():
         raise ValueError("There are no usable transactions to train on.")
-    return hold_out(usable_rows(transactions), seed=seed, ids=ids)
+    return hold_out(rereadable_usable_rows(transactions), seed=seed, ids=ids)
 
 
 def _claim(folder: Folder, arguments: dict) -> None:

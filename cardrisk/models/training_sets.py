@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions.draws import DEFAULT_SEED
 from cardrisk.models.boosting import STANDARD, Boosting, FraudModel, with_class_weights
 from cardrisk.operators import smote
-from cardrisk.operators.cleaning import usable_rows
+from cardrisk.operators.cleaning import rereadable_usable_rows
 from cardrisk.operators.encoding import Encoding
 from cardrisk.operators.splitting import hold_out
 from cardrisk.session import side_by_side
@@ -47,9 +47,12 @@ def fit_on_all(
 
     ``usable`` may hold their usable rows, if those have been stored before.
     """
-    if usable is None:
-        usable = stored(usable_rows(transactions), "usable")
-    return _fit(Encoding.fit(transactions), usable, run_name, settings, n_fits)
+    encoding, rows = side_by_side(
+        transactions.sparkSession,
+        lambda: Encoding.fit(transactions),
+        lambda: rereadable_usable_rows(transactions) if usable is None else usable,
+    )
+    return _fit(encoding, rows, run_name, settings, n_fits)
 
 
 def _fit(
@@ -79,10 +82,13 @@ class TrainingSets:
         cls, transactions: DataFrame, seed: int = DEFAULT_SEED, exclude: Sequence[str] = ()
     ) -> TrainingSets:
         """Hold out a fifth of the usable rows. Means and levels come from the whole table."""
+
+        def split() -> DataFrame:
+            usable = rereadable_usable_rows(transactions)
+            return hold_out(usable, seed=seed, ids=stored(usable.select("txn_id"), "ids"))
+
         encoding, rows = side_by_side(
-            transactions.sparkSession,
-            lambda: Encoding.fit(transactions, exclude),
-            lambda: hold_out(stored(usable_rows(transactions), "usable"), seed=seed),
+            transactions.sparkSession, lambda: Encoding.fit(transactions, exclude), split
         )
         return cls(encoding, rows)
 

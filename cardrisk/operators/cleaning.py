@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.values import known
+from cardrisk.operators.joins import fits_broadcast
 from cardrisk.schema import AGE, NUMERIC_ATTRIBUTES, TEXT
+from cardrisk.sources.workspace import stored
 
 
 def distinct_transactions(transactions: DataFrame, *columns: str | Column) -> DataFrame:
@@ -89,3 +91,21 @@ def is_usable() -> Column:
 def usable_rows(transactions: DataFrame) -> DataFrame:
     """The distinct transactions that are fit for training and testing."""
     return transactions.where(is_usable()).distinct()
+
+
+def rereadable_usable_rows(transactions: DataFrame) -> DataFrame:
+    """The ``usable_rows`` of a stored table, in a form that is cheap to read many times.
+
+    A row whose id occurs once has no copy, so it is read where it lies. Only the others are
+    shuffled and stored, unless their ids are too many to broadcast; then all rows are.
+    """
+    key = F.xxhash64("txn_id")
+    counts = transactions.groupBy(key.alias("_repeated")).count()
+    repeated = stored(counts.where(F.col("count") > 1).drop("count"), "repeated")
+    if not fits_broadcast(repeated):
+        return stored(usable_rows(transactions), "usable")
+    single, others = (
+        transactions.join(F.broadcast(repeated), key == F.col("_repeated"), how)
+        for how in ("anti", "semi")
+    )
+    return single.where(is_usable()).union(stored(usable_rows(others), "usable"))

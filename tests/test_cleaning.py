@@ -1,6 +1,7 @@
 import pytest
 
-from cardrisk.operators.cleaning import clean_ages, impute_mean, usable_rows
+from cardrisk.operators import joins
+from cardrisk.operators.cleaning import clean_ages, impute_mean, rereadable_usable_rows, usable_rows
 from cardrisk.sources.tables import small_table
 from tests.builders import frame, transaction
 from tests.comparing import assert_rows
@@ -46,3 +47,17 @@ def test_usable_rows_may_lack_age_and_text_only(spark):
         transaction(3, atm=None),
     ]
     assert_rows(usable_rows(frame(spark, rows)).select("txn_id"), [(1,)])
+
+
+@pytest.mark.parametrize(("broadcast_rows", "n_written"), [(1000, 5), (1, 53)])
+def test_only_rows_with_a_repeated_id_are_rewritten(spark, monkeypatch, broadcast_rows, n_written):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    rows = [transaction(n) for n in (*range(50), 1, 1)] + [transaction(2, amount=99)]
+    rows += [transaction(n) | {"txn_id": None} for n in (3, 3, 4)]
+    rows += [transaction(n, outcome=None) for n in (60, 60, 61)]
+    history = frame(spark, rows)
+    usable = rereadable_usable_rows(history)
+    assert usable.count() == 53
+    assert usable.exceptAll(usable_rows(history)).isEmpty()
+    written = [path for path in usable.inputFiles() if "/usable-" in path]
+    assert spark.read.parquet(*written).count() == n_written
