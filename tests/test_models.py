@@ -110,6 +110,16 @@ def test_the_cause_of_fraud_is_the_first_reason(abroad_is_fraud):
     assert_rows(summary, [("txn_domain", "Abroad", True, 400)])
 
 
+def test_reasons_are_ranked_without_sorting_their_texts(abroad_is_fraud):
+    history, model = abroad_is_fraud
+    reasons = inspection.explain_scores(model, history.where("txn_id = 1"), len(ATTRIBUTES) + 1)
+    assert "sort_array" not in physical_plan(reasons)
+    ranked = reasons.orderBy("reason_rank").collect()
+    assert ranked == sorted(ranked, key=lambda row: (row.contribution, row.column_name))[::-1]
+    texts = history.where("txn_id = 1").select(*(F.col(n).cast("string") for n in ATTRIBUTES))
+    assert {row.column_name: row.attribute_value for row in ranked} == texts.first().asDict()
+
+
 def test_only_shuffling_the_cause_of_fraud_hurts(abroad_is_fraud):
     history, model = abroad_is_fraud
     report = inspection.permutation_importance(model, history)
