@@ -13,7 +13,7 @@ from cardrisk.jobs.scoring import publish_predictions
 from cardrisk.jobs.training import train_and_register
 from cardrisk.models.boosting import STANDARD, Boosting
 from cardrisk.models.registry import ModelVersions
-from cardrisk.models.training_sets import BALANCED, RAW, TrainingSets, training_vectors
+from cardrisk.models.training_sets import BALANCED, TrainingSets, training_vectors
 from cardrisk.operators.cleaning import distinct_transactions, is_usable, rereadable_usable_rows
 from cardrisk.operators.encoding import Encoding
 from cardrisk.operators.fraud_rates import class_profile
@@ -25,7 +25,7 @@ from cardrisk.session import side_by_side
 from cardrisk.sources.exports import as_transactions
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.tables import read_source, small_table
-from cardrisk.sources.workspace import materialize
+from cardrisk.sources.workspace import stored
 
 _HISTORY = (
     "build int, model_version int, run_name string, n_rows bigint, mean_age double, n_test bigint, "
@@ -76,22 +76,20 @@ def build_fraud_model(
     encoding = _encoding_step(build / "encoding", rows.where(~F.col("held_out")), exclude)
     sets, versions = TrainingSets(encoding, rows), ModelVersions(output / "models")
 
-    def train(sets: TrainingSets, run_name: str) -> dict:
-        return train_and_register(sets, versions, source, [run_name], settings, number)[0]
-
     def profile() -> None:
         _step(reports / "overview", lambda: overview(transactions, "txn_id"))
         _step(reports / "columns", lambda: describe(transactions, ATTRIBUTES))
         _step(reports / "classes", lambda: class_profile(transactions))
 
-    def balance_and_train() -> dict:
+    def balance() -> TrainingSets:
         balanced = _step(
             build / "balanced", lambda: training_vectors(encoding, sets.train, BALANCED, seed)
         )
         _step(reports / "balancing", lambda: origin_counts(balanced, "outcome"))
-        return train(replace(sets, balanced=balanced), BALANCED)
+        return replace(sets, balanced=balanced)
 
-    *records, _ = side_by_side(output.spark, balance_and_train, lambda: train(sets, RAW), profile)
+    prepared, _ = side_by_side(output.spark, balance, profile)
+    records = train_and_register(prepared, versions, source, settings=settings, build=number)
     _, winner = max((record["auprc"], record["model_version"]) for record in records)
     predictions = publish_predictions(
         versions, winner, sets.test, output / "predictions", expect=expect
@@ -139,10 +137,14 @@ def _given(transactions: DataFrame, table: DataFrame) -> DataFrame:
 
 def _split(transactions: DataFrame, seed: int) -> DataFrame:
     """The usable rows with ``held_out``. The cut is found on their ids alone."""
-    ids = materialize(distinct_transactions(transactions.where(is_usable())))
+    ids, usable = side_by_side(
+        transactions.sparkSession,
+        lambda: stored(distinct_transactions(transactions.where(is_usable())), "ids"),
+        lambda: rereadable_usable_rows(transactions),
+    )
     if ids.isEmpty():
         raise ValueError("There are no usable transactions to train on.")
-    return hold_out(rereadable_usable_rows(transactions), seed=seed, ids=ids)
+    return hold_out(usable, seed=seed, ids=ids)
 
 
 def _claim(folder: Folder, arguments: dict) -> None:

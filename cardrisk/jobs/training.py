@@ -89,11 +89,13 @@ def train_and_register(
     if build is not None:
         origin["build"] = build
     offset = _version_offset(versions, origin)
+    missing = [name for name in run_names if offset + VERSIONS[name] not in versions]
+    binned = sets.binned(missing, settings)
 
     def run(run_name: str) -> dict[str, Any]:
         version = offset + VERSIONS[run_name]
-        if version not in versions:
-            model = sets.fit(run_name, settings)
+        if run_name in binned:
+            model = FraudModel.grow(sets.encoding, binned[run_name], settings)
             record = _describe_run(run_name, settings) | origin | _test_results(model, sets.test)
             versions.store(version, model, record)
         return versions.record(version)

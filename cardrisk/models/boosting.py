@@ -85,10 +85,15 @@ class FraudModel:
         how many fits run side by side, and only affects speed.
         """
         rows = BinnedRows.of(encoding, vectors, settings.max_bins, settings.seed, n_fits)
+        return cls.grow(encoding, rows, settings)
+
+    @classmethod
+    def grow(cls, encoding: Encoding, rows: BinnedRows, settings: Boosting = STANDARD) -> Self:
+        """Fit on rows that have been binned with this ``encoding`` and these ``settings``."""
         trees = rows.boost(
             settings.n_rounds, settings.learning_rate, settings.depth, settings.min_leaf_rows
         )
-        folder = Folder.new(vectors.sparkSession, "booster")
+        folder = Folder.new(encoding.levels.table.sparkSession, "booster")
         write_booster(folder, trees, rows.thresholds, settings.mllib_params())
         return cls._with_trees(encoding, folder)
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.draws import DEFAULT_SEED
 from cardrisk.models.boosting import STANDARD, Boosting, FraudModel, with_class_weights
+from cardrisk.models.growing import BinnedRows
 from cardrisk.operators import smote
 from cardrisk.operators.cleaning import rereadable_usable_rows
 from cardrisk.operators.encoding import Encoding
 from cardrisk.operators.splitting import hold_out
-from cardrisk.session import side_by_side
+from cardrisk.session import concurrently, side_by_side
 from cardrisk.sources.workspace import stored
 
 RAW, BALANCED, WEIGHTED = "raw_data", "smote_data", "weighted_data"
@@ -52,18 +53,17 @@ def fit_on_all(
         lambda: Encoding.fit(transactions),
         lambda: rereadable_usable_rows(transactions) if usable is None else usable,
     )
-    return _fit(encoding, rows, run_name, settings, n_fits)
+    vectors = _rereadable_vectors(encoding, rows, run_name, settings.seed)
+    return FraudModel.fit(encoding, vectors, settings, n_fits)
 
 
-def _fit(
-    encoding: Encoding, rows: DataFrame, run_name: str, settings: Boosting, n_fits: int = 1
-) -> FraudModel:
-    vectors = training_vectors(encoding, rows, run_name, settings.seed)
+def _rereadable_vectors(encoding: Encoding, rows: DataFrame, run_name: str, seed: int) -> DataFrame:
+    vectors = training_vectors(encoding, rows, run_name, seed)
     if run_name == BALANCED:
         # Encoding the original rows again costs less than writing them.
         synthetic = stored(vectors.where("is_synthetic"), "synthetic")
         vectors = vectors.where(~F.col("is_synthetic")).union(synthetic)
-    return FraudModel.fit(encoding, vectors, settings, n_fits)
+    return vectors
 
 
 @dataclass(frozen=True)
@@ -102,9 +102,28 @@ class TrainingSets:
 
     def fit(self, run_name: str, settings: Boosting = STANDARD, n_fits: int = 1) -> FraudModel:
         """Fit a model on the training rows. No test row is learned from or becomes a parent."""
+        vectors = self._vectors(run_name, settings.seed)
+        return FraudModel.fit(self.encoding, vectors, settings, n_fits)
+
+    def binned(
+        self, run_names: Sequence[str], settings: Boosting = STANDARD
+    ) -> dict[str, BinnedRows]:
+        """Each run's training rows, ready for ``FraudModel.grow``.
+
+        Runs that share a cluster should all get this far before any of them grows trees. Each tree
+        level is a short job, which would otherwise queue behind the long tasks of balancing.
+        """
+
+        def in_bins(run_name: str) -> BinnedRows:
+            vectors = self._vectors(run_name, settings.seed)
+            return BinnedRows.of(self.encoding, vectors, settings.max_bins, settings.seed)
+
+        return dict(zip(run_names, concurrently(self.rows.sparkSession, in_bins, run_names)))
+
+    def _vectors(self, run_name: str, seed: int) -> DataFrame:
         if run_name == BALANCED and self.balanced is not None:
-            return FraudModel.fit(self.encoding, self.balanced, settings, n_fits)
-        return _fit(self.encoding, self.train, run_name, settings, n_fits)
+            return self.balanced
+        return _rereadable_vectors(self.encoding, self.train, run_name, seed)
 
     def with_test_results(self, scored: DataFrame, *columns: str) -> DataFrame:
         """Every usable row's id, label and side, with the ``columns`` of the scored test rows."""

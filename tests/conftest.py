@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from cardrisk.models.growing import BinnedRows
 from cardrisk.session import build_session, changed_settings
 from cardrisk.sources.folders import Folder
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
@@ -93,3 +94,22 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Runs a test on the generated tables and on the awkward ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def fitting_steps(monkeypatch):
+    """Lists, in order, each time that a fit has ``binned`` its rows or begins ``growing`` trees."""
+    steps, of, boost = [], BinnedRows.of, BinnedRows.boost
+
+    def binned(*arguments):
+        rows = of(*arguments)
+        steps.append("binned")
+        return rows
+
+    def growing(*arguments):
+        steps.append("growing")
+        return boost(*arguments)
+
+    monkeypatch.setattr(BinnedRows, "of", binned)
+    monkeypatch.setattr(BinnedRows, "boost", growing)
+    return steps

@@ -172,3 +172,10 @@ def test_only_a_better_challenger_becomes_current(spark, folder, new_fraud, auro
     expected = [(1, 100, 51, aurocs[0], current == 1), (2, 150, 51, aurocs[1], current == 2)]
     assert_rows(report, expected)
     assert versions.current() == current
+
+
+def test_a_build_grows_no_tree_while_rows_are_being_balanced(spark, folder, fitting_steps):
+    rows = frame(spark, [transaction(n, amount=n, outcome=n % 3 > 0) for n in range(150)])
+    rows.createOrReplaceTempView("uneven_cards")
+    build_fraud_model("uneven_cards", folder, settings=TINY)
+    assert fitting_steps == ["binned", "binned", "growing", "growing"]
