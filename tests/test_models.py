@@ -266,3 +266,9 @@ def test_retraining_stores_the_rows_of_both_versions_once(spark, folder):
     report = retrain_and_promote(history, frame(spark, rows[90:]), ModelVersions(folder), 1, SMALL)
     assert_rows(report, [(1, 100, 20, 1.0, True), (2, 110, 20, 1.0, False)])
     assert n_stored(spark, "usable") == before + 1
+
+
+def test_a_validation_curve_grows_no_tree_while_rows_are_being_balanced(spark, fitting_steps):
+    rows = frame(spark, [transaction(n, amount=n, outcome=n % 3 > 0) for n in range(150)])
+    assert validation.validation_curve(TrainingSets.prepare(rows), SMALL, 2).count() == 4
+    assert fitting_steps == ["binned", "binned", "growing", "growing"]
