@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 
@@ -134,18 +135,21 @@ def closest(
     leaves = tree.leaf_of(places)
     tree, members = tree.around(leaves, places, places), _by_leaf(np.arange(len(points)), leaves)
     reach, home, found = reach.copy(), tree.leaf_of(query_places), []
-    codes, query_codes = (side.compress(is_code, 1).astype(np.int32) for side in (points, queries))
+    codes, query_codes = (side.T[is_code].astype(np.int32) for side in (points, queries))
+    # With slack the reach decides what is found, so it must not be widened by a bound.
+    most_apart = None if slack else 2 * len(codes)
     points, queries = (side.compress(~is_code, 1) for side in (points, queries))
 
     def visit(visitors: np.ndarray, visited: np.ndarray) -> None:
         for leaf, rows in _by_leaf(visitors, visited).items():
-            apart = _level_distances(query_codes[rows], codes[members[leaf]])
+            apart = partial(_level_distances, query_codes[:, rows, None], codes[:, members[leaf]])
             row, column, reach[rows] = _close_pairs(
-                queries[rows], points[members[leaf]], apart, reach[rows], k
+                queries[rows], points[members[leaf]], apart, most_apart, reach[rows], k
             )
             query, point = rows[row], members[leaf][column]
-            squared = _squared_lengths(queries[query] - points[point]) + apart[row, column]
-            found.append((query, ids[point], squared))
+            squared = _squared_lengths(queries.take(query, 0) - points.take(point, 0))
+            levels = _level_distances(query_codes.take(query, 1), codes.take(point, 1))
+            found.append((query, ids[point], squared + levels))
 
     # Queries of one chunk lie close together, so they visit the same few leaves.
     for chunk in np.array_split(np.argsort(home), len(queries) // _QUERIES_PER_CHUNK + 1):
@@ -160,34 +164,51 @@ def closest(
 
 
 def _level_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For every two rows of codes, the number of indicators that only one of them sets."""
-    shared = np.zeros((len(left), len(right)), np.min_scalar_type(2 * left.shape[1]))
-    for own, other in zip(left.T, np.where(right < 0, -2, right).T.copy()):
-        shared += (own[:, None] == other).view(np.uint8)
-    n_left, n_right = ((side >= 0).sum(axis=1, dtype=shared.dtype) for side in (left, right))
-    return n_left[:, None] + n_right - 2 * shared
+    """The number of indicators that only one side sets. Codes are indexed by position first."""
+    narrow = np.min_scalar_type(2 * len(left))
+    n_set = (left >= 0).sum(axis=0, dtype=narrow) + (right >= 0).sum(axis=0, dtype=narrow)
+    shared = np.zeros_like(n_set)
+    for own, other in zip(left, np.ascontiguousarray(np.where(right < 0, -2, right))):
+        shared += (own == other).view(np.uint8)
+    return n_set - 2 * shared
 
 
 def _close_pairs(
-    queries: np.ndarray, points: np.ndarray, apart: np.ndarray, reach: np.ndarray, k: int
+    queries: np.ndarray,
+    points: np.ndarray,
+    apart: Callable[[], np.ndarray],
+    most_apart: int | None,
+    reach: np.ndarray,
+    k: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The query and point indices that may be among the ``k`` closest, and the narrowed reach.
 
     A matrix product gives the distances fast but with rounding error. They only rule out pairs,
-    allowing for that error; the caller measures the remaining few exactly. ``apart`` is added to
-    each pair's squared distance.
+    allowing for that error; the caller measures the remaining few exactly. ``apart`` gives what
+    levels add to each pair's squared distance. It is not called if its bound ``most_apart`` is
+    enough to rule out nearly all pairs.
     """
     queries, points = queries - points[0], points - points[0]
     query_sizes, point_sizes = _squared_lengths(queries), _squared_lengths(points)
-    largest = query_sizes + point_sizes.max() + apart.max()
-    error = 4 * (points.shape[1] + 4) * np.finfo(float).eps * largest
     rough = queries @ (-2 * points.T)
     rough += point_sizes
-    rough += apart
-    close = rough <= (reach + error - query_sizes)[:, None]
-    crowded = np.flatnonzero(np.count_nonzero(close, axis=1) >= k)
-    if crowded.size:
-        kth = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1] + error[crowded]
-        reach[crowded] = np.minimum(reach[crowded], kth + query_sizes[crowded])
-        close[crowded] &= rough[crowded] <= (kth + error[crowded])[:, None]
-    return *np.divmod(np.flatnonzero(close), len(points)), reach
+
+    def remaining(included: int, left_out: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        largest = query_sizes + point_sizes.max() + included + left_out
+        error = 4 * (points.shape[1] + 4) * np.finfo(float).eps * largest
+        close, narrowed = rough <= (reach + error - query_sizes)[:, None], reach.copy()
+        crowded = np.flatnonzero(close.sum(axis=1, dtype=np.uint32) >= k)
+        if crowded.size:
+            own = rough[crowded]
+            kth = np.partition(own, k - 1, axis=1)[:, k - 1] + error[crowded] + left_out
+            narrowed[crowded] = np.minimum(reach[crowded], kth + query_sizes[crowded])
+            close[crowded] &= own <= (kth + error[crowded])[:, None]
+        return *np.divmod(np.flatnonzero(close), len(points)), narrowed
+
+    if most_apart is not None:
+        pairs = remaining(0, most_apart)
+        if not most_apart or len(pairs[0]) <= 2 * k * len(queries):
+            return pairs
+    levels = apart()
+    rough += levels
+    return remaining(levels.max(), 0)

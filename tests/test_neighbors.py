@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cardrisk.operators import kd_tree
 from cardrisk.operators.kd_tree import closest
 from cardrisk.operators.neighbors import APPROXIMATE_SLACK, nearest_neighbors, neighbor_lists
 from cardrisk.plans import features_sql
@@ -117,3 +118,28 @@ def test_a_row_gets_all_its_neighbours_as_one_list(spark, shape):
         for rank, (other, squared) in enumerate(zip(row.ids, row.squared, strict=True), start=1)
     ]
     assert sorted(found) == sorted(neighbors_by_brute_force(points, ids))
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_levels_count_as_their_indicators_however_close_the_numbers_are(shape):
+    numbers, ids = make_points(shape, 700)
+    codes = np.random.default_rng(1).integers(-1, 3, (700, 4))
+    full = np.hstack([numbers, *(codes == level for level in range(3))])
+    points, reach = np.hstack([numbers, codes]), np.full(700, np.inf)
+    _, found, _ = closest(points, ids, points, reach, 6, 0.0, coded=range(6, 10))
+    order = [np.lexsort((ids, ((full - query) ** 2).sum(axis=1)))[:6] for query in full]
+    assert found.tolist() == ids[np.concatenate(order)].tolist()
+
+
+def test_levels_are_compared_only_for_pairs_that_the_numbers_leave(monkeypatch):
+    numbers, ids = make_points("uniform", 2000)
+    points = np.hstack([numbers, np.random.default_rng(1).integers(0, 3, (2000, 2))])
+    level_distances, compared = kd_tree._level_distances, []
+
+    def counted(left, right):
+        compared.append(level_distances(left, right))
+        return compared[-1]
+
+    monkeypatch.setattr(kd_tree, "_level_distances", counted)
+    closest(points, ids, points, np.full(2000, np.inf), 6, 0.0, coded=[6, 7])
+    assert sum(pairs.size for pairs in compared) < 20 * len(points)
