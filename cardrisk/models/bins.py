@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import batched, groupby, islice
+from itertools import accumulate, batched, islice, pairwise
 from operator import or_
 
 import numpy as np
@@ -23,7 +23,10 @@ Step = tuple[Splits, np.ndarray]
 
 ROOT = 1
 _MOST_BUNDLE_CODES = 4096
-_BLOCK_ROWS = 100_000
+_BLOCK_ROWS = 250_000
+# From so many rows on, summing two bundles in one pass saves more than their joint table costs.
+_FEWEST_PAIRED_ROWS = 30_000
+_WORD_BITS = 64
 
 
 def even_thresholds(values: np.ndarray, weights: np.ndarray, n_bins: int) -> np.ndarray:
@@ -134,48 +137,75 @@ def histograms(
     the further trees in ``steps``. A threshold's slot holds the bin just above it, and the last
     slot the whole node. All terms are rounded to multiples of ``unit``.
     """
-    positions = np.full(2 * max(splits, default=0) + 2, len(nodes))
-    positions[nodes] = range(len(nodes))
     for codebook, blocks in _by_codebook(partition):
-        position_of, odds = _router(codebook, splits, positions), _odds(codebook, steps)
+        divided, odds = _router(codebook, splits), _odds(codebook, steps)
         sizes = [bundle["table"].shape[1] for bundle in codebook["bundles"]]
-        cell_type = np.min_scalar_type(len(nodes) * max(sizes))
-        for weight, alike in groupby(blocks, _common_weight):
-            n_terms = 2 if weight is None else 1
-            by_code = [np.zeros((n_terms, len(nodes) * size), complex) for size in sizes]
-            for block in alike:
-                if splits:
-                    position = position_of(block["codes"])
-                    rows = np.flatnonzero(position < len(nodes))
-                    block, position = _picked(block, rows), position.take(rows).astype(cell_type)
-                terms = _terms(block, odds(block) if steps or "odds" in block else None, unit)
-                for codes, size, own in zip(block["codes"], sizes, by_code):
-                    cells = (position * size + codes if len(nodes) > 1 else codes).astype(np.intp)
-                    for sums, term in zip(own, terms):
-                        np.add.at(sums, cells, term)
-
-            sums = _by_slot(codebook, by_code, len(nodes), n_thresholds)
-            counts, measures = sums[-1].imag, list(sums.real * unit)
-            if codebook["is_weighted"] and weight is not None:
-                measures.insert(0, counts * np.rint(weight / unit) * unit)
-            yield np.array([counts, *measures])
-
-
-def _common_weight(block: dict) -> float | None:
-    """The weight that all the block's rows have, if they agree. Its sums follow from counts."""
-    weight = block.get("weight", 1.0)
-    return None if isinstance(weight, np.ndarray) else weight
-
-
-def _by_slot(
-    codebook: dict, by_code: Sequence[np.ndarray], n_nodes: int, n_thresholds: int
+        by_code = np.zeros((len(nodes), 2 + codebook["is_weighted"], sum(sizes)))
+        for block in blocks:
+            lengths = [len(block["codes"][0])]
+            if splits:
+                members = divided(block["codes"])
+                rows = [np.flatnonzero(np.unpackbits(members[node]).view(bool)) for node in nodes]
+                block, lengths = _picked(block, np.concatenate(rows)), map(len, rows)
+            terms = _terms(block, odds(block) if steps or "odds" in block else None, unit)
+            for sums, (start, stop) in zip(by_code, pairwise(accumulate(lengths, initial=0))):
+                codes = [own[start:stop] for own in block["codes"]]
+                counts, residuals = _counted_sums(codes, sizes, terms[-1][start:stop])
+                sums[0] += counts
+                sums[-1] += block["label"] * residuals
+                if len(terms) > 1:
+                    sums[1] += _counted_sums(codes, sizes, terms[0][start:stop])[1]
+                elif codebook["is_weighted"]:
+                    sums[1] += counts * np.rint(block["weight"] / unit)
+        by_slot = _by_slot(codebook, by_code, n_thresholds).swapaxes(0, 1)
+        by_slot[1:] *= unit
+        yield by_slot
+
+
+def _counted_sums(
+    codes: Sequence[np.ndarray], sizes: Sequence[int], term: np.ndarray
 ) -> np.ndarray:
-    by_node = [own.reshape(len(own), n_nodes, -1) for own in by_code]
-    sums = np.zeros((len(by_code[0]), n_nodes, n_thresholds + 1), complex)
-    for bundle, own in zip(codebook["bundles"], by_node):
-        entries = own.take(bundle["entries"], axis=2)
+    """For each code of each bundle in turn, its number of rows and their sum of ``term``.
+
+    Rows are counted in the bits that the sum leaves free, so that one pass does both. Where those
+    are too few, the rows are taken in halves.
+    """
+    n_bits = int(term.sum()).bit_length()
+    if n_bits + len(term).bit_length() > _WORD_BITS:
+        halves = slice(len(term) // 2), slice(len(term) // 2, None)
+        return sum(_counted_sums([own[at] for own in codes], sizes, term[at]) for at in halves)
+    both = _by_code(codes, sizes, term.view(np.uint64) + (1 << n_bits))
+    return np.array([both >> n_bits, both & (1 << n_bits) - 1]).view(np.int64)
+
+
+def _by_code(codes: Sequence[np.ndarray], sizes: Sequence[int], term: np.ndarray) -> np.ndarray:
+    """The sum of ``term`` for each code. Two bundles of a byte each can share a pass."""
+    sums = {}
+    if len(term) >= _FEWEST_PAIRED_ROWS:
+        narrow = [number for number, own in enumerate(codes) if own.itemsize == 1]
+        for high, low in zip(narrow[::2], narrow[1::2]):
+            cells = codes[high].astype(np.uint16) * sizes[low] + codes[low]
+            joint = _summed(cells, sizes[high] * sizes[low], term).reshape(-1, sizes[low])
+            sums[high], sums[low] = joint.sum(axis=1), joint.sum(axis=0)
+    for number in range(len(codes)) - sums.keys():
+        sums[number] = _summed(codes[number], sizes[number], term)
+    return np.concatenate([sums[number] for number in range(len(codes))])
+
+
+def _summed(cells: np.ndarray, n_cells: int, term: np.ndarray) -> np.ndarray:
+    sums = np.zeros(n_cells, term.dtype)
+    np.add.at(sums, cells, term)
+    return sums
+
+
+def _by_slot(codebook: dict, by_code: np.ndarray, n_thresholds: int) -> np.ndarray:
+    ends = np.cumsum([bundle["table"].shape[1] for bundle in codebook["bundles"]])
+    by_bundle = np.split(by_code, ends[:-1], axis=2)
+    sums = np.zeros((*by_code.shape[:2], n_thresholds + 1))
+    for bundle, own in zip(codebook["bundles"], by_bundle):
+        entries = _taken(own, bundle["entries"])
         sums[..., bundle["slots"]] = np.add.reduceat(entries, bundle["starts"], axis=2)
-    sums[..., -1] = by_node[0].sum(axis=2)
+    sums[..., -1] = by_bundle[0].sum(axis=2)
     return sums
 
 
@@ -184,28 +214,34 @@ def _by_codebook(partition: Iterator[dict]) -> Iterator[tuple[dict, Iterator[dic
     return ((codebook, islice(items, codebook["n_blocks"])) for codebook in items)
 
 
+def _taken(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values[..., positions]`` for positions known to be in range, which is twice as fast."""
+    return values.take(positions, axis=-1, mode="wrap")
+
+
 def _picked(block: dict, rows: np.ndarray) -> dict:
-    by_row = {name: own.take(rows) for name, own in block.items() if isinstance(own, np.ndarray)}
-    return block | by_row | {"codes": [own.take(rows) for own in block["codes"]]}
+    by_row = {name: _taken(own, rows) for name, own in block.items() if isinstance(own, np.ndarray)}
+    return block | by_row | {"codes": [_taken(own, rows) for own in block["codes"]]}
 
 
-def _terms(block: dict, odds: np.ndarray | None, unit: float) -> np.ndarray:
+def _terms(block: dict, odds: np.ndarray | None, unit: float) -> list[np.ndarray]:
     """The rows' weights if they differ, and their weighted residuals, in whole units.
 
-    Each has an imaginary part of 1, so that one pass both sums the rows and counts them.
+    Residuals lack their sign, which is that of the block's label.
     """
     # The first tree is fitted to the labels, and the others to the slope of the logistic loss.
-    label, weight = block["label"], block.get("weight", 1.0) / unit
-    residual = weight * label if odds is None else 4 * label * weight / (1 + odds)
-    values = [weight, residual] if _common_weight(block) is None else [residual]
-    terms = np.full((len(values), len(block["codes"][0])), 1j)
-    for term, value in zip(terms, values):
-        np.rint(value, out=term.real)
-    return terms
+    weight = block.get("weight", 1.0) / unit
+    if odds is None:
+        residual = np.full(len(block["codes"][0]), weight)
+    else:
+        residual = 1 + odds
+        np.divide(4 * weight, residual, out=residual)
+    values = [weight, residual] if isinstance(weight, np.ndarray) else [residual]
+    return [np.rint(value, out=value).astype(np.int64) for value in values]
 
 
-def _router(codebook: dict, splits: Splits, names: np.ndarray) -> Callable:
-    """A function from a block's codes to the entry of ``names`` for the node where each row ends.
+def _router(codebook: dict, splits: Splits) -> Callable:
+    """A function from a block's codes to the rows of each node that ``splits`` end in.
 
     A node's rows are a bitmap, which is far faster to divide than a list of rows. Nodes that ask
     the same question share its answer, and one lookup answers eight questions about a bundle.
@@ -222,28 +258,29 @@ def _router(codebook: dict, splits: Splits, names: np.ndarray) -> Callable:
                 bits = sum(turn.view(np.uint8) << n for n, turn in enumerate(by_code))
                 looked_up.append((asked, number, bits))
         first += len(table)
-    narrow = np.min_scalar_type(names.max())
-    ends = {2 * node + side for node in splits for side in (0, 1)} - splits.keys() or {ROOT}
-    digits = reversed(range(int(names[list(ends)].max()).bit_length()))
-    ends_by_digit = [[end for end in ends if names[end] >> digit & 1] for digit in digits]
 
-    def reached(codes: Sequence[np.ndarray]) -> np.ndarray:
+    def divided(codes: Sequence[np.ndarray]) -> dict[int, np.ndarray]:
         turns = {split: np.packbits(codes[number] > split[1]) for split, number in compared}
         for asked, number, by_code in looked_up:
-            bits = by_code.take(codes[number].astype(np.intp))
+            bits = _taken(by_code, codes[number])
             turns |= {split: np.packbits(bits & (1 << n)) for n, split in enumerate(asked)}
-        found = np.zeros(len(codes[0]), narrow)
-        members = {ROOT: np.packbits(found == 0)}
+        members = {ROOT: np.packbits(np.ones(len(codes[0]), bool))}
         for node, split in sorted(splits.items()):
             members[2 * node + 1] = members[node] & turns[split]
             members[2 * node] = members.pop(node) ^ members[2 * node + 1]
-        for own in ends_by_digit:
-            found += found
-            if own:
-                found += np.unpackbits(reduce(or_, map(members.get, own)), count=len(found))
-        return found
+        return members
+
+    return divided
 
-    return reached
+
+def _reached(members: Mapping[int, np.ndarray], n_rows: int) -> np.ndarray:
+    """Each row's node, put together digit by digit from the nodes' bitmaps."""
+    found = np.zeros(n_rows, np.min_scalar_type(max(members)))
+    for digit in reversed(range(max(members).bit_length())):
+        found += found
+        if own := [bitmap for node, bitmap in members.items() if node >> digit & 1]:
+            found += np.unpackbits(reduce(or_, own), count=n_rows)
+    return found
 
 
 def _odds(codebook: dict, steps: Sequence[Step]) -> Callable[[dict], np.ndarray]:
@@ -251,14 +288,15 @@ def _odds(codebook: dict, steps: Sequence[Step]) -> Callable[[dict], np.ndarray]
 
     What a tree adds to the margin multiplies the odds, so only leaves need an exponential.
     """
-    trees = [(_router(codebook, splits, np.arange(len(own))), own) for splits, own in steps]
+    trees = [(_router(codebook, splits), values) for splits, values in steps]
 
     def against_label(block: dict) -> np.ndarray:
-        odds = block.get("odds", 1.0)
-        for reached, values in trees:
-            factors = np.exp(2 * block["label"] * values)
+        codes, odds = block["codes"], block.get("odds", 1.0)
+        for divided, values in trees:
+            leaves = _reached(divided(codes), len(codes[0]))
+            factors = _taken(np.exp(2 * block["label"] * values), leaves)
             with np.errstate(over="ignore"):
-                odds = factors.take(reached(block["codes"]).astype(np.intp)) * odds
+                odds = np.multiply(factors, odds, out=factors)
         return odds
 
     return against_label

@@ -1,5 +1,6 @@
 import math
 import pickle
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -162,3 +163,47 @@ def test_a_weight_shared_by_a_class_is_summed_from_counts():
 
     assert [len(bins._terms(block, None, unit)) for block in blocks] == [1, 1]
     assert sums(blocks) == sums(by_row)
+
+
+def test_two_features_are_counted_and_summed_in_one_pass(monkeypatch):
+    n_rows, add, passes = 40_000, np.add, []
+    columns = np.random.default_rng(4).integers(0, 256, (8, n_rows), np.uint8)
+    blocks = list(bins.packed(255 * np.arange(9), columns, np.ones(n_rows), np.full(n_rows, 0.7)))
+
+    def at(sums, cells, term):
+        passes.append((len(cells), term.itemsize))
+        add.at(sums, cells, term)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", SimpleNamespace(at=at, reduce=add.reduce, reduceat=add.reduceat))
+        sums = sum(bins.histograms(blocks, [], {}, [ROOT], 8 * 255, 2.0**-26))
+    assert sums[N_ROWS, 0, -1] == n_rows
+    assert passes == [(n_rows, 8)] * 4
+
+
+@pytest.mark.parametrize("unit", [2.0**-20, 2.0**-33])
+@pytest.mark.parametrize("weights_differ", [False, True])
+def test_histograms_equal_plain_sums_whatever_bits_they_take(unit, weights_differ):
+    n_rows, draws = 300_000, np.random.default_rng(5)
+    sizes = np.array([256, 256, 100, 3, 200])
+    columns = draws.integers(0, sizes[:, None], (len(sizes), n_rows), np.uint8)
+    columns[1, : n_rows * 9 // 10] = 255
+    outcome = (draws.random(n_rows) < 0.8).astype(int)
+    weight = draws.random(n_rows) if weights_differ else 1.7 - outcome
+    offsets = np.cumsum([0, *(sizes - 1)])
+    blocks = list(bins.packed(offsets, columns, outcome, weight))
+    values, is_right, label = np.array([0, 0, -0.3, 0.2]), columns[0] > 240, 2 * outcome - 1
+    residual = 4 * label * weight / (1 + np.exp(2 * label * values[2 + is_right]))
+    measures = [np.ones(n_rows), *(np.rint(own / unit) * unit for own in (weight, residual))]
+
+    def plain(measure, rows):
+        by_bin = [np.bincount(own[rows], measure[rows], n)[1:] for own, n in zip(columns, sizes)]
+        return [*np.concatenate(by_bin), measure[rows].sum()]
+
+    steps, everywhere = [({ROOT: (0, 240)}, values)], np.ones(n_rows, bool)
+    for splits, members in [
+        ({}, {ROOT: everywhere}),
+        ({ROOT: (0, 240), 3: (0, 9)}, {2: ~is_right, 6: ~everywhere, 7: is_right}),
+    ]:
+        sums = sum(bins.histograms(blocks, steps, splits, list(members), offsets[-1], unit))
+        assert sums.tolist() == [[plain(own, at) for at in members.values()] for own in measures]
