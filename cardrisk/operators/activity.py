@@ -1,22 +1,27 @@
 """What was known about an account just before each of its transactions.
 
-Everything that changes an account's figures is an event on its timeline: a transaction arrives,
-it leaves a horizon, or a verdict on it changes. Each transaction reads the sum of the events before
-it. That is linear in the rows, where a sliding frame is quadratic in a busy account, and the
-timeline is cut into even slices, so no account, instant or much-reviewed transaction fills a task.
+Each transaction reads running totals over its account's events: arrivals of transactions and
+changes of verdicts. A moving figure is all that has arrived less all that has left the horizon.
+That is linear in the rows, where a sliding frame is quadratic in a busy account.
+
+An ordinary account is sorted in one task, with one row per event. A busy account's timeline is cut
+into even slices, so no account, instant or much-reviewed transaction fills a task. A slice cannot
+look back into another, so there a transaction has rows of its own for leaving each horizon.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.values import is_whole, one_row_each
+from cardrisk.functions.values import is_whole, one_row_each, sum_or_zero
 from cardrisk.operators.joins import HotKeys
 from cardrisk.operators.ordering import aggregate_earlier
-from cardrisk.sources.workspace import stored
+from cardrisk.session import shuffle_partitions
+from cardrisk.sources.workspace import materialize, stored
 
 # The kinds of rows on a timeline. Readings come first, so they see nothing of their own instant.
 _READING, _ARRIVAL, _HOUR_OVER, _DAY_OVER, _MONTH_OVER, _CONFIRMED, _CLEARED = range(7)
@@ -28,6 +33,8 @@ _DELAYS = {
     _MONTH_OVER: timedelta(days=30),
 }
 _FACTS = ("account_number", "txn_ts", "amount")
+# An account is busy if it has more than this share of the transactions of an average task.
+_BUSY_SHARE = 0.25
 
 
 def history_and_feed(history: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -51,34 +58,30 @@ def recent_activity(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     without seeing the future. A transaction without an account or a time stands alone.
     """
     transactions = stored(transactions.select("txn_id", *_FACTS), "activity")
-    is_placed = F.isnotnull("account_number") & F.isnotnull("txn_ts")
-    steps = one_row_each(
-        {"instant": F.col("txn_ts") + F.lit(delay), "kind": F.lit(kind)}
-        for kind, delay in _DELAYS.items()
+    placed = transactions.where(_is_placed("txn_ts"))
+    verdicts = stored(_verdict_events(placed, reviews), "verdict-changes")
+    events = (
+        transactions.withColumnRenamed("txn_ts", "instant")
+        .withColumn("kind", F.lit(_ARRIVAL))
+        .unionByName(verdicts, allowMissingColumns=True)
     )
-    own_events = transactions.select("*", steps).where(is_placed | (F.col("kind") == _READING))
-    verdicts = stored(_verdict_events(transactions.where(is_placed), reviews), "verdict-changes")
-    timeline = own_events.drop("txn_ts").unionByName(verdicts, allowMissingColumns=True)
 
     # Decimals neither overflow nor leave a remainder when an amount is taken off again.
     exact = "decimal(19,0)" if is_whole(transactions, "amount") else "decimal(28,6)"
     amount, one = F.col("amount").try_cast(exact), F.lit(1)
-    figures = aggregate_earlier(
-        timeline,
-        ["account_number"],
-        ["instant", "kind", "txn_id"],
-        sums={
-            "n_txns_1h": _change(one, _ARRIVAL, _HOUR_OVER),
-            "n_txns_24h": _change(one, _ARRIVAL, _DAY_OVER),
-            "n_txns_30d": _change(one, _ARRIVAL, _MONTH_OVER),
-            "amount_24h": _change(amount, _ARRIVAL, _DAY_OVER),
-            "amount_30d": _change(amount, _ARRIVAL, _MONTH_OVER),
-            "n_amounts_30d": _change(amount.isNotNull().cast("int"), _ARRIVAL, _MONTH_OVER),
-            "n_known_fraud": _change(one, _CONFIRMED, _CLEARED),
-        },
-        maxima={"previous_ts": F.when(F.col("kind") == _ARRIVAL, F.col("instant"))},
-    )
-    return figures.where(F.col("kind") == _READING).select(
+    moving = {
+        "n_txns_1h": (one, _HOUR_OVER),
+        "n_txns_24h": (one, _DAY_OVER),
+        "n_txns_30d": (one, _MONTH_OVER),
+        "amount_24h": (amount, _DAY_OVER),
+        "amount_30d": (amount, _MONTH_OVER),
+        "n_amounts_30d": (amount.isNotNull().cast("int"), _MONTH_OVER),
+    }
+    # Rows without an account may be many too, so they are sliced with those of the busy ones.
+    is_ordinary = _is_placed("instant") & ~F.col("account_number").isin(_busy_accounts(placed))
+    whole = _figures_by_account(events.where(is_ordinary), moving)
+    sliced = _figures_by_slice(materialize(events.where(~is_ordinary)), moving)
+    return whole.unionByName(sliced).select(
         "txn_id",
         "account_number",
         F.col("instant").alias("txn_ts"),
@@ -90,6 +93,75 @@ def recent_activity(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def _is_placed(time: str) -> Column:
+    return F.isnotnull("account_number") & F.isnotnull(time)
+
+
+def _busy_accounts(transactions: DataFrame) -> list[int]:
+    """The accounts that would overload a task. There are fewer than four per shuffle partition."""
+    sizes = materialize(transactions.groupBy("account_number").count())
+    (n_rows,) = sizes.agg(sum_or_zero("count")).first()
+    most = _BUSY_SHARE * n_rows / shuffle_partitions(transactions.sparkSession)
+    return [account for account, _ in sizes.where(F.col("count") > most).collect()]
+
+
+def _figures_by_account(events: DataFrame, moving: Mapping[str, tuple[Column, int]]) -> DataFrame:
+    """Each arrival's figures, from one window per account whose frames only ever grow.
+
+    ``moving`` gives each moving figure's value per transaction, and the kind of row that ends it.
+    """
+    is_arrival = F.col("kind") == _ARRIVAL
+    values = {f"_{name}": F.when(is_arrival, value) for name, (value, _) in moving.items()} | {
+        "_fraud": _change(F.lit(1), _CONFIRMED, _CLEARED),
+        "_arrived": F.when(is_arrival, F.col("instant")),
+    }
+
+    def total(name: str, age: timedelta = timedelta(0)) -> Column:
+        return F.coalesce(_over_older(f"sum(_{name})", age), F.lit(0))
+
+    # The values are added after the sort, which they would make three times as large.
+    ordered = events.repartition("account_number").sortWithinPartitions("account_number", "instant")
+    figures = ordered.withColumns(values).withColumns(
+        {name: total(name) - total(name, _DELAYS[end]) for name, (_, end) in moving.items()}
+        | {"n_known_fraud": total("fraud"), "previous_ts": _over_older("max(_arrived)")}
+    )
+    return figures.where(is_arrival).drop(*values)
+
+
+def _over_older(aggregate: str, age: timedelta = timedelta(0)) -> Column:
+    """A SQL aggregate over the account's events that lie more than ``age`` before the row."""
+    # Only SQL can bound a frame by an interval, which keeps time zones out of it.
+    end = f"INTERVAL {age // timedelta(microseconds=1) + 1} MICROSECONDS"
+    return F.expr(
+        f"{aggregate} OVER (PARTITION BY account_number ORDER BY instant "
+        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {end} PRECEDING)"
+    )
+
+
+def _figures_by_slice(events: DataFrame, moving: Mapping[str, tuple[Column, int]]) -> DataFrame:
+    """``_figures_by_account`` for accounts of any size, at the price of five rows per arrival."""
+    is_arrival = F.col("kind") == _ARRIVAL
+    steps = one_row_each(
+        {"instant": F.col("instant") + F.lit(delay), "kind": F.lit(kind)}
+        for kind, delay in _DELAYS.items()
+    )
+    timeline = (
+        events.where(is_arrival)
+        .select("txn_id", "account_number", "amount", steps)
+        .where(_is_placed("instant") | (F.col("kind") == _READING))
+        .unionByName(events.where(~is_arrival))
+    )
+    sums = {name: _change(value, _ARRIVAL, end) for name, (value, end) in moving.items()}
+    figures = aggregate_earlier(
+        timeline,
+        ["account_number"],
+        ["instant", "kind", "txn_id"],
+        sums=sums | {"n_known_fraud": _change(F.lit(1), _CONFIRMED, _CLEARED)},
+        maxima={"previous_ts": F.when(is_arrival, F.col("instant"))},
+    )
+    return figures.where(F.col("kind") == _READING)
+
+
 def _change(value: Column, added_by: int, removed_by: int) -> Column:
     return F.when(F.col("kind") == added_by, value).when(F.col("kind") == removed_by, -value)
 
@@ -103,7 +175,8 @@ def _verdict_events(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     # A review that is dated before its transaction takes effect with the transaction.
     instant = F.greatest("txn_ts", "reviewed_at").alias("instant")
     latest = F.max_by("outcome", F.struct("reviewed_at", "review_id")).alias("outcome")
-    verdicts = dated.groupBy("txn_id", "account_number", instant).agg(latest)
+    # Slicing reads its rows twice, and the join sorts all transactions each time.
+    verdicts = materialize(dated.groupBy("txn_id", "account_number", instant).agg(latest))
 
     with_previous = aggregate_earlier(
         verdicts, ["txn_id"], ["instant"], sums={}, maxima={"last": F.struct("instant", "outcome")}

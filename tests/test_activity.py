@@ -1,6 +1,10 @@
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.operators.activity import history_and_feed, recent_activity
+from cardrisk.operators.ordering import aggregate_earlier
 from cardrisk.schema import INCOMING, REVIEWS
 from tests.builders import at, frame, review, transaction
 from tests.comparing import assert_rows, rows_of, rows_per_task
@@ -69,3 +73,46 @@ def test_one_busy_account_is_spread_over_all_tasks(spark, like_a_cluster):
     result = activity(spark, [transaction(n) for n in range(4000)])
     assert max(rows_per_task(result)) < 1000
     assert result.where(F.col("n_txns_1h") != F.least("txn_id", F.lit(60))).isEmpty()
+
+
+def test_only_busy_accounts_get_a_row_for_each_horizon(spark, monkeypatch):
+    timelines = {}
+
+    def recording(rows, keys, *arguments, **named):
+        timelines[keys[0]] = rows
+        return aggregate_earlier(rows, keys, *arguments, **named)
+
+    monkeypatch.setattr("cardrisk.operators.activity.aggregate_earlier", recording)
+    accounts = [-1] * 100 + [None] * 50 + [*range(100)] * 3
+    result = activity(spark, [transaction(n, account_number=own) for n, own in enumerate(accounts)])
+    sliced = timelines["account_number"].groupBy("account_number").count()
+    assert_rows(sliced, [(-1, 500), (None, 50)])
+    assert result.count() == len(accounts)
+
+
+@pytest.mark.parametrize("money", ["bigint", "double"])
+def test_figures_are_the_same_whether_or_not_an_account_is_sliced(
+    spark, settings, monkeypatch, money
+):
+    settings({"spark.sql.session.timeZone": "America/New_York"})
+    pick = random.Random(1).choice
+    offsets = [{"hours": h, "microseconds": m} for h in (0, 1, 2, 3, 24, 26, 720) for m in (0, 1)]
+    transactions = [
+        {
+            "txn_id": pick([n] * 8 + [n - 1, None]),
+            "account_number": pick([1, 2, 3, None]),
+            "txn_ts": pick([None, *(at(**offset) for offset in offsets)]),
+            "amount": pick([None, 2**63 - 1, *range(-5, 20)]),
+        }
+        for n in range(200)
+    ]
+    reviews = [
+        review(n, pick(range(60)), pick([True, False, None]), **pick(offsets)) for n in range(150)
+    ]
+    rows = frame(spark, transactions).withColumn("amount", F.col("amount").cast(money))
+
+    def figures(busy_share):
+        monkeypatch.setattr("cardrisk.operators.activity._BUSY_SHARE", busy_share)
+        return rows_of(recent_activity(rows, frame(spark, reviews * 2, REVIEWS)))
+
+    assert figures(busy_share=1000) == figures(busy_share=0)
