@@ -94,12 +94,14 @@ def _draw_parents(vectors: DataFrame, k: int, coded: Collection[int], seed: int)
     # Draws fall evenly on the rows, so these are hot only if there are few enough to broadcast.
     n_values = minority.size * minority.width
     lookup = F.broadcast if n_values <= _BROADCAST_VALUES else lambda rows: rows
+    # Both parents' lookups rename every column. That makes their plans equal, so Spark shuffles or
+    # broadcasts the minority's features once for the two.
     samples = (
         draws.join(lookup(numbered), "row_no")
         .join(lookup(neighbors), "txn_id")
         .withColumns({"neighbor_txn_id": neighbor, "lookup_id": twin_or_neighbor})
         .withColumnRenamed("txn_id", "base_txn_id")
-        .join(lookup(minority.rows.toDF("base_txn_id", "features")), "base_txn_id")
+        .join(lookup(minority.rows.toDF("base_txn_id", "base")), "base_txn_id")
         .join(lookup(minority.rows.toDF("lookup_id", "toward")), "lookup_id")
     )
     return samples.withColumn("gap", random_fraction("sample_no", "gap", seed)).select(
@@ -108,7 +110,7 @@ def _draw_parents(vectors: DataFrame, k: int, coded: Collection[int], seed: int)
         "base_txn_id",
         "neighbor_txn_id",
         "gap",
-        "features",
+        F.col("base").alias("features"),
         "toward",
     )
 
