prepare_training_sets: read and encode the training rows once

Symptom: Preparing the sets read 19.9 million rows for a history of 1.2 million.
Evidence: The training set, the class counts, the minority and the balanced set each scanned the history and repeated the join that drops copies; three of them also encoded the rows.
Fix: Checkpoint the compact training vectors once and serve all four from that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1436 -> 916 s, shuffle 1.61 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.31 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 6108 -> 3733 s, shuffle 9.16 -> 8.12 GB, spill 0.00 -> 0.00 GB, read 19.74 -> 13.85 GB, longest task 51 -> 36 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1382 -> 1104 s, shuffle 1.68 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.28 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -19,11 +19,13 @@ from cardrisk.models.training_sets import BALANCED, DATA_ENHANCEMENTS, RAW, Trai
 from cardrisk.models.validation import auroc_by_round
 from cardrisk.operators.cleaning import is_usable
 from cardrisk.operators.decisions import evaluate
+from cardrisk.operators.encoding import expand
 from cardrisk.operators.profiling import content_digest
 from cardrisk.operators.smote import balance, origin_counts
 from cardrisk.session import concurrently, side_by_side
 from cardrisk.sources.folders import Folder
 from cardrisk.sources.tables import small_table
+from cardrisk.sources.workspace import materialize
 
 # The versions that the first training in a registry stores. Each later one takes the next two.
 VERSIONS = {RAW: 1, BALANCED: 2}
@@ -38,9 +40,10 @@ def write_training_sets(
     """
     sets = TrainingSets.prepare(transactions, seed)
     encoding, original = sets.encoding, F.lit(False).alias("is_synthetic")
-    train = encoding.compact_vectors(sets.train)
+    # These are written to two sets, counted by class and searched for the minority.
+    train = materialize(encoding.compact_vectors(sets.train))
     contents = {
-        "train": lambda: encoding.labelled_vectors(sets.train).select("*", original),
+        "train": lambda: expand(train, encoding.n_levels).select("*", original),
         "test": lambda: encoding.labelled_vectors(sets.test).select("*", original),
         "balanced": lambda: balance(train, coded=encoding.n_levels, seed=seed),
     }
